@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstar.functions.columns import ColumnOrName
@@ -30,18 +30,31 @@ def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     )
 
 
+def _numbered(sliced: DataFrame, name: str) -> DataFrame:
+    # One row per shuffle partition, which bounds both the window and the broadcast.
+    rows_before = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
+    offsets = sliced.groupBy("_slice").count().select("_slice", rows_before.alias("_offset"))
+    return (
+        sliced.join(F.broadcast(offsets), "_slice")
+        .withColumn(name, F.expr("_offset + _place + 1"))
+        .drop("_slice", "_place", "_offset")
+    )
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 without gaps.
 
     Rows that tie on the whole ``order`` share a slice, so it should end in a fine tie-break.
     """
-    sliced = _sorted_slices(rows, order)
-    # One row per shuffle partition, which bounds both the window and the broadcast.
-    rows_before = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
-    offsets = sliced.groupBy("_slice").count().select("_slice", rows_before.alias("_offset"))
-    return sliced.join(F.broadcast(offsets), "_slice").select(
-        *rows.columns, F.expr("_offset + _place + 1").alias(name)
-    )
+    return _numbered(_sorted_slices(rows, order), name)
+
+
+def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Give each row 1 plus the number of rows with a greater ``value``, which must not be null."""
+    others = [column for column in rows.columns if column != value]
+    sliced = _sorted_slices(rows, [F.desc(value), *others])
+    ties = HotKeys.find(sliced, value)
+    return ties.with_totals(_numbered(sliced, "_number"), **{name: F.min("_number")}).drop("_number")
 
 
 def with_preceding(
@@ -59,7 +72,7 @@ def with_preceding(
     return ordinary.unionByName(hot)
 
 
-def _preceding(value: str, key: Sequence[str], order: Sequence[str]):
+def _preceding(value: str, key: Sequence[str], order: Sequence[str]) -> Column:
     earlier = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.last(value, ignorenulls=True).over(earlier)
 

@@ -33,6 +33,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a stored table is too small for any of its keys to burden a task."""
+    return estimated_bytes(rows) < hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the key values that are to be split, largest first; falsy if there are none."""
@@ -42,14 +47,12 @@ class HotKeys:
     shards: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, *columns: str, min_rows: int | None = None) -> "HotKeys":
+    def find(cls, rows: DataFrame, *columns: str) -> "HotKeys":
         """Probe the key columns of ``rows``, which should be cheap to scan, for hot values."""
+        if is_small(rows):
+            return cls(columns)
         spark = rows.sparkSession
         threshold = hot_key_rows(spark)
-        if min_rows is not None:
-            threshold = min(threshold, min_rows)
-        if estimated_bytes(rows) < threshold * _BYTES_PER_ROW:
-            return cls(columns)
         fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / threshold)
         largest = (
             rows.sample(fraction, seed=0)

@@ -39,6 +39,11 @@ def film_ratings(ratings: DataFrame) -> DataFrame:
     return greatest_per_key(ratings, ["movie_id"], ["total_votes", "avg_rating", "median_rating"])
 
 
+def credits(role_mapping: DataFrame, director_mapping: DataFrame) -> DataFrame:
+    """Roles and directing credits in one table, repeats included; null category means directing."""
+    return role_mapping.unionByName(director_mapping, allowMissingColumns=True)
+
+
 def person_names(persons: DataFrame) -> DataFrame:
     """Each person's greatest name."""
     return persons.groupBy("name_id").agg(F.max("name").alias("name"))

@@ -76,18 +76,13 @@ class Staging:
         self.warehouse = warehouse
         self.tables = tables
 
-    def reset(self) -> None:
-        """Create the staging tables, or empty them."""
-        for table in self.tables:
-            self.warehouse.create_batched(table.staging_name, table.schema)
-
     def drop(self) -> None:
         """Drop the staging tables; doing so twice is harmless."""
         self.warehouse.drop(*(table.staging_name for table in self.tables))
 
     def rows(self, table: SourceTable) -> DataFrame:
         """The staged rows of one table."""
-        return self.warehouse.table(table.staging_name).drop(BATCH)
+        return self.warehouse.table(table.staging_name).select(*table.columns)
 
     def catalogue(self) -> Catalogue:
         """The staged rows of all six tables."""
@@ -100,7 +95,8 @@ class StrictStaging(Staging):
     def reset(self) -> None:
         """Create or empty the staging tables. The log exists only while it describes them."""
         self.warehouse.drop(LOAD_LOG)
-        super().reset()
+        for table in self.tables:
+            self.warehouse.create_batched(table.staging_name, table.schema)
         self.warehouse.create_batched(LOAD_LOG, _LOG_SCHEMA)
 
     def load(self, lines: DataFrame) -> None:
@@ -130,8 +126,11 @@ class TolerantStaging(Staging):
         super().__init__(warehouse)
 
     def reset(self) -> None:
-        """Create or empty the staging tables and the quarantine."""
-        super().reset()
+        """Create or empty the quarantine and the staging tables, whose rows name their line."""
+        self.warehouse.drop(QUARANTINE)
+        for table in self.tables:
+            schema = f"{table.schema}, line_id bigint, delivery date"
+            self.warehouse.create_batched(table.staging_name, schema)
         self.warehouse.create_batched(QUARANTINE, f"{FEED_SCHEMAS['stage_lines']}, reason string")
 
     def load(self, lines: DataFrame, batch: int = 0) -> None:
@@ -151,6 +150,16 @@ class TolerantStaging(Staging):
         """The bad lines with their reasons."""
         return self.warehouse.table(QUARANTINE).drop(BATCH)
 
+    def stored_lines(self, batch: int) -> DataFrame:
+        """(line_id, delivery, file_name, reason) of all that a batch left in the seven tables."""
+
+        def stored(name: str, *origin: str) -> DataFrame:
+            rows = self.warehouse.table(name).where(f"{BATCH} = {batch}")
+            return rows.selectExpr("line_id", "delivery", *origin)
+
+        staged = [stored(table.staging_name, f"'{table.file_name}'", "NULL") for table in self.tables]
+        return reduce(DataFrame.union, staged, stored(QUARANTINE, "file_name", "reason"))
+
 
 def _accepted_files(verdicts: Sequence[Row]) -> list[Row]:
     """The files without a bad line. Every other file is reported."""

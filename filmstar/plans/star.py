@@ -63,18 +63,22 @@ def person_dimension(
     """
     categories = role_mapping.select("name_id", "category").distinct()
     performers = persons.distinct().join(categories, "name_id")
-    directed = director_mapping.distinct()
-    prolific = HotKeys.find(director_mapping, "name_id")
-    rows = performers.where(~prolific.is_hot).join(
-        directed.where(~prolific.is_hot), "name_id", "left"
+    return (
+        with_directed_films(performers, director_mapping)
+        .selectExpr("name_id AS dim_person_id", *PERSONS.columns[1:], "category", "starred_movie_id")
+        .withColumn("age_category", age_category("date_of_birth", as_of))
     )
-    if prolific:
-        rows = rows.unionByName(
-            prolific.join(directed.where(prolific.is_hot), performers.where(prolific.is_hot))
-        )
-    return rows.selectExpr(
-        "name_id AS dim_person_id", *PERSONS.columns[1:], "category", "movie_id AS starred_movie_id"
-    ).withColumn("age_category", age_category("date_of_birth", as_of))
+
+
+def with_directed_films(people: DataFrame, director_mapping: DataFrame) -> DataFrame:
+    """Each row once per film that its person directs, or once with a null ``starred_movie_id``."""
+    directed = director_mapping.selectExpr("name_id", "movie_id AS starred_movie_id").distinct()
+    prolific = HotKeys.find(director_mapping, "name_id")
+    if not prolific:
+        return people.join(directed, "name_id", "left")
+    is_hot = prolific.is_hot
+    ordinary = people.where(~is_hot).join(directed.where(~is_hot), "name_id", "left")
+    return ordinary.unionByName(prolific.join(directed.where(is_hot), people.where(is_hot)))
 
 
 def publication_calendar(movies: DataFrame) -> DataFrame:
@@ -168,9 +172,10 @@ def fact_links(
 def weighted_fact(ratings: DataFrame, links: DataFrame, crowded_films: HotKeys) -> DataFrame:
     """The fact table with a ``weight`` in place of repeated rows; it grows in step with its input.
 
-    Each row also carries its run of time ids, as first_time_id and n_time_ids.
+    Each row keeps all columns of its rating, and its run of time ids as first_time_id and
+    n_time_ids.
     """
-    readings = ratings.groupBy("movie_id", *RATING_MEASURES).agg(F.count("*").alias("repeats"))
+    readings = ratings.groupBy(*ratings.columns).agg(F.count("*").alias("repeats"))
     return (
         crowded_films.named("movie_id")
         .join(links, readings)
@@ -179,7 +184,7 @@ def weighted_fact(ratings: DataFrame, links: DataFrame, crowded_films: HotKeys)
             "movie_id AS fact_movie_id",
             "person_id",
             "dim_dateId",
-            *RATING_MEASURES,
+            *(column for column in ratings.columns if column != "movie_id"),
             "rating_score",
             "repeats * copies * n_time_ids AS weight",
             "first_time_id",

@@ -138,6 +138,9 @@ SOURCE_TABLES = (MOVIES, PERSONS, RATINGS, GENRES, DIRECTOR_MAPPING, ROLE_MAPPIN
 MOVIE_ATTRIBUTES = MOVIES.columns[1:]
 RATING_MEASURES = RATINGS.columns[1:]
 
+# What identifies a credit. A null category means directing.
+CREDIT = ROLE_MAPPING.columns
+
 FEED_SCHEMAS = {
     "stage_lines": "line_id bigint, delivery date, file_name string, line string",
     "movie_changes": (

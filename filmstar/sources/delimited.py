@@ -5,6 +5,7 @@ refused a row. Loads need all three, so lines are split and checked with SQL exp
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,22 +19,20 @@ _SPELLINGS = {
 }
 
 
-def split_lines(lines: DataFrame, table: SourceTable) -> DataFrame:
-    """Add the table's fields to ``lines`` as text, bound by position, and ``n_fields``.
+def split_lines(lines: DataFrame, names: Sequence[str], file_format: FileFormat) -> DataFrame:
+    """Add ``n_fields`` to ``lines``, and the text of the fields, bound to ``names`` by position.
 
     A field that opens with a quote must end at its closing quote, and inner quotes are doubled;
     otherwise ``n_fields`` is null. Elsewhere a quote is text. Nothing is trimmed.
     """
-    file_format = table.file_format
     texts = [
-        f"{_field_text(f'get(_fields, {position})', file_format)} AS {field.name}"
-        for position, field in enumerate(table.fields)
+        f"{_field_text(f'get(_fields, {position})', file_format)} AS {name}"
+        for position, name in enumerate(names)
     ]
     tokens = ", ".join(map(_literal, file_format.null_tokens)) or "NULL"
-    names = [field.name for field in table.fields]
     return (
         lines.selectExpr("*", f"{_raw_fields(file_format)} AS _fields")
-        .selectExpr(*lines.columns, "array_size(_fields) AS n_fields", *texts)
+        .selectExpr(*lines.columns, "bigint(array_size(_fields)) AS n_fields", *texts)
         .selectExpr(
             *lines.columns,
             "n_fields",
@@ -53,7 +52,8 @@ def parse_lines(lines: DataFrame, table: SourceTable) -> DataFrame:
     # Behind a generator, a filter on the reason cannot be pushed down, where it would split the
     # line again for every mention of a field.
     verdict = f"inline(array(struct({values}, {_reason(table)} AS reason)))"
-    return split_lines(lines, table).selectExpr("*", *typed).selectExpr(*lines.columns, verdict)
+    texts = split_lines(lines, [field.name for field in table.fields], table.file_format)
+    return texts.selectExpr("*", *typed).selectExpr(*lines.columns, verdict)
 
 
 def _literal(text: str) -> str:
