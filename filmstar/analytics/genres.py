@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmstar.functions.arithmetic import rounded_mean, wide_sum
 from filmstar.functions.bands import movie_bands, on_rating_scale, rating_score
 from filmstar.functions.temporal import calendar_year
-from filmstar.operators.quantiles import lower_median
+from filmstar.operators.quantiles import exact_quantiles
 from filmstar.operators.ranking import top_per_group
 from filmstar.plans.film_grain import film_ratings, films, with_genres
 from filmstar.runtime import materialize
@@ -32,7 +32,7 @@ def income_and_rating(movies: DataFrame, ratings: DataFrame, genres: DataFrame)
         rounded_mean("income").alias("avg_income"),
         rounded_mean("avg_rating").alias("avg_rating"),
     )
-    medians = lower_median(rows, "genre", "income", "median_income")
+    medians = exact_quantiles(rows, ["genre"], "income", {"median_income": 0.5})
     return means.join(medians, "genre", "left").select(
         "genre", "n_movies", "n_with_income", "n_rated", "avg_income", "median_income", "avg_rating"
     )

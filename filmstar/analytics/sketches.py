@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.functions.temporal import calendar_year, decade
+from filmstar.operators.quantiles import approximate_quantiles, exact_quantiles, fits_sketch
 from filmstar.operators.skew import skew_join
 from filmstar.plans.film_grain import credits, films
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 _HLL_REGISTER_BITS = 14
 
-# A quantile is off by at most this reciprocal of its group.
-_QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 # With this many counters for each id that could be frequent, at most that reciprocal of the
@@ -41,24 +40,17 @@ def people_per_genre_year(
 def income_quantiles(movies: DataFrame, genres: DataFrame) -> DataFrame:
     """The quartiles and the 99th percentile of reported income per genre and decade.
 
-    The sketch holds doubles, so each quantile is a real income as long as it is below 2**53.
+    Should an income be too large for the sketch, they are found exactly, in a second pass.
     """
-    quantiles = F.percentile_approx(
-        "worldwide_gross_income", list(_QUANTILES.values()), _QUANTILE_ACCURACY
-    )
-    return (
-        films(movies, "date_published", "worldwide_gross_income")
-        .where("worldwide_gross_income IS NOT NULL")
+    income = "worldwide_gross_income"
+    rows = (
+        films(movies, "date_published", income)
         .join(genres.distinct(), "movie_id")
-        .groupBy("genre", decade("date_published").alias("decade"))
-        .agg(F.count("*").alias("n_movies"), quantiles.alias("quantiles"))
-        .selectExpr(
-            "genre",
-            "decade",
-            "n_movies",
-            *(f"quantiles[{place}] AS {name}" for place, name in enumerate(_QUANTILES)),
-        )
+        .withColumn("decade", decade("date_published"))
     )
+    quantiles = approximate_quantiles if fits_sketch(movies, income) else exact_quantiles
+    found = quantiles(rows, ["genre", "decade"], income, _QUANTILES)
+    return found.withColumnRenamed("n_values", "n_movies")
 
 
 def busiest_people(role_mapping: DataFrame, one_in: int = 1_000) -> DataFrame:

@@ -29,7 +29,7 @@ def rounded_ratio(total: ColumnOrName, count: ColumnOrName) -> Column:
     """
     total, count = as_column(total), F.nullifzero(count)
     whole = whole_quotient(total, count)
-    thousandths = whole_quotient(total % count * 1000, count)
+    thousandths = whole_quotient(total % count * Decimal(1000), count)
     return F.round(whole + thousandths * Decimal("0.001"), 2).cast("decimal(22,2)")
 
 

@@ -12,9 +12,14 @@ from filmstar.functions.columns import ColumnOrName, as_column
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
+def date_literal(day: date) -> Column:
+    """A date constant. Passing it as text keeps time zones and old calendars from shifting it."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def run_date(as_of: date | None = None) -> Column:
     """``as_of``, or the day of the run if none is given."""
-    return F.current_date() if as_of is None else F.lit(as_of.isoformat()).cast("date")
+    return F.current_date() if as_of is None else date_literal(as_of)
 
 
 def age_in_years(birth_date: ColumnOrName, as_of: date | None = None) -> Column:

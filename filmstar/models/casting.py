@@ -1,10 +1,10 @@
 """Performers to recommend to each director, learnt from whom their peers have cast.
 
 A director's peers are the directors with the same home country, and what counts is whom they
-cast in the years up to the director's latest film. Every such circle has one ranking of
+cast around the time of the director's latest film. Every such circle has one ranking of
 performers, and a director is given its first ones that they have not worked with. If the circle
-runs out, the ranking of the whole industry goes on. Directors are never scored against all
-performers.
+runs out, the ranking of the whole industry goes on. So directors are never scored against all
+performers, and yet each gets exactly the best of their ranking.
 """
 
 from functools import reduce
@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.functions.text import list_items
-from filmstar.operators.expansion import repeat_rows
-from filmstar.operators.ordered import number_rows
 from filmstar.operators.ranking import top_per_group
 from filmstar.operators.skew import HotKeys, skew_join
 from filmstar.plans.film_grain import films
@@ -22,14 +20,16 @@ from filmstar.runtime import materialize, materialize_measured
 
 _PERIOD_YEARS = 5
 
-# A casting counts in its own period and, halved each time, in this many later ones.
-_REMEMBERED_PERIODS = 2
+# What a casting still counts for in the period after its own.
+_FADED_WEIGHT = 0.75
 
-# Rankings are read this deep at first, and so many times deeper for directors still short.
-_FIRST_DEPTH = 48
-_DEEPENING = 16
+# Rankings are read in pages: one at first, then many more for the directors who are still short.
+_PAGE = 40
+_DEEPENING = 25
 
 _CIRCLE = ["home", "period"]
+_INDUSTRY = ("'' AS home", "-1L AS period")
+_PAIR = ["director_id", "performer_id"]
 
 
 def casting_recommendations(
@@ -41,46 +41,53 @@ def casting_recommendations(
     score is the performer's recent films for the director's circle, with 'industry' all their
     films.
     """
-    releases = films(movies, "date_published", "country").select(
-        "movie_id",
-        F.get(list_items("country"), 0).alias("country"),
-        F.expr(f"year(date_published) div {_PERIOD_YEARS} AS period"),
-    )
-    directed = materialize(
-        HotKeys.find(director_mapping, "movie_id")
-        .join(director_mapping.distinct(), releases, "left")
-        .withColumnRenamed("name_id", "director_id")
-    )
+    directed = _directed_films(director_mapping, movies)
     cast = role_mapping.selectExpr("movie_id", "name_id AS performer_id")
     crowded = HotKeys.find(cast, "movie_id")
-    directors = _circles_of_directors(directed)
-    rankings = _rankings(directed, directors, cast, crowded)
+    waiting = materialize(_circles_of_directors(directed))
+    scores = _scores(directed, waiting, cast, crowded)
+    large_circles = HotKeys.find(_requests(waiting.withColumn("has_more", F.lit(False))), *_CIRCLE)
 
-    n_performers = rankings.where("home IS NULL").count()
-    extents = rankings.groupBy(*_CIRCLE).agg(F.expr("min(place) AS start"), F.expr("count(*) AS size"))
-    directors = materialize(directors)
-    waiting = HotKeys.find(directors, *_CIRCLE).join(directors, extents, "left").fillna(0, ["size"])
-
-    served, depth = [], _FIRST_DEPTH
+    served, n_pages = [], 1
     while True:
-        places = repeat_rows(
-            waiting.selectExpr("*", f"least({depth}, size + {n_performers}) AS depth"), "depth"
-        ).selectExpr("director_id", "copy", "IF(copy < size, start + copy, copy - size + 1) AS place")
-        candidates = materialize(skew_join(places, rankings, "place"))
-        picks = materialize(_first_strangers(candidates, directed, cast, crowded, count))
-        is_exhausted = F.expr(f"{depth} >= size + {n_performers}")
-        complete = picks.where(f"position = {count}")
-        waiting, measured = materialize_measured(
-            waiting.where(~is_exhausted).join(complete, "director_id", "anti"), n=F.count("*")
+        depth = n_pages * _PAGE
+        leaders, measured = materialize_measured(
+            top_per_group(scores, _CIRCLE, [F.desc("score"), "performer_id"], depth, "place"),
+            industry_has_more=F.expr(f"bool_or(home = '' AND place = {depth})"),
         )
-        served.append(picks.join(waiting, "director_id", "anti"))
+        cut_short = leaders.where(f"place = {depth}").selectExpr(*_CIRCLE, "true AS has_more")
+        waiting = large_circles.join(waiting, cut_short, "left").fillna(False, ["has_more"])
+        candidates = large_circles.join(
+            _requests(waiting).withColumn("page", F.expr(f"explode(sequence(0, {n_pages - 1}))")),
+            leaders.withColumn("page", F.expr(f"(place - 1) div {_PAGE}")),
+            also_on=["page"],
+        )
+        proposed = skew_join(cast, leaders.select("performer_id").distinct(), "performer_id", "semi")
+        known = crowded.join(proposed, directed.select("movie_id", "director_id"))
+        picks = materialize(_first_strangers(candidates, known, count))
+
+        waiting = waiting.where(F.col("has_more") | bool(measured["industry_has_more"]))
+        waiting = waiting.join(picks.where(f"position = {count}"), "director_id", "anti")
+        waiting, measured = materialize_measured(waiting.drop("has_more"), n=F.count("*"))
         if not measured["n"]:
-            return reduce(DataFrame.union, served)
-        depth *= _DEEPENING
+            return reduce(DataFrame.union, served, picks)
+        served.append(picks.join(waiting, "director_id", "anti"))
+        n_pages *= _DEEPENING
+
+
+def _directed_films(director_mapping: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each director's films with their first country and their period, where those are known."""
+    releases = films(movies, "date_published", "country").select(
+        "movie_id",
+        F.get(list_items("country"), 0).alias("country"),
+        F.expr(f"year(date_published) div {_PERIOD_YEARS} AS period"),
+    )
+    directing = director_mapping.selectExpr("movie_id", "name_id AS director_id")
+    return materialize(HotKeys.find(directing, "movie_id").join(directing.distinct(), releases, "left"))
 
 
 def _circles_of_directors(directed: DataFrame) -> DataFrame:
-    """Each director's commonest first country and the period of their latest film."""
+    """Each director's commonest country, as ``home``, and the period of their latest film."""
     return (
         directed.groupBy("director_id", "country")
         .agg(F.expr("count(country) AS n_films"), F.expr("max(period) AS period"))
@@ -89,43 +96,48 @@ def _circles_of_directors(directed: DataFrame) -> DataFrame:
     )
 
 
-def _rankings(directed: DataFrame, directors: DataFrame, cast: DataFrame, crowded: HotKeys) -> DataFrame:
-    """All rankings end to end, numbered by ``place``; the industry's, with null circle, is first."""
+def _scores(directed: DataFrame, directors: DataFrame, cast: DataFrame, crowded: HotKeys) -> DataFrame:
+    """Every performer's score in each circle that has cast them, and in the whole industry."""
     homes = directors.where("home IS NOT NULL").select("director_id", "home")
-    film_circles = (
+    votes = f"""array(struct(home, period, 1D AS score),
+                      struct(home, period + 1 AS period, {_FADED_WEIGHT}D AS score))"""
+    # A film votes in two circles for each home country among its directors.
+    ballots = (
         skew_join(directed.where("period IS NOT NULL"), homes, "director_id")
-        .select("movie_id", *_CIRCLE)
-        .distinct()
-        .selectExpr("*", f"explode(sequence(0, {_REMEMBERED_PERIODS})) AS age")
-        .selectExpr("movie_id", "home", "period + age AS period", "pow(0.5, age) AS score")
+        .groupBy("movie_id")
+        .agg(F.expr(f"flatten(collect_set({votes})) AS votes"))
     )
-    roles = cast.distinct()
-    scores = (
-        crowded.join(roles, film_circles)
-        .unionByName(roles.withColumn("score", F.lit(1.0)), allowMissingColumns=True)
+    industry_vote = f"struct({', '.join(_INDUSTRY)}, 1D AS score)"
+    return (
+        crowded.join(cast.distinct(), ballots, "left")
+        .selectExpr("performer_id", f"inline(array_append(coalesce(votes, array()), {industry_vote}))")
         .groupBy(*_CIRCLE, "performer_id")
         .agg(F.sum("score").alias("score"))
     )
-    return number_rows(scores, [*_CIRCLE, F.desc("score"), "performer_id"], "place")
 
 
-def _first_strangers(
-    candidates: DataFrame, directed: DataFrame, cast: DataFrame, crowded: HotKeys, count: int
-) -> DataFrame:
-    """Each director's first ``count`` candidates with whom they share no film."""
-    pair = ["director_id", "performer_id"]
-    proposed = skew_join(cast, candidates.select("performer_id").distinct(), "performer_id", "semi")
-    known = crowded.join(proposed, directed.select("movie_id", "director_id"))
+def _requests(directors: DataFrame) -> DataFrame:
+    """The rankings to read for each director: their circle's and, if that ends, the industry's."""
+    fallback = directors.where("NOT has_more").selectExpr("director_id", *_INDUSTRY)
+    return directors.select("director_id", *_CIRCLE).union(fallback)
+
+
+def _first_strangers(candidates: DataFrame, known: DataFrame, count: int) -> DataFrame:
+    """Each director's first ``count`` candidates that are not among the ``known`` pairs."""
     strangers = (
         candidates.where("director_id != performer_id")
-        .join(known, pair, "anti")
-        .groupBy(*pair)
+        .join(known, _PAIR, "anti")
+        .groupBy(*_PAIR)
         .agg(
-            F.expr("min(copy) AS copy"),
-            F.expr("IF(count(home) > 0, 'peers', 'industry') AS basis"),
-            F.expr("min_by(score, copy) AS score"),
+            F.expr("min(home = '') AS is_fallback"),
+            F.expr("min_by(score, home = '') AS score"),
         )
     )
-    return top_per_group(strangers, ["director_id"], ["copy"], count).select(
-        "director_id", "position", "performer_id", "basis", "score"
+    order = ["is_fallback", F.desc("score"), "performer_id"]
+    return top_per_group(strangers, ["director_id"], order, count).selectExpr(
+        "director_id",
+        "position",
+        "performer_id",
+        "IF(is_fallback, 'industry', 'peers') AS basis",
+        "score",
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.functions.bands import UNKNOWN, income_score, on_rating_scale
+from filmstar.functions.temporal import date_literal
 from filmstar.functions.text import list_items, words
 from filmstar.plans.film_grain import film_ratings, films, with_genres, with_list
 from filmstar.runtime import materialize
@@ -98,7 +99,7 @@ class RatingModel(FilmModel):
         tokens = F.concat(_release_tokens(), _tags("genre", "genres"), _tags("director", "directors"))
         super().__init__(
             described.join(labels, "movie_id", "left")
-            .withColumn("is_training", F.col("date_published") < cutoff)
+            .withColumn("is_training", _published_before(cutoff))
             .where("avg_rating IS NOT NULL OR NOT is_training")
             .select("movie_id", "is_training", "avg_rating", tokens.alias("tokens"))
         )
@@ -131,7 +132,7 @@ class IncomeBandModel(FilmModel):
             _steps("votes", "ln(total_votes)", low=0, high=16, step=1),
             _steps("rating", "avg_rating", low=0, high=10, step=2),
         )
-        is_training = (F.col("date_published") < cutoff) & (F.col("income_score") != UNKNOWN)
+        is_training = _published_before(cutoff) & (F.col("income_score") != UNKNOWN)
         super().__init__(
             with_genres(films(movies), genres)
             .join(film_ratings(ratings), "movie_id", "left")
@@ -164,7 +165,7 @@ class GenreModel(FilmModel):
     def __init__(self, movies: DataFrame, genres: DataFrame, cutoff: date = CUTOFF):
         # The token that all films have keeps the vocabulary from being empty.
         tokens = F.array_append(_tags("word", words("title")), "film")
-        is_training = (F.col("date_published") < cutoff) & (F.size("genres") > 0)
+        is_training = _published_before(cutoff) & (F.size("genres") > 0)
         super().__init__(
             with_genres(films(movies, "title", "date_published"), genres).select(
                 "movie_id", "genres", is_training.alias("is_training"), tokens.alias("tokens")
@@ -186,6 +187,10 @@ class GenreModel(FilmModel):
         return scored.selectExpr("movie_id", "prediction AS predicted_genre", "genres AS known_genres")
 
 
+def _published_before(cutoff: date) -> Column:
+    return F.col("date_published") < date_literal(cutoff)
+
+
 def _release_tokens() -> Column:
     return F.concat(
         _tags("country", list_items("country")),

@@ -12,7 +12,7 @@ is their own co-star add up to that person's films.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstar.network.graph import CROWD_SIZE, Casts, gather_casts
+from filmstar.network.graph import CROWD_SIZE, Casts
 from filmstar.operators.skew import HotKeys, skew_join
 from filmstar.runtime import materialize, task_count
 
@@ -26,7 +26,7 @@ def closest_costars(role_mapping: DataFrame, crowd_size: int = CROWD_SIZE) -> Da
     """
     casts = Casts(role_mapping, crowd_size)
     people = casts.people
-    evidence = _shared_films(casts.ordinary).selectExpr("*", "bigint(person != costar) AS n_met")
+    evidence = _ordinary_evidence(casts.ordinary)
     if casts.crowds is not None:
         evidence = evidence.unionByName(_crowd_evidence(casts))
     closeness = f"IF(person = costar, NULL, {people.precedence('shared', '-costar')})"
@@ -45,9 +45,44 @@ def closest_costars(role_mapping: DataFrame, crowd_size: int = CROWD_SIZE) -> Da
     )
 
 
-def _shared_films(casts: DataFrame) -> DataFrame:
+def _ordinary_evidence(casts: DataFrame) -> DataFrame:
+    """Gather everyone whom a person met in one sorted list; stars, who met too many, are counted.
+
+    Most meetings are the only one, so only a list's least entry and its repeats become rows.
+    """
+    lists = (
+        casts.selectExpr("cast", "explode(array_except(cast, stars)) AS person")
+        .repartition(task_count(casts.sparkSession), "person")
+        .groupBy("person")
+        .agg(F.collect_list("cast").alias("casts"))
+        .selectExpr("person", "size(casts) AS n", "array_remove(sort_array(flatten(casts)), person) met")
+        .selectExpr("*", "filter(met, (costar, place) -> costar <=> get(met, place + 1)) AS again")
+    )
+    of_others = (
+        lists.selectExpr(
+            "person",
+            "n",
+            "size(met) - size(again) AS n_met",
+            "get(met, 0) AS least",
+            "explode(concat(array(person), slice(met, 1, 1), again)) AS costar",
+        )
+        .groupBy("person", "costar", "n", "n_met", "least")
+        .count()
+        .selectExpr(
+            "person",
+            "costar",
+            "CASE costar WHEN person THEN n WHEN least THEN count ELSE count + 1 END AS shared",
+            "IF(costar = person, n_met, 0L) AS n_met",
+        )
+    )
+    of_stars = _shared_films(casts, "stars").selectExpr("*", "bigint(person != costar) AS n_met")
+    return of_others.union(of_stars)
+
+
+def _shared_films(casts: DataFrame, members: str) -> DataFrame:
+    """How many of the ``casts`` each of their ``members`` shares with each of the cast."""
     return (
-        casts.selectExpr("cast", "explode(cast) AS person")
+        casts.selectExpr("cast", f"explode({members}) AS person")
         .selectExpr("person", "explode(cast) AS costar")
         .groupBy("person", "costar")
         .agg(F.count("*").alias("shared"))
@@ -75,9 +110,13 @@ def _crowd_evidence(casts: Casts) -> DataFrame:
     )
 
     # Two people who share both kinds of film were counted twice, each time with too few films.
-    tagged = skew_join(casts.ordinary_roles, members, "person")
+    reunions = (
+        skew_join(casts.ordinary_roles(), members, "person")
+        .groupBy("movie_id")
+        .agg(F.expr("collect_list(struct(person, troupe)) AS cast"))
+    )
     acquainted = materialize(
-        _shared_films(gather_casts(tagged.selectExpr("movie_id", "struct(person, troupe) AS person")))
+        _shared_films(reunions, "cast")
         .where("person != costar")
         .selectExpr("person.*", "costar.person AS costar", "costar.troupe AS other", "shared")
     )

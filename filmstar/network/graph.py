@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.operators.skew import HotKeys, skew_join
-from filmstar.runtime import materialize, materialize_measured, run_concurrently, task_count
+from filmstar.runtime import fits_broadcast, materialize, materialize_measured, run_concurrently
 
 # A film with more credit rows than this is a crowd, whose cast is never gathered in one row.
 CROWD_SIZE = 1_000
 
+_OTHER_END = {"person": "film", "film": "person"}
+
+# A number and the score or label that goes with it.
+_BYTES_PER_VALUE = 16
+
 
 class People:
     """The credited people, numbered in a given order.
@@ -36,9 +41,9 @@ class People:
         self._fits_bigint = (measured["n_rows"] + 1) * self._limit < 2**63
 
     def number(self, credits: DataFrame) -> DataFrame:
-        """``credits`` as (movie_id, person)."""
-        numbers = self.table.select("name_id", "person")
-        return skew_join(credits.select("movie_id", "name_id"), numbers, "name_id").drop("name_id")
+        """``credits`` as (movie_id, n_rows, person)."""
+        pairs = credits.select("movie_id", "name_id")
+        return skew_join(pairs, self.table, "name_id").drop("name_id")
 
     def ids(self, number: str = "person", name_id: str = "name_id") -> DataFrame:
         """The way back from numbers to ids, under the given column names."""
@@ -54,51 +59,75 @@ class People:
 
 
 class Routes:
-    """The distinct credits, partitioned and sorted once by one of their two ends.
+    """Sends a value from every ``person`` or every ``film`` along the distinct credits.
 
-    Sending values along them shuffles only the values. The credits of a hot person or film lie
-    in many partitions, each of which gets a copy of its value.
+    The credits are partitioned once by either end and cached, so only values move. If the values
+    of all ``n_nodes`` people or films fit a broadcast, they go to credits that already lie with
+    their receivers and nothing is shuffled. Otherwise they are shuffled to their credits, and the
+    credits of a hot person or film lie in many partitions, each with a copy of its value.
     """
 
-    def __init__(self, edges: DataFrame, start: str):
-        self.hot = HotKeys.find(edges, start)
-        key = self.hot.sharded_columns
-        self.edges = self.hot.spread(edges).repartition(*key).sortWithinPartitions(*key).persist()
-
-    def send(self, values: DataFrame) -> DataFrame:
-        """Each credit with the value of the person or film that it starts from."""
-        return self.edges.join(self.hot.replicate(values).hint("merge"), self.hot.sharded_columns)
+    def __init__(self, edges: DataFrame, n_nodes: int):
+        spark = edges.sparkSession
+        self._broadcasts = fits_broadcast(spark, n_nodes * _BYTES_PER_VALUE)
+        self._hot: dict[str, HotKeys] = {}
+        self._edges_by: dict[str, DataFrame] = {}
+        run_concurrently(spark, [partial(self._lay_out, edges, end) for end in _OTHER_END])
+
+    def edges_by(self, end: str) -> DataFrame:
+        """The credits, laid out for grouping by ``end``."""
+        return self._edges_by[end]
+
+    def has_hot(self, end: str) -> bool:
+        """Whether some person, or film, has too many credits for one task."""
+        return bool(self._hot[end])
+
+    def send(self, values: DataFrame, sender: str) -> DataFrame:
+        """Each credit with the value of its ``sender``, which is 'person' or 'film'."""
+        if self._broadcasts:
+            return self._edges_by[_OTHER_END[sender]].join(F.broadcast(values), sender)
+        hot = self._hot[sender]
+        return self._edges_by[sender].join(hot.replicate(values).hint("merge"), hot.sharded_columns)
+
+    def release(self) -> None:
+        """Free the cached credits."""
+        for edges in self._edges_by.values():
+            edges.unpersist()
+
+    def _lay_out(self, edges: DataFrame, end: str) -> None:
+        hot = self._hot[end] = HotKeys((end,)) if self._broadcasts else HotKeys.find(edges, end)
+        key = hot.sharded_columns
+        self._edges_by[end] = hot.spread(edges).repartition(*key).sortWithinPartitions(*key).persist()
+        # Only a filled cache tells the planner how it is partitioned.
+        self._edges_by[end].count()
 
 
 @contextmanager
-def credit_routes(credits: DataFrame) -> Iterator[tuple[People, Routes, Routes]]:
-    """The people, the routes from ``person`` to ``film``, and the routes back.
-
-    The routes are cached for the length of the block, on top of a copy in shared scratch space.
-    """
+def credit_routes(credits: DataFrame) -> Iterator[tuple[People, Routes]]:
+    """The numbered people and their routes, cached on top of a copy in shared scratch space."""
     films = credits.select("movie_id").distinct().withColumn("film", F.monotonically_increasing_id())
-    people, films, crowded = run_concurrently(
+    people, (films, measured), crowded = run_concurrently(
         credits.sparkSession,
         [
             partial(People, credits),
-            partial(materialize, films),
+            partial(materialize_measured, films, count=F.count("*")),
             partial(HotKeys.find, credits, "movie_id"),
         ],
     )
-    edges = materialize(crowded.join(people.number(credits), films).drop("movie_id").distinct())
-    to_films, to_people = Routes(edges, "person"), Routes(edges, "film")
+    edges = crowded.join(people.number(credits).drop("n_rows"), films).select("person", "film")
+    routes = Routes(materialize(edges.distinct()), max(people.count, measured["count"]))
     try:
-        yield people, to_films, to_people
+        yield people, routes
     finally:
-        to_films.edges.unpersist()
-        to_people.edges.unpersist()
+        routes.release()
 
 
 class Casts:
     """Who performs in each film, by number.
 
-    ``ordinary`` has one row per film with its sorted ``cast``, which ``crowd_size`` bounds. Larger
-    films are in ``crowds`` as distinct (movie_id, person) rows; it is None if there are none.
+    ``ordinary`` has one row per film with its sorted ``cast``, which ``crowd_size`` bounds, and its
+    ``stars``, the members with more than ``crowd_size`` credit rows of their own. Larger films are
+    in ``crowds`` as distinct (movie_id, person) rows; it is None if there are none.
     """
 
     def __init__(self, role_mapping: DataFrame, crowd_size: int, order: Sequence[str] = ("name_id",)):
@@ -110,19 +139,22 @@ class Casts:
                 partial(materialize_measured, oversized.select("movie_id"), n=F.count("*")),
             ],
         )
-        self.roles = self.ordinary_roles = self.people.number(role_mapping)
+        roles = self.people.number(role_mapping)
         self.crowds: DataFrame | None = None
         if measured["n"]:
             crowded = HotKeys.find(role_mapping, "movie_id")
-            self.crowds = materialize(crowded.join(self.roles, crowd_films, "semi").distinct())
-            self.ordinary_roles = materialize(crowded.join(self.roles, crowd_films, "anti"))
-        self.ordinary = gather_casts(self.ordinary_roles)
-
+            in_crowds = crowded.join(roles.drop("n_rows"), crowd_films, "semi")
+            self.crowds = materialize(in_crowds.distinct())
+            roles = crowded.join(roles, crowd_films, "anti")
+        self.ordinary = materialize(
+            roles.repartition("movie_id")
+            .groupBy("movie_id")
+            .agg(
+                F.expr("sort_array(collect_set(person)) AS cast"),
+                F.expr(f"collect_set(IF(n_rows > {crowd_size}, person, NULL)) AS stars"),
+            )
+        )
 
-def gather_casts(roles: DataFrame) -> DataFrame:
-    """(movie_id, cast), spread over all cores because casts are about to be multiplied."""
-    return (
-        roles.repartition(task_count(roles.sparkSession), "movie_id")
-        .groupBy("movie_id")
-        .agg(F.sort_array(F.collect_set("person")).alias("cast"))
-    )
+    def ordinary_roles(self) -> DataFrame:
+        """The ordinary films as distinct (movie_id, person) rows."""
+        return self.ordinary.selectExpr("movie_id", "explode(cast) AS person")

@@ -9,11 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstar.network.graph import People, credit_routes
-from filmstar.operators.skew import HotKeys, skew_join
-from filmstar.runtime import materialize
+from filmstar.network.graph import People, Routes, credit_routes
+from filmstar.operators.skew import skew_join
+from filmstar.runtime import checkpoint, materialize
 
-_ITERATIONS_PER_CHECKPOINT = 4
+# Short, equal plans are quick to optimize and reuse their generated code.
+_ITERATIONS_PER_CHECKPOINT = 2
 
 
 def person_influence(credits: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
@@ -22,18 +23,18 @@ def person_influence(credits: DataFrame, iterations: int = 15, damping: float =
     A person divides their score equally among their films, and a film divides what it gets
     equally among all its people.
     """
-    with credit_routes(credits) as (people, to_films, to_people):
+    with credit_routes(credits) as (people, routes):
         even_share = 1 / max(people.count, 1)
-        film_share = F.expr("avg(score / n_movies) AS share")
         n_movies = F.count("*").alias("n_movies")
         score = ((1 - damping) * even_share + damping * F.sum("share")).alias("score")
 
         def spread(scores: DataFrame) -> DataFrame:
-            shares = to_films.send(scores).groupBy("film").agg(film_share)
-            return to_people.send(shares).groupBy("person").agg(n_movies, score)
+            given = routes.send(scores.selectExpr("person", "score / n_movies AS share"), "person")
+            passed_on = given.groupBy("film").agg(F.expr("avg(share) AS share"))
+            return routes.send(passed_on, "film").groupBy("person").agg(n_movies, score)
 
-        start = to_films.edges.groupBy("person").agg(n_movies, F.lit(even_share).alias("score"))
-        scores = _iterate(spread, start, iterations)
+        start = routes.edges_by("person").groupBy("person").agg(n_movies)
+        scores = _iterate(spread, start.withColumn("score", F.lit(even_share)), iterations)
     return scores.join(people.ids(), "person").select("name_id", "n_movies", "score")
 
 
@@ -43,11 +44,11 @@ def collaboration_communities(credits: DataFrame, iterations: int = 8) -> DataFr
     Everyone starts with their own id as label. Then every film takes the commonest label of its
     people and every person that of their films, with ties going to the greatest.
     """
-    with credit_routes(credits) as (people, to_films, to_people):
+    with credit_routes(credits) as (people, routes):
 
         def vote(labels: DataFrame) -> DataFrame:
-            film_labels = _commonest_label(to_films.send(labels), to_people.hot, people)
-            return _commonest_label(to_people.send(film_labels), to_films.hot, people)
+            film_labels = _commonest(routes.send(labels, "person"), "film", routes, people)
+            return _commonest(routes.send(film_labels, "film"), "person", routes, people)
 
         labels = _iterate(vote, people.table.selectExpr("person", "person AS label"), iterations)
     communities = (
@@ -62,16 +63,15 @@ def collaboration_communities(credits: DataFrame, iterations: int = 8) -> DataFr
     )
 
 
-def _commonest_label(votes: DataFrame, receivers: HotKeys, people: People) -> DataFrame:
+def _commonest(votes: DataFrame, receiver: str, routes: Routes, people: People) -> DataFrame:
     """The winning label of each film or person.
 
     If a receiver is hot, votes are counted per label before they meet; otherwise they go straight
     to their receiver, which saves a shuffle.
     """
-    (receiver,) = receivers.columns
     votes = votes.select(receiver, "label")
     return (
-        (votes if receivers else votes.repartition(receiver))
+        (votes if routes.has_hot(receiver) else votes.repartition(receiver))
         .groupBy(receiver, "label")
         .count()
         .groupBy(receiver)
@@ -80,8 +80,6 @@ def _commonest_label(votes: DataFrame, receivers: HotKeys, people: People) -> Da
 
 
 def _iterate(step: Callable[[DataFrame], DataFrame], values: DataFrame, times: int) -> DataFrame:
-    for done in range(1, times + 1):
-        values = step(values)
-        if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == times:
-            values = materialize(values)
-    return values
+    for done in range(times):
+        values = step(values if done % _ITERATIONS_PER_CHECKPOINT else checkpoint(values))
+    return materialize(values)

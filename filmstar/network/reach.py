@@ -12,6 +12,8 @@ from filmstar.runtime import materialize, materialize_measured
 # Without hot keys, a search takes more and more steps between checkpoints, up to this many.
 _MAX_UNCHECKED_STEPS = 8
 
+_FAVOURITES = 10
+
 
 def collaboration_components(credits: DataFrame) -> DataFrame:
     """Each credited person's connected group: its least id, and its numbers of people and films.
@@ -38,12 +40,15 @@ def collaboration_components(credits: DataFrame) -> DataFrame:
 
 def most_voted_film(credits: DataFrame, ratings: DataFrame) -> str | None:
     """The credited film with the most votes, ties going to the least id."""
-    best = (
-        ratings.join(credits.select("movie_id").distinct(), "movie_id", "semi")
-        .orderBy(F.desc("total_votes"), "movie_id")
-        .first()
-    )
-    return None if best is None else best.movie_id
+    by_votes = [F.desc("total_votes"), "movie_id"]
+    favourites = [row.movie_id for row in ratings.orderBy(*by_votes).take(_FAVOURITES)]
+    # One of the favourites nearly always has a credit; all films are searched only if none has.
+    for among in (F.col("movie_id").isin(favourites), F.lit(True)):
+        credited = credits.where(among).select("movie_id").distinct()
+        best = ratings.where(among).join(credited, "movie_id", "semi").orderBy(*by_votes).first()
+        if best is not None:
+            return best.movie_id
+    return None
 
 
 def degrees_of_separation(credits: DataFrame, start_film: str | None) -> DataFrame:

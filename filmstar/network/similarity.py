@@ -86,7 +86,7 @@ def _crowd_overlaps(casts: Casts, min_jaccard: Fraction) -> DataFrame:
     A similar film lacks at most a known part of the crowd. So the crowd's rarer people, somewhat
     more than that part, are looked up first, and only films that have enough of them are counted.
     """
-    roles = materialize(casts.roles.distinct())
+    roles = casts.ordinary_roles().unionByName(casts.crowds)
     stars, crowded = HotKeys.find(roles, "person"), HotKeys.find(roles, "movie_id")
     others = crowded.with_totals(roles, size_b=F.count("*")).withColumnRenamed("movie_id", "film_b")
     rare_part = float(1 - min_jaccard * Fraction(5, 6))

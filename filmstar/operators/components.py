@@ -8,11 +8,11 @@ node. The number of moves grows with the logarithm of the longest chain, not wit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstar.operators.skew import HotKeys, is_small
+from filmstar.operators.skew import HotKeys, hot_key_rows, skew_join
 from filmstar.runtime import materialize, materialize_measured
 
 # Pairs of moves that a small graph makes between two checks for convergence.
-_UNCHECKED_PASSES = 2
+_QUICK_PASSES = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,20 +24,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.where(f"{a} != {b}").selectExpr(
         f"greatest({a}, {b}) AS node", f"least({a}, {b}) AS peer"
     )
-    links = materialize(ordered.distinct())
+    links, measured = materialize_measured(ordered.distinct(), size=F.count("*"))
+    pruned: list[DataFrame] = []
+    few_links = hot_key_rows(edges.sparkSession)
     while True:
-        if is_small(links):
-            for _ in range(_UNCHECKED_PASSES):
-                nobody = HotKeys(("node",))
-                links = _relink_greater(_both_ways(_relink_lesser(links, nobody)), nobody)
-        else:
-            # Every move makes new hubs, so they are looked for again before the next.
-            lesser = materialize(_relink_lesser(links, HotKeys.find(links, "node")))
-            neighbours = _both_ways(lesser)
-            links = _relink_greater(neighbours, HotKeys.find(neighbours, "node"))
-        links, measured = materialize_measured(links, unsettled=F.expr("count_if(node IS NULL)"))
+        links, measured = materialize_measured(
+            _guarded_pass(links) if measured["size"] > few_links else _quick_passes(links),
+            size=F.count("*"),
+            unsettled=F.expr("count_if(node IS NULL)"),
+        )
         if not measured["unsettled"]:
-            return links.selectExpr("node", "peer AS component")
+            break
+        if measured["size"] > few_links:
+            # Most nodes soon hang on a hub by one link. They sit out the remaining moves.
+            marked, measured = materialize_measured(
+                _with_leaf_marks(links), size=F.expr("count_if(NOT is_leaf)")
+            )
+            pruned.append(marked.where("is_leaf").drop("is_leaf"))
+            links = marked.where("NOT is_leaf").drop("is_leaf")
+    for leaves in reversed(pruned):
+        grafted = skew_join(leaves, links.toDF("peer", "root"), "peer", "left")
+        links = materialize(links.union(grafted.selectExpr("node", "coalesce(root, peer)")))
+    return links.toDF("node", "component")
+
+
+def _guarded_pass(links: DataFrame) -> DataFrame:
+    """Both moves. Each move makes new hubs, so they are looked for again before the next."""
+    neighbours = _both_ways(materialize(_relink_lesser(links, HotKeys.find(links, "node"))))
+    return _relink_greater(neighbours, HotKeys.find(neighbours, "node"))
+
+
+def _quick_passes(links: DataFrame) -> DataFrame:
+    """Both moves several times in one plan, for a graph too small to have a hot node."""
+    nobody = HotKeys(("node",))
+    for _ in range(_QUICK_PASSES):
+        links = _relink_greater(_both_ways(_relink_lesser(links, nobody)), nobody)
+    return links
+
+
+def _with_leaf_marks(links: DataFrame) -> DataFrame:
+    """Add ``is_leaf``: whether the link is the only one of its greater end."""
+    neighbours = _both_ways(links.where("node IS NOT NULL"))
+    counted = HotKeys.find(neighbours, "node").with_totals(neighbours, degree=F.count("*"))
+    return counted.where("node > peer").selectExpr("node", "peer", "degree = 1 AS is_leaf")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

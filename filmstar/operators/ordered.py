@@ -57,6 +57,15 @@ def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
     return ties.with_totals(_numbered(sliced, "_number"), **{name: F.min("_number")}).drop("_number")
 
 
+def number_within(
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """Number the rows of each non-null key from 1, however many it has."""
+    sliced = _sorted_slices(rows, [*key, *order])
+    numbered = HotKeys.find(sliced, *key).with_totals(_numbered(sliced, name), _first=F.min(name))
+    return numbered.withColumn(name, F.expr(f"{name} - _first + 1")).drop("_first")
+
+
 def with_preceding(
     rows: DataFrame, key: HotKeys, order: Sequence[str], value: str, name: str
 ) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Exact medians of groups that are too large to sort in one task."""
+"""Quantiles of a bigint column in groups that are too large to sort in one task.
+
+Both functions return the non-null ``key`` columns, ``n_values`` and one column per entry of
+``shares``. Null values are left out, and every quantile is a value of its group.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,31 +13,60 @@ from pyspark.sql import functions as F
 _ACCURACY = 10_000
 _MARGIN = 3 / _ACCURACY
 
+# The sketch holds doubles, which tell whole numbers apart only up to here.
+_LARGEST_SKETCHED = 2**53
+
+
+def approximate_quantiles(
+    rows: DataFrame, key: Sequence[str], value: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Quantiles from one pass, for a column that ``fits_sketch``."""
+    quantiles = F.percentile_approx(value, list(shares.values()), _ACCURACY)
+    return (
+        rows.where(f"{value} IS NOT NULL")
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))
+        .selectExpr(*key, "n_values", *(f"quantiles[{at}] {name}" for at, name in enumerate(shares)))
+    )
+
+
+def fits_sketch(rows: DataFrame, value: str) -> bool:
+    """Whether a sketch would hold every value exactly. For Parquet, the file statistics answer."""
+    return rows.where(f"{value} > {_LARGEST_SKETCHED} OR {value} < -{_LARGEST_SKETCHED}").isEmpty()
+
 
-def lower_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Per non-null key, the lower middle of the non-null values of a bigint column.
+def exact_quantiles(
+    rows: DataFrame, key: Sequence[str], value: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """The least value that a share of the group does not exceed; for 0.5, the lower median.
 
-    A sketch first brackets the middle. Values outside the bracket are then only counted, which
+    A sketch first brackets each quantile. Values outside a bracket are then only counted, which
     leaves the distinct values of about a thousandth of each group to be put in order.
     """
-    present = rows.where(f"{value} IS NOT NULL")
-    brackets = present.groupBy(key).agg(
-        F.percentile_approx(F.expr(f"double({value})"), [0.5 - _MARGIN, 0.5 + _MARGIN], _ACCURACY)
-        .alias("bracket")
+    present = rows.where(f"{value} IS NOT NULL").select(*key, value)
+    margins = [min(max(share + side * _MARGIN, 0.0), 1.0) for share in shares.values() for side in (-1, 1)]
+    each_bracket = ", ".join(
+        f"CAST({share} AS decimal(10,9)), ends[{2 * at}], ends[{2 * at + 1}]"
+        for at, share in enumerate(shares.values())
+    )
+    brackets = (
+        present.groupBy(*key)
+        .agg(F.percentile_approx(F.expr(f"double({value})"), margins, _ACCURACY).alias("ends"))
+        .selectExpr(*key, f"stack({len(shares)}, {each_bracket}) AS (share, low, high)")
     )
-    side = f"CASE WHEN {value} < bracket[0] THEN -1 WHEN {value} > bracket[1] THEN 1 ELSE 0 END"
     counts = (
-        present.join(brackets, key)
-        .selectExpr(key, value, f"{side} AS side")
-        .groupBy(key, "side", F.expr(f"IF(side = 0, {value}, NULL) AS candidate"))
+        present.join(brackets, list(key))
+        .withColumn("side", F.expr(f"int({value} > high) - int({value} < low)"))
+        .groupBy(*key, "share", "side", F.expr(f"IF(side = 0, {value}, NULL) AS candidate"))
         .count()
     )
-    group = Window.partitionBy(key)
-    reaches_middle = 2 * F.sum("count").over(group.orderBy("side", "candidate")) >= F.sum(
-        "count"
-    ).over(group)
-    return (
-        counts.withColumn("candidate", F.when(reaches_middle, F.col("candidate")))
-        .groupBy(key)
-        .agg(F.min("candidate").alias(name))
-    )
+    group = Window.partitionBy(*key, "share")
+    totals = {
+        "n_values": F.sum("count").over(group),
+        "n_so_far": F.sum("count").over(group.orderBy("side", "candidate")),
+    }
+    quantiles = [
+        F.expr(f"min(IF(share = {share} AND n_so_far >= share * n_values, candidate, NULL)) {name}")
+        for name, share in shares.items()
+    ]
+    return counts.withColumns(totals).groupBy(*key, "n_values").agg(*quantiles)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstar.functions.columns import ColumnOrName
+from filmstar.operators.ordered import number_within
 
 
 def top_per_group(
@@ -18,8 +19,11 @@ def top_per_group(
     """The first ``limit`` rows of each key, numbered from 1 in the column ``position``.
 
     Spark plans this as a group limit on both sides of the shuffle: each task passes on at most
-    ``limit`` rows per key, however large the group is.
+    ``limit`` rows per key, however large the group is. For a limit too high for that, the rows
+    are numbered in range slices instead.
     """
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return number_within(rows, key, order, position).where(f"{position} <= {limit}")
     window = Window.partitionBy(*key).orderBy(*order)
     return (
         rows.withColumn(position, F.row_number().over(window))
@@ -30,5 +34,6 @@ def top_per_group(
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the ``order`` columns, with nulls lowest."""
-    descending = [F.desc(column) for column in order]
-    return top_per_group(rows, key, descending, 1, "_position").drop("_position")
+    descending = ", ".join(f"{column} DESC" for column in order)
+    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {descending})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")

@@ -6,6 +6,7 @@ swamp a task are looked for beforehand and their rows are dealt out over many sh
 are found affects speed alone: every operator here gives the same rows for any set of hot keys.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -102,11 +103,14 @@ class HotKeys:
         last_shard = F.when(self.is_hot, self.shards - 1).otherwise(0)
         return rows.withColumn(SHARD, F.explode(F.sequence(F.lit(0), last_shard)))
 
-    def join(self, many: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, many: DataFrame, few: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
         """Join ``many``, which holds the hot keys, to a table with few rows per key."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join would repeat the unmatched rows of a hot key")
-        return self.spread(many).join(self.replicate(few), self.sharded_columns, how).drop(SHARD)
+        on = [*self.sharded_columns, *also_on]
+        return self.spread(many).join(self.replicate(few), on, how).drop(SHARD)
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add to each row aggregates over all rows of its key, which must not be null.

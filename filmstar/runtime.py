@@ -13,19 +13,28 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 T = TypeVar("T")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
+def _shared_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``. Only a local session may leave it out, and gets a temporary one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="filmstar-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/filmstar-{uuid4().hex}"
+        folder = tempfile.mkdtemp(prefix="filmstar-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    return f"{_shared_folder(spark)}/filmstar-{uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint: the cheapest way for rows that are read once."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,6 +67,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return n_bytes <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail leaves no cores idle.
 

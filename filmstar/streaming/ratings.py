@@ -126,7 +126,8 @@ class GenreRatingActivity(FeedJob):
             )
             .where("n_updates > 0")
         )
-        return per_film.join(self._genres.distinct(), "movie_id", "left")
+        genres = self._genres.join(new.select("movie_id").distinct(), "movie_id", "semi")
+        return per_film.join(genres.distinct(), "movie_id", "left")
 
 
 class RatingBandChanges(FeedJob):

@@ -2,16 +2,18 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
-
-from filmstar.operators.skew import HOT_KEY_ROWS_SETTING
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _TEXT, _INTEGER, _DATE = pa.string(), pa.int64(), pa.date32()
 _RATING, _MOMENT = pa.decimal128(3, 1), pa.timestamp("us")
@@ -81,27 +83,29 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+class Interrupted(Exception):
+    """Stands for a run that is killed."""
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
+def stopping_before(owner: type, method: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Within the block, raise ``Interrupted`` at the first call of a method that meets ``when``."""
+    original = getattr(owner, method)
+
+    def guarded(self, *arguments, **options):
+        if when(*arguments):
+            raise Interrupted(method)
+        return original(self, *arguments, **options)
+
+    with patch.object(owner, method, guarded), pytest.raises(Exception, match=method):
         yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def cluster_like(spark: SparkSession, hot_key_rows: int = 5):
-    """Make small tables take the paths of large ones: hot keys are split, joins are shuffled."""
-    return settings(
-        spark, {HOT_KEY_ROWS_SETTING: hot_key_rows, "spark.sql.autoBroadcastJoinThreshold": -1}
-    )
+
+
+def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A DataFrame of literal rows that is evaluated without any Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
