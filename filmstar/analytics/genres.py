@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstar.functions.arithmetic import rounded_mean, wide_sum
+from filmstar.functions.arithmetic import rounded_mean, variance_if_any, wide_sum
 from filmstar.functions.bands import movie_bands, on_rating_scale, rating_score
 from filmstar.functions.temporal import calendar_year
 from filmstar.operators.quantiles import exact_quantiles
@@ -17,14 +17,19 @@ from filmstar.runtime import materialize
 _EACH_GENRE_AND_ALL = "explode(array_append(genres, NULL)) AS genre"
 
 
-def income_and_rating(movies: DataFrame, ratings: DataFrame, genres: DataFrame) -> DataFrame:
-    """Per genre the number of films, their mean and exact median income, and their mean rating."""
-    rows = materialize(
+def films_by_genre(movies: DataFrame, ratings: DataFrame, genres: DataFrame) -> DataFrame:
+    """(genre, income, avg_rating) once for each film and genre, whether it is rated or not."""
+    return (
         films(movies, "worldwide_gross_income")
         .join(film_ratings(ratings), "movie_id", "left")
         .join(genres.distinct(), "movie_id")
         .selectExpr("genre", "worldwide_gross_income AS income", "avg_rating")
     )
+
+
+def income_and_rating(movies: DataFrame, ratings: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per genre the number of films, their mean and exact median income, and their mean rating."""
+    rows = materialize(films_by_genre(movies, ratings, genres))
     means = rows.groupBy("genre").agg(
         F.count("*").alias("n_movies"),
         F.count("income").alias("n_with_income"),
@@ -59,8 +64,8 @@ def duration_rating_correlation(
             F.expr("avg(duration) AS mean_duration"),
             F.expr("avg(double(avg_rating)) AS mean_rating"),
             F.expr("covar_pop(duration, avg_rating) AS covariance"),
-            F.expr("IF(min(duration) < max(duration), var_pop(duration), NULL) AS duration_var"),
-            F.expr("IF(min(avg_rating) < max(avg_rating), var_pop(avg_rating), NULL) AS rating_var"),
+            variance_if_any("duration").alias("duration_var"),
+            variance_if_any("avg_rating").alias("rating_var"),
         )
         .selectExpr(
             "genre",
@@ -85,7 +90,8 @@ def duration_rating_sample(
         .join(genres.distinct(), "movie_id")
         .select("genre", "movie_id", "duration", "avg_rating")
     )
-    drawn = top_per_group(population, ["genre"], [F.xxhash64("genre", "movie_id"), "movie_id"], size)
+    lot = F.xxhash64("genre", "movie_id")
+    drawn = top_per_group(population, ["genre"], [lot, "movie_id"], size)
     sizes = population.groupBy("genre").agg(F.count("*").alias("population"))
     return drawn.drop("position").join(sizes, "genre")
 

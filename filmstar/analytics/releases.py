@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filmstar.functions.arithmetic import rounded_mean, wide_sum
 from filmstar.functions.temporal import calendar_year, decade
 from filmstar.functions.text import list_items
+from filmstar.operators.lookup import narrowed_to
 from filmstar.operators.ordered import rank_descending
 from filmstar.operators.ranking import top_per_group
 from filmstar.plans.film_grain import film_ratings, films, person_names
@@ -28,11 +29,11 @@ def top_films_per_genre_year(
         .withColumn("year", calendar_year("date_published"))
     )
     order = [F.desc("avg_rating"), F.desc("total_votes"), "movie_id"]
+    winners = materialize(top_per_group(contenders, ["genre", "year"], order, limit))
     # Genres, years and the limit bound the winners, so directors are looked up for them alone.
+    directing = narrowed_to(director_mapping, winners, ["movie_id"]).distinct()
     return (
-        top_per_group(contenders, ["genre", "year"], order, limit)
-        .join(director_mapping.distinct(), "movie_id", "left")
-        .join(person_names(persons), "name_id", "left")
+        winners.join(directing.join(person_names(persons), "name_id"), "movie_id", "left")
         .groupBy("genre", "year", "position", "movie_id", "title", "avg_rating", "total_votes")
         .agg(F.sort_array(F.collect_list("name")).alias("directors"))
     )

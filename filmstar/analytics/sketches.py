@@ -1,4 +1,4 @@
-"""Estimates from fixed-size summaries, for questions whose exact answer would shuffle everything."""
+"""Estimates from fixed-size summaries, where an exact answer would shuffle everything."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,9 @@ def people_per_genre_year(
     come from the sketches of the single cells.
     """
     years = movies.select("movie_id", calendar_year("date_published").alias("year")).distinct()
-    work = credits(role_mapping, director_mapping).selectExpr("movie_id", "xxhash64(name_id) AS who")
+    work = credits(role_mapping, director_mapping).select(
+        "movie_id", F.xxhash64("name_id").alias("who")
+    )
     return (
         skew_join(work, years.join(genres.distinct(), "movie_id"), "movie_id")
         .groupBy("genre", "year")

@@ -85,7 +85,8 @@ QUALIFY position <= 10"""
 
 STUDIO_HIT_FILMS = f"""
 WITH {ONE_ROW_PER_FILM},
-earners AS (SELECT * FROM films WHERE production_company IS NOT NULL AND worldwide_gross_income > 0),
+earners AS (
+    SELECT * FROM films WHERE production_company IS NOT NULL AND worldwide_gross_income > 0),
 companies AS (
     SELECT production_company, sum(worldwide_gross_income) AS income,
            rank() OVER (ORDER BY sum(worldwide_gross_income) DESC) AS company_rank

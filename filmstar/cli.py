@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[shared], help="rebuild star and dashboard")
     refresh.add_argument("--stage", required=True, help="the folder of delivered files")
     refresh.add_argument("--database", required=True, help="the database that holds the tables")
-    refresh.add_argument("--as-of", type=date.fromisoformat, help="the date for ages; default: today")
+    refresh.add_argument("--as-of", type=date.fromisoformat, help="date for ages; default: today")
 
     query = commands.add_parser("query", parents=[shared], help="run one query")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")

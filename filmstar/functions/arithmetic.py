@@ -21,6 +21,11 @@ def wide_sum(value: ColumnOrName) -> Column:
     return F.sum(as_column(value).cast("decimal(28,0)"))
 
 
+def variance_if_any(value: ColumnOrName) -> Column:
+    """Aggregate: the population variance, or null rather than rounding noise for a constant."""
+    return F.when(F.min(value) < F.max(value), F.var_pop(value))
+
+
 def rounded_ratio(total: ColumnOrName, count: ColumnOrName) -> Column:
     """``total / count`` rounded half away from zero to two places; null if ``count`` is 0.
 

@@ -4,6 +4,8 @@ Each query starts its tables from the catalogue in a new database in shared scra
 then applies a stored feed to them in the order in which it arrived.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstar.history import ratings
@@ -19,13 +21,19 @@ HISTORY_RUNS = 2
 MERGE_BATCHES = 3
 
 
+def _deliver(feed: DataFrame, count: int, apply: Callable[[int, DataFrame], None]) -> None:
+    """Apply a feed in batches. Delivery is at least once, so the last batch comes a second time."""
+    batches = list(enumerate(arrival_batches(feed, count)))
+    for number, arrived in [*batches, batches[-1]]:
+        apply(number, arrived)
+
+
 def scd2_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily type 2 history of the movie dimension, extending it run by run."""
     movies, genres, changes = read_tables(spark, data_dir, "movies", "genres", "movie_changes")
-    history = MovieHistory(Warehouse.scratch(spark), genres, CATALOGUE_DATE)
-    history.create(movies)
-    for run, arrived in enumerate(arrival_batches(changes, HISTORY_RUNS)):
-        history.extend(run, arrived)
+    history = MovieHistory(Warehouse.scratch(spark), CATALOGUE_DATE)
+    history.create(movies, genres)
+    _deliver(changes, HISTORY_RUNS, history.extend)
     return history.table.read()
 
 
@@ -35,8 +43,7 @@ def scd2_person(spark: SparkSession, data_dir: str) -> DataFrame:
     *catalogue, changes = read_tables(spark, data_dir, *names)
     history = PersonHistory(Warehouse.scratch(spark), *catalogue, CATALOGUE_DATE)
     history.create()
-    for run, arrived in enumerate(arrival_batches(changes, HISTORY_RUNS)):
-        history.extend(run, arrived)
+    _deliver(changes, HISTORY_RUNS, history.extend)
     return history.table.read()
 
 
@@ -45,8 +52,7 @@ def movie_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     movies, changes = read_tables(spark, data_dir, "movies", "movie_changes")
     current = CurrentMovies(Warehouse.scratch(spark))
     current.create(movies)
-    for batch, arrived in enumerate(arrival_batches(changes, MERGE_BATCHES)):
-        current.merge(batch, arrived)
+    _deliver(changes, MERGE_BATCHES, current.merge)
     return current.read()
 
 
@@ -55,7 +61,7 @@ def delivery_merge_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     movies, lines = read_tables(spark, data_dir, "movies", "stage_lines")
     delivered = DeliveredMovies(Warehouse.scratch(spark))
     delivered.create(movies)
-    delivered.merge(lines)
+    _deliver(lines, 1, delivered.merge)
     return delivered.read()
 
 
@@ -71,8 +77,8 @@ def fact_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a weighted fact table and refresh its measures from the latest readings."""
     fact = ratings.WeightedFact(Warehouse.scratch(spark))
     fact.create(read_catalogue(spark, data_dir))
-    fact.refresh(read_table(spark, data_dir, "rating_updates"))
-    return fact.read()
+    _deliver(read_table(spark, data_dir, "rating_updates"), 1, fact.refresh)
+    return fact.table.read()
 
 
 def ratings_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ _FADED_WEIGHT = 0.75
 _PAGE = 40
 _DEEPENING = 25
 
-_CIRCLE = ["home", "period"]
+_CIRCLE = ["home", "period", "in_epic"]
 _INDUSTRY = ("'' AS home", "-1L AS period")
 _PAIR = ["director_id", "performer_id"]
 
@@ -43,9 +43,11 @@ def casting_recommendations(
     """
     directed = _directed_films(director_mapping, movies)
     cast = role_mapping.selectExpr("movie_id", "name_id AS performer_id")
-    crowded = HotKeys.find(cast, "movie_id")
-    waiting = materialize(_circles_of_directors(directed))
-    scores = _scores(directed, waiting, cast, crowded)
+    crowded, stars = HotKeys.find(cast, "movie_id"), HotKeys.find(cast, "performer_id")
+    epic = HotKeys.find(directed, "movie_id").hottest()
+    waiting = materialize(_circles_of_directors(directed, epic))
+    scores = _with_epic_circles(_scores(directed, waiting, cast, crowded), cast, epic)
+    ordinary_films = directed.where(~epic.is_hot).select("movie_id", "director_id")
     large_circles = HotKeys.find(_requests(waiting.withColumn("has_more", F.lit(False))), *_CIRCLE)
 
     served, n_pages = [], 1
@@ -62,8 +64,8 @@ def casting_recommendations(
             leaders.withColumn("page", F.expr(f"(place - 1) div {_PAGE}")),
             also_on=["page"],
         )
-        proposed = skew_join(cast, leaders.select("performer_id").distinct(), "performer_id", "semi")
-        known = crowded.join(proposed, directed.select("movie_id", "director_id"))
+        proposed = stars.join(cast, leaders.select("performer_id").distinct(), "semi")
+        known = crowded.join(proposed, ordinary_films).select(*_PAIR).distinct()
         picks = materialize(_first_strangers(candidates, known, count))
 
         waiting = waiting.where(F.col("has_more") | bool(measured["industry_has_more"]))
@@ -83,20 +85,31 @@ def _directed_films(director_mapping: DataFrame, movies: DataFrame) -> DataFrame
         F.expr(f"year(date_published) div {_PERIOD_YEARS} AS period"),
     )
     directing = director_mapping.selectExpr("movie_id", "name_id AS director_id")
-    return materialize(HotKeys.find(directing, "movie_id").join(directing.distinct(), releases, "left"))
+    crowded = HotKeys.find(directing, "movie_id")
+    return materialize(crowded.join(directing.distinct(), releases, "left"))
 
 
-def _circles_of_directors(directed: DataFrame) -> DataFrame:
+def _circles_of_directors(directed: DataFrame, epic: HotKeys) -> DataFrame:
     """Each director's commonest country, as ``home``, and the period of their latest film."""
     return (
         directed.groupBy("director_id", "country")
-        .agg(F.expr("count(country) AS n_films"), F.expr("max(period) AS period"))
+        .agg(
+            F.expr("count(country) AS n_films"),
+            F.expr("max(period) AS period"),
+            F.bool_or(epic.is_hot).alias("in_epic"),
+        )
         .groupBy("director_id")
-        .agg(F.expr("max_by(country, (n_films, country)) AS home"), F.expr("max(period) AS period"))
+        .agg(
+            F.expr("max_by(country, (n_films, country)) AS home"),
+            F.expr("max(period) AS period"),
+            F.expr("bool_or(in_epic) AS in_epic"),
+        )
     )
 
 
-def _scores(directed: DataFrame, directors: DataFrame, cast: DataFrame, crowded: HotKeys) -> DataFrame:
+def _scores(
+    directed: DataFrame, directors: DataFrame, cast: DataFrame, crowded: HotKeys
+) -> DataFrame:
     """Every performer's score in each circle that has cast them, and in the whole industry."""
     homes = directors.where("home IS NOT NULL").select("director_id", "home")
     votes = f"""array(struct(home, period, 1D AS score),
@@ -110,15 +123,29 @@ def _scores(directed: DataFrame, directors: DataFrame, cast: DataFrame, crowded:
     industry_vote = f"struct({', '.join(_INDUSTRY)}, 1D AS score)"
     return (
         crowded.join(cast.distinct(), ballots, "left")
-        .selectExpr("performer_id", f"inline(array_append(coalesce(votes, array()), {industry_vote}))")
-        .groupBy(*_CIRCLE, "performer_id")
+        .withColumn("votes", F.coalesce("votes", F.array()))
+        .selectExpr("performer_id", f"inline(array_append(votes, {industry_vote}))")
+        .groupBy("home", "period", "performer_id")
         .agg(F.sum("score").alias("score"))
     )
 
 
+def _with_epic_circles(scores: DataFrame, cast: DataFrame, epic: HotKeys) -> DataFrame:
+    """Add a copy of every ranking without the cast of ``epic``, a film with very many directors.
+
+    Those directors read the copy, so they never have to be paired with that film's whole cast.
+    """
+    if not epic:
+        return scores.withColumn("in_epic", F.lit(False))
+    epic_cast = cast.where(epic.is_hot).selectExpr("performer_id", "true AS is_known").distinct()
+    copies = F.expr("explode(IF(is_known, array(false), array(false, true)))")
+    marked = scores.join(epic_cast, "performer_id", "left")
+    return marked.withColumn("in_epic", copies).drop("is_known")
+
+
 def _requests(directors: DataFrame) -> DataFrame:
     """The rankings to read for each director: their circle's and, if that ends, the industry's."""
-    fallback = directors.where("NOT has_more").selectExpr("director_id", *_INDUSTRY)
+    fallback = directors.where("NOT has_more").selectExpr("director_id", *_INDUSTRY, "in_epic")
     return directors.select("director_id", *_CIRCLE).union(fallback)
 
 

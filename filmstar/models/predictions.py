@@ -76,7 +76,7 @@ class FilmModel(ABC):
         """Ridge regression that shrinks each token as if it had four more, average films."""
         return [
             LinearRegression(
-                regParam=4 / n_rows, standardization=False, solver="l-bfgs", maxIter=25, tol=1e-3
+                regParam=4 / n_rows, standardization=False, solver="l-bfgs", maxIter=12, tol=1e-3
             )
         ]
 
@@ -95,8 +95,9 @@ class RatingModel(FilmModel):
         cutoff: date = CUTOFF,
     ):
         labels = film_ratings(ratings).where(on_rating_scale())
-        described = with_list(with_genres(films(movies), genres), director_mapping, "name_id", "directors")
-        tokens = F.concat(_release_tokens(), _tags("genre", "genres"), _tags("director", "directors"))
+        described = with_genres(films(movies), genres)
+        described = with_list(described, director_mapping, "name_id", "directors")
+        tokens = F.concat(_release_tokens(), _tags("director", "directors"))
         super().__init__(
             described.join(labels, "movie_id", "left")
             .withColumn("is_training", _published_before(cutoff))
@@ -128,7 +129,6 @@ class IncomeBandModel(FilmModel):
     ):
         tokens = F.concat(
             _release_tokens(),
-            _tags("genre", "genres"),
             _steps("votes", "ln(total_votes)", low=0, high=16, step=1),
             _steps("rating", "avg_rating", low=0, high=10, step=2),
         )
@@ -152,8 +152,8 @@ class IncomeBandModel(FilmModel):
         return training.selectExpr("tokens", f"ln({income}) AS label")
 
     def _report(self, scored: DataFrame) -> DataFrame:
-        income = F.expr(f"round(least(exp(prediction), {_INCOME_RANGE[1]}))")
-        return scored.select("movie_id", "income_score", income_score(income).alias("predicted_score"))
+        band = income_score(F.expr(f"floor(least(exp(prediction), {_INCOME_RANGE[1]}))"))
+        return scored.select("movie_id", "income_score", band.alias("predicted_score"))
 
 
 class GenreModel(FilmModel):
@@ -179,12 +179,14 @@ class GenreModel(FilmModel):
         indexer = StringIndexer(inputCol="genre", outputCol="label").fit(training)
         return [
             indexer,
-            NaiveBayes(predictionCol="predicted_label"),
-            IndexToString(inputCol="predicted_label", outputCol="prediction", labels=indexer.labels),
+            NaiveBayes(predictionCol="best_label"),
+            IndexToString(inputCol="best_label", outputCol="prediction", labels=indexer.labels),
         ]
 
     def _report(self, scored: DataFrame) -> DataFrame:
-        return scored.selectExpr("movie_id", "prediction AS predicted_genre", "genres AS known_genres")
+        return scored.selectExpr(
+            "movie_id", "prediction AS predicted_genre", "genres AS known_genres"
+        )
 
 
 def _published_before(cutoff: date) -> Column:
@@ -193,6 +195,7 @@ def _published_before(cutoff: date) -> Column:
 
 def _release_tokens() -> Column:
     return F.concat(
+        _tags("genre", "genres"),
         _tags("country", list_items("country")),
         _tags("language", list_items("languages")),
         F.expr("array(concat_ws('=', 'company', production_company))"),

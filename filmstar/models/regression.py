@@ -5,6 +5,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstar.functions.arithmetic import variance_if_any
 from filmstar.functions.bands import on_rating_scale
 from filmstar.plans.film_grain import film_ratings, films
 
@@ -48,13 +49,14 @@ def least_squares(rows: DataFrame, key: str, target: str, predictors: dict[str,
         .agg(
             F.count("*").alias("n_rows"),
             *(F.expr(f"avg(v{i}) AS mean{i}") for i in variables),
-            *(F.expr(f"IF(min(v{i}) < max(v{i}), var_pop(v{i}), NULL) AS var{i}") for i in variables),
+            *(variance_if_any(f"v{i}").alias(f"var{i}") for i in variables),
             *(
                 F.expr(f"covar_pop(v{i}, v{j}) AS c{i}_{j}")
                 for i, j in combinations_with_replacement(variables, 2)
             ),
         )
     )
+    # Gaussian elimination, then back substitution. A vanishing pivot becomes null and spreads.
     for k in range(y):
         pivot = f"IF(c{k}_{k} > {_COLLINEAR} * var{k}, c{k}_{k}, NULL)"
         eliminated = {

@@ -59,8 +59,8 @@ def _standardised(rated: DataFrame) -> DataFrame:
     scaled = []
     for axis, spread in zip(_AXES, spreads):
         mean, deviation = (round(value or 0.0, _DIGITS) for value in spread)
-        scaled.append(f"({axis} - {mean}D) / {deviation}D AS {axis}" if deviation else f"0D AS {axis}")
-    return raw.selectExpr("movie_id", *scaled)
+        scaled.append(f"({axis} - {mean}D) / {deviation}D" if deviation else "0D")
+    return raw.selectExpr("movie_id", *scaled).toDF("movie_id", *_AXES)
 
 
 def _segment_means(

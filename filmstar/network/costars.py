@@ -55,7 +55,8 @@ def _ordinary_evidence(casts: DataFrame) -> DataFrame:
         .repartition(task_count(casts.sparkSession), "person")
         .groupBy("person")
         .agg(F.collect_list("cast").alias("casts"))
-        .selectExpr("person", "size(casts) AS n", "array_remove(sort_array(flatten(casts)), person) met")
+        .selectExpr("person", "size(casts) AS n", "sort_array(flatten(casts)) AS met")
+        .selectExpr("person", "n", "array_remove(met, person) AS met")
         .selectExpr("*", "filter(met, (costar, place) -> costar <=> get(met, place + 1)) AS again")
     )
     of_others = (
@@ -145,19 +146,20 @@ def _troupe_members(crowds: DataFrame) -> DataFrame:
 
 
 def _troupe_overlaps(crowds: DataFrame, troupes: DataFrame) -> DataFrame:
-    """(troupe, other, other_size, n_crowds) for troupes that share a crowd, each with itself too."""
+    """(troupe, other, other_size, n_crowds) for all troupes, equal or not, sharing a crowd."""
     leaders = troupes.selectExpr("troupe AS person", "size")
     seats = materialize(skew_join(crowds, leaders, "person"))
     # A crowd of many troupes is cut into tiles, so that several tasks share its work.
     seats = HotKeys.find(seats, "movie_id").with_totals(seats, n_troupes=F.count("*"))
-    n_tiles = f"(1 + n_troupes div {_TROUPES_PER_TILE})"
-    own = seats.selectExpr("movie_id", "person AS troupe", f"pmod(xxhash64(person), {n_tiles}) tile")
+    seats = seats.withColumn("n_tiles", F.expr(f"1 + n_troupes div {_TROUPES_PER_TILE}"))
+    one_tile, each_tile = "pmod(xxhash64(person), n_tiles)", "explode(sequence(0, n_tiles - 1))"
+    own = seats.selectExpr("movie_id", f"{one_tile} AS tile", "person AS troupe")
     others = seats.selectExpr(
-        "movie_id", "person AS other", "size AS other_size", f"explode(sequence(0, {n_tiles} - 1)) tile"
+        "movie_id", f"{each_tile} AS tile", "person AS other", "size AS other_size"
     )
     return materialize(
         own.repartition(task_count(seats.sparkSession), "movie_id", "tile")
-        .join(others, ["movie_id", "tile"])
+        .join(others.hint("merge"), ["movie_id", "tile"])
         .groupBy("troupe", "other", "other_size")
         .agg(F.count("*").alias("n_crowds"))
     )

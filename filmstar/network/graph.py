@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstar.operators.skew import HotKeys, skew_join
+from filmstar.operators.skew import HotKeys, partitions_for, skew_join
 from filmstar.runtime import fits_broadcast, materialize, materialize_measured, run_concurrently
 
 # A film with more credit rows than this is a crowd, whose cast is never gathered in one row.
 CROWD_SIZE = 1_000
 
+_BY_ID = ("name_id",)
 _OTHER_END = {"person": "film", "film": "person"}
 
 # A number and the score or label that goes with it.
@@ -26,7 +27,7 @@ class People:
     instead of the id. ``order`` may use name_id and n_rows, the person's rows in ``credits``.
     """
 
-    def __init__(self, credits: DataFrame, order: Sequence[str] = ("name_id",)):
+    def __init__(self, credits: DataFrame, order: Sequence[str] = _BY_ID):
         self.table, measured = materialize_measured(
             credits.groupBy("name_id")
             .agg(F.count("*").alias("n_rows"))
@@ -37,8 +38,9 @@ class People:
             limit=F.expr("coalesce(max(person), 0) + 1"),
         )
         self.count: int = measured["count"]
+        self.n_credits: int = measured["n_rows"]
         self._limit: int = measured["limit"]
-        self._fits_bigint = (measured["n_rows"] + 1) * self._limit < 2**63
+        self._fits_bigint = (self.n_credits + 1) * self._limit < 2**63
 
     def number(self, credits: DataFrame) -> DataFrame:
         """``credits`` as (movie_id, n_rows, person)."""
@@ -67,9 +69,10 @@ class Routes:
     credits of a hot person or film lie in many partitions, each with a copy of its value.
     """
 
-    def __init__(self, edges: DataFrame, n_nodes: int):
+    def __init__(self, edges: DataFrame, n_edges: int, n_nodes: int):
         spark = edges.sparkSession
         self._broadcasts = fits_broadcast(spark, n_nodes * _BYTES_PER_VALUE)
+        self._n_partitions = partitions_for(spark, n_edges)
         self._hot: dict[str, HotKeys] = {}
         self._edges_by: dict[str, DataFrame] = {}
         run_concurrently(spark, [partial(self._lay_out, edges, end) for end in _OTHER_END])
@@ -97,7 +100,8 @@ class Routes:
     def _lay_out(self, edges: DataFrame, end: str) -> None:
         hot = self._hot[end] = HotKeys((end,)) if self._broadcasts else HotKeys.find(edges, end)
         key = hot.sharded_columns
-        self._edges_by[end] = hot.spread(edges).repartition(*key).sortWithinPartitions(*key).persist()
+        laid_out = hot.spread(edges).repartition(self._n_partitions, *key)
+        self._edges_by[end] = laid_out.sortWithinPartitions(*key).persist()
         # Only a filled cache tells the planner how it is partitioned.
         self._edges_by[end].count()
 
@@ -105,7 +109,8 @@ class Routes:
 @contextmanager
 def credit_routes(credits: DataFrame) -> Iterator[tuple[People, Routes]]:
     """The numbered people and their routes, cached on top of a copy in shared scratch space."""
-    films = credits.select("movie_id").distinct().withColumn("film", F.monotonically_increasing_id())
+    film_ids = credits.select("movie_id").distinct()
+    films = film_ids.withColumn("film", F.monotonically_increasing_id())
     people, (films, measured), crowded = run_concurrently(
         credits.sparkSession,
         [
@@ -115,7 +120,8 @@ def credit_routes(credits: DataFrame) -> Iterator[tuple[People, Routes]]:
         ],
     )
     edges = crowded.join(people.number(credits).drop("n_rows"), films).select("person", "film")
-    routes = Routes(materialize(edges.distinct()), max(people.count, measured["count"]))
+    n_nodes = max(people.count, measured["count"])
+    routes = Routes(materialize(edges.distinct()), people.n_credits, n_nodes)
     try:
         yield people, routes
     finally:
@@ -130,7 +136,7 @@ class Casts:
     in ``crowds`` as distinct (movie_id, person) rows; it is None if there are none.
     """
 
-    def __init__(self, role_mapping: DataFrame, crowd_size: int, order: Sequence[str] = ("name_id",)):
+    def __init__(self, role_mapping: DataFrame, crowd_size: int, order: Sequence[str] = _BY_ID):
         oversized = role_mapping.groupBy("movie_id").count().where(f"count > {crowd_size}")
         self.people, (crowd_films, measured) = run_concurrently(
             role_mapping.sparkSession,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.operators.components import connected_components
-from filmstar.operators.skew import HotKeys, skew_join
+from filmstar.operators.skew import HotKeys, shrunk, skew_join
 from filmstar.runtime import materialize, materialize_measured
 
 # Without hot keys, a search takes more and more steps between checkpoints, up to this many.
@@ -66,12 +66,14 @@ def degrees_of_separation(credits: DataFrame, start_film: str | None) -> DataFra
         for _ in range(1 if people or films else steps):
             state = _search_step(state, people, films)
         state, measured = materialize_measured(
-            state, frontier=F.expr("count_if(distance IS NULL AND level IS NOT NULL)")
+            state,
+            frontier=F.expr("count_if(distance IS NULL AND level IS NOT NULL)"),
+            remaining=F.expr("count_if(distance IS NULL)"),
         )
         if not measured["frontier"]:
             break
         found.append(state.where("distance IS NOT NULL"))
-        state = state.where("distance IS NULL").drop("distance")
+        state = shrunk(state.where("distance IS NULL"), measured["remaining"])
         steps = min(2 * steps, _MAX_UNCHECKED_STEPS)
     return (
         reduce(DataFrame.unionByName, found, state)

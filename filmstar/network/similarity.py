@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.network.graph import CROWD_SIZE, Casts
-from filmstar.operators.skew import HotKeys, skew_join
+from filmstar.operators.skew import HotKeys
 from filmstar.runtime import materialize, task_count
 
 
@@ -60,14 +60,16 @@ def _ordinary_overlaps(casts: DataFrame, min_jaccard: Fraction, min_shared: int)
                 f"size(cast) AS size_{side}",
                 f"size(cast) - place AS rest_{side}",
             )
-            .repartition(task_count(casts.sparkSession), "person")
         )
 
     of_both = min_jaccard / (1 + min_jaccard)
     # The smaller cast of a pair has to overlap by more of itself, so fewer of its people are tried.
+    smaller, larger = entries("a", 2 * of_both), entries("b", min_jaccard)
+    hot = HotKeys.find(smaller, "person")
     return (
-        entries("a", 2 * of_both)
-        .join(entries("b", min_jaccard).hint("merge"), "person")
+        hot.spread(smaller)
+        .repartition(task_count(casts.sparkSession), *hot.sharded_columns)
+        .join(hot.replicate(larger).hint("merge"), hot.sharded_columns)
         .where("size_a < size_b OR (size_a = size_b AND film_a < film_b)")
         .where(f"least(rest_a, rest_b) >= {_share_of('(size_a + size_b)', of_both)}")
         .selectExpr(
@@ -75,6 +77,7 @@ def _ordinary_overlaps(casts: DataFrame, min_jaccard: Fraction, min_shared: int)
             "film_b",
             "size_a",
             "size_b",
+            # As a generator, this runs after the cheap filters above and not inside the join.
             "explode(array(bigint(size(array_intersect(cast_a, cast_b))))) AS n_shared",
         )
     )

@@ -4,7 +4,8 @@ from filmstar.plans.sql import ONE_ROW_PER_FILM, exact_mean
 
 _CREDITS = """
 credits AS MATERIALIZED (
-    SELECT movie_id, name_id FROM role_mapping UNION SELECT movie_id, name_id FROM director_mapping)"""
+    SELECT movie_id, name_id FROM role_mapping
+    UNION SELECT movie_id, name_id FROM director_mapping)"""
 
 _CASTS = "casts AS (SELECT DISTINCT movie_id, name_id FROM role_mapping)"
 

@@ -8,7 +8,7 @@ node. The number of moves grows with the logarithm of the longest chain, not wit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstar.operators.skew import HotKeys, hot_key_rows, skew_join
+from filmstar.operators.skew import HotKeys, hot_key_rows, shrunk, skew_join
 from filmstar.runtime import materialize, materialize_measured
 
 # Pairs of moves that a small graph makes between two checks for convergence.
@@ -28,8 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pruned: list[DataFrame] = []
     few_links = hot_key_rows(edges.sparkSession)
     while True:
+        move = _guarded_pass if measured["size"] > few_links else _quick_passes
         links, measured = materialize_measured(
-            _guarded_pass(links) if measured["size"] > few_links else _quick_passes(links),
+            move(shrunk(links, measured["size"])),
             size=F.count("*"),
             unsettled=F.expr("count_if(node IS NULL)"),
         )

@@ -70,8 +70,9 @@ def _compare_blocks(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Rule 1. The entries left over come with ``first_id``, the least id that has their text."""
     bucketed = entries.withColumn("bucket", F.xxhash64("block"))
+    hot = HotKeys.find(bucketed, "bucket")
     pairs, crowd = _compare_small_buckets(
-        bucketed.distinct(), HotKeys.find(bucketed, "bucket"), "a.id < b.id", max_edits, small_bucket
+        bucketed.distinct(), hot, "a.id < b.id", max_edits, small_bucket
     )
     if crowd is None:
         return pairs, None
@@ -118,9 +119,10 @@ def _compare(bucketed: DataFrame, candidates: str, max_edits: int) -> DataFrame:
     distance = f"levenshtein(a.text, b.text, {max_edits})"
     # Blocks are compared by order, which keeps them out of the join key and its shuffle.
     is_close = f"{candidates} AND {distance} >= 0 AND a.block BETWEEN b.block AND b.block"
+    # Spark takes bucketed entries to be as few as the entries and must not broadcast them.
     return (
         bucketed.alias("a")
-        .join(bucketed.alias("b"), F.expr(f"a.bucket = b.bucket AND {is_close}"))
+        .join(bucketed.alias("b").hint("merge"), F.expr(f"a.bucket = b.bucket AND {is_close}"))
         .selectExpr("a.block", "a.id", "a.text", "b.id", "b.text", distance)
         .toDF(*_PAIR)
     )

@@ -54,7 +54,8 @@ def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
     others = [column for column in rows.columns if column != value]
     sliced = _sorted_slices(rows, [F.desc(value), *others])
     ties = HotKeys.find(sliced, value)
-    return ties.with_totals(_numbered(sliced, "_number"), **{name: F.min("_number")}).drop("_number")
+    ranked = ties.with_totals(_numbered(sliced, "_number"), **{name: F.min("_number")})
+    return ranked.drop("_number")
 
 
 def number_within(

@@ -9,6 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmstar.operators.skew import HotKeys
+from filmstar.runtime import materialize
+
 # The sketch misplaces a value by at most 1/_ACCURACY of its group, well inside the margin.
 _ACCURACY = 10_000
 _MARGIN = 3 / _ACCURACY
@@ -26,7 +29,8 @@ def approximate_quantiles(
         rows.where(f"{value} IS NOT NULL")
         .groupBy(*key)
         .agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))
-        .selectExpr(*key, "n_values", *(f"quantiles[{at}] {name}" for at, name in enumerate(shares)))
+        .withColumns({name: F.col("quantiles")[at] for at, name in enumerate(shares)})
+        .drop("quantiles")
     )
 
 
@@ -44,18 +48,22 @@ def exact_quantiles(
     leaves the distinct values of about a thousandth of each group to be put in order.
     """
     present = rows.where(f"{value} IS NOT NULL").select(*key, value)
-    margins = [min(max(share + side * _MARGIN, 0.0), 1.0) for share in shares.values() for side in (-1, 1)]
+    lows = [max(share - _MARGIN, 0.0) for share in shares.values()]
+    highs = [min(share + _MARGIN, 1.0) for share in shares.values()]
+    ends = F.percentile_approx(F.expr(f"double({value})"), lows + highs, _ACCURACY)
     each_bracket = ", ".join(
-        f"CAST({share} AS decimal(10,9)), ends[{2 * at}], ends[{2 * at + 1}]"
+        f"CAST({share} AS decimal(10,9)), ends[{at}], ends[{len(shares) + at}]"
         for at, share in enumerate(shares.values())
     )
-    brackets = (
+    # Once stored, the brackets have a known size, by which Spark can choose to broadcast them.
+    brackets = materialize(
         present.groupBy(*key)
-        .agg(F.percentile_approx(F.expr(f"double({value})"), margins, _ACCURACY).alias("ends"))
+        .agg(ends.alias("ends"))
         .selectExpr(*key, f"stack({len(shares)}, {each_bracket}) AS (share, low, high)")
     )
     counts = (
-        present.join(brackets, list(key))
+        HotKeys.find(present, *key)
+        .join(present, brackets)
         .withColumn("side", F.expr(f"int({value} > high) - int({value} < low)"))
         .groupBy(*key, "share", "side", F.expr(f"IF(side = 0, {value}, NULL) AS candidate"))
         .count()

@@ -6,8 +6,9 @@ swamp a task are looked for beforehand and their rows are dealt out over many sh
 are found affects speed alone: every operator here gives the same rows for any set of hot keys.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 
 SHARD = "_shard"
+_SHARDS_PER_TASK = 4
 
 # A key at the threshold shows up about this often in the probe, which measures it within 10%.
 _PROBED_ROWS_PER_HOT_KEY = 500
@@ -35,17 +37,29 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a stored table is too small for any of its keys to burden a task."""
+    """Whether a stored table is so small that even all of it would not burden a task."""
     return estimated_bytes(rows) < hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """How many partitions a measured number of rows is worth."""
+    return min(1 + n_rows // hot_key_rows(spark), task_count(spark))
+
+
+def shrunk(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` in no more partitions than their measured number is worth.
+
+    The last few rows of an iterative job then take their many steps without a shuffle for each.
+    """
+    return rows.coalesce(partitions_for(rows.sparkSession, n_rows))
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the key values that are to be split, largest first; falsy if there are none."""
+    """The key values that are to be split, if any: the number of shards for each value's hash."""
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    shards: int = 1
+    shards: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> "HotKeys":
@@ -63,10 +77,16 @@ class HotKeys:
             .orderBy(F.desc("count"), "key_hash")
             .take(MAX_HOT_KEYS)
         )
-        return cls(columns, tuple(row.key_hash for row in largest), 2 * task_count(spark))
+        # The largest key gets several shards per task, and the others in proportion.
+        most = _SHARDS_PER_TASK * task_count(spark)
+        return cls(columns, {key: 1 + most * size // largest[0]["count"] for key, size in largest})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shards)
+
+    def hottest(self) -> "HotKeys":
+        """Only the largest of the keys."""
+        return replace(self, shards=dict(islice(self.shards.items(), 1)))
 
     def named(self, *columns: str) -> "HotKeys":
         """The same key values under other column names."""
@@ -77,8 +97,16 @@ class HotKeys:
         """Whether a row has one of the hot keys."""
         if not self:
             return F.lit(False)
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self.hashes)
-        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({hashes})")
+        return F.expr(f"{self._hash} IN ({', '.join(f'{key}L' for key in self.shards)})")
+
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(self.columns)})"
+
+    @property
+    def _n_shards(self) -> Column:
+        entries = ", ".join(f"{key}L, {count}" for key, count in self.shards.items())
+        return F.expr(f"map({entries})[{self._hash}]")
 
     @property
     def sharded_columns(self) -> list[str]:
@@ -93,14 +121,14 @@ class HotKeys:
         """
         if not self:
             return rows
-        shard = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self.shards)
+        shard = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._n_shards)
         return rows.withColumn(SHARD, F.when(self.is_hot, shard).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row of a hot key to every shard."""
         if not self:
             return rows
-        last_shard = F.when(self.is_hot, self.shards - 1).otherwise(0)
+        last_shard = F.when(self.is_hot, self._n_shards - 1).otherwise(0)
         return rows.withColumn(SHARD, F.explode(F.sequence(F.lit(0), last_shard)))
 
     def join(

@@ -78,7 +78,8 @@ def publish_film_star(
         GENRE_BRIDGE: genres.select("movie_id", "genre").distinct(),
         DIRECTOR_BRIDGE: director_mapping.distinct(),
     }
-    run_concurrently(warehouse.spark, [partial(warehouse.prepare, *item) for item in tables.items()])
+    writes = [partial(warehouse.prepare, name, rows) for name, rows in tables.items()]
+    run_concurrently(warehouse.spark, writes)
     date_ids = warehouse.prepared(DIM_FILM_DATE).selectExpr("date AS date_published", "dim_date_id")
     fact = (
         film_ratings(ratings)

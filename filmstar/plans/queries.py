@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstar.plans import dashboard, film_grain, refresh, star
-from filmstar.plans.staging import StrictStaging, TolerantStaging
+from filmstar.plans.staging import StrictStaging, TolerantStaging, lines_of
 from filmstar.runtime import scratch_folder
 from filmstar.schemas import (
     CATALOGUE_DATE,
@@ -32,7 +32,7 @@ def delivered_stage(spark: SparkSession, data_dir: str, table: SourceTable | Non
     """Lay ``stage_lines``, or one table's part of them, out as files in a new stage folder."""
     lines = read_table(spark, data_dir, "stage_lines")
     if table is not None:
-        lines = lines.where(F.col("file_name") == table.file_name)
+        lines = lines_of(lines, table)
     stage_folder = scratch_folder(spark)
     deliver(lines, stage_folder)
     return stage_folder
@@ -91,7 +91,9 @@ def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole warehouse on the delivered files and list the tables it wrote and kept."""
     stage_folder, database = delivered_stage(spark, data_dir), Warehouse.scratch(spark).database
-    warehouse = refresh.refresh_warehouse(spark, stage_folder, database, CATALOGUE_DATE)
+    warehouse = refresh.refresh_warehouse(
+        spark, stage_folder, database, CATALOGUE_DATE, record_sizes=True
+    )
     return refresh.refresh_summary(warehouse)
 
 

@@ -118,7 +118,8 @@ staged_ratings AS (
     SELECT f[1] AS movie_id, try_cast(f[2] AS DECIMAL(3, 1)) AS avg_rating,
            try_cast(f[3] AS BIGINT) AS total_votes, try_cast(f[4] AS DECIMAL(3, 1)) AS median_rating
     FROM loaded WHERE file_name = 'ratingss.csv'),
-staged_genres AS (SELECT f[2] AS genre, f[1] AS movie_id FROM loaded WHERE file_name = 'genree.csv'),
+staged_genres AS (
+    SELECT f[2] AS genre, f[1] AS movie_id FROM loaded WHERE file_name = 'genree.csv'),
 staged_director_mapping AS (
     SELECT f[1] AS movie_id, f[2] AS name_id FROM loaded WHERE file_name = 'director_mappingg.csv'),
 staged_role_mapping AS (

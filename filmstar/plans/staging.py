@@ -4,12 +4,14 @@ import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from filmstar.operators.skew import shrunk
 from filmstar.runtime import run_concurrently
 from filmstar.schemas import FEED_SCHEMAS, SOURCE_TABLES, SourceTable
-from filmstar.sources.delimited import parse_lines
+from filmstar.sources.delimited import judge_lines, parse_lines, typed_rows
 from filmstar.sources.stage import FILE
 from filmstar.sources.tables import Catalogue
 from filmstar.sources.warehouse import BATCH, Warehouse
@@ -25,28 +27,20 @@ _LOG_SCHEMA = (
 )
 
 
-def parsed(lines: DataFrame, table: SourceTable) -> DataFrame:
-    """The lines of one table's files, with their typed values and their ``reason``."""
-    return parse_lines(lines.where(F.col("file_name") == table.file_name), table)
+def lines_of(lines: DataFrame, *tables: SourceTable) -> DataFrame:
+    """The lines of the tables' files."""
+    return lines.where(F.col("file_name").isin([table.file_name for table in tables]))
 
 
-def judged(lines: DataFrame, tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
-    """The lines of the tables' files, each with its ``reason``, which is null for a good line."""
-    verdicts = [parsed(lines, table).select(*lines.columns, "reason") for table in tables]
-    return reduce(DataFrame.union, verdicts)
-
-
-def bad_lines(lines: DataFrame) -> DataFrame:
+def bad_lines(lines: DataFrame, tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
     """The lines that cannot be staged, with their reason: 'file' if no table takes their file."""
-    known = F.col("file_name").isin([table.file_name for table in SOURCE_TABLES])
-    strays = lines.where(~known).withColumn("reason", F.lit("file"))
-    return judged(lines).where("reason IS NOT NULL").union(strays)
+    return judge_lines(lines, tables).where("reason IS NOT NULL")
 
 
 def file_verdicts(lines: DataFrame, tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
-    """One row per file of the tables: its lines, its bad lines, and one of those with its reason."""
+    """Per file of the tables: its lines, its bad lines, and one of those with its reason."""
     return (
-        judged(lines, tables)
+        judge_lines(lines_of(lines, *tables), tables)
         .groupBy(*FILE, "reason", F.expr("IF(reason IS NULL, NULL, line) AS bad_line"))
         .count()
         .groupBy(*FILE)
@@ -61,8 +55,8 @@ def file_verdicts(lines: DataFrame, tables: Sequence[SourceTable] = SOURCE_TABLE
 
 def accepted_rows(lines: DataFrame, table: SourceTable) -> DataFrame:
     """The parsed lines of those of the table's files that have no bad line."""
-    accepted = _accepted_files(file_verdicts(lines, [table]).collect())
-    return parsed(lines.where(_among(accepted)), table).drop("line", "reason")
+    accepted = _accepted_files(file_verdicts(lines, [table]).toArrow())
+    return typed_rows(lines.where(_among(accepted)), table).drop("line")
 
 
 class Staging:
@@ -109,22 +103,21 @@ class StrictStaging(Staging):
         verdicts = file_verdicts(lines, self.tables).toArrow()
         if verdicts.num_rows == 0:
             return
-        accepted = _accepted_files([Row(**verdict) for verdict in verdicts.to_pylist()])
-        good_lines = lines.where(_among(accepted))
+        accepted = _accepted_files(verdicts)
 
         def stage(table: SourceTable) -> None:
-            warehouse.write_batch(table.staging_name, batch, parsed(good_lines, table))
+            files = [file for file in accepted if file.file_name == table.file_name]
+            rows = typed_rows(lines.where(_among(files)), table)
+            warehouse.write_batch(table.staging_name, batch, rows)
 
         run_concurrently(warehouse.spark, [partial(stage, table) for table in self.tables])
-        warehouse.write_batch(LOAD_LOG, batch, warehouse.spark.createDataFrame(verdicts).coalesce(1))
+        log = shrunk(warehouse.spark.createDataFrame(verdicts), verdicts.num_rows)
+        warehouse.write_batch(LOAD_LOG, batch, log)
 
 
 class TolerantStaging(Staging):
     """Staging in which every line is judged alone and the bad ones go to ``quarantine``."""
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-
     def reset(self) -> None:
         """Create or empty the quarantine and the staging tables, whose rows name their line."""
         self.warehouse.drop(QUARANTINE)
@@ -138,11 +131,11 @@ class TolerantStaging(Staging):
         warehouse = self.warehouse
 
         def stage(table: SourceTable) -> None:
-            good_rows = parsed(lines, table).where("reason IS NULL")
+            good_rows = parse_lines(lines_of(lines, table), table).where("reason IS NULL")
             warehouse.write_batch(table.staging_name, batch, good_rows)
 
         def set_aside() -> None:
-            warehouse.write_batch(QUARANTINE, batch, bad_lines(lines))
+            warehouse.write_batch(QUARANTINE, batch, bad_lines(lines, self.tables))
 
         run_concurrently(warehouse.spark, [set_aside, *(partial(stage, t) for t in self.tables)])
 
@@ -157,20 +150,25 @@ class TolerantStaging(Staging):
             rows = self.warehouse.table(name).where(f"{BATCH} = {batch}")
             return rows.selectExpr("line_id", "delivery", *origin)
 
-        staged = [stored(table.staging_name, f"'{table.file_name}'", "NULL") for table in self.tables]
+        staged = [
+            stored(table.staging_name, f"'{table.file_name}'", "NULL") for table in self.tables
+        ]
         return reduce(DataFrame.union, staged, stored(QUARANTINE, "file_name", "reason"))
 
 
-def _accepted_files(verdicts: Sequence[Row]) -> list[Row]:
+def _accepted_files(verdicts: pa.Table) -> list[Row]:
     """The files without a bad line. Every other file is reported."""
-    for verdict in verdicts:
-        if verdict.n_bad_lines:
+    accepted = []
+    for verdict in verdicts.to_pylist():
+        if verdict["n_bad_lines"]:
             logger.warning(
                 "aborted %(file_name)s of %(delivery)s: %(n_bad_lines)d of %(n_lines)d lines "
                 "are bad, such as (%(reason)s) %(bad_line)r",
-                verdict.asDict(),
+                verdict,
             )
-    return [verdict for verdict in verdicts if not verdict.n_bad_lines]
+        else:
+            accepted.append(Row(**verdict))
+    return accepted
 
 
 def _among(files: Sequence[Row]) -> Column:

@@ -65,7 +65,8 @@ def person_dimension(
     performers = persons.distinct().join(categories, "name_id")
     return (
         with_directed_films(performers, director_mapping)
-        .selectExpr("name_id AS dim_person_id", *PERSONS.columns[1:], "category", "starred_movie_id")
+        .select(*PERSONS.columns, "category", "starred_movie_id")
+        .withColumnRenamed("name_id", "dim_person_id")
         .withColumn("age_category", age_category("date_of_birth", as_of))
     )
 
@@ -151,7 +152,7 @@ def fact_links(
         .join(F.broadcast(calendar), F.expr("date_published = date"))
     )
     directors = (
-        dim_person.where("starred_movie_id IS NOT NULL")
+        _with_film(dim_person)
         .groupBy(F.col("starred_movie_id").alias("movie_id"), "dim_person_id")
         .agg(F.count("*").alias("person_rows"))
     )
@@ -172,10 +173,9 @@ def fact_links(
 def weighted_fact(ratings: DataFrame, links: DataFrame, crowded_films: HotKeys) -> DataFrame:
     """The fact table with a ``weight`` in place of repeated rows; it grows in step with its input.
 
-    Each row keeps all columns of its rating, and its run of time ids as first_time_id and
-    n_time_ids.
+    Each row also carries its run of time ids, as first_time_id and n_time_ids.
     """
-    readings = ratings.groupBy(*ratings.columns).agg(F.count("*").alias("repeats"))
+    readings = ratings.groupBy("movie_id", *RATING_MEASURES).agg(F.count("*").alias("repeats"))
     return (
         crowded_films.named("movie_id")
         .join(links, readings)
@@ -184,7 +184,7 @@ def weighted_fact(ratings: DataFrame, links: DataFrame, crowded_films: HotKeys)
             "movie_id AS fact_movie_id",
             "person_id",
             "dim_dateId",
-            *(column for column in ratings.columns if column != "movie_id"),
+            *RATING_MEASURES,
             "rating_score",
             "repeats * copies * n_time_ids AS weight",
             "first_time_id",
@@ -201,8 +201,7 @@ def fact_table(
     dim_time: DataFrame,
 ) -> DataFrame:
     """Every combination of a rating with the rows of four stored dimensions that match its film."""
-    directing = dim_person.where("starred_movie_id IS NOT NULL")
-    crowded_films = HotKeys.find(directing, "starred_movie_id")
+    crowded_films = HotKeys.find(_with_film(dim_person), "starred_movie_id")
     links = fact_links(dim_movie, dim_person, stored_calendar(dim_date, dim_time), crowded_films)
     return repeat_rows(weighted_fact(ratings, links, crowded_films), "weight").selectExpr(
         "fact_movie_id",
@@ -215,6 +214,10 @@ def fact_table(
     )
 
 
+def _with_film(dim_person: DataFrame) -> DataFrame:
+    return dim_person.where("starred_movie_id IS NOT NULL")
+
+
 class DerivedStar:
     """The star of a catalogue as unevaluated plans, for reports that need no stored tables."""
 
@@ -225,7 +228,9 @@ class DerivedStar:
     @cached_property
     def dim_movie(self) -> DataFrame:
         """See ``movie_dimension``."""
-        return movie_dimension(self.catalogue.movies, self.catalogue.genres)
+        # A join on the date infers this filter. Stated here, it lets all uses share one shuffle.
+        dated = self.catalogue.movies.where("date_published IS NOT NULL")
+        return movie_dimension(dated, self.catalogue.genres)
 
     @cached_property
     def dim_person(self) -> DataFrame:
@@ -268,7 +273,7 @@ class StoredStar:
         self.dim_movie = warehouse.table("dim_movie")
         self.dim_person = warehouse.table("dim_person")
         self.dim_date = warehouse.table("dim_date")
-        self.weighted_fact = warehouse.table(FACT).withColumn("weight", F.lit(1))
+        self.weighted_fact = warehouse.table(FACT).withColumn("weight", F.expr("1L"))
 
 
 Star = DerivedStar | StoredStar

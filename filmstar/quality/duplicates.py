@@ -1,4 +1,4 @@
-"""Films and people that were entered more than once under different ids."""
+"""Films, people and labels that were entered more than once under different ids or spellings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from filmstar.functions.text import normalised
 from filmstar.operators.components import connected_components
 from filmstar.operators.edit_distance import close_pairs, one_edit_links
 from filmstar.operators.skew import HotKeys
+from filmstar.runtime import materialize
 
 
 def duplicate_movie_pairs(movies: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -38,3 +39,29 @@ def duplicate_person_clusters(persons: DataFrame) -> DataFrame:
         .selectExpr("name_id", "coalesce(cluster_id, name_id) AS cluster_id")
     )
     return HotKeys.find(followers, "cluster_id").with_totals(members, cluster_size=F.count("*"))
+
+
+def label_variants(movies: DataFrame, genres: DataFrame, role_mapping: DataFrame) -> DataFrame:
+    """Companies, genres and role categories that differ from a commoner one in case or spaces.
+
+    The star compares text exactly, so every such ``variant`` is a group of its own on the charts
+    and, for genres and categories, multiplies fact rows. Of equally common spellings the least
+    counts as ``usual``.
+    """
+    spellings = materialize(
+        movies.selectExpr("'production_company' AS column_name", "production_company AS variant")
+        .union(genres.selectExpr("'genre'", "genre"))
+        .union(role_mapping.selectExpr("'category'", "category"))
+        .where("variant IS NOT NULL")
+        .groupBy("column_name", "variant")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("label", normalised("variant"))
+    )
+    return (
+        HotKeys.find(spellings, "column_name", "label")
+        .with_totals(
+            spellings, usual=F.expr("min_by(variant, (-n_rows, variant))"), n_usual=F.max("n_rows")
+        )
+        .where("variant != usual")
+        .drop("label")
+    )

@@ -1,11 +1,15 @@
-"""Why each film has as many rows in the fact table as it does, worked out without building it."""
+"""How the star multiplies rows and what that does to a chart, worked out without building it."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstar.analytics.genres import films_by_genre
+from filmstar.functions.arithmetic import rounded_mean
 from filmstar.operators.skew import HotKeys
+from filmstar.plans.dashboard import genre_income_rating
+from filmstar.plans.star import DerivedStar
 from filmstar.sources.tables import Catalogue
 
 _STATUS = """
@@ -25,7 +29,7 @@ def fact_fanout_audit(catalogue: Catalogue) -> DataFrame:
     """
     movies, persons, ratings, genres, director_mapping, role_mapping = catalogue
     # One row per calendar day.
-    per_date = F.broadcast(movies.groupBy("date_published").count())
+    per_date = F.broadcast(movies.groupBy("date_published").agg(F.count("*").alias("time_rows")))
     people = _add_up(
         "name_id",
         persons.distinct().selectExpr("name_id", "1 AS n_versions"),
@@ -38,7 +42,7 @@ def fact_fanout_audit(catalogue: Catalogue) -> DataFrame:
         "movie_id",
         ratings.selectExpr("movie_id", "1 AS rating_rows"),
         genres.distinct().selectExpr("movie_id", "1 AS n_genres"),
-        movies.distinct().join(per_date, "date_published").selectExpr("movie_id", "count time_rows"),
+        movies.distinct().join(per_date, "date_published").select("movie_id", "time_rows"),
         directors.selectExpr(
             "movie_id", "1 AS n_directors", "n_versions", "n_versions * n_categories AS person_rows"
         ),
@@ -54,6 +58,28 @@ def fact_fanout_audit(catalogue: Catalogue) -> DataFrame:
     )
 
 
+def weighting_bias(catalogue: Catalogue) -> DataFrame:
+    """Per genre, the dashboard's mean income and rating beside those with each film counted once.
+
+    The charted means are null for a genre none of whose films reaches the fact table.
+    """
+    per_film = (
+        films_by_genre(catalogue.movies, catalogue.ratings, catalogue.genres)
+        .groupBy("genre")
+        .agg(rounded_mean("income").alias("income"), rounded_mean("avg_rating").alias("rating"))
+    )
+    charted = genre_income_rating(DerivedStar(catalogue))
+    return per_film.join(charted, "genre", "left").selectExpr(
+        "genre",
+        "avg_income AS charted_income",
+        "income AS per_film_income",
+        "avg_income - income AS income_bias",
+        "avg_rating AS charted_rating",
+        "rating AS per_film_rating",
+        "avg_rating - rating AS rating_bias",
+    )
+
+
 def _add_up(key: str, *parts: DataFrame) -> DataFrame:
     """Per key the sum of every other column of the parts, 0 if absent: one shuffle, no joins."""
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

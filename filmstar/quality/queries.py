@@ -47,3 +47,14 @@ def duplicate_movie_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids that stand for one person, by birth date and nearly equal name."""
     return duplicates.duplicate_person_clusters(read_table(spark, data_dir, "persons"))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the spellings that split one company, genre or role category on the charts."""
+    tables = read_tables(spark, data_dir, "movies", "genres", "role_mapping")
+    return duplicates.label_variants(*tables)
+
+
+def dashboard_weighting_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per genre how far the star's row multiplication moves the chart's means."""
+    return fanout.weighting_bias(read_catalogue(spark, data_dir))

@@ -75,11 +75,12 @@ def known_for_check(
         )
         .where("is_listed")
     )
-    catalogued = movies.selectExpr("movie_id", "true AS is_known").distinct()
+    catalogued = movies.selectExpr("movie_id", "true AS in_catalogue").distinct()
     return (
         HotKeys.find(listed, "movie_id")
         .join(claims, catalogued, "left")
-        .selectExpr("name_id", "movie_id", "is_known <=> true AS in_catalogue", "performs", "directs")
+        .fillna(False, ["in_catalogue"])
+        .select("name_id", "movie_id", "in_catalogue", "performs", "directs")
     )
 
 

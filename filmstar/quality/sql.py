@@ -1,5 +1,7 @@
 """What the quality checks compute, stated plainly in DuckDB's SQL for the tests to compare with."""
 
+from filmstar.analytics.sql import GENRE_INCOME_RATING_PER_FILM
+from filmstar.plans.sql import GENRE_INCOME_RATING
 from filmstar.schemas import SOURCE_TABLES, TEXT
 
 PRIMARY_KEY_AUDIT = " UNION ALL ".join(
@@ -46,8 +48,8 @@ SELECT *, rating_rows * n_genres * person_rows * time_rows AS fact_rows,
             WHEN rating_rows = 0 THEN 'no_rating'
             WHEN n_genres = 0 THEN 'no_genre'
             WHEN movie_id NOT IN (SELECT movie_id FROM director_mapping) THEN 'no_director'
-            WHEN movie_id NOT IN (SELECT movie_id FROM director_mapping JOIN persons USING (name_id))
-                 THEN 'no_person'
+            WHEN movie_id NOT IN (SELECT movie_id FROM director_mapping
+                                  JOIN persons USING (name_id)) THEN 'no_person'
             WHEN person_rows = 0 THEN 'no_role' ELSE 'ok' END AS status
 FROM factors"""
 
@@ -93,7 +95,8 @@ _DISTANCES = """
 distances AS (
     SELECT id_a, id_b, levenshtein(translate(text_a, letters, codes),
                                    translate(text_b, letters, codes)) AS distance
-    FROM (SELECT *, array_to_string(list_distinct(string_split(text_a || text_b, '')), '') AS letters,
+    FROM (SELECT *,
+                 array_to_string(list_distinct(string_split(text_a || text_b, '')), '') AS letters,
                  array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS codes
           FROM candidates WHERE abs(length(text_a) - length(text_b)) <= 2))"""
 
@@ -123,3 +126,22 @@ reach(name_id, other) AS (
     SELECT name_id, name_id FROM persons
     UNION SELECT name_id, id_b FROM reach JOIN links ON id_a = other)
 SELECT name_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY name_id"""
+
+LABEL_VARIANTS = """
+WITH spellings(column_name, variant, n_rows) AS (
+    SELECT 'production_company', production_company, count(*) FROM movies GROUP BY 2
+    UNION ALL SELECT 'genre', genre, count(*) FROM genres GROUP BY 2
+    UNION ALL SELECT 'category', category, count(*) FROM role_mapping GROUP BY 2)
+SELECT *, first(variant) OVER by_use AS usual, first(n_rows) OVER by_use AS n_usual
+FROM spellings
+WINDOW by_use AS (
+    PARTITION BY column_name, trim(regexp_replace(lower(variant), ' +', ' ', 'g'), ' ')
+    ORDER BY n_rows DESC, variant)
+QUALIFY variant <> usual"""
+
+DASHBOARD_WEIGHTING_BIAS = f"""
+SELECT genre, chart.avg_income AS charted_income, film.avg_income AS per_film_income,
+       chart.avg_income - film.avg_income AS income_bias,
+       chart.avg_rating AS charted_rating, film.avg_rating AS per_film_rating,
+       chart.avg_rating - film.avg_rating AS rating_bias
+FROM ({GENRE_INCOME_RATING_PER_FILM}) film LEFT JOIN ({GENRE_INCOME_RATING}) chart USING (genre)"""

@@ -36,7 +36,9 @@ def all_queries() -> dict[str, Query]:
 def stated_sql(query: Query) -> str | None:
     """The DuckDB statement of the same name in the query's package, if there is one."""
     module = f"{query.__module__.rpartition('.')[0]}.sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)
 
 
 def _is_query(function: Callable) -> bool:

@@ -6,10 +6,11 @@ refused a row. Loads need all three, so lines are split and checked with SQL exp
 
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from filmstar.schemas import DATE, INTEGER, RATING, TEXT, Field, FileFormat, SourceTable
+from filmstar.schemas import DATE, INTEGER, RATING, TEXT, FileFormat, SourceTable
 
 # The only spellings accepted for each type; Spark's casts alone would take many more.
 _SPELLINGS = {
@@ -25,20 +26,14 @@ def split_lines(lines: DataFrame, names: Sequence[str], file_format: FileFormat)
     A field that opens with a quote must end at its closing quote, and inner quotes are doubled;
     otherwise ``n_fields`` is null. Elsewhere a quote is text. Nothing is trimmed.
     """
-    texts = [
-        f"{_field_text(f'get(_fields, {position})', file_format)} AS {name}"
-        for position, name in enumerate(names)
-    ]
-    tokens = ", ".join(map(_literal, file_format.null_tokens)) or "NULL"
-    return (
-        lines.selectExpr("*", f"{_raw_fields(file_format)} AS _fields")
-        .selectExpr(*lines.columns, "bigint(array_size(_fields)) AS n_fields", *texts)
-        .selectExpr(
-            *lines.columns,
-            "n_fields",
-            *(f"IF({name} IN ({tokens}), NULL, {name}) AS {name}" for name in names),
-        )
-    )
+    texts = [f"{_text(position, file_format)} AS {name}" for position, name in enumerate(names)]
+    return _split(lines, len(names), file_format).selectExpr(*lines.columns, "n_fields", *texts)
+
+
+def typed_rows(lines: DataFrame, table: SourceTable) -> DataFrame:
+    """Add the table's typed columns to lines that are known to be good."""
+    fields = _split(lines, len(table.fields), table.file_format)
+    return fields.selectExpr(*lines.columns, *_typed_columns(table))
 
 
 def parse_lines(lines: DataFrame, table: SourceTable) -> DataFrame:
@@ -47,13 +42,32 @@ def parse_lines(lines: DataFrame, table: SourceTable) -> DataFrame:
     The reason is the first that applies of 'quoting', 'field_count', 'required', 'length',
     'number' and 'date'.
     """
-    typed = [f"{_typed(field)} AS typed_{field.name}" for field in table.fields]
-    values = ", ".join(f"typed_{name} AS {name}" for name in table.columns)
-    # Behind a generator, a filter on the reason cannot be pushed down, where it would split the
-    # line again for every mention of a field.
-    verdict = f"inline(array(struct({values}, {_reason(table)} AS reason)))"
-    texts = split_lines(lines, [field.name for field in table.fields], table.file_format)
-    return texts.selectExpr("*", *typed).selectExpr(*lines.columns, verdict)
+    verdict = _evaluated_once(*_typed_columns(table), f"{_reason(table)} AS reason")
+    return _split(lines, len(table.fields), table.file_format).selectExpr(*lines.columns, verdict)
+
+
+def judge_lines(lines: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    """Add ``reason`` to the lines of several tables in one scan; it is 'file' for any other line.
+
+    The tables, which each line picks by ``file_name``, must agree on delimiter and quote.
+    """
+    (dialect,) = {replace(table.file_format, null_tokens=()) for table in tables}
+    by_file = [f"WHEN {_literal(table.file_name)} THEN {_reason(table)}" for table in tables]
+    verdict = _evaluated_once(f"CASE file_name {' '.join(by_file)} ELSE 'file' END AS reason")
+    width = max(len(table.fields) for table in tables)
+    return _split(lines, width, dialect).selectExpr(*lines.columns, verdict)
+
+
+def _split(lines: DataFrame, width: int, file_format: FileFormat) -> DataFrame:
+    """Add ``n_fields``, and the first ``width`` fields without their quotes as _0, _1 and so on."""
+    fields = [f"{_unquoted(f'get(_raw, {at})', file_format)} AS _{at}" for at in range(width)]
+    raw = lines.selectExpr("*", f"{_raw_fields(file_format)} AS _raw")
+    return raw.selectExpr("*", "bigint(array_size(_raw)) AS n_fields", *fields)
+
+
+def _evaluated_once(*columns: str) -> str:
+    """Columns behind a generator. A filter pushed past them would split the line for each field."""
+    return f"inline(array(struct({', '.join(columns)})))"
 
 
 def _literal(text: str) -> str:
@@ -80,7 +94,7 @@ def _raw_fields(file_format: FileFormat) -> str:
         END"""
 
 
-def _field_text(raw: str, file_format: FileFormat) -> str:
+def _unquoted(raw: str, file_format: FileFormat) -> str:
     quote, doubled = _literal(file_format.quote), _literal(file_format.quote * 2)
     return f"""
         CASE WHEN startswith({raw}, {quote})
@@ -89,30 +103,43 @@ def _field_text(raw: str, file_format: FileFormat) -> str:
         END"""
 
 
-def _typed(field: Field) -> str:
-    if field.type == TEXT:
-        return field.name
-    well_spelled = _matches(field.name, _SPELLINGS[field.type])
-    return f"IF({well_spelled}, try_cast({field.name} AS {field.type}), NULL)"
+def _text(position: int, file_format: FileFormat) -> str:
+    tokens = ", ".join(map(_literal, file_format.null_tokens)) or "NULL"
+    return f"IF(_{position} IN ({tokens}), NULL, _{position})"
 
 
-def _reason(table: SourceTable) -> str:
-    def unreadable(*types: str) -> list[str]:
-        names = [field.name for field in table.fields if field.type in types]
-        return [f"({name} IS NOT NULL AND typed_{name} IS NULL)" for name in names]
+def _value(position: int, table: SourceTable) -> str:
+    """SQL for a field in its declared type; null also if it cannot be read as that."""
+    text, data_type = _text(position, table.file_format), table.fields[position].type
+    if data_type == TEXT:
+        return text
+    well_spelled = _matches(text, _SPELLINGS[data_type])
+    return f"IF({well_spelled}, try_cast(_{position} AS {data_type}), NULL)"
 
+
+def _typed_columns(table: SourceTable) -> list[str]:
+    positions = {field.name: position for position, field in enumerate(table.fields)}
+    return [f"{_value(positions[name], table)} AS {name}" for name in table.columns]
+
+
+def _reason(table: SourceTable) -> str:
     faults = {
         "quoting": ["n_fields IS NULL"],
         "field_count": [f"n_fields != {len(table.fields)}"],
-        "required": [f"{field.name} IS NULL" for field in table.fields if field.required],
-        "length": [
-            f"length({field.name}) > {field.max_length}"
-            for field in table.fields
-            if field.max_length is not None
-        ],
-        "number": unreadable(INTEGER, RATING),
-        "date": unreadable(DATE),
+        "required": [],
+        "length": [],
+        "number": [],
+        "date": [],
     }
+    for position, field in enumerate(table.fields):
+        text = _text(position, table.file_format)
+        if field.required:
+            faults["required"].append(f"{text} IS NULL")
+        if field.max_length is not None:
+            faults["length"].append(f"length({text}) > {field.max_length}")
+        if field.type != TEXT:
+            unreadable = f"({text} IS NOT NULL AND {_value(position, table)} IS NULL)"
+            faults["date" if field.type == DATE else "number"].append(unreadable)
     branches = [
         f"WHEN {' OR '.join(conditions)} THEN '{reason}'"
         for reason, conditions in faults.items()

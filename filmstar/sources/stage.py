@@ -9,7 +9,9 @@ be written in one piece, one folder of parts per file::
 Lines end in a line feed; a carriage return is text.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstar.runtime import task_count
@@ -19,6 +21,10 @@ FILE = ["delivery", "file_name"]
 _LINE_END = "\n"
 _LINES_PER_PART = 1_000_000
 
+# A line feed inside a line would cut it in two, and readers drop a leading byte order mark. In the
+# stage they are stood in for by code points that Unicode keeps out of all interchanged text.
+_STAND_INS = {_LINE_END: "\ufdd0", "\ufeff": "\ufdd1"}
+
 
 def read_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Every line in the stage as (delivery, file_name, line).
@@ -31,8 +37,11 @@ def read_stage(spark: SparkSession, folder: str) -> DataFrame:
             raise ValueError(f"the files in {folder} must lie in folders named delivery=yyyy-MM-dd")
         text = text.withColumn("delivery", F.lit(None))
     file_name = "file_name" if "file_name" in text.columns else "_metadata.file_name"
-    return text.selectExpr(
-        "date(delivery) AS delivery", f"string({file_name}) AS file_name", "value AS line"
+    line = _replaced("value", {stand_in: real for real, stand_in in _STAND_INS.items()})
+    return text.select(
+        F.col("delivery").cast("date"),
+        F.col(file_name).cast("string").alias("file_name"),
+        line.alias("line"),
     )
 
 
@@ -41,14 +50,19 @@ def deliver(stage_lines: DataFrame, folder: str) -> None:
 
     Each file is written in parts of consecutive lines, so that no task writes a large one alone.
     """
-    problem = F.format_string("line %d holds a line feed and cannot be delivered", "line_id")
-    line = F.when(F.col("line").contains(_LINE_END), F.raise_error(problem)).otherwise(F.col("line"))
     part = F.expr(f"line_id div {_LINES_PER_PART}")
     (
         stage_lines.repartition(task_count(stage_lines.sparkSession), *FILE, part)
         .sortWithinPartitions(*FILE, "line_id")
-        .select(*FILE, line.alias("line"))
+        .select(*FILE, _replaced("line", _STAND_INS))
         .write.mode("append")
         .partitionBy(*FILE)
         .text(folder, lineSep=_LINE_END)
     )
+
+
+def _replaced(column: str, replacements: Mapping[str, str]) -> Column:
+    text = F.col(column)
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

@@ -30,12 +30,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
-        create = f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}"
-        if location is None:
-            spark.sql(create)
+        if spark.catalog.databaseExists(_quoted(database)):
+            self._settle_interrupted_swaps()
         else:
-            spark.sql(f"{create} LOCATION :location", {"location": location})
-        self._settle_interrupted_swaps()
+            self._create_database(location)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -153,13 +151,27 @@ class Warehouse:
         self._rename(source, name)
         self.drop(name + _OLD)
 
+    def _create_database(self, location: str | None) -> None:
+        create = f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)}"
+        if location is None:
+            self.spark.sql(create)
+        else:
+            self.spark.sql(f"{create} LOCATION :location", {"location": location})
+        files = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        if files.inputFiles():
+            raise RuntimeError(
+                f"{self.location} holds files that the catalog does not know; "
+                "a warehouse that outlives its session needs a persistent metastore"
+            )
+
     def _settle_interrupted_swaps(self) -> None:
-        """Bring back a table that was moved aside for a successor which never took its place."""
+        """Bring back a table that was moved aside, unless its successor has taken its place."""
         listing = self.spark.sql(f"SHOW TABLES IN {_quoted(self.database)} LIKE '*{_OLD}'")
-        for moved in listing.collect():
-            name = moved.tableName.removesuffix(_OLD)
-            if not moved.isTemporary and not self.exists(name):
-                self._rename(moved.tableName, name)
+        for moved in (row.tableName for row in listing.collect() if not row.isTemporary):
+            if self.exists(moved.removesuffix(_OLD)):
+                self.drop(moved)
+            else:
+                self._rename(moved, moved.removesuffix(_OLD))
 
     def _rename(self, source: str, name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(source)} RENAME TO {self.qualified(name)}")

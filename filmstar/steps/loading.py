@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmstar.plans.queries import MID_YEAR, delivered_stage
 from filmstar.plans.refresh import table_sizes
-from filmstar.plans.staging import LOAD_LOG, StrictStaging, bad_lines
+from filmstar.plans.staging import LOAD_LOG, StrictStaging, bad_lines, lines_of
 from filmstar.plans.star import movie_dimension
 from filmstar.runtime import run_concurrently
 from filmstar.schemas import GENRES, MOVIES, PERSONS, RATINGS, FileFormat, SourceTable
@@ -94,6 +94,6 @@ def drop_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def _text_fields(
     spark: SparkSession, data_dir: str, table: SourceTable, file_format: FileFormat
 ) -> DataFrame:
-    lines = read_table(spark, data_dir, "stage_lines").where(F.col("file_name") == table.file_name)
+    lines = lines_of(read_table(spark, data_dir, "stage_lines"), table)
     names = [field.name for field in table.fields]
     return split_lines(lines.select("line_id", "line"), names, file_format).drop("line")

@@ -67,7 +67,8 @@ CTAS_REPLACE = "SELECT DISTINCT * FROM ratings"
 DROP_STAGING = f"WITH {STAGED_STAR} SELECT * FROM dim_movie"
 
 DURATION_SCORE = f"SELECT movie_id, duration, {duration_band()} AS duration_score FROM movies"
-INCOME_SCORE = f"SELECT movie_id, worldwide_gross_income, {income_band()} AS income_score FROM movies"
+INCOME_SCORE = f"""
+SELECT movie_id, worldwide_gross_income, {income_band()} AS income_score FROM movies"""
 RATING_SCORE = f"SELECT movie_id, avg_rating, {rating_band()} AS rating_score FROM ratings"
 AGE_CATEGORY = _birth_dates(f"{age_band()} AS age_category")
 EXTRACT_YEAR = _birth_dates("year(date_of_birth) AS birth_year")
@@ -80,7 +81,8 @@ MONTH_NAME = _release_dates("month_name")
 CAST_DATE = _reading_times("rated_at::DATE AS day")
 DATE_TRUNC_HOUR = _reading_times("date_trunc('hour', rated_at) AS hour_start")
 TO_CHAR_HOUR = _reading_times("strftime(rated_at, '%H') AS hour_label")
-TO_NUMBER = "SELECT hour(rated_at) AS hour_of_day, count(*) AS n_readings FROM rating_updates GROUP BY 1"
+TO_NUMBER = """
+SELECT hour(rated_at) AS hour_of_day, count(*) AS n_readings FROM rating_updates GROUP BY 1"""
 HOUR_12 = _reading_times("strftime(rated_at, '%I')::BIGINT AS hour")
 AM_PM = _reading_times("strftime(rated_at, '%p') AS ampm")
 INTEGER_ARITHMETIC = "SELECT movie_id, yearr - year(date_published) AS years_off FROM movies"
@@ -106,7 +108,8 @@ SELECT CASE WHEN received_at > rated_at + INTERVAL 1 DAY THEN 'later'
 FROM rating_updates GROUP BY 1"""
 CASE_SIMPLE = """
 SELECT dayname(date_published + 1) AS day_of_week_name, count(*) AS count FROM movies GROUP BY 1"""
-JOIN_INNER = "SELECT name_id, movie_id, category, name FROM role_mapping JOIN persons USING (name_id)"
+JOIN_INNER = """
+SELECT name_id, movie_id, category, name FROM role_mapping JOIN persons USING (name_id)"""
 JOIN_LEFT = """
 SELECT DISTINCT name_id, name, movie_id AS starred_movie_id
 FROM persons LEFT JOIN director_mapping USING (name_id)"""
@@ -115,7 +118,8 @@ SELECT movie_id, dense_rank() OVER (ORDER BY date_published) AS dim_date_id FROM
 JOIN_STAR = f"""
 WITH {CATALOGUE_STAR}
 SELECT fact_movie_id, person_id, dim_dateId, avg_rating, total_votes, median_rating, rating_score,
-       count(*) AS weight, min(dim_timeId) AS first_time_id, count(DISTINCT dim_timeId) AS n_time_ids
+       count(*) AS weight, min(dim_timeId) AS first_time_id,
+       count(DISTINCT dim_timeId) AS n_time_ids
 FROM fact_movie GROUP BY ALL"""
 SELECT_DISTINCT = "SELECT DISTINCT name_id, category FROM role_mapping"
 GROUP_BY_EXPRESSIONS = f"WITH {CATALOGUE_STAR} SELECT DISTINCT year, quarter, month FROM dim_date"

@@ -6,6 +6,7 @@ its micro-batch, so a batch that is repeated after a stop is applied once.
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -65,18 +66,9 @@ class FeedJob(ABC):
         The feed lands in waves, in order of arrival. The stream stops after each wave and
         resumes from its checkpoint for the next.
         """
-        remaining: list[DataFrame] = []
-
-        def land(wave: DataFrame) -> None:
-            wave.write.mode("append").parquet(landing_folder)
-
-        def land_first_wave() -> None:
-            remaining.extend(arrival_batches(feed, waves, self.arrival))
-            land(remaining.pop(0))
-
-        run_concurrently(self.warehouse.spark, [self.set_up, land_first_wave])
-        self.catch_up(landing_folder)
-        for wave in remaining:
-            land(wave)
+        cut_feed = partial(arrival_batches, feed, waves, self.arrival)
+        arrivals, _ = run_concurrently(self.warehouse.spark, [cut_feed, self.set_up])
+        for messages in arrivals:
+            messages.write.mode("append").parquet(landing_folder)
             self.catch_up(landing_folder)
         return self.result()

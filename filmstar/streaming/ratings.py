@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filmstar.functions.arithmetic import rounded_ratio
 from filmstar.functions.bands import rating_score
 from filmstar.history.ratings import complete_readings, original_readings
+from filmstar.operators.lookup import narrowed_to
 from filmstar.operators.ordered import with_preceding
 from filmstar.operators.ranking import greatest_per_key
 from filmstar.operators.skew import HotKeys
@@ -90,6 +91,7 @@ class GenreRatingActivity(FeedJob):
     def set_up(self) -> None:
         self.log.set_up()
         if not self.table.exists():
+            self.warehouse.replace(f"{self.name}_genres", self._genres.distinct())
             counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
             self.table.create_empty(f"day date, genre string, {counts}")
 
@@ -126,8 +128,8 @@ class GenreRatingActivity(FeedJob):
             )
             .where("n_updates > 0")
         )
-        genres = self._genres.join(new.select("movie_id").distinct(), "movie_id", "semi")
-        return per_film.join(genres.distinct(), "movie_id", "left")
+        genres = narrowed_to(self.warehouse.table(f"{self.name}_genres"), new, ["movie_id"])
+        return per_film.join(genres, "movie_id", "left")
 
 
 class RatingBandChanges(FeedJob):
@@ -158,19 +160,24 @@ class RatingBandChanges(FeedJob):
             "update_id", "movie_id", "rated_at", rating_score().alias("new_score")
         )
         log = self.log.add(readings, batch)
-        busiest = HotKeys.find(log, "movie_id")
-        cutoffs = log.where(f"{BATCH} = {batch}").groupBy("movie_id").agg(F.expr("min(rated_at) since"))
-        touched = busiest.join(log, cutoffs)
-        last_settled = greatest_per_key(touched.where("rated_at < since"), ["movie_id"], READING_ORDER)
-        unsettled = touched.where("rated_at >= since")
         stays = "old_score IS NULL OR old_score = new_score"
-        verdicts = (
-            with_preceding(unsettled.union(last_settled), busiest, READING_ORDER, "new_score", "old_score")
-            .where("rated_at >= since")
-            .where(f"{BATCH} < {batch} OR NOT ({stays})")
-        )
+        # A new reading that is no move has no stored row to withdraw.
+        verdicts = self._reopened(log, batch).where(f"{BATCH} < {batch} OR NOT ({stays})")
         self.table.upsert(batch, verdicts, delete_if=stays)
 
     def result(self) -> DataFrame:
         """One row per move, with the band before and the band after."""
         return self.table.read()
+
+    @staticmethod
+    def _reopened(log: DataFrame, batch: int) -> DataFrame:
+        """Each film's readings from its earliest in the batch on, with the band before each."""
+        new = log.where(f"{BATCH} = {batch}")
+        cutoffs = new.groupBy("movie_id").agg(F.min("rated_at").alias("since"))
+        busiest = HotKeys.find(log, "movie_id")
+        touched = busiest.join(log, cutoffs)
+        timeline = touched.where("rated_at >= since").union(
+            greatest_per_key(touched.where("rated_at < since"), ["movie_id"], READING_ORDER)
+        )
+        judged = with_preceding(timeline, busiest, READING_ORDER, "new_score", "old_score")
+        return judged.where("rated_at >= since")

@@ -6,7 +6,8 @@ from filmstar.plans.sql import JUDGED_LINES, ONE_ROW_PER_FILM, exact_mean, ratin
 STREAM_STAGE_INGEST = f"""
 WITH {JUDGED_LINES}
 SELECT delivery, file_name, count(*) AS n_lines, count(*) - count(reason) AS n_staged,
-       count(reason) AS n_quarantined, min(line_id) FILTER (reason IS NOT NULL) AS first_bad_line_id,
+       count(reason) AS n_quarantined,
+       min(line_id) FILTER (reason IS NOT NULL) AS first_bad_line_id,
        first(reason ORDER BY line_id) FILTER (reason IS NOT NULL) AS first_reason
 FROM judged GROUP BY delivery, file_name"""
 
@@ -39,7 +40,8 @@ FROM final_films JOIN film_genres USING (movie_id) GROUP BY production_company""
 STREAM_CREDIT_MERGE = f"""
 WITH {CREDIT_VERSIONS},
 outcomes AS (
-    SELECT movie_id, name_id, category, last(op ORDER BY changed_at, change_id) <> 'delete' AS holds,
+    SELECT movie_id, name_id, category,
+           last(op ORDER BY changed_at, change_id) <> 'delete' AS holds,
            count(change_id) < count(*) AS held
     FROM credit_versions GROUP BY movie_id, name_id, category)
 SELECT name_id, count(DISTINCT movie_id) FILTER (holds AND category IS NOT NULL) AS n_performed,

@@ -22,7 +22,7 @@ LISTS = [None, "", " , ", "Peru", "Peru, Chad,Peru", " Chad ,,peru", "\tPeru"]
 COMPANIES = [None, "", "Acme", "acme", "Acme ", "�", "😀"]
 GENRES = ["Drama", "Drama", "drama", "Drama ", "Comedy", ""]
 CATEGORIES = ["actor", "actor", "Actor", "voice", "director", ""]
-OPERATIONS = ["upsert", "upsert", "delete", "DELETE"]
+OPS = ["upsert", "upsert", "delete", "DELETE"]
 MOMENTS = [
     datetime(2023, 5, 5, 12),
     datetime(2024, 12, 31, 23, 59, 59, 999_999),
@@ -37,6 +37,7 @@ MOMENTS = [
 DELAYS = [timedelta(seconds=seconds) for seconds in (-5, 0, 3600, 3600.000001, 3e7, 6e7)]
 
 DELIVERIES = [date(2025, 1, 1), date(2025, 6, 15), date(2025, 7, 1)]
+ODD_GOOD_LINE = 'new;Say "Hi"\r;+07;2001-01-01;-0;"a\nb";null;Null;"NULL"'
 SPOILT_DELIVERY = date(2025, 9, 1)
 SPOILT_LINES = {
     "moviee.csv": [
@@ -86,12 +87,14 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return moment, moment + pick(DELAYS)
 
     movies = [(pick(FILMS[:-4] + FILMS[-3:]), *attributes()) for _ in range(60)]
-    troupe = [(f"m{at}", f"p{30 + seat}", "actor") for at in (20, 21, 22) for seat in range(at - 16)]
-    chain = [(f"c{at}", f"q{(7 * at + 7 * end) % 13}", "voice") for at in range(12) for end in (0, 1)]
+    troupe = [(f"m{16 + n}", f"p{30 + seat}", "actor") for n in (4, 5, 6) for seat in range(n)]
+    chain = [(f"c{at}", f"q{7 * (at + end) % 13}", "voice") for at in range(12) for end in (0, 1)]
     catalogue = {
         "movies": movies,
-        "persons": [(name_id, pick(NAMES), pick([None, 170]), pick(BIRTHS), known_for())
-                    for name_id in ["p0", *random.choices(PEOPLE, k=50)]],
+        "persons": [
+            (name_id, pick(NAMES), pick([None, 170]), pick(BIRTHS), known_for())
+            for name_id in ["p0", *random.choices(PEOPLE, k=50)]
+        ],
         "ratings": [(pick(FILMS), *measures()) for _ in range(50)],
         "genres": [(pick(FILMS), pick(GENRES)) for _ in range(60)],
         "director_mapping": [(film(), person()) for _ in range(60)] + [("solo", "hermit")],
@@ -102,8 +105,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     credits += [(*pair, None) for pair in random.sample(catalogue["director_mapping"], 10)]
     credits += [(film(), person(), pick([None, *CATEGORIES])) for _ in range(10)]
     feeds = {
-        "movie_changes": [(n, film(), pick(OPERATIONS), *pick(versions), *times()) for n in range(80)],
-        "credit_changes": [(n, *pick(credits), pick(OPERATIONS), *times()) for n in range(120)],
+        "movie_changes": [(n, film(), pick(OPS), *pick(versions), *times()) for n in range(80)],
+        "credit_changes": [(n, *pick(credits), pick(OPS), *times()) for n in range(120)],
         "rating_updates": [(n, film(), *with_gaps(measures()), *times()) for n in range(120)],
     }
     tables = {name: rows + random.sample(rows, 8) for name, rows in (catalogue | feeds).items()}
@@ -123,6 +126,6 @@ def _stage_lines(catalogue: dict[str, list[tuple]], random: Random) -> list[tupl
         for file_name, rows in zip(SPOILT_LINES, catalogue.values())
         for row in rows
     ]
-    lines.append((DELIVERIES[0], "moviee.csv", 'new;Say "Hi"\r;+07;2001-01-01;-0;null;;Null;"NULL"'))
+    lines.append((DELIVERIES[0], "moviee.csv", ODD_GOOD_LINE))
     lines += [(SPOILT_DELIVERY, name, line) for name, some in SPOILT_LINES.items() for line in some]
     return [(line_id, *line) for line_id, line in enumerate(lines)]

@@ -6,15 +6,19 @@ from itertools import product
 
 import pytest
 
-from filmstar.schemas import GENRES, MOVIES, PERSONS, RATINGS, FileFormat
+from filmstar.schemas import FEED_SCHEMAS, GENRES, MOVIES, PERSONS, RATINGS, FileFormat
 from filmstar.sources.delimited import parse_lines, split_lines
 from filmstar.sources.stage import deliver, read_stage
 from tests.support import frame, rows_of
 
 
+def as_lines(spark, texts):
+    return frame(spark, [(text,) for text in texts], "line string")
+
+
 def parse(spark, table, lines) -> dict:
     """Each line's reason, or its typed values if it is good."""
-    parsed = rows_of(parse_lines(frame(spark, [(line,) for line in lines], "line string"), table))
+    parsed = rows_of(parse_lines(as_lines(spark, lines), table))
     return {line: reason or tuple(values) for line, *values, reason in parsed}
 
 
@@ -41,7 +45,7 @@ def split_by_hand(line: str) -> list | None:
 def test_every_short_line_splits_as_it_would_by_hand(spark):
     lines = ["".join(letters) for size in range(8) for letters in product('a;"', repeat=size)]
     names = [f"f{position}" for position in range(8)]
-    split = split_lines(frame(spark, [(line,) for line in lines], "line string"), names, FileFormat())
+    split = split_lines(as_lines(spark, lines), names, FileFormat())
     for line, n_fields, *fields in rows_of(split):
         assert (None if n_fields is None else fields[:n_fields]) == split_by_hand(line), line
 
@@ -81,7 +85,7 @@ def test_dates_lengths_and_the_order_of_reasons(spark):
 
 def test_only_film_files_spell_null_as_a_word(spark):
     film = 'm;Null;1;2001-01-01;1;NULL;null;"NULL";\\N'
-    assert parse(spark, MOVIES, [film]) == {film: ("m", "Null", 1, date(2001, 1, 1), 1, *[None] * 4)}
+    assert parse(spark, MOVIES, [film])[film] == ("m", "Null", 1, date(2001, 1, 1), 1, *[None] * 4)
     assert parse(spark, GENRES, ["m;NULL"]) == {"m;NULL": ("NULL", "m")}
 
 
@@ -90,11 +94,11 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert parse(spark, PERSONS, [line])[line][-1] == 'a;"' * 200_000
 
 
-def test_a_line_feed_inside_a_line_is_refused(spark, tmp_path):
-    rows = [(1, date(2025, 1, 1), "genree.csv", "m;a\nb")]
-    lines = frame(spark, rows, "line_id bigint, delivery date, file_name string, line string")
-    with pytest.raises(Exception, match="holds a line feed"):
-        deliver(lines, str(tmp_path))
+def test_any_line_comes_back_from_the_stage_unchanged(spark, tmp_path):
+    texts = ["\ufeffm;a", 'm;"a\nb"', "", "m;a\r", " \x00 ", ""]
+    rows = [(at, date(2025, 1, 1), "genree.csv", text) for at, text in enumerate(texts)]
+    deliver(frame(spark, rows, FEED_SCHEMAS["stage_lines"]), str(tmp_path))
+    assert rows_of(read_stage(spark, str(tmp_path))) == [row[1:] for row in rows]
 
 
 def test_files_outside_a_delivery_are_refused(spark, tmp_path):

@@ -73,5 +73,6 @@ def test_the_sample_is_fair_and_repeatable(tables):
         assert len(drawn[genre]) == min(100, len(ratings))
         assert abs(fmean(drawn[genre]) - fmean(ratings)) <= pstdev(ratings) / 2
 
-    reordered = [t.repartition(5) for t in read_tables(session, folder, "movies", "ratings", "genres")]
+    sources = read_tables(session, folder, "movies", "ratings", "genres")
+    reordered = [table.repartition(5) for table in sources]
     assert_same_rows(rows_of(genres.duration_rating_sample(*reordered)), sample)

@@ -12,6 +12,9 @@ from filmstar.functions import bands, temporal, text
 from filmstar.functions.arithmetic import rounded_mean, rounded_ratio
 from tests.support import frame, rows_of
 
+BIGINTS = st.integers(-(2**63), 2**63 - 1)
+COUNTS = st.integers(1, 2**63 - 1)
+
 
 def evaluated(spark, values, kind, column) -> dict:
     return dict(rows_of(frame(spark, [(v,) for v in values], f"x {kind}").select("x", column)))
@@ -71,7 +74,8 @@ def test_age_defaults_to_the_day_of_the_run(spark):
 
 
 def test_calendar_attributes(spark):
-    days = frame(spark, [(date(2017, 1, 1),), (date(2018, 12, 31),), (date(2020, 2, 29),)], "x date")
+    dates = [date(2017, 1, 1), date(2018, 12, 31), date(2020, 2, 29)]
+    days = frame(spark, [(day,) for day in dates], "x date")
     assert rows_of(days.select(*temporal.calendar_attributes("x").values())) == [
         (1, 1, 52, 1, 1, 2017, "Monday", "January"),
         (31, 2, 1, 12, 4, 2018, "Tuesday", "December"),
@@ -88,7 +92,7 @@ def test_the_clock_ignores_the_hour_that_summer_time_skips(cluster):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(1, 2**63 - 1)), min_size=50))
+@given(st.lists(st.tuples(BIGINTS, COUNTS), min_size=50))
 def test_ratios_are_rounded_once_and_away_from_zero(spark, pairs):
     pairs += [(2525, 1000), (-2525, 1000), (49_999_999_999, 10**13), (2**63 - 2, 2**63 - 1)]
 
@@ -102,7 +106,8 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark, pairs):
 
 def test_weighted_mean_skips_nulls_and_outlasts_64_bits(spark):
     rows = [("a", 2**40, 2**62), ("a", 2**40 + 1, 2**62), ("a", None, 5), ("b", None, 1)]
-    means = frame(spark, rows, "k string, x bigint, w bigint").groupBy("k").agg(rounded_mean("x", "w"))
+    values = frame(spark, rows, "key string, x bigint, weight bigint")
+    means = values.groupBy("key").agg(rounded_mean("x", "weight"))
     assert dict(rows_of(means)) == {"a": Decimal(2**40) + Decimal("0.5"), "b": None}
 
 

@@ -71,16 +71,17 @@ def test_what_is_to_be_predicted_never_reaches_a_model(spark, awkward_folder):
     catalogue = read_catalogue(spark, awkward_folder)
     later = select(awkward_folder, "SELECT movie_id FROM films WHERE year(date_published) >= 2015")
     is_later = F.col("movie_id").isin([movie_id for movie_id, in later])
-    halved = F.expr("IF(year(date_published) < 2015, worldwide_gross_income, worldwide_gross_income div 2)")
+    income = "worldwide_gross_income"
+    halved = F.expr(f"IF(year(date_published) < 2015, {income}, {income} div 2)")
     altered = [
         catalogue._replace(ratings=catalogue.ratings.where(~is_later)),
-        catalogue._replace(movies=catalogue.movies.withColumn("worldwide_gross_income", halved)),
+        catalogue._replace(movies=catalogue.movies.withColumn(income, halved)),
         catalogue._replace(genres=catalogue.genres.where(~is_later)),
     ]
     for at, model in enumerate(models_of(catalogue)):
-        blind = models_of(altered[at])[at]
-        for view in (lambda rows: rows.where("is_training"), lambda rows: rows["movie_id", "tokens"]):
-            assert_same_rows(rows_of(view(blind.examples)), rows_of(view(model.examples)))
+        both = model.examples, models_of(altered[at])[at].examples
+        assert_same_rows(*(rows_of(examples.where("is_training")) for examples in both))
+        assert_same_rows(*(rows_of(examples.select("movie_id", "tokens")) for examples in both))
 
 
 @pytest.mark.parametrize("cutoff", [date(2015, 1, 1), date(1, 1, 1)], ids=["odd films", "no films"])
@@ -165,7 +166,8 @@ def test_empty_tables_give_no_rows(spark, empty_folder, query):
 
 def recommendations_by_hand(folder: str) -> list[tuple]:
     releases = {}
-    for movie_id, year, countries in select(folder, "SELECT movie_id, year(date_published), country FROM films"):
+    films = select(folder, "SELECT movie_id, year(date_published), country FROM films")
+    for movie_id, year, countries in films:
         items = [item.strip(" ") for item in (countries or "").split(",")]
         releases[movie_id] = year // 5, next(filter(None, items), None)
     casts, directed = defaultdict(set), defaultdict(set)
@@ -184,7 +186,8 @@ def recommendations_by_hand(folder: str) -> list[tuple]:
     industry, rows = Counter(person for cast in casts.values() for person in cast), []
     for director, (home, period) in circles.items():
         peers = Counter()
-        for film in {f for peer in directed if home and circles[peer][0] == home for f in directed[peer]}:
+        compatriots = [peer for peer in directed if home and circles[peer][0] == home]
+        for film in set().union(*(directed[peer] for peer in compatriots)):
             if film in releases and period - releases[film][0] in (0, 1):
                 peers.update(dict.fromkeys(casts[film], 1 if releases[film][0] == period else 0.75))
         taken, picks = {director}.union(*(casts[film] for film in directed[director])), []
@@ -203,7 +206,7 @@ def test_recommendations_are_exactly_the_best_of_each_ranking(cluster, awkward_f
 
 
 def test_recommendations_foresee_later_castings_better_than_fame(spark, supplied):
-    directing, roles, movies = read_tables(spark, supplied, "director_mapping", "role_mapping", "movies")
+    movies, _, _, _, directing, roles = read_catalogue(spark, supplied)
     later = movies.where("year(date_published) >= 2015")
     earlier = [table.join(later, "movie_id", "anti") for table in (directing, roles)]
     picks = rows_of(casting.casting_recommendations(*earlier, movies))

@@ -41,8 +41,8 @@ def test_crowds_change_no_result(request, sequels_folder, session, crowd_size, j
 
 
 def test_a_cast_of_a_hundred_thousand_is_not_paired(spark):
-    crowd = spark.range(100_000).selectExpr("'epic' AS movie_id", "format_string('p%06d', id) name_id")
-    roles = crowd.union(frame(spark, [("duet", "p000007"), ("duet", "p000009")], CREDITS))
+    crowd = spark.range(100_000).selectExpr("'epic'", "format_string('p%06d', id)")
+    roles = frame(spark, [("duet", "p000007"), ("duet", "p000009")], CREDITS).union(crowd)
     outcomes = closest_costars(roles).groupBy("n_costars", "top_costar_id", "shared_movies").count()
     assert_same_rows(
         rows_of(outcomes),
@@ -59,7 +59,8 @@ def test_the_search_follows_a_chain_to_its_end(spark):
     chain = [(f"m{at}", f"p{at + end}") for at in range(25) for end in (0, 1)]
     found = degrees_of_separation(frame(spark, [*chain, ("p3", "m3")], CREDITS), "m0")
     further = [(f"p{at + 1}", at, f"m{at}") for at in range(1, 25)]
-    assert_same_rows(rows_of(found), [("p0", 0, None), ("p1", 0, None), *further, ("m3", None, None)])
+    expected = [("p0", 0, None), ("p1", 0, None), *further, ("m3", None, None)]
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_the_start_film_needs_a_credit(spark):

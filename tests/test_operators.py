@@ -93,7 +93,8 @@ def test_the_copies_of_one_row_are_made_by_several_tasks(spark):
     summary = copies.groupBy("key").agg(
         F.count("*"), F.count_distinct("copy"), F.max("copy"), F.count_distinct("task")
     )
-    assert_same_rows(rows_of(summary), [("one", 1, 1, 0, 1), ("many", 300_001, 300_001, 300_000, 3)])
+    expected = [("one", 1, 1, 0, 1), ("many", 300_001, 300_001, 300_000, 3)]
+    assert_same_rows(rows_of(summary), expected)
 
 
 def test_exact_quantiles(spark):
@@ -130,7 +131,8 @@ def texts() -> list[tuple]:
     short = ["".join(letters) for size in range(4) for letters in product("a😀", repeat=size)]
     longer = ["".join(random.choices("abc", k=random.randint(4, 9))) for _ in range(150)]
     entries = [(n, 0, text) for n, text in enumerate(short + longer + ["the same"] * 6)]
-    return entries + [(500, 1, "ab"), (501, 1, "b"), (501, 0, "a"), (501, 0, "aaaa"), (502, 2, "ab")]
+    entries += [(500, 1, "ab"), (501, 1, "b"), (501, 0, "a"), (501, 0, "aaaa"), (502, 2, "ab")]
+    return entries
 
 
 @pytest.mark.parametrize("small_bucket", [1, 6, 150, 1000])

@@ -59,7 +59,7 @@ def test_charts_never_multiply_the_fact_rows(spark):
     catalogue = Catalogue(
         movies=ids.selectExpr("*", *film.split(", ")),
         persons=person.selectExpr("*", "'' AS known_for_movies"),
-        ratings=ids.selectExpr("*", "7.5 AS avg_rating", "1L AS total_votes", "7.0 AS median_rating"),
+        ratings=ids.selectExpr("*", "7.5 avg_rating", "1L total_votes", "7.0 median_rating"),
         genres=ids.selectExpr("*", "'Drama' AS genre"),
         director_mapping=ids.selectExpr("*", "'p' AS name_id"),
         role_mapping=ids.selectExpr("*", "'p' AS name_id", "'actor' AS category"),

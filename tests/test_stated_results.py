@@ -36,7 +36,8 @@ def answers(request, spark, cluster, awkward_folder, empty_folder):
         result = QUERIES[name](session, folder)
         return folder, result.dtypes, rows_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {(case["tables"], case["name"]): pool.submit(answer, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -36,7 +36,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_failed_replacement_keeps_the_old_table(spark, warehouse):
     warehouse.replace("numbers", spark.range(3))
     with pytest.raises(Exception, match="broken"):
-        warehouse.replace("numbers", spark.range(9).selectExpr("IF(id < 8, id, raise_error('broken')) id"))
+        warehouse.replace("numbers", spark.range(9).where("id < 8 OR raise_error('broken')"))
     assert warehouse.table("numbers").count() == 3
     assert warehouse.replace("numbers", spark.range(5)).count() == 5
 

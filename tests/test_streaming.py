@@ -22,7 +22,9 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job_type, fixed, expected", JOBS, ids=[job.name for job, _, _ in JOBS])
-def test_resuming_after_failures(spark, warehouse, awkward_folder, tmp_path, job_type, fixed, expected):
+def test_resuming_after_failures(
+    spark, warehouse, awkward_folder, tmp_path, job_type, fixed, expected
+):
     def new_job():
         reopened = Warehouse(spark, warehouse.database)
         return job_type(reopened, *read_tables(spark, awkward_folder, *fixed))
