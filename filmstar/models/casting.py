@@ -27,6 +27,8 @@ _FADED_WEIGHT = 0.75
 _PAGE = 40
 _DEEPENING = 25
 
+_EPIC_DIRECTORS = 100
+
 _CIRCLE = ["home", "period", "in_epic"]
 _INDUSTRY = ("'' AS home", "-1L AS period")
 _PAIR = ["director_id", "performer_id"]
@@ -44,7 +46,7 @@ def casting_recommendations(
     directed = _directed_films(director_mapping, movies)
     cast = role_mapping.selectExpr("movie_id", "name_id AS performer_id")
     crowded, stars = HotKeys.find(cast, "movie_id"), HotKeys.find(cast, "performer_id")
-    epic = HotKeys.find(directed, "movie_id").hottest()
+    epic = HotKeys.with_at_least(_EPIC_DIRECTORS, directed, "movie_id").hottest()
     waiting = materialize(_circles_of_directors(directed, epic))
     scores = _with_epic_circles(_scores(directed, waiting, cast, crowded), cast, epic)
     ordinary_films = directed.where(~epic.is_hot).select("movie_id", "director_id")
@@ -112,19 +114,19 @@ def _scores(
 ) -> DataFrame:
     """Every performer's score in each circle that has cast them, and in the whole industry."""
     homes = directors.where("home IS NOT NULL").select("director_id", "home")
-    votes = f"""array(struct(home, period, 1D AS score),
-                      struct(home, period + 1 AS period, {_FADED_WEIGHT}D AS score))"""
-    # A film votes in two circles for each home country among its directors.
-    ballots = (
+    # A film counts for the commonest home among its directors.
+    film_circles = (
         skew_join(directed.where("period IS NOT NULL"), homes, "director_id")
-        .groupBy("movie_id")
-        .agg(F.expr(f"flatten(collect_set({votes})) AS votes"))
+        .groupBy("movie_id", "period")
+        .agg(F.mode("home", deterministic=True).alias("home"))
     )
-    industry_vote = f"struct({', '.join(_INDUSTRY)}, 1D AS score)"
+    votes = f"""inline(array(struct({", ".join(_INDUSTRY)}, 1D AS score),
+                             struct(home, period, 1D AS score),
+                             struct(home, period + 1 AS period, {_FADED_WEIGHT}D AS score)))"""
     return (
-        crowded.join(cast.distinct(), ballots, "left")
-        .withColumn("votes", F.coalesce("votes", F.array()))
-        .selectExpr("performer_id", f"inline(array_append(votes, {industry_vote}))")
+        crowded.join(cast.distinct(), film_circles, "left")
+        .selectExpr("performer_id", votes)
+        .where("home IS NOT NULL")
         .groupBy("home", "period", "performer_id")
         .agg(F.sum("score").alias("score"))
     )

@@ -10,6 +10,8 @@ from filmstar.plans.film_grain import film_ratings
 
 _PAIR = ["director_id", "performer_id"]
 
+_MANY_DIRECTORS = 100
+
 
 def director_performer_partnerships(
     director_mapping: DataFrame, role_mapping: DataFrame, ratings: DataFrame
@@ -24,8 +26,9 @@ def director_performer_partnerships(
         F.expr("sum(avg_rating) AS sum_in_all"), F.expr("count(avg_rating) AS n_in_all")
     )
     prolific = HotKeys.find(director_mapping, "name_id").named("director_id")
+    omnibus = HotKeys.with_at_least(_MANY_DIRECTORS, director_mapping, "movie_id")
     partners = (
-        _joint_films(directed, role_mapping, prolific)
+        _joint_films(directed, role_mapping, prolific, omnibus)
         .where("director_id != performer_id")
         .groupBy(*_PAIR)
         .agg(
@@ -44,17 +47,20 @@ def director_performer_partnerships(
     )
 
 
-def _joint_films(directed: DataFrame, role_mapping: DataFrame, prolific: HotKeys) -> DataFrame:
+def _joint_films(
+    directed: DataFrame, role_mapping: DataFrame, prolific: HotKeys, omnibus: HotKeys
+) -> DataFrame:
     """One row per joint film, for at least all pairs that have more than one.
 
-    Such a pair also meets outside any single film. So each director's most crowded film is not
-    expanded into pairs; it is only looked up for the pairs that their other films have shown.
+    Such a pair also meets outside any single film. So of the films with very many directors, each
+    director's largest is not expanded into pairs; it is only looked up for the pairs that their
+    other films have shown.
     """
     cast = role_mapping.selectExpr("movie_id", "name_id AS performer_id").distinct()
     crowded = HotKeys.find(role_mapping, "movie_id")
-    if not crowded:
-        return cast.join(directed, "movie_id")
-    cast_sizes = F.broadcast(role_mapping.where(crowded.is_hot).groupBy("movie_id").count())
+    if not omnibus:
+        return crowded.join(cast, directed)
+    cast_sizes = F.broadcast(role_mapping.where(omnibus.is_hot).groupBy("movie_id").count())
     skipped = greatest_per_key(
         directed.join(cast_sizes, "movie_id"), ["director_id"], ["count", "movie_id"]
     ).drop("count")

@@ -20,22 +20,24 @@ from pyspark.sql import functions as F
 from filmstar.operators.skew import HotKeys
 from filmstar.runtime import materialize, materialize_measured, task_count
 
-# No entry is compared with more than this many others for sharing a bucket of rule 1 or 2.
-SMALL_BUCKET = 64
+# The largest buckets of rules 1 and 2 that are cheaper to compare than to hand to the next rule.
+BUCKET_LIMITS = (64, 512)
 
 _PAIR = ["block", "id_a", "text_a", "id_b", "text_b", "distance"]
 
 
-def close_pairs(entries: DataFrame, max_edits: int, small_bucket: int = SMALL_BUCKET) -> DataFrame:
+def close_pairs(
+    entries: DataFrame, max_edits: int, limits: tuple[int, int] = BUCKET_LIMITS
+) -> DataFrame:
     """(id_a, id_b, distance) for all ids with texts at most ``max_edits`` apart in one block.
 
     ``id_a`` is the lesser id, and ``distance`` the least among the entries of the two.
     """
-    pairs, crowd = _compare_blocks(entries, max_edits, small_bucket)
+    pairs, crowd = _compare_blocks(entries, max_edits, limits[0])
     if crowd is not None:
         texts = _first_of_each_text(crowd)
         same = texts.selectExpr("block", "text AS text_a", "text AS text_b", "0 AS distance")
-        close = _compare_texts(texts, max_edits, small_bucket, _pairs_by_deletion)
+        close = _compare_texts(texts, max_edits, limits[1], _pairs_by_deletion)
         copies = HotKeys.find(crowd, "block", "text")
         expanded = close.select(*same.columns).distinct().union(same)
         for side in "ab":
@@ -49,30 +51,30 @@ def close_pairs(entries: DataFrame, max_edits: int, small_bucket: int = SMALL_BU
     )
 
 
-def one_edit_links(entries: DataFrame, small_bucket: int = SMALL_BUCKET) -> DataFrame:
+def one_edit_links(entries: DataFrame, limits: tuple[int, int] = BUCKET_LIMITS) -> DataFrame:
     """Enough (id_a, id_b) links to connect all ids whose texts are at most one edit apart.
 
     A large set of mutually close entries is linked to one of its members instead of in pairs,
     so the links grow only in step with the entries.
     """
-    pairs, crowd = _compare_blocks(entries, 1, small_bucket)
+    pairs, crowd = _compare_blocks(entries, 1, limits[0])
     links = pairs.select("id_a", "id_b")
     if crowd is None:
         return links
     close = _compare_texts(
-        _first_of_each_text(crowd), 1, small_bucket, lambda texts, _: _stars_by_gap(texts)
+        _first_of_each_text(crowd), 1, limits[1], lambda texts, _: _stars_by_gap(texts)
     )
     return links.union(crowd.select("id", "first_id")).union(close.select("id_a", "id_b"))
 
 
 def _compare_blocks(
-    entries: DataFrame, max_edits: int, small_bucket: int
+    entries: DataFrame, max_edits: int, limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """Rule 1. The entries left over come with ``first_id``, the least id that has their text."""
     bucketed = entries.withColumn("bucket", F.xxhash64("block"))
     hot = HotKeys.find(bucketed, "bucket")
     pairs, crowd = _compare_small_buckets(
-        bucketed.distinct(), hot, "a.id < b.id", max_edits, small_bucket
+        bucketed.distinct(), hot, "a.id < b.id", max_edits, limit
     )
     if crowd is None:
         return pairs, None
@@ -87,7 +89,7 @@ def _first_of_each_text(crowd: DataFrame) -> DataFrame:
 def _compare_texts(
     texts: DataFrame,
     max_edits: int,
-    small_bucket: int,
+    limit: int,
     last_rule: Callable[[DataFrame, int], DataFrame],
 ) -> DataFrame:
     """Rules 2 and 3, for entries that differ in block or text."""
@@ -97,21 +99,21 @@ def _compare_texts(
         HotKeys.find(bucketed, "bucket"),
         "a.is_own AND a.text != b.text",
         max_edits,
-        small_bucket,
+        limit,
     )
     return pairs if crowd is None else pairs.union(last_rule(_spread(crowd).distinct(), max_edits))
 
 
 def _compare_small_buckets(
-    bucketed: DataFrame, hot: HotKeys, candidates: str, max_edits: int, small_bucket: int
+    bucketed: DataFrame, hot: HotKeys, candidates: str, max_edits: int, limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The close pairs in small buckets, and the entries of all other buckets, if there are any."""
     shared, measured = materialize_measured(
         hot.with_totals(bucketed, size=F.count("*")).where("size > 1"),
-        left_over=F.count_if(F.col("size") > small_bucket),
+        left_over=F.count_if(F.col("size") > limit),
     )
-    pairs = _compare(shared.where(f"size <= {small_bucket}"), candidates, max_edits)
-    crowd = shared.where(f"size > {small_bucket}").select("id", "block", "text")
+    pairs = _compare(shared.where(f"size <= {limit}"), candidates, max_edits)
+    crowd = shared.where(f"size > {limit}").select("id", "block", "text")
     return pairs, crowd if measured["left_over"] else None
 
 

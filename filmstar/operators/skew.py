@@ -13,7 +13,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmstar.runtime import estimated_bytes, task_count
+from filmstar.runtime import input_bytes, task_count
 
 HOT_KEY_ROWS_SETTING = "spark.filmstar.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -38,7 +38,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether a stored table is so small that even all of it would not burden a task."""
-    return estimated_bytes(rows) < hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
+    return input_bytes(rows) < hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
@@ -66,19 +66,22 @@ class HotKeys:
         """Probe the key columns of ``rows``, which should be cheap to scan, for hot values."""
         if is_small(rows):
             return cls(columns)
-        spark = rows.sparkSession
-        threshold = hot_key_rows(spark)
-        fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / threshold)
+        return cls.with_at_least(hot_key_rows(rows.sparkSession), rows, *columns)
+
+    @classmethod
+    def with_at_least(cls, n_rows: int, rows: DataFrame, *columns: str) -> "HotKeys":
+        """Probe even a small table, for joins whose work grows faster than a key's rows."""
+        fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / n_rows)
         largest = (
             rows.sample(fraction, seed=0)
             .groupBy(F.xxhash64(*columns).alias("key_hash"))
             .count()
-            .where(F.col("count") >= threshold * fraction)
+            .where(F.col("count") >= n_rows * fraction)
             .orderBy(F.desc("count"), "key_hash")
             .take(MAX_HOT_KEYS)
         )
         # The largest key gets several shards per task, and the others in proportion.
-        most = _SHARDS_PER_TASK * task_count(spark)
+        most = _SHARDS_PER_TASK * task_count(rows.sparkSession)
         return cls(columns, {key: 1 + most * size // largest[0]["count"] for key, size in largest})
 
     def __bool__(self) -> bool:

@@ -76,7 +76,7 @@ class Staging:
 
     def rows(self, table: SourceTable) -> DataFrame:
         """The staged rows of one table."""
-        return self.warehouse.table(table.staging_name).select(*table.columns)
+        return self.warehouse.batches(table.staging_name).select(*table.columns)
 
     def catalogue(self) -> Catalogue:
         """The staged rows of all six tables."""

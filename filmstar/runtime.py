@@ -62,9 +62,10 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which for stored tables follows from their file sizes."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the sources that ``rows`` are read from, without running a job."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:

@@ -95,6 +95,10 @@ class Warehouse:
         """Create an empty table that grows by numbered batches."""
         self.create(name, f"{schema}, {BATCH} bigint", [BATCH])
 
+    def batches(self, name: str) -> DataFrame:
+        """All batches of a table. Only with a filter on them does Spark learn their real size."""
+        return self.table(name).where(f"{BATCH} >= 0")
+
     def last_batch(self, name: str) -> int:
         """The number of the last batch that was written completely, or -1."""
         return max(map(int, self.partitions(name)), default=-1)

@@ -40,7 +40,7 @@ class ReadingLog:
         recent = log.where(f"{BATCH} < {batch}").where(F.col("update_id") >= least_id)
         unseen = readings.distinct().join(recent.select("update_id"), "update_id", "anti")
         self._warehouse.write_batch(self._name, batch, unseen)
-        return self._warehouse.table(self._name)
+        return self._warehouse.batches(self._name)
 
 
 class CurrentRatings(FeedJob):

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from statistics import multimode
 
 import numpy as np
 import pytest
@@ -183,12 +184,15 @@ def recommendations_by_hand(folder: str) -> list[tuple]:
         return home, max((period for period, _ in known), default=None)
 
     circles = {director: circle(director) for director in directed}
+    film_homes = defaultdict(list)
+    for director, (home, _) in circles.items():
+        for film in directed[director] & releases.keys() if home else ():
+            film_homes[film].append(home)
     industry, rows = Counter(person for cast in casts.values() for person in cast), []
     for director, (home, period) in circles.items():
         peers = Counter()
-        compatriots = [peer for peer in directed if home and circles[peer][0] == home]
-        for film in set().union(*(directed[peer] for peer in compatriots)):
-            if film in releases and period - releases[film][0] in (0, 1):
+        for film, homes in film_homes.items():
+            if min(multimode(homes)) == home and period - releases[film][0] in (0, 1):
                 peers.update(dict.fromkeys(casts[film], 1 if releases[film][0] == period else 0.75))
         taken, picks = {director}.union(*(casts[film] for film in directed[director])), []
         for basis, scores in (("peers", peers), ("industry", industry)):
@@ -201,6 +205,7 @@ def recommendations_by_hand(folder: str) -> list[tuple]:
 
 def test_recommendations_are_exactly_the_best_of_each_ranking(cluster, awkward_folder, monkeypatch):
     monkeypatch.setattr(casting, "_PAGE", 12)
+    monkeypatch.setattr(casting, "_EPIC_DIRECTORS", 5)
     found = rows_of(queries.casting_recommendations(cluster, awkward_folder))
     assert_same_rows(found, recommendations_by_hand(awkward_folder))
 

@@ -7,6 +7,7 @@ import pytest
 
 from filmstar.network import sql
 from filmstar.network.costars import closest_costars
+from filmstar.network.queries import director_performer_partnerships
 from filmstar.network.reach import degrees_of_separation, most_voted_film
 from filmstar.network.similarity import similar_casts
 from filmstar.schemas import RATINGS
@@ -55,6 +56,21 @@ def test_a_cast_of_a_hundred_thousand_is_not_paired(spark):
     )
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_partnerships_in_films_with_very_many_directors(request, tmp_path, session):
+    random = Random(0)
+    sizes = {"omnibus": (150, 60), "sequel": (110, 20)} | {f"m{n}": (2, 4) for n in range(60)}
+    tables = {"director_mapping": [], "role_mapping": [], "ratings": []}
+    for film, (n_directors, n_performers) in sizes.items():
+        directors, cast = (random.sample(range(160), n) for n in (n_directors, n_performers))
+        tables["director_mapping"] += [(film, f"p{person}") for person in directors]
+        tables["role_mapping"] += [(film, f"p{person}", "actor") for person in cast]
+        tables["ratings"].append((film, Decimal(random.randint(0, 100)) / 10, 1, Decimal(5)))
+    folder = write_tables(tmp_path, **tables)
+    partnerships = director_performer_partnerships(request.getfixturevalue(session), folder)
+    assert_matches_sql(partnerships, folder, sql.DIRECTOR_PERFORMER_PARTNERSHIPS)
+
+
 def test_the_search_follows_a_chain_to_its_end(spark):
     chain = [(f"m{at}", f"p{at + end}") for at in range(25) for end in (0, 1)]
     found = degrees_of_separation(frame(spark, [*chain, ("p3", "m3")], CREDITS), "m0")

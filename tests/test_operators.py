@@ -135,17 +135,17 @@ def texts() -> list[tuple]:
     return entries
 
 
-@pytest.mark.parametrize("small_bucket", [1, 6, 150, 1000])
-def test_every_rule_of_the_search_finds_all_close_pairs(spark, texts, small_bucket):
+@pytest.mark.parametrize("limits", [(1, 1), (6, 6), (1, 9999), (9999, 9999)])
+def test_every_rule_of_the_search_finds_all_close_pairs(spark, texts, limits):
     least = {}
     for (id_a, block_a, a), (id_b, block_b, b) in combinations(texts, 2):
         if id_a != id_b and block_a == block_b:
             least[id_a, id_b] = min(edit_distance(a, b), least.get((id_a, id_b), 99))
     entries = frame(spark, texts, "id int, block int, text string")
 
-    pairs = close_pairs(entries, 2, small_bucket)
+    pairs = close_pairs(entries, 2, limits)
     assert_same_rows(rows_of(pairs), [(*ids, edits) for ids, edits in least.items() if edits <= 2])
-    links = rows_of(one_edit_links(entries, small_bucket))
+    links = rows_of(one_edit_links(entries, limits))
     assert components_by_hand(links) == components_by_hand(ids for ids in least if least[ids] <= 1)
 
 
