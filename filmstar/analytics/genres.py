@@ -55,12 +55,15 @@ def duration_rating_correlation(
         .where("duration >= 0")
         .join(film_ratings(ratings).where(on_rating_scale()), "movie_id")
     )
+    # A point without values counts for nothing, but keeps the overall row if there are no films.
+    no_film = movies.sparkSession.sql("SELECT NULL, NULL, NULL")
     return (
         with_genres(usable, genres)
         .selectExpr(_EACH_GENRE_AND_ALL, "duration", "avg_rating")
+        .union(no_film)
         .groupBy("genre")
         .agg(
-            F.expr("count(*) AS n_movies"),
+            F.expr("count(duration) AS n_movies"),
             F.expr("avg(duration) AS mean_duration"),
             F.expr("avg(double(avg_rating)) AS mean_rating"),
             F.expr("covar_pop(duration, avg_rating) AS covariance"),

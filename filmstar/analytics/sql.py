@@ -26,8 +26,8 @@ usable AS (
     FROM films JOIN film_ratings USING (movie_id) WHERE x >= 0 AND y BETWEEN 0 AND 10),
 points AS (
     SELECT genre, x, y FROM usable JOIN film_genres USING (movie_id)
-    UNION ALL SELECT NULL, x, y FROM usable)
-SELECT genre, count(*) AS n_movies,
+    UNION ALL SELECT NULL, x, y FROM usable UNION ALL SELECT NULL, NULL, NULL)
+SELECT genre, count(x) AS n_movies,
        CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN corr(y, x) END AS correlation,
        CASE WHEN count(DISTINCT x) > 1 THEN regr_slope(y, x) END AS slope,
        CASE WHEN count(DISTINCT x) > 1 THEN regr_intercept(y, x) END AS intercept

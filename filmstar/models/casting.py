@@ -27,12 +27,16 @@ _FADED_WEIGHT = 0.75
 _PAGE = 40
 _DEEPENING = 25
 
+# From this many directors on, the film with the most is treated as an epic; see below.
 _EPIC_DIRECTORS = 100
 
 _CIRCLE = ["home", "period", "in_epic"]
-_INDUSTRY = ("'' AS home", "-1L AS period")
 _PAIR = ["director_id", "performer_id"]
 
+# The whole industry is the circle with an empty home, which no country can be.
+_INDUSTRY = ("'' AS home", "-1L AS period")
+_IS_INDUSTRY = "home = ''"
+
 
 def casting_recommendations(
     director_mapping: DataFrame, role_mapping: DataFrame, movies: DataFrame, count: int = 10
@@ -43,40 +47,56 @@ def casting_recommendations(
     score is the performer's recent films for the director's circle, with 'industry' all their
     films.
     """
-    directed = _directed_films(director_mapping, movies)
-    cast = role_mapping.selectExpr("movie_id", "name_id AS performer_id")
-    crowded, stars = HotKeys.find(cast, "movie_id"), HotKeys.find(cast, "performer_id")
-    epic = HotKeys.with_at_least(_EPIC_DIRECTORS, directed, "movie_id").hottest()
-    waiting = materialize(_circles_of_directors(directed, epic))
-    scores = _with_epic_circles(_scores(directed, waiting, cast, crowded), cast, epic)
-    ordinary_films = directed.where(~epic.is_hot).select("movie_id", "director_id")
-    large_circles = HotKeys.find(_requests(waiting.withColumn("has_more", F.lit(False))), *_CIRCLE)
-
-    served, n_pages = [], 1
+    history = _CastingHistory(director_mapping, role_mapping, movies)
+    waiting, served, n_pages = history.directors, [], 1
     while True:
+        picks, short = history.recommend(waiting, n_pages, count)
+        waiting, measured = materialize_measured(short, n=F.count("*"))
+        if not measured["n"]:
+            return reduce(DataFrame.union, served, picks)
+        served.append(picks.join(waiting, "director_id", "anti"))
+        n_pages *= _DEEPENING
+
+
+class _CastingHistory:
+    """The directors with their circles, the scores of each circle, and who has worked with whom."""
+
+    def __init__(self, director_mapping: DataFrame, role_mapping: DataFrame, movies: DataFrame):
+        directed = _directed_films(director_mapping, movies)
+        epic = HotKeys.with_at_least(_EPIC_DIRECTORS, directed, "movie_id").hottest()
+        self.directors = materialize(_circles_of_directors(directed, epic))
+        self._ordinary_films = directed.where(~epic.is_hot).select("movie_id", "director_id")
+        self._cast = role_mapping.selectExpr("movie_id", "name_id AS performer_id")
+        self._crowded = HotKeys.find(self._cast, "movie_id")
+        scores = _scores(directed, self.directors, self._cast, self._crowded)
+        self._scores = _with_epic_circles(scores, self._cast, epic)
+
+    def recommend(
+        self, waiting: DataFrame, n_pages: int, count: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The picks in the first pages of the rankings, and the directors who have to read on."""
         depth = n_pages * _PAGE
         leaders, measured = materialize_measured(
-            top_per_group(scores, _CIRCLE, [F.desc("score"), "performer_id"], depth, "place"),
-            industry_has_more=F.expr(f"bool_or(home = '' AND place = {depth})"),
+            top_per_group(self._scores, _CIRCLE, [F.desc("score"), "performer_id"], depth, "place"),
+            industry_has_more=F.expr(f"bool_or({_IS_INDUSTRY} AND place = {depth})"),
         )
         cut_short = leaders.where(f"place = {depth}").selectExpr(*_CIRCLE, "true AS has_more")
-        waiting = large_circles.join(waiting, cut_short, "left").fillna(False, ["has_more"])
-        candidates = large_circles.join(
+        large = HotKeys.find(_requests(waiting.withColumn("has_more", F.lit(False))), *_CIRCLE)
+        waiting = large.join(waiting, cut_short, "left").fillna(False, ["has_more"])
+        candidates = large.join(
             _requests(waiting).withColumn("page", F.expr(f"explode(sequence(0, {n_pages - 1}))")),
             leaders.withColumn("page", F.expr(f"(place - 1) div {_PAGE}")),
             also_on=["page"],
         )
-        proposed = stars.join(cast, leaders.select("performer_id").distinct(), "semi")
-        known = crowded.join(proposed, ordinary_films).select(*_PAIR).distinct()
-        picks = materialize(_first_strangers(candidates, known, count))
+        picks = materialize(_first_strangers(candidates, self._known_pairs(leaders), count))
+        could_read_on = waiting.where(F.col("has_more") | bool(measured["industry_has_more"]))
+        short = could_read_on.join(picks.where(f"position = {count}"), "director_id", "anti")
+        return picks, short.drop("has_more")
 
-        waiting = waiting.where(F.col("has_more") | bool(measured["industry_has_more"]))
-        waiting = waiting.join(picks.where(f"position = {count}"), "director_id", "anti")
-        waiting, measured = materialize_measured(waiting.drop("has_more"), n=F.count("*"))
-        if not measured["n"]:
-            return reduce(DataFrame.union, served, picks)
-        served.append(picks.join(waiting, "director_id", "anti"))
-        n_pages *= _DEEPENING
+    def _known_pairs(self, leaders: DataFrame) -> DataFrame:
+        proposed = leaders.select("performer_id").distinct()
+        roles = skew_join(self._cast, proposed, "performer_id", "semi")
+        return self._crowded.join(roles, self._ordinary_films).select(*_PAIR).distinct()
 
 
 def _directed_films(director_mapping: DataFrame, movies: DataFrame) -> DataFrame:
@@ -158,8 +178,8 @@ def _first_strangers(candidates: DataFrame, known: DataFrame, count: int) -> Dat
         .join(known, _PAIR, "anti")
         .groupBy(*_PAIR)
         .agg(
-            F.expr("min(home = '') AS is_fallback"),
-            F.expr("min_by(score, home = '') AS score"),
+            F.expr(f"min({_IS_INDUSTRY}) AS is_fallback"),
+            F.expr(f"min_by(score, {_IS_INDUSTRY}) AS score"),
         )
     )
     order = ["is_fallback", F.desc("score"), "performer_id"]

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstar.functions.arithmetic import variance_if_any
 from filmstar.functions.bands import on_rating_scale
 from filmstar.plans.film_grain import film_ratings, films
 from filmstar.runtime import materialize
@@ -55,7 +56,7 @@ def _standardised(rated: DataFrame) -> DataFrame:
     raw = materialize(
         rated.selectExpr("movie_id", *(f"double({f}) AS {x}" for f, x in zip(_FEATURES, _AXES)))
     )
-    spreads = raw.selectExpr(*(f"struct(avg({x}), stddev_pop({x}))" for x in _AXES)).first()
+    spreads = raw.select(*(F.array(F.avg(x), F.sqrt(variance_if_any(x))) for x in _AXES)).first()
     scaled = []
     for axis, spread in zip(_AXES, spreads):
         mean, deviation = (round(value or 0.0, _DIGITS) for value in spread)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from filmstar.network.graph import CROWD_SIZE, Casts
 from filmstar.operators.skew import HotKeys, skew_join
-from filmstar.runtime import materialize, task_count
+from filmstar.runtime import materialize
+from filmstar.sizing import dealt_out
 
 _TROUPES_PER_TILE = 256
 
@@ -50,9 +51,9 @@ def _ordinary_evidence(casts: DataFrame) -> DataFrame:
 
     Most meetings are the only one, so only a list's least entry and its repeats become rows.
     """
+    appearances = casts.selectExpr("cast", "explode(array_except(cast, stars)) AS person")
     lists = (
-        casts.selectExpr("cast", "explode(array_except(cast, stars)) AS person")
-        .repartition(task_count(casts.sparkSession), "person")
+        dealt_out(appearances, "person")
         .groupBy("person")
         .agg(F.collect_list("cast").alias("casts"))
         .selectExpr("person", "size(casts) AS n", "sort_array(flatten(casts)) AS met")
@@ -158,7 +159,7 @@ def _troupe_overlaps(crowds: DataFrame, troupes: DataFrame) -> DataFrame:
         "movie_id", f"{each_tile} AS tile", "person AS other", "size AS other_size"
     )
     return materialize(
-        own.repartition(task_count(seats.sparkSession), "movie_id", "tile")
+        dealt_out(own, "movie_id", "tile")
         .join(others.hint("merge"), ["movie_id", "tile"])
         .groupBy("troupe", "other", "other_size")
         .agg(F.count("*").alias("n_crowds"))

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstar.operators.skew import HotKeys, partitions_for, skew_join
-from filmstar.runtime import fits_broadcast, materialize, materialize_measured, run_concurrently
+from filmstar.operators.skew import HotKeys, skew_join
+from filmstar.runtime import materialize, materialize_measured, run_concurrently
+from filmstar.sizing import fits_broadcast, partitions_for
 
 # A film with more credit rows than this is a crowd, whose cast is never gathered in one row.
 CROWD_SIZE = 1_000
@@ -161,6 +162,7 @@ class Casts:
             )
         )
 
-    def ordinary_roles(self) -> DataFrame:
-        """The ordinary films as distinct (movie_id, person) rows."""
-        return self.ordinary.selectExpr("movie_id", "explode(cast) AS person")
+    def ordinary_roles(self, min_cast: int = 1) -> DataFrame:
+        """The ordinary films with at least that many people, as distinct (movie_id, person)."""
+        large_enough = self.ordinary.where(f"size(cast) >= {min_cast}")
+        return large_enough.selectExpr("movie_id", "explode(cast) AS person")

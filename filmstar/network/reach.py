@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.operators.components import connected_components
-from filmstar.operators.skew import HotKeys, shrunk, skew_join
+from filmstar.operators.skew import HotKeys, skew_join
 from filmstar.runtime import materialize, materialize_measured
+from filmstar.sizing import shrunk
 
 # Without hot keys, a search takes more and more steps between checkpoints, up to this many.
 _MAX_UNCHECKED_STEPS = 8

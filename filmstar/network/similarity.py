@@ -6,13 +6,15 @@ and placeholder ids come last in every cast and bring no candidates.
 """
 
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.network.graph import CROWD_SIZE, Casts
 from filmstar.operators.skew import HotKeys
-from filmstar.runtime import materialize, task_count
+from filmstar.runtime import materialize_measured
+from filmstar.sizing import dealt_out
 
 
 def similar_casts(
@@ -67,8 +69,7 @@ def _ordinary_overlaps(casts: DataFrame, min_jaccard: Fraction, min_shared: int)
     smaller, larger = entries("a", 2 * of_both), entries("b", min_jaccard)
     hot = HotKeys.find(smaller, "person")
     return (
-        hot.spread(smaller)
-        .repartition(task_count(casts.sparkSession), *hot.sharded_columns)
+        dealt_out(hot.spread(smaller), *hot.sharded_columns)
         .join(hot.replicate(larger).hint("merge"), hot.sharded_columns)
         .where("size_a < size_b OR (size_a = size_b AND film_a < film_b)")
         .where(f"least(rest_a, rest_b) >= {_share_of('(size_a + size_b)', of_both)}")
@@ -89,21 +90,24 @@ def _crowd_overlaps(casts: Casts, min_jaccard: Fraction) -> DataFrame:
     A similar film lacks at most a known part of the crowd. So the crowd's rarer people, somewhat
     more than that part, are looked up first, and only films that have enough of them are counted.
     """
-    roles = casts.ordinary_roles().unionByName(casts.crowds)
-    stars, crowded = HotKeys.find(roles, "person"), HotKeys.find(roles, "movie_id")
-    others = crowded.with_totals(roles, size_b=F.count("*")).withColumnRenamed("movie_id", "film_b")
+    crowded = HotKeys.find(casts.crowds, "movie_id")
     rare_part = float(1 - min_jaccard * Fraction(5, 6))
     crowds = crowded.with_totals(
         casts.crowds, size_a=F.count("*"), last_rare=F.percentile_approx("person", rare_part, 100)
     )
-    probes = materialize(crowds.where("person <= last_rare").drop("last_rare"))
+    probes, measured = materialize_measured(
+        crowds.where("person <= last_rare").drop("last_rare"), smallest=F.min("size_a")
+    )
     probes = crowded.with_totals(probes, n_probes=F.count("*"))
+    roles = casts.ordinary_roles(ceil(measured["smallest"] * min_jaccard)).unionByName(casts.crowds)
+    others = crowded.with_totals(roles, size_b=F.count("*")).withColumnRenamed("movie_id", "film_b")
 
     def is_within_reach(size: str, other: str) -> str:
         return f"{size} >= {_share_of(other, min_jaccard)}"
 
     candidates = (
-        stars.join(others, probes)
+        HotKeys.find(roles, "person")
+        .join(others, probes)
         .where(f"movie_id != film_b AND {is_within_reach('size_a', 'size_b')}")
         .where(is_within_reach("size_b", "size_a"))
         .groupBy("movie_id", "film_b", "size_a", "size_b", "n_probes")

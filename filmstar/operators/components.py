@@ -8,8 +8,9 @@ node. The number of moves grows with the logarithm of the longest chain, not wit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstar.operators.skew import HotKeys, hot_key_rows, shrunk, skew_join
+from filmstar.operators.skew import HotKeys, skew_join
 from filmstar.runtime import materialize, materialize_measured
+from filmstar.sizing import hot_key_rows, shrunk
 
 # Pairs of moves that a small graph makes between two checks for convergence.
 _QUICK_PASSES = 2

@@ -9,7 +9,7 @@ compared; the entries of fuller ones are bucketed again by a finer and costlier
 3. by block and what is left of the text after up to k deletions, which only texts that are
    themselves close have in common.
 
-Entries are distinct rows of (id, block, text). A block may be of any type, but not null.
+Entries are rows of (id, block, text) without nulls. A block may be of any type.
 """
 
 from collections.abc import Callable
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstar.operators.skew import HotKeys
-from filmstar.runtime import materialize, materialize_measured, task_count
+from filmstar.runtime import materialize, materialize_measured
+from filmstar.sizing import dealt_out
 
 # The largest buckets of rules 1 and 2 that are cheaper to compare than to hand to the next rule.
 BUCKET_LIMITS = (64, 512)
@@ -73,9 +74,7 @@ def _compare_blocks(
     """Rule 1. The entries left over come with ``first_id``, the least id that has their text."""
     bucketed = entries.withColumn("bucket", F.xxhash64("block"))
     hot = HotKeys.find(bucketed, "bucket")
-    pairs, crowd = _compare_small_buckets(
-        bucketed.distinct(), hot, "a.id < b.id", max_edits, limit
-    )
+    pairs, crowd = _compare_small_buckets(bucketed.distinct(), hot, "a.id < b.id", max_edits, limit)
     if crowd is None:
         return pairs, None
     copies = HotKeys.find(crowd, "block", "text")
@@ -93,7 +92,8 @@ def _compare_texts(
     last_rule: Callable[[DataFrame, int], DataFrame],
 ) -> DataFrame:
     """Rules 2 and 3, for entries that differ in block or text."""
-    bucketed = _spread(texts).selectExpr("*", f"inline({_piece_buckets(max_edits)})")
+    pieces = f"inline({_piece_buckets(max_edits)})"
+    bucketed = dealt_out(texts, "block", "text").selectExpr("*", pieces)
     pairs, crowd = _compare_small_buckets(
         bucketed,
         HotKeys.find(bucketed, "bucket"),
@@ -101,7 +101,9 @@ def _compare_texts(
         max_edits,
         limit,
     )
-    return pairs if crowd is None else pairs.union(last_rule(_spread(crowd).distinct(), max_edits))
+    if crowd is None:
+        return pairs
+    return pairs.union(last_rule(dealt_out(crowd, "block", "text").distinct(), max_edits))
 
 
 def _compare_small_buckets(
@@ -175,8 +177,3 @@ def _stars_by_gap(texts: DataFrame) -> DataFrame:
         .selectExpr("block", "id", "text", "hub.id", "hub.text", "1")
         .toDF(*_PAIR)
     )
-
-
-def _spread(entries: DataFrame) -> DataFrame:
-    """Deal entries out evenly before each is multiplied into its buckets."""
-    return entries.repartition(task_count(entries.sparkSession), "block", "text")

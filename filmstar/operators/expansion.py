@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstar.runtime import task_count
+from filmstar.sizing import dealt_out
 
 # Copies made from one row of the shuffle.
 _CHUNK = 2**14
@@ -22,5 +22,4 @@ def repeat_rows(rows: DataFrame, times: str, copy: str = "copy") -> DataFrame:
 
     whole = rows.where(f"{times} > 0").withColumn(copy, F.expr("0L"))
     chunks = subdivide(subdivide(whole, times, _CHUNK**2), _CHUNK**2, _CHUNK)
-    dealt = chunks.repartition(task_count(rows.sparkSession), *chunks.columns)
-    return subdivide(dealt, _CHUNK, 1)
+    return subdivide(dealt_out(chunks, *chunks.columns), _CHUNK, 1)

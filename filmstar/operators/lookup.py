@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstar.operators.skew import is_small
+from filmstar.sizing import fits_broadcast, input_bytes, is_small
 
 
 def same_key(key: Sequence[str], left: str, right: str) -> str:
@@ -16,10 +16,10 @@ def same_key(key: Sequence[str], left: str, right: str) -> str:
 def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least the rows of ``table`` that have a key of ``batch``, ready for an outer join.
 
-    An outer join cannot broadcast the batch and so would shuffle the whole table. A semi join
-    can, whenever Spark finds the batch small enough, and then the table is only scanned.
+    An outer join cannot broadcast the batch and so would shuffle the whole table. If the batch is
+    small enough, the hashes of its keys are broadcast to filter the table as it is scanned.
     """
-    if is_small(table):
+    if is_small(table) or not fits_broadcast(table.sparkSession, input_bytes(batch)):
         return table
-    keys = batch.select(*key).distinct().alias("batch")
-    return table.alias("whole").join(keys, F.expr(same_key(key, "whole", "batch")), "semi")
+    hashes = batch.select(F.xxhash64(*key).alias("_key_hash")).distinct()
+    return table.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_key_hash"), "semi")

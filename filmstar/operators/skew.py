@@ -10,13 +10,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstar.runtime import input_bytes, task_count
-
-HOT_KEY_ROWS_SETTING = "spark.filmstar.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+from filmstar.sizing import hot_key_rows, is_small, task_count
 
 # Keys beyond this many hold under a thousandth of the rows each and take the ordinary path.
 MAX_HOT_KEYS = 1_000
@@ -27,32 +24,6 @@ _SHARDS_PER_TASK = 4
 # A key at the threshold shows up about this often in the probe, which measures it within 10%.
 _PROBED_ROWS_PER_HOT_KEY = 500
 
-# Stored size of a typical row, by which a table is judged too small to be worth probing.
-_BYTES_PER_ROW = 100
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    """How many rows one key may bring to a task before it is split."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether a stored table is so small that even all of it would not burden a task."""
-    return input_bytes(rows) < hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
-
-
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """How many partitions a measured number of rows is worth."""
-    return min(1 + n_rows // hot_key_rows(spark), task_count(spark))
-
-
-def shrunk(rows: DataFrame, n_rows: int) -> DataFrame:
-    """``rows`` in no more partitions than their measured number is worth.
-
-    The last few rows of an iterative job then take their many steps without a shuffle for each.
-    """
-    return rows.coalesce(partitions_for(rows.sparkSession, n_rows))
-
 
 @dataclass(frozen=True)
 class HotKeys:

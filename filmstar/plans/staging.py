@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from filmstar.operators.skew import shrunk
 from filmstar.runtime import run_concurrently
 from filmstar.schemas import FEED_SCHEMAS, SOURCE_TABLES, SourceTable
+from filmstar.sizing import shrunk
 from filmstar.sources.delimited import judge_lines, parse_lines, typed_rows
 from filmstar.sources.stage import FILE
 from filmstar.sources.tables import Catalogue

@@ -1,4 +1,4 @@
-"""What every job needs from the session: shared scratch space, sizing and concurrent actions."""
+"""What every job needs from the session: shared scratch space and concurrent actions."""
 
 import re
 import tempfile
@@ -56,25 +56,6 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(observed), observation.get
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for a step whose work is far larger than its input suggests."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the sources that ``rows`` are read from, without running a job."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
-
-
-def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether a measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return n_bytes <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail leaves no cores idle.
 

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstar.runtime import task_count
+from filmstar.sizing import dealt_out
 
 FILE = ["delivery", "file_name"]
 
@@ -52,7 +52,7 @@ def deliver(stage_lines: DataFrame, folder: str) -> None:
     """
     part = F.expr(f"line_id div {_LINES_PER_PART}")
     (
-        stage_lines.repartition(task_count(stage_lines.sparkSession), *FILE, part)
+        dealt_out(stage_lines, *FILE, part)
         .sortWithinPartitions(*FILE, "line_id")
         .select(*FILE, _replaced("line", _STAND_INS))
         .write.mode("append")

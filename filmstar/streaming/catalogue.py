@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filmstar.history.merges import changed_versions, original_versions
 from filmstar.operators.skew import HotKeys
 from filmstar.plans.film_grain import credits
+from filmstar.runtime import materialize
 from filmstar.schemas import CHANGE_ORDER, CREDIT
 from filmstar.sources.merge_table import MergeTable
 from filmstar.sources.warehouse import Warehouse
@@ -114,7 +115,7 @@ class CreditMerge(FeedJob):
     def result(self) -> DataFrame:
         """For everyone whom a change named: their films now, and the credits gained and lost."""
         stored = self.table.read()
-        named = stored.where("change_id IS NOT NULL").select("name_id").distinct()
+        named = materialize(stored.where("change_id IS NOT NULL").select("name_id").distinct())
         return (
             HotKeys.find(self._starting, "name_id")
             .join(stored.drop(*CHANGE_ORDER), named, "semi")

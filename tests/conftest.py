@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from filmstar.operators.skew import HOT_KEY_ROWS_SETTING
 from filmstar.session import local_session
+from filmstar.sizing import HOT_KEY_ROWS_SETTING
 from filmstar.sources.warehouse import Warehouse
 from tests.awkward_catalogue import awkward_tables
 from tests.support import write_tables

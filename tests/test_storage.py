@@ -5,6 +5,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from filmstar.runtime import scratch_folder
+from filmstar.sizing import HOT_KEY_ROWS_SETTING
 from filmstar.sources.feeds import arrival_batches
 from filmstar.sources.merge_table import MergeTable
 from filmstar.sources.tables import read_table
@@ -33,6 +34,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(session)
 
 
+def test_a_folder_that_the_catalog_has_forgotten_is_not_built_over(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3))
+    with pytest.raises(RuntimeError, match="persistent metastore"):
+        Warehouse(spark, f"{warehouse.database}_again", warehouse.location)
+
+
 def test_a_failed_replacement_keeps_the_old_table(spark, warehouse):
     warehouse.replace("numbers", spark.range(3))
     with pytest.raises(Exception, match="broken"):
@@ -66,6 +73,17 @@ def test_upserts_keep_the_newest_row_and_leave_the_base_files_alone(spark, wareh
     assert warehouse.table("things__base").inputFiles() == base_files
 
 
+def test_a_small_batch_reads_only_its_keys_of_a_large_table(spark):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS_SETTING, "1")
+    table = MergeTable(Warehouse.scratch(session), "things", ["key"])
+    table.create(frame(session, [(None, 0), *((str(n), 0) for n in range(50))], SCHEMA))
+    table.upsert(0, frame(session, [("1", 5), ("2", 5), ("3", 5)], SCHEMA), delete_if="key = '2'")
+    batch = frame(session, [("1", 3), ("2", 3), ("4", 3), (None, 3)], SCHEMA)
+    assert_same_rows(rows_of(table.read_for(batch, ["key"])), [("1", 5), ("4", 0), (None, 0)])
+    assert_same_rows(rows_of(table.newer(batch, ["version"])), [("2", 3), ("4", 3), (None, 3)])
+
+
 def test_keys_can_be_deleted_or_given_several_rows(spark, table):
     table.upsert(0, frame(spark, [("a", 0), ("c", 1)], SCHEMA), delete_if="version = 0")
     keys = frame(spark, [("b",), ("c",)], "key string")
