@@ -16,8 +16,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command; see ``python -m filmstar --help``."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:33}{query.__doc__.splitlines()[0]}")
+        purposes = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+        print("\n".join(f"{name:33}{purpose}" for name, purpose in purposes.items()))
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     if arguments.local:

@@ -157,7 +157,8 @@ def fact_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all rating readings by time and place them on the 12-hour clock."""
-    return star.clock_dimension(read_table(spark, data_dir, "rating_updates"), "rated_at")
+    readings = read_table(spark, data_dir, "rating_updates")
+    return star.clock_dimension(readings, "rated_at", "update_id")
 
 
 def film_grain_star(spark: SparkSession, data_dir: str) -> DataFrame:

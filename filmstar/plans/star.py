@@ -124,15 +124,16 @@ def time_dimension(movies: DataFrame) -> DataFrame:
     )
 
 
-def clock_dimension(events: DataFrame, moment: str) -> DataFrame:
+def clock_dimension(events: DataFrame, moment: str, event_id: str) -> DataFrame:
     """A time dimension over real timestamps: one row per event, numbered in order of ``moment``.
 
-    Rows of one instant differ in nothing else, so their input partition serves as a tie-break
-    that keeps a crowded instant from landing in one task.
+    Rows of one instant differ in nothing else, so they may be taken in any order. Scattering them
+    by event and input partition keeps a crowded instant from landing in one task.
     """
-    moments = events.selectExpr(f"{moment} AS timestamp", "spark_partition_id() AS origin")
+    scatter = f"hash({event_id}, spark_partition_id()) AS scatter"
+    moments = events.selectExpr(f"{moment} AS timestamp", scatter)
     return (
-        number_rows(moments, ["timestamp", "origin"], "dim_time_id")
+        number_rows(moments, ["timestamp", "scatter"], "dim_time_id")
         .select("dim_time_id", "timestamp")
         .withColumns(clock_attributes("timestamp"))
     )

@@ -136,7 +136,9 @@ class RatingBandChanges(FeedJob):
     """Keeps the readings with which a film moved from one rating band to another.
 
     A late reading may add or withdraw such moves. For each film in a batch, the readings from
-    its earliest new one onwards are therefore judged again; all earlier ones stand.
+    its earliest new one onwards are therefore judged again. Earlier ones are not even read: the
+    table also holds each film's first reading, without an ``old_score``, so its last stored row
+    before that point gives the band to go on from.
     """
 
     name = "rating_band_changes"
@@ -160,24 +162,26 @@ class RatingBandChanges(FeedJob):
             "update_id", "movie_id", "rated_at", rating_score().alias("new_score")
         )
         log = self.log.add(readings, batch)
-        stays = "old_score IS NULL OR old_score = new_score"
+        stays = "old_score <=> new_score"
         # A new reading that is no move has no stored row to withdraw.
-        verdicts = self._reopened(log, batch).where(f"{BATCH} < {batch} OR NOT ({stays})")
+        verdicts = self._reopened(log, batch).where(f"{BATCH} < {batch} OR NOT {stays}")
         self.table.upsert(batch, verdicts, delete_if=stays)
 
     def result(self) -> DataFrame:
         """One row per move, with the band before and the band after."""
-        return self.table.read()
+        return self.table.read().where("old_score IS NOT NULL")
 
-    @staticmethod
-    def _reopened(log: DataFrame, batch: int) -> DataFrame:
+    def _reopened(self, log: DataFrame, batch: int) -> DataFrame:
         """Each film's readings from its earliest in the batch on, with the band before each."""
         new = log.where(f"{BATCH} = {batch}")
         cutoffs = new.groupBy("movie_id").agg(F.min("rated_at").alias("since"))
-        busiest = HotKeys.find(log, "movie_id")
-        touched = busiest.join(log, cutoffs)
-        timeline = touched.where("rated_at >= since").union(
-            greatest_per_key(touched.where("rated_at < since"), ["movie_id"], READING_ORDER)
+        recent = log.where(F.col("rated_at") >= new.agg(F.min("rated_at")).scalar())
+        moves = self.table.read().drop("old_score")
+        busiest = HotKeys.find(recent.unionByName(moves, allowMissingColumns=True), "movie_id")
+        settled = busiest.join(moves, cutoffs).where("rated_at < since")
+        reopened = busiest.join(recent, cutoffs).where("rated_at >= since")
+        timeline = reopened.unionByName(
+            greatest_per_key(settled, ["movie_id"], READING_ORDER), allowMissingColumns=True
         )
         judged = with_preceding(timeline, busiest, READING_ORDER, "new_score", "old_score")
         return judged.where("rated_at >= since")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from filmstar.models import casting, queries
 from filmstar.models.predictions import GenreModel, IncomeBandModel, RatingModel
-from filmstar.models.regression import least_squares
+from filmstar.models.regression import income_rating_regression, least_squares
 from filmstar.models.segments import movie_segments
 from filmstar.plans.sql import ONE_ROW_PER_FILM
 from filmstar.sources.tables import read_catalogue, read_tables
-from tests.support import assert_same_rows, data_folder, frame, rows_of, run_sql
+from tests.awkward_catalogue import awkward_tables
+from tests.support import assert_same_rows, data_folder, frame, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +23,17 @@ def supplied() -> str:
     return data_folder("sf0.01")
 
 
+@pytest.fixture
+def box_office(tmp_path) -> str:
+    """Many awkward catalogues side by side, so that enough usable films are left for a fit."""
+    tables = {"movies": [], "ratings": [], "genres": []}
+    for seed in range(12):
+        awkward = awkward_tables(seed)
+        for name, rows in tables.items():
+            rows += [(f"{seed}/{movie_id}", *values) for movie_id, *values in awkward[name]]
+    return write_tables(tmp_path, **tables)
+
+
 def select(folder: str, statement: str) -> list[tuple]:
     return run_sql(folder, f"WITH {ONE_ROW_PER_FILM} {statement}")[1]
 
@@ -99,15 +111,17 @@ def test_every_film_gets_a_usable_prediction(spark, awkward_folder, tmp_path, cu
     assert {genre for _, genre, _ in genres} <= possible
 
 
-def test_the_regression_agrees_with_numpy(spark, supplied):
+@pytest.mark.parametrize("tables, min_films", [("supplied", 30), ("box_office", 12)])
+def test_the_regression_agrees_with_numpy(request, spark, tables, min_films):
+    folder = request.getfixturevalue(tables)
     groups = select(
-        supplied,
-        """SELECT genre, list([ln(worldwide_gross_income), 1, avg_rating, ln(total_votes), duration,
-                               year(date_published) - 2000])
-           FROM films JOIN film_ratings USING (movie_id) JOIN film_genres USING (movie_id)
-           WHERE worldwide_gross_income > 0 AND total_votes > 0 AND duration >= 0
-             AND avg_rating BETWEEN 0 AND 10
-           GROUP BY genre HAVING count(*) >= 30""",
+        folder,
+        f"""SELECT genre, list([ln(worldwide_gross_income), 1, avg_rating, ln(total_votes),
+                                duration, year(date_published) - 2000])
+            FROM films JOIN film_ratings USING (movie_id) JOIN film_genres USING (movie_id)
+            WHERE worldwide_gross_income > 0 AND total_votes > 0 AND duration >= 0
+              AND avg_rating BETWEEN 0 AND 10
+            GROUP BY genre HAVING count(*) >= {min_films}""",
     )
     expected = []
     for genre, points in groups:
@@ -115,7 +129,8 @@ def test_the_regression_agrees_with_numpy(spark, supplied):
         coefficients, (residual,), *_ = np.linalg.lstsq(x, y)
         expected.append((genre, len(y), *coefficients, 1 - residual / (len(y) * y.var())))
     assert expected
-    assert_same_rows(rows_of(queries.income_rating_regression(spark, supplied)), expected)
+    sources = read_tables(spark, folder, "movies", "ratings", "genres")
+    assert_same_rows(rows_of(income_rating_regression(*sources, min_films)), expected)
 
 
 def test_fits_that_are_not_unique_are_null(spark):
