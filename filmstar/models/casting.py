@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.functions.text import list_items
+from filmstar.operators.lookup import narrowed_to
 from filmstar.operators.ranking import top_per_group
 from filmstar.operators.skew import HotKeys, skew_join
 from filmstar.plans.film_grain import films
@@ -76,27 +77,33 @@ class _CastingHistory:
     ) -> tuple[DataFrame, DataFrame]:
         """The picks in the first pages of the rankings, and the directors who have to read on."""
         depth = n_pages * _PAGE
+        wanted = _requests(waiting.withColumn("has_more", F.lit(False)))
+        scores, own_films = self._scores, self._ordinary_films
+        if waiting is not self.directors:
+            scores = narrowed_to(scores, wanted, _CIRCLE)
+            own_films = narrowed_to(own_films, waiting, ["director_id"])
         leaders, measured = materialize_measured(
-            top_per_group(self._scores, _CIRCLE, [F.desc("score"), "performer_id"], depth, "place"),
+            top_per_group(scores, _CIRCLE, [F.desc("score"), "performer_id"], depth, "place"),
             industry_has_more=F.expr(f"bool_or({_IS_INDUSTRY} AND place = {depth})"),
         )
         cut_short = leaders.where(f"place = {depth}").selectExpr(*_CIRCLE, "true AS has_more")
-        large = HotKeys.find(_requests(waiting.withColumn("has_more", F.lit(False))), *_CIRCLE)
+        large = HotKeys.find(wanted, *_CIRCLE)
         waiting = large.join(waiting, cut_short, "left").fillna(False, ["has_more"])
         candidates = large.join(
             _requests(waiting).withColumn("page", F.expr(f"explode(sequence(0, {n_pages - 1}))")),
             leaders.withColumn("page", F.expr(f"(place - 1) div {_PAGE}")),
             also_on=["page"],
         )
-        picks = materialize(_first_strangers(candidates, self._known_pairs(leaders), count))
+        known = self._known_pairs(own_films, leaders)
+        picks = materialize(_first_strangers(candidates, known, count))
         could_read_on = waiting.where(F.col("has_more") | bool(measured["industry_has_more"]))
         short = could_read_on.join(picks.where(f"position = {count}"), "director_id", "anti")
         return picks, short.drop("has_more")
 
-    def _known_pairs(self, leaders: DataFrame) -> DataFrame:
+    def _known_pairs(self, own_films: DataFrame, leaders: DataFrame) -> DataFrame:
         proposed = leaders.select("performer_id").distinct()
         roles = skew_join(self._cast, proposed, "performer_id", "semi")
-        return self._crowded.join(roles, self._ordinary_films).select(*_PAIR).distinct()
+        return self._crowded.join(roles, own_films).select(*_PAIR).distinct()
 
 
 def _directed_films(director_mapping: DataFrame, movies: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 HOT_KEY_ROWS_SETTING = "spark.filmstar.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -40,14 +40,18 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
-def dealt_out(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Hash ``rows`` over at least all cores, before a step whose work far exceeds their size.
+def tasks_for(rows: DataFrame) -> int:
+    """At least all cores, for a step whose work far exceeds the size of ``rows``.
 
     Adaptive execution sizes tasks by their input and would leave such a step to very few.
     """
     spark = rows.sparkSession
-    n_tasks = spark.sparkContext.defaultParallelism if is_small(rows) else task_count(spark)
-    return rows.repartition(n_tasks, *by)
+    return spark.sparkContext.defaultParallelism if is_small(rows) else task_count(spark)
+
+
+def dealt_out(rows: DataFrame, *by: str) -> DataFrame:
+    """``rows`` hashed over ``tasks_for`` tasks."""
+    return rows.repartition(tasks_for(rows), *by)
 
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:

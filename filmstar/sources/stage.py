@@ -14,12 +14,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstar.sizing import dealt_out
+from filmstar.sizing import tasks_for
 
 FILE = ["delivery", "file_name"]
 
 _LINE_END = "\n"
-_LINES_PER_PART = 1_000_000
 
 # A line feed inside a line would cut it in two, and readers drop a leading byte order mark. In the
 # stage they are stood in for by code points that Unicode keeps out of all interchanged text.
@@ -50,10 +49,10 @@ def deliver(stage_lines: DataFrame, folder: str) -> None:
 
     Each file is written in parts of consecutive lines, so that no task writes a large one alone.
     """
-    part = F.expr(f"line_id div {_LINES_PER_PART}")
+    order = [*FILE, "line_id"]
     (
-        dealt_out(stage_lines, *FILE, part)
-        .sortWithinPartitions(*FILE, "line_id")
+        stage_lines.repartitionByRange(tasks_for(stage_lines), *order)
+        .sortWithinPartitions(*order)
         .select(*FILE, _replaced("line", _STAND_INS))
         .write.mode("append")
         .partitionBy(*FILE)

@@ -93,7 +93,8 @@ def test_the_copies_of_one_row_are_made_by_several_tasks(spark):
     summary = copies.groupBy("key").agg(
         F.count("*"), F.count_distinct("copy"), F.max("copy"), F.count_distinct("task")
     )
-    expected = [("one", 1, 1, 0, 1), ("many", 300_001, 300_001, 300_000, 3)]
+    n_tasks = spark.sparkContext.defaultParallelism
+    expected = [("one", 1, 1, 0, 1), ("many", 300_001, 300_001, 300_000, n_tasks)]
     assert_same_rows(rows_of(summary), expected)
 
 
