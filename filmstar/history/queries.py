@@ -70,7 +70,10 @@ def dim_date_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     movies, changes = read_tables(spark, data_dir, "movies", "movie_changes")
     warehouse = Warehouse.scratch(spark)
     warehouse.replace("dim_date", date_dimension(movies))
-    return extend_date_dimension(warehouse, changes)
+    last_old_id = extend_date_dimension(warehouse, changes)
+    # Delivery is at least once, so the changes come a second time.
+    extend_date_dimension(warehouse, changes)
+    return warehouse.table("dim_date").selectExpr("*", f"dim_date_id > {last_old_id} AS is_new")
 
 
 def fact_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

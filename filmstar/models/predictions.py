@@ -2,7 +2,7 @@
 
 A film is described by tokens such as 'country=Peru' or 'duration>3'. A model is an MLlib pipeline
 over the commonest tokens, so its size has a bound, and a value it never saw simply counts for
-nothing. Only training films shape the vocabulary, and scoring always loads the stored copy.
+nothing. Only training films are fitted, and scoring always loads the stored copy.
 """
 
 from abc import ABC, abstractmethod
@@ -20,6 +20,7 @@ from filmstar.functions.temporal import date_literal
 from filmstar.functions.text import list_items, words
 from filmstar.plans.film_grain import film_ratings, films, with_genres, with_list
 from filmstar.runtime import materialize
+from filmstar.sizing import is_small
 
 CUTOFF = date(2015, 1, 1)
 
@@ -96,7 +97,7 @@ class RatingModel(FilmModel):
     ):
         labels = film_ratings(ratings).where(on_rating_scale())
         described = with_genres(films(movies), genres)
-        described = with_list(described, director_mapping, "name_id", "directors")
+        described = with_list(described, _learnable(director_mapping), "name_id", "directors")
         tokens = F.concat(_release_tokens(), _tags("director", "directors"))
         super().__init__(
             described.join(labels, "movie_id", "left")
@@ -189,6 +190,19 @@ class GenreModel(FilmModel):
         )
 
 
+def _learnable(director_mapping: DataFrame) -> DataFrame:
+    """The credits of as many directors as a vocabulary can hold, which bounds every film's list."""
+    if is_small(director_mapping):
+        return director_mapping
+    commonest = (
+        director_mapping.groupBy("name_id")
+        .count()
+        .orderBy(F.desc("count"), "name_id")
+        .limit(_VOCABULARY_SIZE)
+    )
+    return director_mapping.join(F.broadcast(commonest), "name_id", "semi")
+
+
 def _published_before(cutoff: date) -> Column:
     return F.col("date_published") < date_literal(cutoff)
 

@@ -60,6 +60,7 @@ def _joint_films(
     crowded = HotKeys.find(role_mapping, "movie_id")
     if not omnibus:
         return crowded.join(cast, directed)
+    # One row per hot key, of which there is a bounded number.
     cast_sizes = F.broadcast(role_mapping.where(omnibus.is_hot).groupBy("movie_id").count())
     skipped = greatest_per_key(
         directed.join(cast_sizes, "movie_id"), ["director_id"], ["count", "movie_id"]

@@ -98,9 +98,9 @@ def test_what_is_to_be_predicted_never_reaches_a_model(spark, awkward_folder):
 
 
 @pytest.mark.parametrize("cutoff", [date(2015, 1, 1), date(1, 1, 1)], ids=["odd films", "no films"])
-def test_every_film_gets_a_usable_prediction(spark, awkward_folder, tmp_path, cutoff):
+def test_every_film_gets_a_usable_prediction(cluster, awkward_folder, tmp_path, cutoff):
     predictions = []
-    for at, model in enumerate(models_of(read_catalogue(spark, awkward_folder), cutoff=cutoff)):
+    for at, model in enumerate(models_of(read_catalogue(cluster, awkward_folder), cutoff=cutoff)):
         model.train(str(tmp_path / str(at)))
         predictions.append(rows_of(model.predict(str(tmp_path / str(at)))))
     ratings, incomes, genres = predictions

@@ -97,6 +97,15 @@ def test_keys_can_be_deleted_or_given_several_rows(spark, table):
     assert_same_rows(rows_of(table.read()), expected)
 
 
+def test_reconciling_writes_only_differences_and_survives_compaction(spark, table):
+    wanted = [("a", None), ("b", 2), ("c", 1)]
+    table.reconcile(0, table.read(), frame(spark, wanted, SCHEMA))
+    assert_same_rows(rows_of(table.written_by(0)), wanted[1:])
+    assert_same_rows(rows_of(table.read()), wanted)
+    table.compact()
+    assert_same_rows(rows_of(table.read()), wanted)
+
+
 def test_changes_are_folded_in_as_batches_pile_up(spark, warehouse, table):
     for batch in (13, 14, 15, 16):
         table.upsert(batch, frame(spark, [("a", batch)], SCHEMA))
