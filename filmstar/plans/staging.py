@@ -93,6 +93,11 @@ class StrictStaging(Staging):
             self.warehouse.create_batched(table.staging_name, table.schema)
         self.warehouse.create_batched(LOAD_LOG, _LOG_SCHEMA)
 
+    def is_open(self) -> bool:
+        """Whether the log and all tables exist, so that further files can be loaded."""
+        names = [LOAD_LOG, *(table.staging_name for table in self.tables)]
+        return all(map(self.warehouse.exists, names))
+
     def load(self, lines: DataFrame) -> None:
         """Stage the files that the log does not list yet; a bad line aborts its file only."""
         warehouse = self.warehouse
