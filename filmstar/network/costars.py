@@ -96,10 +96,11 @@ def _crowd_evidence(casts: Casts) -> DataFrame:
     troupes = members.groupBy("troupe").agg(
         F.count("*").alias("size"), F.expr("min(nullif(person, troupe)) AS second")
     )
-    overlaps = _troupe_overlaps(casts.crowds, troupes)
+    leaders = troupes.selectExpr("troupe AS person", "size")
+    seats = materialize(skew_join(casts.crowds, leaders, "person"))
 
     closeness = f"IF(troupe = other, NULL, {casts.people.precedence('n_crowds', '-other')})"
-    outlooks = overlaps.groupBy("troupe").agg(
+    outlooks = _troupe_overlaps(seats).groupBy("troupe").agg(
         F.expr("sum(other_size) - 1 AS n_met"),
         F.expr(f"max_by(other, {closeness}) AS closest"),
         F.expr("max(IF(troupe = other, 0, n_crowds)) AS closest_shared"),
@@ -124,7 +125,7 @@ def _crowd_evidence(casts: Casts) -> DataFrame:
     )
     corrections = (
         HotKeys.find(acquainted, "troupe", "other")
-        .join(acquainted, overlaps)
+        .join(acquainted, _shared_crowds(acquainted.select("troupe", "other").distinct(), seats))
         .selectExpr("person", "costar", "shared + n_crowds AS shared", "-1L AS n_met")
     )
     return by_troupe.union(corrections)
@@ -146,10 +147,23 @@ def _troupe_members(crowds: DataFrame) -> DataFrame:
     return materialize(large.with_totals(prints, troupe=F.min("person")).drop(*large.columns))
 
 
-def _troupe_overlaps(crowds: DataFrame, troupes: DataFrame) -> DataFrame:
-    """(troupe, other, other_size, n_crowds) for all troupes, equal or not, sharing a crowd."""
-    leaders = troupes.selectExpr("troupe AS person", "size")
-    seats = materialize(skew_join(crowds, leaders, "person"))
+def _shared_crowds(pairs: DataFrame, seats: DataFrame) -> DataFrame:
+    """Add ``n_crowds`` to those of the distinct (troupe, other) that share any."""
+    own, others = (seats.selectExpr("movie_id", f"person AS {side}") for side in pairs.columns)
+    return (
+        HotKeys.find(pairs, "troupe")
+        .join(pairs, own)
+        .join(others, ["movie_id", "other"], "semi")
+        .groupBy("troupe", "other")
+        .agg(F.count("*").alias("n_crowds"))
+    )
+
+
+def _troupe_overlaps(seats: DataFrame) -> DataFrame:
+    """(troupe, other, other_size, n_crowds) for all troupes, equal or not, sharing a crowd.
+
+    These are many, so they are only ever streamed into an aggregate and never stored.
+    """
     # A crowd of many troupes is cut into tiles, so that several tasks share its work.
     seats = HotKeys.find(seats, "movie_id").with_totals(seats, n_troupes=F.count("*"))
     seats = seats.withColumn("n_tiles", F.expr(f"1 + n_troupes div {_TROUPES_PER_TILE}"))
@@ -158,7 +172,7 @@ def _troupe_overlaps(crowds: DataFrame, troupes: DataFrame) -> DataFrame:
     others = seats.selectExpr(
         "movie_id", f"{each_tile} AS tile", "person AS other", "size AS other_size"
     )
-    return materialize(
+    return (
         dealt_out(own, "movie_id", "tile")
         .join(others.hint("merge"), ["movie_id", "tile"])
         .groupBy("troupe", "other", "other_size")

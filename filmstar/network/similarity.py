@@ -67,7 +67,7 @@ def _ordinary_overlaps(casts: DataFrame, min_jaccard: Fraction, min_shared: int)
     of_both = min_jaccard / (1 + min_jaccard)
     # The smaller cast of a pair has to overlap by more of itself, so fewer of its people are tried.
     smaller, larger = entries("a", 2 * of_both), entries("b", min_jaccard)
-    hot = HotKeys.find(smaller, "person")
+    hot = HotKeys.find_for_pairs(larger, "person")
     return (
         dealt_out(hot.spread(smaller), *hot.sharded_columns)
         .join(hot.replicate(larger).hint("merge"), hot.sharded_columns)
@@ -106,7 +106,7 @@ def _crowd_overlaps(casts: Casts, min_jaccard: Fraction) -> DataFrame:
         return f"{size} >= {_share_of(other, min_jaccard)}"
 
     candidates = (
-        HotKeys.find(roles, "person")
+        HotKeys.find_in_exploded(roles, "person")
         .join(others, probes)
         .where(f"movie_id != film_b AND {is_within_reach('size_a', 'size_b')}")
         .where(is_within_reach("size_b", "size_a"))

@@ -96,7 +96,7 @@ def _compare_texts(
     bucketed = dealt_out(texts, "block", "text").selectExpr("*", pieces)
     pairs, crowd = _compare_small_buckets(
         bucketed,
-        HotKeys.find(bucketed, "bucket"),
+        HotKeys.find_in_exploded(bucketed, "bucket"),
         "a.is_own AND a.text != b.text",
         max_edits,
         limit,
@@ -119,14 +119,18 @@ def _compare_small_buckets(
     return pairs, crowd if measured["left_over"] else None
 
 
-def _compare(bucketed: DataFrame, candidates: str, max_edits: int) -> DataFrame:
+def _compare(
+    bucketed: DataFrame, candidates: str, max_edits: int, full: HotKeys = HotKeys(("bucket",))
+) -> DataFrame:
+    meet = " AND ".join(f"a.{column} = b.{column}" for column in full.sharded_columns)
     distance = f"levenshtein(a.text, b.text, {max_edits})"
     # Blocks are compared by order, which keeps them out of the join key and its shuffle.
     is_close = f"{candidates} AND {distance} >= 0 AND a.block BETWEEN b.block AND b.block"
     # Spark takes bucketed entries to be as few as the entries and must not broadcast them.
     return (
-        bucketed.alias("a")
-        .join(bucketed.alias("b").hint("merge"), F.expr(f"a.bucket = b.bucket AND {is_close}"))
+        full.spread(bucketed)
+        .alias("a")
+        .join(full.replicate(bucketed).alias("b").hint("merge"), F.expr(f"{meet} AND {is_close}"))
         .selectExpr("a.block", "a.id", "a.text", "b.id", "b.text", distance)
         .toDF(*_PAIR)
     )
@@ -159,7 +163,8 @@ def _pairs_by_deletion(texts: DataFrame, max_edits: int) -> DataFrame:
         variants = variants.withColumn("at", F.expr("explode(sequence(at, length(rest) + 1))"))
         variants = variants.withColumn("rest", F.expr("overlay(rest PLACING '' FROM at FOR 1)"))
     bucketed = variants.selectExpr("id", "block", "text", "xxhash64(block, rest) AS bucket")
-    return _compare(bucketed.distinct(), "a.text < b.text", max_edits)
+    full = HotKeys.find_for_pairs(bucketed, "bucket")
+    return _compare(bucketed.distinct(), "a.text < b.text", max_edits, full)
 
 
 def _stars_by_gap(texts: DataFrame) -> DataFrame:

@@ -6,21 +6,27 @@ swamp a task are looked for beforehand and their rows are dealt out over many sh
 are found affects speed alone: every operator here gives the same rows for any set of hot keys.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import islice
+from itertools import groupby
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstar.sizing import hot_key_rows, is_small, task_count
-
-# Keys beyond this many hold under a thousandth of the rows each and take the ordinary path.
-MAX_HOT_KEYS = 1_000
+from filmstar.sizing import has_few_rows, hot_key_rows, task_count
 
 SHARD = "_shard"
 _SHARDS_PER_TASK = 4
 
+# So many keys per task are split, and never fewer than a thousand. Any further key holds less than
+# that fraction of an even share of the rows, so it cannot swamp its task.
+_HOT_KEYS_PER_TASK = 4
+_LEAST_HOT_KEY_LIMIT = 1_000
+
+# Comparing so many pairs costs about as much as shuffling one row.
+_PAIRS_PER_ROW = 20
+
 # A key at the threshold shows up about this often in the probe, which measures it within 10%.
 _PROBED_ROWS_PER_HOT_KEY = 500
 
@@ -34,14 +40,28 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> "HotKeys":
-        """Probe the key columns of ``rows``, which should be cheap to scan, for hot values."""
-        if is_small(rows):
-            return cls(columns)
+        """Probe the key columns of ``rows``, which should be cheap to scan, for hot values.
+
+        The probe is skipped if the sources have few rows. For rows that are many times their
+        sources, use ``find_in_exploded``.
+        """
+        return cls(columns) if has_few_rows(rows) else cls.find_in_exploded(rows, *columns)
+
+    @classmethod
+    def find_in_exploded(cls, rows: DataFrame, *columns: str) -> "HotKeys":
+        """Probe rows whose number cannot be told from their sources."""
         return cls.with_at_least(hot_key_rows(rows.sparkSession), rows, *columns)
 
+    @classmethod
+    def find_for_pairs(cls, rows: DataFrame, *columns: str) -> "HotKeys":
+        """Probe for a self-join, in which a key's work is the square of its rows."""
+        n_pairs = _PAIRS_PER_ROW * hot_key_rows(rows.sparkSession)
+        return cls.with_at_least(isqrt(n_pairs), rows, *columns)
+
     @classmethod
     def with_at_least(cls, n_rows: int, rows: DataFrame, *columns: str) -> "HotKeys":
-        """Probe even a small table, for joins whose work grows faster than a key's rows."""
+        """Probe a table of any size for the values that about ``n_rows`` or more rows have."""
+        n_tasks = task_count(rows.sparkSession)
         fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / n_rows)
         largest = (
             rows.sample(fraction, seed=0)
@@ -49,19 +69,16 @@ class HotKeys:
             .count()
             .where(F.col("count") >= n_rows * fraction)
             .orderBy(F.desc("count"), "key_hash")
-            .take(MAX_HOT_KEYS)
+            .take(max(_LEAST_HOT_KEY_LIMIT, _HOT_KEYS_PER_TASK * n_tasks))
         )
-        # The largest key gets several shards per task, and the others in proportion.
-        most = _SHARDS_PER_TASK * task_count(rows.sparkSession)
-        return cls(columns, {key: 1 + most * size // largest[0]["count"] for key, size in largest})
+        # The largest key gets several shards per task, and the others in proportion. Powers of
+        # two keep the number of different counts small, however many keys there are.
+        shares = {key: _SHARDS_PER_TASK * n_tasks * n // largest[0]["count"] for key, n in largest}
+        return cls(columns, {key: 1 << (share // 2).bit_length() for key, share in shares.items()})
 
     def __bool__(self) -> bool:
         return bool(self.shards)
 
-    def hottest(self) -> "HotKeys":
-        """Only the largest of the keys."""
-        return replace(self, shards=dict(islice(self.shards.items(), 1)))
-
     def named(self, *columns: str) -> "HotKeys":
         """The same key values under other column names."""
         return replace(self, columns=columns)
@@ -71,16 +88,16 @@ class HotKeys:
         """Whether a row has one of the hot keys."""
         if not self:
             return F.lit(False)
-        return F.expr(f"{self._hash} IN ({', '.join(f'{key}L' for key in self.shards)})")
+        return F.expr(self._is_among(self.shards))
 
-    @property
-    def _hash(self) -> str:
-        return f"xxhash64({', '.join(self.columns)})"
+    def _is_among(self, hashes: Iterable[int]) -> str:
+        return f"xxhash64({', '.join(self.columns)}) IN ({', '.join(f'{key}L' for key in hashes)})"
 
     @property
     def _n_shards(self) -> Column:
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.shards.items())
-        return F.expr(f"map({entries})[{self._hash}]")
+        by_count = groupby(sorted(self.shards, key=self.shards.get), self.shards.get)
+        cases = " ".join(f"WHEN {self._is_among(keys)} THEN {count}" for count, keys in by_count)
+        return F.expr(f"CASE {cases} END")
 
     @property
     def sharded_columns(self) -> list[str]:
@@ -95,7 +112,8 @@ class HotKeys:
         """
         if not self:
             return rows
-        shard = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._n_shards)
+        hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+        shard = F.pmod(F.hash(*hashable, F.spark_partition_id()), self._n_shards)
         return rows.withColumn(SHARD, F.when(self.is_hot, shard).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -117,8 +135,8 @@ class HotKeys:
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add to each row aggregates over all rows of its key, which must not be null.
 
-        Ordinary keys use a window. Hot keys are aggregated in parallel and their totals, at
-        most ``MAX_HOT_KEYS`` rows, are broadcast back, so their rows are never shuffled.
+        Ordinary keys use a window. Hot keys are aggregated in parallel and their totals, a
+        few rows per task at most, are broadcast back, so their rows are never shuffled.
         """
         window = Window.partitionBy(*self.columns)
         windowed = {name: aggregate.over(window) for name, aggregate in aggregates.items()}

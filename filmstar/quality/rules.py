@@ -77,7 +77,7 @@ def known_for_check(
     )
     catalogued = movies.selectExpr("movie_id", "true AS in_catalogue").distinct()
     return (
-        HotKeys.find(listed, "movie_id")
+        HotKeys.find_in_exploded(listed, "movie_id")
         .join(claims, catalogued, "left")
         .fillna(False, ["in_catalogue"])
         .select("name_id", "movie_id", "in_catalogue", "performs", "directs")

@@ -1,6 +1,7 @@
 """Judging the size of a table, and giving a step the number of tasks that its work calls for."""
 
 import re
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,7 @@ def task_count(spark: SparkSession) -> int:
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the sources that ``rows`` are read from, without running a job."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+    return sum(int(source.sizeInBytes()) for source in _source_statistics(rows))
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
@@ -36,10 +36,28 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a stored table is so small that even all of it would not burden a task."""
+    """Whether the files of a table are so small that a task per core is plenty."""
     return input_bytes(rows) < hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
+def has_few_rows(rows: DataFrame) -> bool:
+    """Whether the sources of ``rows`` are known to hold too few rows to burden a single task.
+
+    Sizes cannot tell, because the rows of a hot key compress best. So the rows of small Parquet
+    files are counted from their footers, which takes no job.
+    """
+    spark, sources = rows.sparkSession, _source_statistics(rows)
+    room, n_bytes = hot_key_rows(spark), sum(int(source.sizeInBytes()) for source in sources)
+    if n_bytes >= room * _BYTES_PER_ROW:
+        return False
+    room -= sum(int(source.rowCount().get()) for source in sources if source.rowCount().isDefined())
+    for path in rows.inputFiles():
+        if room <= 0 or not path.endswith(".parquet"):
+            return False
+        room -= _rows_in_file(spark, path, n_bytes)
+    return room > 0
+
+
 def tasks_for(rows: DataFrame) -> int:
     """At least all cores, for a step whose work far exceeds the size of ``rows``.
 
@@ -65,3 +83,30 @@ def shrunk(rows: DataFrame, n_rows: int) -> DataFrame:
     The last few rows of an iterative job then take their many steps without a shuffle for each.
     """
     return rows.coalesce(partitions_for(rows.sparkSession, n_rows))
+
+
+def _source_statistics(rows: DataFrame) -> list:
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [sources.apply(at).stats() for at in range(sources.size())]
+
+
+@lru_cache(maxsize=4_096)
+def _rows_in_file(spark: SparkSession, uri: str, table_bytes: int) -> int:
+    """``table_bytes`` serves only to tell a file from an earlier one of the same name."""
+    as_uri, as_path, as_input, parquet_reader = _footer_classes(spark)
+    reader = parquet_reader(as_input(as_path(as_uri(uri)), spark._jsc.hadoopConfiguration()))
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
+@lru_cache(maxsize=8)
+def _footer_classes(spark: SparkSession) -> tuple:
+    apache = spark._jvm.org.apache
+    return (
+        spark._jvm.java.net.URI,
+        apache.hadoop.fs.Path,
+        apache.parquet.hadoop.util.HadoopInputFile.fromPath,
+        apache.parquet.hadoop.ParquetFileReader.open,
+    )

@@ -41,6 +41,15 @@ def test_crowds_change_no_result(request, sequels_folder, session, crowd_size, j
     assert_matches_sql(job(roles, crowd_size=crowd_size), sequels_folder, expected)
 
 
+def test_many_crowds_that_overlap_at_random(spark, tmp_path):
+    random, sizes = Random(0), [60] * 25 + [4] * 80
+    casts = enumerate(random.sample(range(300), size) for size in sizes)
+    roles = [(f"m{film}", f"p{person}", "actor") for film, cast in casts for person in cast]
+    folder = write_tables(tmp_path, role_mapping=roles)
+    found = closest_costars(read_table(spark, folder, "role_mapping"), crowd_size=10)
+    assert_matches_sql(found, folder, sql.CLOSEST_COSTARS)
+
+
 def test_a_cast_of_a_hundred_thousand_is_not_paired(spark):
     crowd = spark.range(100_000).selectExpr("'epic'", "format_string('p%06d', id)")
     roles = frame(spark, [("duet", "p000007"), ("duet", "p000009")], CREDITS).union(crowd)
