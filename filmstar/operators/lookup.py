@@ -5,21 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstar.sizing import fits_broadcast, input_bytes, is_small
+from filmstar.sizing import fits_broadcast, has_few_rows
 
-
-def same_key(key: Sequence[str], left: str, right: str) -> str:
-    """SQL for two aliased tables agreeing on ``key``, nulls being equal."""
-    return " AND ".join(f"{left}.{column} <=> {right}.{column}" for column in key)
+# What a broadcast table spends on one 64-bit key.
+_BYTES_PER_KEY = 32
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least the rows of ``table`` that have a key of ``batch``, ready for an outer join.
 
-    An outer join cannot broadcast the batch and so would shuffle the whole table. If the batch is
-    small enough, the hashes of its keys are broadcast to filter the table as it is scanned.
+    An outer join cannot broadcast the batch and so would shuffle the whole table. If the batch,
+    which should be stored, has few enough rows, the hashes of its keys are broadcast to filter the
+    table as it is scanned.
     """
-    if is_small(table) or not fits_broadcast(table.sparkSession, input_bytes(batch)):
+    if has_few_rows(table) or not fits_broadcast(table.sparkSession, _BYTES_PER_KEY * batch.count()):
         return table
     hashes = batch.select(F.xxhash64(*key).alias("_key_hash")).distinct()
     return table.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_key_hash"), "semi")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from filmstar.runtime import scratch_folder
 
 BATCH = "batch"
+SLOT = "key_slot"
 
 _NEXT = "__next"
 _OLD = "__old"
-_BUILT_FROM = "filmstar.built_from"
 
 
 def schema_of(rows: DataFrame) -> str:
@@ -58,13 +58,20 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
-    def create(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> None:
-        """Create an empty table, discarding any earlier one of that name."""
+    def create(
+        self, name: str, schema: str, partition_by: Sequence[str] = (), n_buckets: int | None = None
+    ) -> None:
+        """Create an empty table, discarding any earlier one of that name.
+
+        With ``n_buckets`` it is bucketed and sorted by its column ``key_slot``.
+        """
         self.drop(name)
         layout = ""
         if partition_by:
             columns = ", ".join(partition_by)
             layout = f"PARTITIONED BY ({columns}) OPTIONS (partitionOverwriteMode 'dynamic')"
+        if n_buckets:
+            layout += f" CLUSTERED BY ({SLOT}) SORTED BY ({SLOT}) INTO {n_buckets} BUCKETS"
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({schema}) USING parquet {layout}")
 
     def drop(self, *names: str) -> None:
@@ -85,15 +92,20 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
         return [row.partition.split("=", 1)[1] for row in listed]
 
+    def n_buckets(self, name: str) -> int:
+        """The number of buckets of a bucketed table."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)}").collect()
+        return next(int(row.data_type) for row in described if row.col_name == "Num Buckets")
+
     def drop_partition(self, name: str, column: str, value: object) -> None:
         """Drop one partition if it exists."""
         self.spark.sql(
             f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({column} = '{value}')"
         )
 
-    def create_batched(self, name: str, schema: str) -> None:
+    def create_batched(self, name: str, schema: str, n_buckets: int | None = None) -> None:
         """Create an empty table that grows by numbered batches."""
-        self.create(name, f"{schema}, {BATCH} bigint", [BATCH])
+        self.create(name, f"{schema}, {BATCH} bigint", [BATCH], n_buckets)
 
     def batches(self, name: str) -> DataFrame:
         """All batches of a table. Only with a filter on them does Spark learn their real size."""
@@ -111,38 +123,21 @@ class Warehouse:
             f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS PARTITION ({BATCH} = {batch})"
         )
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, n_buckets: int | None = None) -> DataFrame:
         """Store ``rows`` as a table and return it. If the write fails, the old table stays."""
-        self.prepare(name, rows)
+        self.prepare(name, rows, n_buckets)
         self.publish(name)
         return self.table(name)
 
-    def prepare(self, name: str, rows: DataFrame, built_from: str | None = None) -> None:
-        """Write the next contents of a table beside it, optionally noting what they came from."""
-        self.create(name + _NEXT, schema_of(rows))
-        rows.write.insertInto(self.qualified(name + _NEXT))
-        if built_from is not None:
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(name + _NEXT)} "
-                f"SET TBLPROPERTIES ('{_BUILT_FROM}' = :built_from)",
-                {"built_from": built_from},
-            )
-
-    def is_prepared(self, name: str, built_from: str) -> bool:
-        """Whether complete next contents from that input are waiting to be published."""
-        if not self.exists(name + _NEXT):
-            return False
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name + _NEXT)}").collect()
-        return dict(properties).get(_BUILT_FROM) == built_from
+    def prepare(self, name: str, rows: DataFrame, n_buckets: int | None = None) -> None:
+        """Write the next contents of a table beside it."""
+        self.create(name + _NEXT, schema_of(rows), n_buckets=n_buckets)
+        self._insert(name + _NEXT, rows, overwrite=False)
 
     def prepared(self, name: str) -> DataFrame:
         """The next contents of a table."""
         return self.table(name + _NEXT)
 
-    def discard_prepared(self, *names: str) -> None:
-        """Give up the next contents of the tables, if there are any."""
-        self.drop(*(name + _NEXT for name in names))
-
     def publish(self, name: str) -> None:
         """Put the prepared contents in the table's place."""
         self.rename_over(name + _NEXT, name)
@@ -182,7 +177,11 @@ class Warehouse:
 
     def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> None:
         target = self.qualified(name)
-        rows.select(*self.spark.table(target).columns).write.insertInto(target, overwrite)
+        rows = rows.select(*self.spark.table(target).columns)
+        if SLOT in rows.columns:
+            # One task per bucket, or every task would write a file to every bucket.
+            rows = rows.repartition(self.n_buckets(name), SLOT)
+        rows.write.insertInto(target, overwrite)
 
 
 def _quoted(identifier: str) -> str:

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from filmstar.functions.arithmetic import rounded_ratio
 from filmstar.functions.bands import rating_score
 from filmstar.history.ratings import complete_readings, original_readings
-from filmstar.operators.lookup import narrowed_to
 from filmstar.operators.ordered import with_preceding
 from filmstar.operators.ranking import greatest_per_key
 from filmstar.operators.skew import HotKeys
 from filmstar.plans.film_grain import film_ratings
 from filmstar.schemas import RATINGS, READING_ORDER
 from filmstar.sources.merge_table import MergeTable
+from filmstar.sources.slotted import Slots, SlottedTable
 from filmstar.sources.warehouse import BATCH, Warehouse
 from filmstar.streaming.job import FeedJob
 
@@ -87,11 +87,12 @@ class GenreRatingActivity(FeedJob):
         )
         self.table = MergeTable(warehouse, self.name, ["day", "genre"])
         self._genres = genres
+        self._film_genres = SlottedTable(warehouse, f"{self.name}_genres", Slots(["movie_id"]))
 
     def set_up(self) -> None:
         self.log.set_up()
         if not self.table.exists():
-            self.warehouse.replace(f"{self.name}_genres", self._genres.distinct())
+            self._film_genres.store(self._genres.distinct())
             counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
             self.table.create_empty(f"day date, genre string, {counts}")
 
@@ -128,8 +129,7 @@ class GenreRatingActivity(FeedJob):
             )
             .where("n_updates > 0")
         )
-        genres = narrowed_to(self.warehouse.table(f"{self.name}_genres"), new, ["movie_id"])
-        return per_film.join(genres, "movie_id", "left")
+        return per_film.join(self._film_genres.read_for(new), "movie_id", "left")
 
 
 class RatingBandChanges(FeedJob):
@@ -147,7 +147,8 @@ class RatingBandChanges(FeedJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.log = ReadingLog(warehouse, f"{self.name}_readings", "new_score string")
-        self.table = MergeTable(warehouse, self.name, ["update_id"])
+        by_film = Slots(["movie_id"], spread_by="update_id")
+        self.table = MergeTable(warehouse, self.name, ["update_id"], by_film)
 
     def set_up(self) -> None:
         self.log.set_up()
@@ -176,7 +177,7 @@ class RatingBandChanges(FeedJob):
         new = log.where(f"{BATCH} = {batch}")
         cutoffs = new.groupBy("movie_id").agg(F.min("rated_at").alias("since"))
         recent = log.where(F.col("rated_at") >= new.agg(F.min("rated_at")).scalar())
-        moves = self.table.read().drop("old_score")
+        moves = self.table.read_for(new).drop("old_score")
         busiest = HotKeys.find(recent.unionByName(moves, allowMissingColumns=True), "movie_id")
         settled = busiest.join(moves, cutoffs).where("rated_at < since")
         reopened = busiest.join(recent, cutoffs).where("rated_at >= since")

@@ -1,5 +1,6 @@
 """Tables survive failed writes, and batches apply once."""
 
+import re
 from unittest.mock import MagicMock
 
 import pytest
@@ -8,6 +9,7 @@ from filmstar.runtime import scratch_folder
 from filmstar.sizing import HOT_KEY_ROWS_SETTING
 from filmstar.sources.feeds import arrival_batches
 from filmstar.sources.merge_table import MergeTable
+from filmstar.sources.slotted import Slots
 from filmstar.sources.tables import read_table
 from filmstar.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, rows_of, stopping_before
@@ -80,10 +82,43 @@ def test_a_small_batch_reads_only_its_keys_of_a_large_table(spark):
     table.create(frame(session, [(None, 0), *((str(n), 0) for n in range(50))], SCHEMA))
     table.upsert(0, frame(session, [("1", 5), ("2", 5), ("3", 5)], SCHEMA), delete_if="key = '2'")
     batch = frame(session, [("1", 3), ("2", 3), ("4", 3), (None, 3)], SCHEMA)
-    assert_same_rows(rows_of(table.read_for(batch, ["key"])), [("1", 5), ("4", 0), (None, 0)])
+    assert_same_rows(rows_of(table.read_for(batch)), [("1", 5), ("4", 0), (None, 0)])
     assert_same_rows(rows_of(table.newer(batch, ["version"])), [("2", 3), ("4", 3), (None, 3)])
 
 
+def shuffled_scans(plan: str) -> list[str]:
+    """The scans whose rows reach an exchange before any join has narrowed them."""
+    steps = re.findall(r"Exchange|\w+Join|FileScan parquet [\w.]+", plan)
+    return [scan for above, scan in zip(steps, steps[1:]) if above == "Exchange" and "Scan" in scan]
+
+
+@pytest.mark.parametrize("slots", [None, Slots(["key"], "version")], ids=["whole key", "spread"])
+def test_a_large_batch_shuffles_no_stored_table(cluster, capsys, slots):
+    def numbered(start: int, stop: int, version: int):
+        return cluster.range(start, stop).selectExpr("string(id) AS key", f"{version}L AS version")
+
+    table = MergeTable(Warehouse.scratch(cluster), "things", ["key"], slots)
+    table.create(numbered(0, 9_000, 0))
+    table.upsert(0, numbered(0, 1_000, 9))
+    batch = numbered(500, 3_000, 5)
+    fresh = table.newer_with_stored(batch, ["version"])
+    fresh.explain()
+    plan = capsys.readouterr().out
+    assert "things__base" in plan and "things__changes" in plan and not shuffled_scans(plan)
+    assert table.read_for(batch).count() == 2_500
+    assert sorted(int(key) for key, *_ in rows_of(fresh)) == list(range(1_000, 3_000))
+
+
+def test_the_whole_table_is_read_without_a_shuffle_and_one_key_from_one_bucket(cluster, capsys):
+    table = MergeTable(Warehouse.scratch(cluster), "things", ["key"])
+    table.create(cluster.range(100).selectExpr("string(id) AS key"))
+    table.upsert(0, frame(cluster, [("1",), (None,)], "key string"))
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    table.read_for(frame(cluster, [("7",)], "key string")).explain()
+    assert set(re.findall(r"BucketsCount: (\d+) out of 3", capsys.readouterr().out)) == {"1"}
+
+
 def test_keys_can_be_deleted_or_given_several_rows(spark, table):
     table.upsert(0, frame(spark, [("a", 0), ("c", 1)], SCHEMA), delete_if="version = 0")
     keys = frame(spark, [("b",), ("c",)], "key string")
