@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from filmstar.runtime import run_concurrently
 from filmstar.schemas import FEED_SCHEMAS, SOURCE_TABLES, SourceTable
 from filmstar.sizing import shrunk
-from filmstar.sources.delimited import judge_lines, parse_lines, typed_rows
-from filmstar.sources.stage import FILE
+from filmstar.sources.delimited import judge_lines, parse_lines, shared_dialect, typed_rows
+from filmstar.sources.stage import FILE, read_stage
 from filmstar.sources.tables import Catalogue
 from filmstar.sources.warehouse import BATCH, Warehouse
 
@@ -38,10 +39,16 @@ def bad_lines(lines: DataFrame, tables: Sequence[SourceTable] = SOURCE_TABLES) -
 
 
 def file_verdicts(lines: DataFrame, tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
-    """Per file of the tables: its lines, its bad lines, and one of those with its reason."""
+    """Per file: its lines, its bad lines, and one of those with its reason.
+
+    Files of the other source tables are passed over. A file that belongs to no table at all has
+    the reason 'file' and an empty bad line.
+    """
+    others = {table.file_name for table in SOURCE_TABLES} - {table.file_name for table in tables}
+    bad_line = "CASE WHEN reason = 'file' THEN '' WHEN reason IS NOT NULL THEN line END"
     return (
-        judge_lines(lines_of(lines, *tables), tables)
-        .groupBy(*FILE, "reason", F.expr("IF(reason IS NULL, NULL, line) AS bad_line"))
+        judge_lines(lines.where(~F.col("file_name").isin(sorted(others))), tables)
+        .groupBy(*FILE, "reason", F.expr(bad_line).alias("bad_line"))
         .count()
         .groupBy(*FILE)
         .agg(
@@ -98,6 +105,14 @@ class StrictStaging(Staging):
         names = [LOAD_LOG, *(table.staging_name for table in self.tables)]
         return all(map(self.warehouse.exists, names))
 
+    def copy_from(
+        self, stage_folder: str, columns: Sequence[str] | None = None, **file_options: object
+    ) -> None:
+        """Load a stage, for this once by a column list or with other ``FileFormat`` options."""
+        tables = [table.read_as(columns, **file_options) for table in self.tables]
+        lines = read_stage(self.warehouse.spark, stage_folder, shared_dialect(tables))
+        StrictStaging(self.warehouse, tables).load(lines)
+
     def load(self, lines: DataFrame) -> None:
         """Stage the files that the log does not list yet; a bad line aborts its file only."""
         warehouse = self.warehouse
@@ -178,10 +193,13 @@ def _accepted_files(verdicts: pa.Table) -> list[Row]:
 
 def _among(files: Sequence[Row]) -> Column:
     """A filter for the lines of ``files``, in a form that lets the scan skip all other files."""
-    deliveries: dict[str, list[str]] = {}
+    deliveries: dict[str, set[date | None]] = {}
     for file in files:
-        deliveries.setdefault(file.file_name, []).append(f"DATE '{file.delivery}'")
+        deliveries.setdefault(file.file_name, set()).add(file.delivery)
     condition = F.lit(False)
-    for file_name, dates in deliveries.items():
-        condition |= (F.col("file_name") == file_name) & F.expr(f"delivery IN ({', '.join(dates)})")
+    for file_name, days in deliveries.items():
+        dates = ", ".join(f"DATE '{day}'" for day in sorted(days - {None}))
+        is_listed = f"delivery IN ({dates})" if dates else "false"
+        is_delivered = F.expr(f"IF(delivery IS NULL, {None in days}, {is_listed})")
+        condition |= (F.col("file_name") == file_name) & is_delivered
     return condition

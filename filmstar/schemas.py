@@ -1,5 +1,6 @@
 """The declared shape of the six source tables, of their files and of the change feeds."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -14,11 +15,19 @@ CATALOGUE_DATE = date(2025, 1, 1)
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A dialect of delimited text without a header. An unquoted empty field is always null."""
+    """A dialect of delimited text. An unquoted empty field is always null.
+
+    Only ``line_end`` ends a line, so by default a carriage return is text. ``header_lines`` are
+    skipped in every file and part. With ``multi_line`` a quoted field may hold line ends; the price
+    is that a quote which never closes swallows the rest of its file.
+    """
 
     delimiter: str = ";"
     quote: str = '"'
     null_tokens: tuple[str, ...] = ("\\N",)
+    line_end: str = "\n"
+    header_lines: int = 0
+    multi_line: bool = False
 
     def with_null_tokens(self, *tokens: str) -> "FileFormat":
         """The same dialect with further spellings of null."""
@@ -46,6 +55,30 @@ class SourceTable:
     fields: tuple[Field, ...]
     primary_key: tuple[str, ...]
     file_format: FileFormat = FileFormat()
+    column_list: tuple[str, ...] | None = None
+
+    def read_as(self, columns: Sequence[str] | None = None, **options: object) -> "SourceTable":
+        """The same table for a load whose files hold other ``columns`` or differ in format.
+
+        Fields bind to the listed columns by position, and unlisted columns are null. ``options``
+        replace those of the ``FileFormat``.
+        """
+        if columns is not None:
+            required = {field.name for field in self.fields if field.required}
+            if len(set(columns)) < len(columns) or not required <= {*columns} <= {*self.columns}:
+                raise ValueError(
+                    f"a load of {self.name} must list each of {sorted(required)} once, "
+                    f"and may list only {self.columns}"
+                )
+        column_list = self.column_list if columns is None else tuple(columns)
+        file_format = replace(self.file_format, **options)
+        return replace(self, column_list=column_list, file_format=file_format)
+
+    @property
+    def file_fields(self) -> list[Field]:
+        """The fields that a file holds, in its order."""
+        by_name = {field.name: field for field in self.fields}
+        return [by_name[name] for name in self.column_list or by_name]
 
     @property
     def columns(self) -> list[str]:
@@ -143,6 +176,10 @@ CREDIT = ROLE_MAPPING.columns
 
 FEED_SCHEMAS = {
     "stage_lines": "line_id bigint, delivery date, file_name string, line string",
+    "line_corrections": (
+        "correction_id bigint, line_id bigint, line string, "
+        "corrected_at timestamp_ntz, received_at timestamp_ntz"
+    ),
     "movie_changes": (
         f"change_id bigint, op string, {MOVIES.schema}, "
         "changed_at timestamp_ntz, received_at timestamp_ntz"

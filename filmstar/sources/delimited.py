@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from filmstar.schemas import DATE, INTEGER, RATING, TEXT, FileFormat, SourceTable
 
@@ -32,7 +32,7 @@ def split_lines(lines: DataFrame, names: Sequence[str], file_format: FileFormat)
 
 def typed_rows(lines: DataFrame, table: SourceTable) -> DataFrame:
     """Add the table's typed columns to lines that are known to be good."""
-    fields = _split(lines, len(table.fields), table.file_format)
+    fields = _split(lines, len(table.file_fields), table.file_format)
     return fields.selectExpr(*lines.columns, *_typed_columns(table))
 
 
@@ -43,7 +43,8 @@ def parse_lines(lines: DataFrame, table: SourceTable) -> DataFrame:
     'number' and 'date'.
     """
     verdict = _evaluated_once(*_typed_columns(table), f"{_reason(table)} AS reason")
-    return _split(lines, len(table.fields), table.file_format).selectExpr(*lines.columns, verdict)
+    fields = _split(lines, len(table.file_fields), table.file_format)
+    return fields.selectExpr(*lines.columns, verdict)
 
 
 def judge_lines(lines: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
@@ -51,11 +52,24 @@ def judge_lines(lines: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
 
     The tables, which each line picks by ``file_name``, must agree on delimiter and quote.
     """
-    (dialect,) = {replace(table.file_format, null_tokens=()) for table in tables}
     by_file = [f"WHEN {_literal(table.file_name)} THEN {_reason(table)}" for table in tables]
     verdict = _evaluated_once(f"CASE file_name {' '.join(by_file)} ELSE 'file' END AS reason")
-    width = max(len(table.fields) for table in tables)
-    return _split(lines, width, dialect).selectExpr(*lines.columns, verdict)
+    width = max(len(table.file_fields) for table in tables)
+    return _split(lines, width, shared_dialect(tables)).selectExpr(*lines.columns, verdict)
+
+
+def shared_dialect(tables: Sequence[SourceTable]) -> FileFormat:
+    """The format of tables that are read in one scan, which may differ in null tokens only."""
+    (dialect,) = {replace(table.file_format, null_tokens=()) for table in tables}
+    return dialect
+
+
+def ends_inside_quotes(line: Column, file_format: FileFormat) -> Column:
+    """Whether the last field of a line opens with a quote that the line does not close."""
+    quote, delimiter = re.escape(file_format.quote), re.escape(file_format.delimiter)
+    opened = f"{quote}(?:[^{quote}]++|{quote}{quote})*+"
+    field = f"(?:{opened}{quote}|(?!{quote}))[^{delimiter}]*+{delimiter}"
+    return line.rlike(rf"\A(?:{field})*+{opened}\z")
 
 
 def _split(lines: DataFrame, width: int, file_format: FileFormat) -> DataFrame:
@@ -110,7 +124,7 @@ def _text(position: int, file_format: FileFormat) -> str:
 
 def _value(position: int, table: SourceTable) -> str:
     """SQL for a field in its declared type; null also if it cannot be read as that."""
-    text, data_type = _text(position, table.file_format), table.fields[position].type
+    text, data_type = _text(position, table.file_format), table.file_fields[position].type
     if data_type == TEXT:
         return text
     well_spelled = _matches(text, _SPELLINGS[data_type])
@@ -118,20 +132,21 @@ def _value(position: int, table: SourceTable) -> str:
 
 
 def _typed_columns(table: SourceTable) -> list[str]:
-    positions = {field.name: position for position, field in enumerate(table.fields)}
-    return [f"{_value(positions[name], table)} AS {name}" for name in table.columns]
+    values = {field.name: f"CAST(NULL AS {field.type})" for field in table.fields}
+    values |= {field.name: _value(at, table) for at, field in enumerate(table.file_fields)}
+    return [f"{values[name]} AS {name}" for name in table.columns]
 
 
 def _reason(table: SourceTable) -> str:
     faults = {
         "quoting": ["n_fields IS NULL"],
-        "field_count": [f"n_fields != {len(table.fields)}"],
+        "field_count": [f"n_fields != {len(table.file_fields)}"],
         "required": [],
         "length": [],
         "number": [],
         "date": [],
     }
-    for position, field in enumerate(table.fields):
+    for position, field in enumerate(table.file_fields):
         text = _text(position, table.file_format)
         if field.required:
             faults["required"].append(f"{text} IS NULL")

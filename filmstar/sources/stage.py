@@ -1,46 +1,59 @@
 """The stage: the folder in which delivered text files wait to be loaded.
 
-A stage holds one folder per delivery, and in it either plain files or, for files too large to
-be written in one piece, one folder of parts per file::
+Files lie directly in the stage or in one folder per delivery. A file that is too large to be written
+in one piece is a folder of parts. All of these may stand side by side::
 
+    moviee.csv
+    namess.csv/part-00000.txt
     delivery=2025-01-15/moviee.csv
-    delivery=2025-01-15/file_name=moviee.csv/part-00000.txt
-
-Lines end in a line feed; a carriage return is text.
+    delivery=2025-01-15/file_name=namess.csv/part-00000.txt
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filmstar.runtime import materialize
+from filmstar.schemas import FileFormat
 from filmstar.sizing import tasks_for
+from filmstar.sources.delimited import ends_inside_quotes
 
 FILE = ["delivery", "file_name"]
 
-_LINE_END = "\n"
-
-# A line feed inside a line would cut it in two, and readers drop a leading byte order mark. In the
-# stage they are stood in for by code points that Unicode keeps out of all interchanged text.
-_STAND_INS = {_LINE_END: "\ufdd0", "\ufeff": "\ufdd1"}
+# A line feed inside a line would cut it in two, and readers drop a leading byte order mark. So
+# ``deliver`` escapes both, in parts that it puts under a folder of this name.
+_ESCAPED = ("lines", "escaped")
+_ESCAPES = {"\ufdd0": "\ufdd00", "\n": "\ufdd01", "\ufeff": "\ufdd02"}
 
 
-def read_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line in the stage as (delivery, file_name, line).
+def read_stage(
+    spark: SparkSession, folder: str, file_format: FileFormat = FileFormat()
+) -> DataFrame:
+    """Every record in the stage as (delivery, file_name, line), without headers and line ends.
 
-    Filters on the first two columns skip whole files, and large files are read in splits.
+    The delivery is null for a file outside any delivery folder. Filters on the first two columns
+    skip whole files, and large files are read in splits.
     """
-    text = spark.read.text(folder, lineSep=_LINE_END)
-    if "delivery" not in text.columns:
-        if text.inputFiles():
-            raise ValueError(f"the files in {folder} must lie in folders named delivery=yyyy-MM-dd")
-        text = text.withColumn("delivery", F.lit(None))
-    file_name = "file_name" if "file_name" in text.columns else "_metadata.file_name"
-    line = _replaced("value", {stand_in: real for real, stand_in in _STAND_INS.items()})
-    return text.select(
-        F.col("delivery").cast("date"),
-        F.col(file_name).cast("string").alias("file_name"),
-        line.alias("line"),
+    lines = spark.read.text(folder, lineSep=file_format.line_end, recursiveFileLookup=True)
+    lines = lines.select(F.col("value").alias("line"), "_metadata.file_path")
+    if file_format.header_lines or file_format.multi_line:
+        lines = materialize(_records(lines, file_format))
+
+    path = F.expr("path")
+    delivery = F.when(path.like("delivery=____-__-__/%"), F.substring(path, 10, 10).try_cast("date"))
+    name = F.substring_index(F.substr(path, F.when(delivery.isNull(), 1).otherwise(21)), "/", 1)
+    # A path is percent-encoded, and a name that Spark wrote as a partition value is so once more.
+    partition_value = F.coalesce(_decoded(_decoded(F.substr(name, F.lit(11)))), name)
+    unescaped = F.col("line")
+    for character, code in reversed(_ESCAPES.items()):
+        unescaped = F.replace(unescaped, F.lit(code), F.lit(character))
+    return lines.withColumn("path", _below(spark, folder)).select(
+        delivery.alias("delivery"),
+        F.when(name.startswith("file_name="), partition_value)
+        .otherwise(_decoded(name))
+        .alias("file_name"),
+        F.when(path.contains(f"/{'='.join(_ESCAPED)}/"), unescaped)
+        .otherwise(F.col("line"))
+        .alias("line"),
     )
 
 
@@ -49,19 +62,65 @@ def deliver(stage_lines: DataFrame, folder: str) -> None:
 
     Each file is written in parts of consecutive lines, so that no task writes a large one alone.
     """
-    order = [*FILE, "line_id"]
+    order, escaped = [*FILE, "line_id"], F.col("line")
+    for character, code in _ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(code))
+    # Spark would take a constant out of the sort order, and then sort again without the line ids.
+    marker = F.when(F.col("line").isNotNull(), _ESCAPED[1])
     (
         stage_lines.repartitionByRange(tasks_for(stage_lines), *order)
-        .sortWithinPartitions(*order)
-        .select(*FILE, _replaced("line", _STAND_INS))
+        .withColumn(_ESCAPED[0], marker)
+        .sortWithinPartitions(*FILE, _ESCAPED[0], "line_id")
+        .select(*FILE, _ESCAPED[0], escaped)
         .write.mode("append")
-        .partitionBy(*FILE)
-        .text(folder, lineSep=_LINE_END)
+        .partitionBy(*FILE, _ESCAPED[0])
+        .text(folder, lineSep="\n")
     )
 
 
-def _replaced(column: str, replacements: Mapping[str, str]) -> Column:
-    text = F.col(column)
-    for old, new in replacements.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+def _below(spark: SparkSession, folder: str) -> Column:
+    """The part of ``file_path`` that follows the stage folder."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    start = files.makeQualified(root).toUri().getRawPath().rstrip("/") + "/"
+    # The search begins at the first slash after the scheme and the host.
+    after_host = len(f"{files.getUri().getScheme()}:") + len(files.getUri().getRawAuthority() or "")
+    return F.substr("file_path", F.locate(start, "file_path", after_host + 1) + len(start))
+
+
+def _decoded(text: Column) -> Column:
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
+
+
+def _records(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    """Drop the header of each file or part, and join the lines that a quoted field runs across."""
+    placed = lines.select(
+        "*",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    # Quoting has to be followed from the start of a file, so each file then passes one task.
+    scope = ["file_path"] if file_format.multi_line else ["file_path", "split"]
+    in_order = Window.partitionBy(*scope).orderBy("split", "place")
+    body = placed.withColumn("number", F.row_number().over(in_order)).where(
+        f"split > 0 OR number > {file_format.header_lines}"
+    )
+    if not file_format.multi_line:
+        return body.select(*lines.columns)
+
+    # A line either decides whether a quote is open after it, or keeps or flips the state before it.
+    opens = ends_inside_quotes(F.col("line"), file_format)
+    stays_open = ends_inside_quotes(F.concat(F.lit(file_format.quote), "line"), file_format)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    decided = F.last(F.expr("IF(opens = stays_open, opens != flipped, NULL)"), ignorenulls=True)
+    in_record = F.sort_array(F.collect_list(F.struct("number", "line")))
+    return (
+        body.withColumns({"opens": opens, "stays_open": stays_open})
+        .withColumn("flipped", F.expr("count_if(opens AND NOT stays_open)").over(so_far) % 2 == 1)
+        .withColumn("closed", F.coalesce(decided.over(so_far), F.lit(False)) == F.col("flipped"))
+        .withColumn("record", F.count_if("closed").over(so_far) - F.expr("int(closed)"))
+        .groupBy("file_path", "record")
+        .agg(F.array_join(in_record["line"], file_format.line_end).alias("line"))
+        .drop("record")
+    )

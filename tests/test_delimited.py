@@ -4,8 +4,6 @@ from datetime import date
 from decimal import Decimal
 from itertools import product
 
-import pytest
-
 from filmstar.schemas import FEED_SCHEMAS, GENRES, MOVIES, PERSONS, RATINGS, FileFormat
 from filmstar.sources.delimited import parse_lines, split_lines
 from filmstar.sources.stage import deliver, read_stage
@@ -99,9 +97,3 @@ def test_any_line_comes_back_from_the_stage_unchanged(spark, tmp_path):
     rows = [(at, date(2025, 1, 1), "genree.csv", text) for at, text in enumerate(texts)]
     deliver(frame(spark, rows, FEED_SCHEMAS["stage_lines"]), str(tmp_path))
     assert rows_of(read_stage(spark, str(tmp_path))) == [row[1:] for row in rows]
-
-
-def test_files_outside_a_delivery_are_refused(spark, tmp_path):
-    (tmp_path / "genree.csv").write_text("m;Drama\n")
-    with pytest.raises(ValueError, match="delivery="):
-        read_stage(spark, str(tmp_path))
