@@ -25,7 +25,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         spark = SparkSession.builder.appName("filmstar").getOrCreate()
     if arguments.command == "refresh":
-        result = refresh_dashboard(spark, arguments.stage, arguments.database, arguments.as_of)
+        result = refresh_dashboard(
+            spark,
+            arguments.stage,
+            arguments.database,
+            arguments.as_of,
+            line_end="\r\n" if arguments.crlf else "\n",
+            header_lines=arguments.header_lines,
+            multi_line=arguments.multi_line,
+        )
     else:
         result = all_queries()[arguments.name](spark, arguments.data)
     _hand_over(result, arguments.output)
@@ -51,6 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--stage", required=True, help="the folder of delivered files")
     refresh.add_argument("--database", required=True, help="the database that holds the tables")
     refresh.add_argument("--as-of", type=date.fromisoformat, help="date for ages; default: today")
+    refresh.add_argument("--crlf", action="store_true", help="lines end in CR LF instead of LF")
+    refresh.add_argument("--header-lines", type=int, default=0, help="lines to skip in each file")
+    refresh.add_argument("--multi-line", action="store_true", help="quoted fields may span lines")
 
     query = commands.add_parser("query", parents=[shared], help="run one query")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")

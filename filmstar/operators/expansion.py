@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstar.sizing import dealt_out
+from filmstar.sizing import tasks_for
 
 # Copies made from one row of the shuffle.
 _CHUNK = 2**14
 
+_COPIES_PER_TASK = 5_000_000
+_MOST_TASKS = 1_000_000
 
-def repeat_rows(rows: DataFrame, times: str, copy: str = "copy") -> DataFrame:
+
+def repeat_rows(rows: DataFrame, times: str, copy: str = "copy", n_copies: int = 0) -> DataFrame:
     """Repeat each row ``times`` times, numbering its copies from 0.
 
     A row's copies are cut into chunks and only the chunks are shuffled, so a row that stands for
     billions is written by the whole cluster and the output never crosses the network.
+    ``n_copies``, the sum of ``times``, gives an output that dwarfs its input enough tasks.
     """
 
     def subdivide(spans: DataFrame, length: str | int, step: int) -> DataFrame:
@@ -22,4 +26,5 @@ def repeat_rows(rows: DataFrame, times: str, copy: str = "copy") -> DataFrame:
 
     whole = rows.where(f"{times} > 0").withColumn(copy, F.expr("0L"))
     chunks = subdivide(subdivide(whole, times, _CHUNK**2), _CHUNK**2, _CHUNK)
-    return subdivide(dealt_out(chunks, *chunks.columns), _CHUNK, 1)
+    n_tasks = max(tasks_for(rows), min(n_copies // _COPIES_PER_TASK, _MOST_TASKS))
+    return subdivide(chunks.repartition(n_tasks, *chunks.columns), _CHUNK, 1)

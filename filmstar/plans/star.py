@@ -11,17 +11,21 @@ are multiplied into a ``weight``, and rows are repeated only while the fact tabl
 
 from datetime import date
 from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmstar.functions.arithmetic import wide_sum
 from filmstar.functions.bands import age_category, movie_bands, rating_score
 from filmstar.functions.temporal import calendar_attributes, clock_attributes
 from filmstar.operators.expansion import repeat_rows
 from filmstar.operators.ordered import number_rows
 from filmstar.operators.skew import HotKeys
+from filmstar.runtime import materialize, materialize_measured
 from filmstar.schemas import PERSONS, RATING_MEASURES
 from filmstar.sources.tables import Catalogue
+from filmstar.sources.versioned import VersionedTables
 from filmstar.sources.warehouse import Warehouse
 
 DIMENSIONS = ("dim_movie", "dim_person", "dim_date", "dim_time")
@@ -29,6 +33,11 @@ FACT = "fact_movie"
 STAR_TABLES = (*DIMENSIONS, FACT)
 
 
+def star_tables(warehouse: Warehouse) -> VersionedTables:
+    """The five tables of a warehouse's star, which are only ever published together."""
+    return VersionedTables(warehouse, "star_version", STAR_TABLES)
+
+
 def movie_dimension(movies: DataFrame, genres: DataFrame) -> DataFrame:
     """Each distinct film row once per genre, with its bands. Films without a genre drop out."""
     return (
@@ -194,25 +203,37 @@ def weighted_fact(ratings: DataFrame, links: DataFrame, crowded_films: HotKeys)
     )
 
 
-def fact_table(
-    ratings: DataFrame,
-    dim_movie: DataFrame,
-    dim_person: DataFrame,
-    dim_date: DataFrame,
-    dim_time: DataFrame,
-) -> DataFrame:
-    """Every combination of a rating with the rows of four stored dimensions that match its film."""
-    crowded_films = HotKeys.find(_with_film(dim_person), "starred_movie_id")
-    links = fact_links(dim_movie, dim_person, stored_calendar(dim_date, dim_time), crowded_films)
-    return repeat_rows(weighted_fact(ratings, links, crowded_films), "weight").selectExpr(
-        "fact_movie_id",
-        *RATING_MEASURES,
-        "person_id",
-        "dim_dateId",
-        "first_time_id + copy % n_time_ids AS dim_timeId",
-        "fact_movie_id AS dim_movie_id",
-        "rating_score",
-    )
+class FactRows:
+    """Every combination of a rating with the rows of four stored dimensions that match its film.
+
+    ``compact`` has the fact's columns, but one row with a ``weight`` for each run of time ids.
+    """
+
+    def __init__(
+        self,
+        ratings: DataFrame,
+        dim_movie: DataFrame,
+        dim_person: DataFrame,
+        dim_date: DataFrame,
+        dim_time: DataFrame,
+    ):
+        crowded = HotKeys.find(_with_film(dim_person), "starred_movie_id")
+        links = fact_links(dim_movie, dim_person, stored_calendar(dim_date, dim_time), crowded)
+        self._weighted, measured = materialize_measured(
+            weighted_fact(ratings, links, crowded), n_rows=wide_sum("weight")
+        )
+        self.n_rows = int(measured["n_rows"] or 0)
+        self.compact = self._weighted.selectExpr(*self._columns("first_time_id"), "weight")
+
+    def expanded(self) -> DataFrame:
+        """The fact table itself, in as many tasks as its size calls for."""
+        copies = repeat_rows(self._weighted, "weight", n_copies=self.n_rows)
+        return copies.selectExpr(*self._columns("first_time_id + copy % n_time_ids"))
+
+    @staticmethod
+    def _columns(time_id: str) -> list[str]:
+        keys = ["person_id", "dim_dateId", f"{time_id} dim_timeId", "fact_movie_id dim_movie_id"]
+        return ["fact_movie_id", *RATING_MEASURES, *keys, "rating_score"]
 
 
 def _with_film(dim_person: DataFrame) -> DataFrame:
@@ -268,13 +289,26 @@ class DerivedStar:
 
 
 class StoredStar:
-    """The star that a warehouse has published, in the shape that reports take."""
+    """The star that a warehouse has published at this moment: five tables of one version."""
 
     def __init__(self, warehouse: Warehouse):
-        self.dim_movie = warehouse.table("dim_movie")
-        self.dim_person = warehouse.table("dim_person")
-        self.dim_date = warehouse.table("dim_date")
-        self.weighted_fact = warehouse.table(FACT).withColumn("weight", F.expr("1L"))
+        tables = star_tables(warehouse)
+        if (version := tables.published()) is None:
+            raise ValueError(f"{warehouse.database} has not published a star yet")
+        self.tables = {name: tables.read(name, version) for name in STAR_TABLES}
+        self.dim_movie, self.dim_person, self.dim_date = map(self.tables.get, DIMENSIONS[:3])
+
+    @cached_property
+    def weighted_fact(self) -> DataFrame:
+        """The fact table reduced to what the reports need, so that they share one scan of it."""
+        per_rating = self.tables[FACT].groupBy("fact_movie_id", "person_id", "avg_rating")
+        return materialize(per_rating.agg(F.count("*").alias("weight")))
+
 
+class Star(Protocol):
+    """What the reports read."""
 
-Star = DerivedStar | StoredStar
+    dim_movie: DataFrame
+    dim_person: DataFrame
+    dim_date: DataFrame
+    weighted_fact: DataFrame

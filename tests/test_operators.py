@@ -14,6 +14,7 @@ from filmstar.operators.ordered import number_rows, rank_descending, with_preced
 from filmstar.operators.quantiles import exact_quantiles
 from filmstar.operators.ranking import top_per_group
 from filmstar.operators.skew import HotKeys
+from filmstar.sizing import input_bytes
 from tests.support import assert_same_rows, frame, rows_of
 
 SKEWED = [("hot" if n % 3 == 0 else f"k{n % 200}", n) for n in range(450)]
@@ -48,6 +49,31 @@ def test_a_hot_key_is_found_and_dealt_out(skewed):
     assert max(shard_sizes.values()) < 150 / 3
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    rows = spark.range(2_000_000).selectExpr("IF(id < 5, string(id), 'hot') AS key")
+    rows.write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    assert input_bytes(stored) < 50_000
+    assert rows_of(stored.where(HotKeys.find(stored, "key").is_hot).distinct()) == [("hot",)]
+
+
+def test_a_self_join_splits_keys_that_a_plain_join_leaves_whole(spark):
+    rows = spark.range(9_000).selectExpr("least(id, 6000) AS key")
+    assert not HotKeys.find(rows, "key") and len(HotKeys.find_for_pairs(rows, "key").shards) == 1
+
+
+def test_more_tasks_mean_more_keys_are_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "400")
+    rows = session.range(15_000).selectExpr("id % 1500 AS key")
+    assert len(HotKeys.with_at_least(10, rows, "key").shards) == 1_500
+
+
+def test_tasks_follow_the_size_of_an_expansion(spark):
+    weights = spark.sql("SELECT 1000000000L AS n")
+    assert repeat_rows(weights, "n", n_copies=10**9).rdd.getNumPartitions() == 200
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("keys", [["hot", "hot", "k1"], ["k1"]])
 def test_a_sharded_join_equals_the_plain_one(cluster, skewed, how, keys):

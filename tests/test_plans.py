@@ -50,21 +50,37 @@ def test_one_row_per_film_is_chosen_before_the_shuffle_from_few_columns(spark, c
     assert "production_company" not in plan
 
 
-def test_charts_never_multiply_the_fact_rows(spark):
-    """With one date and one director, these 20,000 films stand for eight trillion joined rows."""
-    ids = spark.range(20_000).selectExpr("string(id) AS movie_id")
-    person = spark.sql("SELECT 'p' name_id, 'Ann' name, 1L height, date(NULL) date_of_birth")
+def star_of_one_day(spark, n_films: int, director: str, rating: str) -> DerivedStar:
+    """Films of one date, whose director and rating are SQL over their number, ``id``."""
+    ids = spark.range(n_films).selectExpr("string(id) AS movie_id", "id")
+    credits = ids.selectExpr("movie_id", f"{director} AS name_id")
+    person = "name_id AS name", "1L height", "date(NULL) date_of_birth", "'' known_for_movies"
     film = "'t' title, 1L yearr, DATE '2020-01-01' date_published, 90L duration, '' country"
     film += ", 4000000000L worldwide_gross_income, '' languages, '' production_company"
     catalogue = Catalogue(
-        movies=ids.selectExpr("*", *film.split(", ")),
-        persons=person.selectExpr("*", "'' AS known_for_movies"),
-        ratings=ids.selectExpr("*", "7.5 avg_rating", "1L total_votes", "7.0 median_rating"),
-        genres=ids.selectExpr("*", "'Drama' AS genre"),
-        director_mapping=ids.selectExpr("*", "'p' AS name_id"),
-        role_mapping=ids.selectExpr("*", "'p' AS name_id", "'actor' AS category"),
+        movies=ids.selectExpr("movie_id", *film.split(", ")),
+        persons=credits.select("name_id").distinct().selectExpr("name_id", *person),
+        ratings=ids.selectExpr(
+            "movie_id", f"{rating} avg_rating", "1L total_votes", "7.0 median_rating"
+        ),
+        genres=ids.selectExpr("movie_id", "'Drama' AS genre"),
+        director_mapping=credits,
+        role_mapping=credits.selectExpr("*", "'actor' AS category"),
     )
-    star = DerivedStar(catalogue, date(2025, 1, 1))
+    return DerivedStar(catalogue, date(2025, 1, 1))
+
+
+def test_a_count_beyond_64_bits_outside_the_first_five_does_no_harm(spark):
+    star = star_of_one_day(spark, 100_005, "string(least(id, 5))", "IF(id < 5, 9.0, 1.0)")
+    roles = star.catalogue.role_mapping
+    versatile = spark.range(99).selectExpr("'0' AS movie_id", "'5' AS name_id", "string(id)")
+    star.catalogue = star.catalogue._replace(role_mapping=roles.union(versatile))
+    assert rows_of(dashboard.top_directors(star)) == [(str(n), 9, 100_005) for n in range(5)]
+
+
+def test_charts_never_multiply_the_fact_rows(spark):
+    """With one date and one director, these 20,000 films stand for eight trillion joined rows."""
+    star = star_of_one_day(spark, 20_000, "'Ann'", "7.5")
     assert rows_of(dashboard.top_directors(star)) == [("Ann", 7.5, 20_000**3)]
     assert rows_of(dashboard.genre_income_rating(star)) == [("Drama", 4_000_000_000, 7.5)]
     assert rows_of(dashboard.duration_vs_rating(star)) == [("t", 90, 7.5)] * 10
