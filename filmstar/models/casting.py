@@ -1,10 +1,14 @@
-"""Performers to recommend to each director, learnt from whom their peers have cast.
+"""Performers to recommend to each director, learnt from their own casts and those of their peers.
 
-A director's peers are the directors with the same home country, and what counts is whom they
-cast around the time of the director's latest film. Every such circle has one ranking of
-performers, and a director is given its first ones that they have not worked with. If the circle
-runs out, the ranking of the whole industry goes on. So directors are never scored against all
-performers, and yet each gets exactly the best of their ranking.
+A director's circle is their home country around the time of their latest film. A performer's
+*standing* in it counts their films there. Their *ties* to the director are the share of the
+director's own castings that went to someone who has appeared with them in one of those films. The
+score is the standing times 1 plus the ties, so whom the director's collaborators know rises by up
+to double. If the circle has too few strangers, the best-known of the whole industry follow.
+
+Rankings by standing are read from the top, until nobody further down could catch up even with full
+ties. So directors are never scored against all performers, nor paired with the whole cast of a
+film, and yet each gets exactly the best scores.
 """
 
 from functools import reduce
@@ -13,26 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.functions.text import list_items
-from filmstar.operators.lookup import narrowed_to
 from filmstar.operators.ranking import top_per_group
-from filmstar.operators.skew import HotKeys, skew_join
+from filmstar.operators.skew import HotKeys
 from filmstar.plans.film_grain import films
 from filmstar.runtime import materialize, materialize_measured
+from filmstar.sizing import dealt_out
 
 _PERIOD_YEARS = 5
 
-# What a casting still counts for in the period after its own.
+# What a film still counts for in the period after its own, and in a country that co-produced it
+# without being the home of any of its directors.
 _FADED_WEIGHT = 0.75
+_COPRODUCER_WEIGHT = 0.0625
 
-# Rankings are read in pages: one at first, then many more for the directors who are still short.
-_PAGE = 40
-_DEEPENING = 25
-
-# From this many directors on, the film with the most is treated as an epic; see below.
-_EPIC_DIRECTORS = 100
+# Rankings are read in pages: one at first, then many more for the directors who are not settled.
+_PAGE = 64
+_DEEPENING = 10
 
-_CIRCLE = ["home", "period", "in_epic"]
-_PAIR = ["director_id", "performer_id"]
+_CIRCLE = ["home", "period"]
 
 # The whole industry is the circle with an empty home, which no country can be.
 _INDUSTRY = ("'' AS home", "-1L AS period")
@@ -44,15 +46,15 @@ def casting_recommendations(
 ) -> DataFrame:
     """For every director ``count`` performers they have not directed, or all that are left.
 
-    Columns: director_id, position (from 1), performer_id, basis and score. With basis 'peers' the
-    score is the performer's recent films for the director's circle, with 'industry' all their
-    films.
+    Columns: director_id, position (from 1), performer_id, basis and score. The basis is
+    'collaborators' for a performer with ties to the director, 'peers' for another one of the
+    circle, and 'industry' for the rest, whose score is the number of all their films.
     """
     history = _CastingHistory(director_mapping, role_mapping, movies)
     waiting, served, n_pages = history.directors, [], 1
     while True:
-        picks, short = history.recommend(waiting, n_pages, count)
-        waiting, measured = materialize_measured(short, n=F.count("*"))
+        picks, unsettled = history.recommend(waiting, n_pages, count)
+        waiting, measured = materialize_measured(unsettled, n=F.count("*"))
         if not measured["n"]:
             return reduce(DataFrame.union, served, picks)
         served.append(picks.join(waiting, "director_id", "anti"))
@@ -60,140 +62,162 @@ def casting_recommendations(
 
 
 class _CastingHistory:
-    """The directors with their circles, the scores of each circle, and who has worked with whom."""
+    """The directors and films with their circles, and the standings in each circle."""
 
     def __init__(self, director_mapping: DataFrame, role_mapping: DataFrame, movies: DataFrame):
-        directed = _directed_films(director_mapping, movies)
-        epic = HotKeys.with_at_least(_EPIC_DIRECTORS, directed, "movie_id").hottest()
-        self.directors = materialize(_circles_of_directors(directed, epic))
-        self._ordinary_films = directed.where(~epic.is_hot).select("movie_id", "director_id")
-        self._cast = role_mapping.selectExpr("movie_id", "name_id AS performer_id")
-        self._crowded = HotKeys.find(self._cast, "movie_id")
-        scores = _scores(directed, self.directors, self._cast, self._crowded)
-        self._scores = _with_epic_circles(scores, self._cast, epic)
+        self._crowded = HotKeys.find(role_mapping, "movie_id")
+        self._codirected = HotKeys.find_for_pairs(director_mapping, "movie_id")
+        self._prolific = HotKeys.find(director_mapping, "name_id").named("director_id")
+        self._cast = materialize(
+            role_mapping.selectExpr("movie_id", "name_id AS performer_id").distinct()
+        )
+        releases = films(movies, "date_published", "country").select(
+            "movie_id",
+            list_items("country").alias("countries"),
+            F.expr(f"year(date_published) div {_PERIOD_YEARS} AS period"),
+        )
+        described = releases.join(self._cast.groupBy("movie_id").count(), "movie_id", "full")
+        directing = director_mapping.selectExpr("movie_id", "name_id AS director_id").distinct()
+        self._directed = materialize(self._codirected.join(directing, described, "left"))
+        self.directors = materialize(_circles_of_directors(self._directed))
+        self._film_circles = materialize(self._circles_of_films(releases))
+        self._standings = materialize(
+            self._crowded.join(self._cast, self._film_circles)
+            .unionByName(self._cast.selectExpr("*", *_INDUSTRY, "1D AS weight"))
+            .groupBy(*_CIRCLE, F.col("performer_id").alias("candidate"))
+            .agg(F.sum("weight").alias("standing"))
+        )
 
     def recommend(
         self, waiting: DataFrame, n_pages: int, count: int
     ) -> tuple[DataFrame, DataFrame]:
         """The picks in the first pages of the rankings, and the directors who have to read on."""
-        depth = n_pages * _PAGE
-        wanted = _requests(waiting.withColumn("has_more", F.lit(False)))
-        scores, own_films = self._scores, self._ordinary_films
-        if waiting is not self.directors:
-            scores = narrowed_to(scores, wanted, _CIRCLE)
-            own_films = narrowed_to(own_films, waiting, ["director_id"])
+        depth, order = n_pages * _PAGE, [F.desc("standing"), "candidate"]
+        wanted = _requests(waiting.withColumn("floor", F.lit(None)))
+        standings = HotKeys.find(self._standings, *_CIRCLE).join(
+            self._standings, wanted.select(*_CIRCLE).distinct(), "semi"
+        )
         leaders, measured = materialize_measured(
-            top_per_group(scores, _CIRCLE, [F.desc("score"), "performer_id"], depth, "place"),
+            top_per_group(standings, _CIRCLE, order, depth, "place"),
             industry_has_more=F.expr(f"bool_or({_IS_INDUSTRY} AND place = {depth})"),
         )
-        cut_short = leaders.where(f"place = {depth}").selectExpr(*_CIRCLE, "true AS has_more")
+        floors = leaders.where(f"place = {depth}").selectExpr(*_CIRCLE, "standing AS floor")
         large = HotKeys.find(wanted, *_CIRCLE)
-        waiting = large.join(waiting, cut_short, "left").fillna(False, ["has_more"])
+        waiting = large.join(waiting, floors, "left")
+        requests = materialize(_requests(waiting))
         candidates = large.join(
-            _requests(waiting).withColumn("page", F.expr(f"explode(sequence(0, {n_pages - 1}))")),
+            requests.withColumn("page", F.expr(f"explode(sequence(0, {n_pages - 1}))")),
             leaders.withColumn("page", F.expr(f"(place - 1) div {_PAGE}")),
             also_on=["page"],
         )
-        known = self._known_pairs(own_films, leaders)
-        picks = materialize(_first_strangers(candidates, known, count))
-        could_read_on = waiting.where(F.col("has_more") | bool(measured["industry_has_more"]))
-        short = could_read_on.join(picks.where(f"position = {count}"), "director_id", "anti")
-        return picks, short.drop("has_more")
+        picks = materialize(_best_strangers(candidates, self._ties(requests, leaders), count))
+        last_picks = picks.where(f"position = {count}").select("director_id", "score")
+        unsettled = waiting.join(last_picks, "director_id", "left").where(
+            F.expr("nvl(score, 0) <= 2 * floor")
+            | (F.col("score").isNull() & bool(measured["industry_has_more"]))
+        )
+        return picks, unsettled.select(*self.directors.columns)
 
-    def _known_pairs(self, own_films: DataFrame, leaders: DataFrame) -> DataFrame:
-        proposed = leaders.select("performer_id").distinct()
-        roles = skew_join(self._cast, proposed, "performer_id", "semi")
-        return self._crowded.join(roles, own_films).select(*_PAIR).distinct()
+    def _circles_of_films(self, releases: DataFrame) -> DataFrame:
+        """(movie_id, home, period, weight) for each circle in which a film counts."""
+        homes = self._prolific.join(self._directed, self.directors.select("director_id", "home"))
+        produced = releases.selectExpr(
+            "movie_id", "explode(countries)", "period", f"{_COPRODUCER_WEIGHT}D"
+        )
+        both_periods = f"stack(2, period, weight, period + 1, weight * {_FADED_WEIGHT}D)"
+        return (
+            homes.selectExpr("movie_id", *_CIRCLE, "1D AS weight")
+            .union(produced)
+            .dropna()
+            .groupBy("movie_id", *_CIRCLE)
+            .agg(F.max("weight").alias("weight"))
+            .selectExpr("movie_id", "home", f"{both_periods} AS (period, weight)")
+        )
 
+    def _ties(self, requests: DataFrame, leaders: DataFrame) -> DataFrame:
+        """Per director, circle and leader: castings tied to the leader, and whether one is theirs.
+
+        They are counted per film first, so many directors of one film share that work.
+        """
+        credits = self._prolific.join(self._directed.select("movie_id", "director_id"), requests)
+        asked = credits.select("movie_id", *_CIRCLE).distinct()
+        roles = materialize(self._crowded.join(self._cast, asked))
+        stars = HotKeys.find_for_pairs(roles, *_CIRCLE, "performer_id")
+        per_film = (
+            stars.join(dealt_out(roles, *roles.columns), self._acquaintances(leaders))
+            .groupBy("movie_id", *_CIRCLE, "candidate")
+            .agg(F.expr("count(*) AS n_tied"), F.expr("bool_or(performer_id = candidate) is_known"))
+        )
+        return (
+            self._codirected.join(credits, per_film, also_on=_CIRCLE)
+            .groupBy("director_id", *_CIRCLE, "candidate")
+            .agg(F.expr("sum(n_tied) AS n_tied"), F.expr("bool_or(is_known) AS is_known"))
+        )
+
+    def _acquaintances(self, leaders: DataFrame) -> DataFrame:
+        """Each leader with themselves and with everyone whom they met in a film of the circle."""
+        castings = self._crowded.join(self._cast, self._film_circles)
+        appearances = HotKeys.find(self._cast, "performer_id").join(
+            castings, leaders.selectExpr("*", "candidate AS performer_id"), also_on=_CIRCLE
+        )
+        return (
+            self._crowded.join(self._cast, appearances.drop("performer_id"))
+            .select(*_CIRCLE, "candidate", "performer_id")
+            .union(leaders.selectExpr(*_CIRCLE, "candidate", "candidate AS performer_id"))
+            .distinct()
+        )
 
-def _directed_films(director_mapping: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each director's films with their first country and their period, where those are known."""
-    releases = films(movies, "date_published", "country").select(
-        "movie_id",
-        F.get(list_items("country"), 0).alias("country"),
-        F.expr(f"year(date_published) div {_PERIOD_YEARS} AS period"),
-    )
-    directing = director_mapping.selectExpr("movie_id", "name_id AS director_id")
-    crowded = HotKeys.find(directing, "movie_id")
-    return materialize(crowded.join(directing.distinct(), releases, "left"))
 
+def _circles_of_directors(directed: DataFrame) -> DataFrame:
+    """Each director's ``home``, the period of their latest film and their number of castings.
 
-def _circles_of_directors(directed: DataFrame, epic: HotKeys) -> DataFrame:
-    """Each director's commonest country, as ``home``, and the period of their latest film."""
+    The home is the commonest of all countries of their films, and of equals the most often first.
+    """
+    is_first = "nvl(pos, 0) = 0"
     return (
-        directed.groupBy("director_id", "country")
+        directed.selectExpr("*", "posexplode_outer(countries) AS (pos, country)")
+        .groupBy("director_id", "country")
         .agg(
             F.expr("count(country) AS n_films"),
+            F.expr(f"count_if({is_first}) AS n_first"),
             F.expr("max(period) AS period"),
-            F.bool_or(epic.is_hot).alias("in_epic"),
+            F.expr(f"sum(IF({is_first}, count, NULL)) AS n_castings"),
         )
         .groupBy("director_id")
         .agg(
-            F.expr("max_by(country, (n_films, country)) AS home"),
+            F.expr("max_by(country, (n_films, n_first, country)) AS home"),
             F.expr("max(period) AS period"),
-            F.expr("bool_or(in_epic) AS in_epic"),
+            F.expr("sum(n_castings) AS n_castings"),
         )
     )
 
 
-def _scores(
-    directed: DataFrame, directors: DataFrame, cast: DataFrame, crowded: HotKeys
-) -> DataFrame:
-    """Every performer's score in each circle that has cast them, and in the whole industry."""
-    homes = directors.where("home IS NOT NULL").select("director_id", "home")
-    # A film counts for the commonest home among its directors.
-    film_circles = (
-        skew_join(directed.where("period IS NOT NULL"), homes, "director_id")
-        .groupBy("movie_id", "period")
-        .agg(F.mode("home", deterministic=True).alias("home"))
-    )
-    votes = f"""inline(array(struct({", ".join(_INDUSTRY)}, 1D AS score),
-                             struct(home, period, 1D AS score),
-                             struct(home, period + 1 AS period, {_FADED_WEIGHT}D AS score)))"""
-    return (
-        crowded.join(cast.distinct(), film_circles, "left")
-        .selectExpr("performer_id", votes)
-        .where("home IS NOT NULL")
-        .groupBy("home", "period", "performer_id")
-        .agg(F.sum("score").alias("score"))
-    )
-
-
-def _with_epic_circles(scores: DataFrame, cast: DataFrame, epic: HotKeys) -> DataFrame:
-    """Add a copy of every ranking without the cast of ``epic``, a film with very many directors.
-
-    Those directors read the copy, so they never have to be paired with that film's whole cast.
-    """
-    if not epic:
-        return scores.withColumn("in_epic", F.lit(False))
-    epic_cast = cast.where(epic.is_hot).selectExpr("performer_id", "true AS is_known").distinct()
-    copies = F.expr("explode(IF(is_known, array(false), array(false, true)))")
-    marked = scores.join(epic_cast, "performer_id", "left")
-    return marked.withColumn("in_epic", copies).drop("is_known")
-
-
 def _requests(directors: DataFrame) -> DataFrame:
     """The rankings to read for each director: their circle's and, if that ends, the industry's."""
-    fallback = directors.where("NOT has_more").selectExpr("director_id", *_INDUSTRY, "in_epic")
-    return directors.select("director_id", *_CIRCLE).union(fallback)
+    fallback = directors.where("floor IS NULL").selectExpr("director_id", "n_castings", *_INDUSTRY)
+    own = directors.where("home IS NOT NULL").select("director_id", "n_castings", *_CIRCLE)
+    return own.union(fallback)
 
 
-def _first_strangers(candidates: DataFrame, known: DataFrame, count: int) -> DataFrame:
-    """Each director's first ``count`` candidates that are not among the ``known`` pairs."""
+def _best_strangers(candidates: DataFrame, ties: DataFrame, count: int) -> DataFrame:
+    """Each director's best ``count`` candidates among those whom they have not cast."""
+    score = f"standing * (1 + IF({_IS_INDUSTRY}, 0, nvl(n_tied / n_castings, 0)))"
     strangers = (
-        candidates.where("director_id != performer_id")
-        .join(known, _PAIR, "anti")
-        .groupBy(*_PAIR)
+        candidates.where("director_id != candidate")
+        .join(ties, ["director_id", *_CIRCLE, "candidate"], "left")
+        .where("is_known IS NOT TRUE")
+        .groupBy("director_id", "candidate")
         .agg(
             F.expr(f"min({_IS_INDUSTRY}) AS is_fallback"),
-            F.expr(f"min_by(score, {_IS_INDUSTRY}) AS score"),
+            F.expr("count(n_tied) > 0 AS is_tied"),
+            F.expr(f"min_by({score}, {_IS_INDUSTRY}) AS score"),
         )
     )
-    order = ["is_fallback", F.desc("score"), "performer_id"]
+    order = ["is_fallback", F.desc("score"), "candidate"]
     return top_per_group(strangers, ["director_id"], order, count).selectExpr(
         "director_id",
         "position",
-        "performer_id",
-        "IF(is_fallback, 'industry', 'peers') AS basis",
+        "candidate AS performer_id",
+        "IF(is_fallback, 'industry', IF(is_tied, 'collaborators', 'peers')) AS basis",
         "score",
     )

@@ -1,92 +1,70 @@
 """Predicting a film's rating, income band and genre from the films published before a cut-off.
 
-A film is described by tokens such as 'country=Peru' or 'duration>3'. A model is an MLlib pipeline
-over the commonest tokens, so its size has a bound, and a value it never saw simply counts for
-nothing. Only training films are fitted, and scoring always loads the stored copy.
+A film is described by tokens such as ('country', 'Peru') or ('duration', '3'); see ``token_models``
+for what is made of them. Only training films are fitted, and scoring always loads the stored copy.
 """
 
 from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.functions.bands import UNKNOWN, income_score, on_rating_scale
 from filmstar.functions.temporal import date_literal
 from filmstar.functions.text import list_items, words
-from filmstar.plans.film_grain import film_ratings, films, with_genres, with_list
+from filmstar.models import token_models
+from filmstar.operators.skew import skew_join
+from filmstar.plans.film_grain import film_ratings, films, with_genres
 from filmstar.runtime import materialize
-from filmstar.sizing import is_small
 
 CUTOFF = date(2015, 1, 1)
 
-_VOCABULARY_SIZE = 2**18
-
 # Incomes further out than this say nothing more about their band, but would drag a fit.
 _INCOME_RANGE = (10_000, 250_000_000)
 
 
 class FilmModel(ABC):
-    """A model over ``examples``: one row per film with its ``tokens`` and ``is_training``."""
+    """A model over ``examples``: one row per film with its ``tokens`` and ``is_training``.
 
-    # A token is used if this many training rows have it.
-    min_rows_per_token = 2
+    Tokens of which a film may have any number come as ``further_tokens``, in rows of their own.
+    """
 
-    # SQL for the prediction of a model that had nothing to learn from.
-    uninformed_guess: str
+    _fit = staticmethod(token_models.fit_regression)
+    _apply = staticmethod(token_models.apply_regression)
 
-    def __init__(self, examples: DataFrame):
+    def __init__(self, examples: DataFrame, further_tokens: DataFrame | None = None):
         self.examples = materialize(examples)
+        all_tokens = F.concat("tokens", _token(token_models.ANY_FILM, "''"))
+        tokens = self.examples.select("movie_id", "is_training", F.inline(all_tokens))
+        if further_tokens is not None:
+            roles = self.examples.select("movie_id", "is_training")
+            tokens = tokens.unionByName(skew_join(further_tokens, roles, "movie_id").distinct())
+        self._tokens = materialize(tokens)
 
     def train(self, model_folder: str) -> None:
         """Fit on the training films and store the model in a folder that must not exist yet."""
-        training = self._labelled(self.examples.where("is_training"))
-        n_rows = training.count()
-        if n_rows == 0:
-            guess = f"SELECT *, {self.uninformed_guess} AS prediction FROM __THIS__"
-            stages = [SQLTransformer(statement=guess)]
-        else:
-            vectorizer = CountVectorizer(
-                inputCol="tokens",
-                outputCol="features",
-                vocabSize=_VOCABULARY_SIZE,
-                minDF=min(self.min_rows_per_token, n_rows),
-                binary=True,
-            )
-            stages = [vectorizer, *self._learner(training, n_rows)]
-        Pipeline(stages=stages).fit(training).save(model_folder)
+        labels = self._labelled(self.examples.where("is_training"))
+        self._fit(self._tokens.where("is_training"), labels).write.parquet(model_folder)
 
     def predict(self, model_folder: str) -> DataFrame:
         """Score the films that were not trained on with a stored model."""
-        held_out = self.examples.where("NOT is_training")
-        return self._report(PipelineModel.load(model_folder).transform(held_out))
+        model = self.examples.sparkSession.read.parquet(model_folder)
+        predictions = self._apply(self._tokens.where("NOT is_training"), model)
+        return self._report(self.examples.join(predictions, "movie_id"))
 
     @abstractmethod
     def _labelled(self, training: DataFrame) -> DataFrame:
-        """The (tokens, label) rows to learn from."""
+        """The (movie_id, label) rows to learn from."""
 
     @abstractmethod
     def _report(self, scored: DataFrame) -> DataFrame:
-        """The result, from the held-out examples with their ``prediction``."""
-
-    def _learner(self, training: DataFrame, n_rows: int) -> list:
-        """Ridge regression that shrinks each token as if it had four more, average films."""
-        return [
-            LinearRegression(
-                regParam=4 / n_rows, standardization=False, solver="l-bfgs", maxIter=12, tol=1e-3
-            )
-        ]
+        """The result, from the held-out examples with a ``prediction``; null if nothing is known."""
 
 
 class RatingModel(FilmModel):
     """Predicts the mean rating of the films from ``cutoff`` on, from what is known at release."""
 
-    uninformed_guess = "5D"
-
     def __init__(
         self,
         movies: DataFrame,
@@ -96,23 +74,22 @@ class RatingModel(FilmModel):
         cutoff: date = CUTOFF,
     ):
         labels = film_ratings(ratings).where(on_rating_scale())
-        described = with_genres(films(movies), genres)
-        described = with_list(described, _learnable(director_mapping), "name_id", "directors")
-        tokens = F.concat(_release_tokens(), _tags("director", "directors"))
         super().__init__(
-            described.join(labels, "movie_id", "left")
+            with_genres(films(movies), genres)
+            .join(labels, "movie_id", "left")
             .withColumn("is_training", _published_before(cutoff))
             .where("avg_rating IS NOT NULL OR NOT is_training")
-            .select("movie_id", "is_training", "avg_rating", tokens.alias("tokens"))
+            .select("movie_id", "is_training", "avg_rating", _release_tokens().alias("tokens")),
+            director_mapping.selectExpr("movie_id", "'director' AS kind", "name_id AS value"),
         )
 
     def _labelled(self, training: DataFrame) -> DataFrame:
-        return training.selectExpr("tokens", "double(avg_rating) AS label")
+        return training.selectExpr("movie_id", "double(avg_rating) AS label")
 
     def _report(self, scored: DataFrame) -> DataFrame:
         return scored.selectExpr(
             "movie_id",
-            "least(greatest(prediction, 0), 10) AS predicted_rating",
+            "least(greatest(nvl(prediction, 5), 0), 10) AS predicted_rating",
             "avg_rating AS actual_rating",
         )
 
@@ -123,15 +100,13 @@ class IncomeBandModel(FilmModel):
     The bands are ordered, so the logarithm of the income is predicted and then put in its band.
     """
 
-    uninformed_guess = "ln(1e6)"
-
     def __init__(
         self, movies: DataFrame, ratings: DataFrame, genres: DataFrame, cutoff: date = CUTOFF
     ):
         tokens = F.concat(
             _release_tokens(),
-            _steps("votes", "ln(total_votes)", low=0, high=16, step=1),
-            _steps("rating", "avg_rating", low=0, high=10, step=2),
+            _step("votes", "ln(total_votes)", low=0, high=16, step=0.5),
+            _step("rating", "avg_rating", low=0, high=10, step=1),
         )
         is_training = _published_before(cutoff) & (F.col("income_score") != UNKNOWN)
         super().__init__(
@@ -150,22 +125,21 @@ class IncomeBandModel(FilmModel):
     def _labelled(self, training: DataFrame) -> DataFrame:
         least, most = _INCOME_RANGE
         income = f"least(greatest(worldwide_gross_income, {least}), {most})"
-        return training.selectExpr("tokens", f"ln({income}) AS label")
+        return training.selectExpr("movie_id", f"ln({income}) AS label")
 
     def _report(self, scored: DataFrame) -> DataFrame:
-        band = income_score(F.expr(f"floor(least(exp(prediction), {_INCOME_RANGE[1]}))"))
+        band = income_score(F.expr(f"floor(least(nvl(exp(prediction), 1e6), {_INCOME_RANGE[1]}))"))
         return scored.select("movie_id", "income_score", band.alias("predicted_score"))
 
 
 class GenreModel(FilmModel):
     """Suggests a genre from the title, for later films and for those that have none."""
 
-    min_rows_per_token = 10
-    uninformed_guess = "string(NULL)"
+    _fit = staticmethod(token_models.fit_naive_bayes)
+    _apply = staticmethod(token_models.apply_naive_bayes)
 
     def __init__(self, movies: DataFrame, genres: DataFrame, cutoff: date = CUTOFF):
-        # The token that all films have keeps the vocabulary from being empty.
-        tokens = F.array_append(_tags("word", words("title")), "film")
+        tokens = _tokens("word", words("title"))
         is_training = _published_before(cutoff) & (F.size("genres") > 0)
         super().__init__(
             with_genres(films(movies, "title", "date_published"), genres).select(
@@ -174,15 +148,7 @@ class GenreModel(FilmModel):
         )
 
     def _labelled(self, training: DataFrame) -> DataFrame:
-        return training.selectExpr("tokens", "explode(genres) AS genre")
-
-    def _learner(self, training: DataFrame, n_rows: int) -> list:
-        indexer = StringIndexer(inputCol="genre", outputCol="label").fit(training)
-        return [
-            indexer,
-            NaiveBayes(predictionCol="best_label"),
-            IndexToString(inputCol="best_label", outputCol="prediction", labels=indexer.labels),
-        ]
+        return training.selectExpr("movie_id", "explode(genres) AS label")
 
     def _report(self, scored: DataFrame) -> DataFrame:
         return scored.selectExpr(
@@ -190,40 +156,30 @@ class GenreModel(FilmModel):
         )
 
 
-def _learnable(director_mapping: DataFrame) -> DataFrame:
-    """The credits of as many directors as a vocabulary can hold, which bounds every film's list."""
-    if is_small(director_mapping):
-        return director_mapping
-    commonest = (
-        director_mapping.groupBy("name_id")
-        .count()
-        .orderBy(F.desc("count"), "name_id")
-        .limit(_VOCABULARY_SIZE)
-    )
-    return director_mapping.join(F.broadcast(commonest), "name_id", "semi")
-
-
 def _published_before(cutoff: date) -> Column:
     return F.col("date_published") < date_literal(cutoff)
 
 
 def _release_tokens() -> Column:
     return F.concat(
-        _tags("genre", "genres"),
-        _tags("country", list_items("country")),
-        _tags("language", list_items("languages")),
-        F.expr("array(concat_ws('=', 'company', production_company))"),
-        _steps("duration", "duration", low=40, high=180, step=20),
-        _steps("year", "year(date_published)", low=1900, high=2100, step=20),
+        _tokens("genre", "genres"),
+        _tokens("country", list_items("country")),
+        _tokens("language", list_items("languages")),
+        _token("company", "nvl('=' || production_company, 'unknown')"),
+        _step("duration", "duration", low=40, high=180, step=10),
+        _step("year", "year(date_published)", low=1900, high=2000, step=20),
     )
 
 
-def _tags(kind: str, items: Column | str) -> Column:
-    return F.transform(items, lambda item: F.concat(F.lit(f"{kind}="), item))
+def _tokens(kind: str, values: Column | str) -> Column:
+    return F.transform(values, lambda one: F.struct(F.lit(kind).alias("kind"), one.alias("value")))
+
+
+def _token(kind: str, value: str) -> Column:
+    return _tokens(kind, F.array(F.expr(value)))
 
 
-def _steps(kind: str, value: str, low: int, high: int, step: int) -> Column:
-    """One token per step that a number has climbed, so that similar numbers share most tokens."""
-    climbed = f"int((least(greatest({value}, {low}), {high}) - {low}) / {step})"
-    ladder = f"transform(sequence(0, {climbed}), rung -> concat('{kind}>', rung))"
-    return F.expr(f"IF({value} IS NULL, array('{kind}?'), {ladder})")
+def _step(kind: str, value: str, low: int, high: int, step: float) -> Column:
+    """The step that a number has reached. The first and the last take in all that lies beyond."""
+    reached = f"int((least(greatest({value}, {low}), {high}) - {low}) / {step})"
+    return _token(kind, f"IF({value} IS NULL, 'unknown', string({reached}))")

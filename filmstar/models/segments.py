@@ -1,11 +1,14 @@
 """Segments of similar films, as an alternative to the fixed bands.
 
-This is k-means. MLlib's start depends on how the input is partitioned; here the starting centres
-come from the films with the least hashes, so the same films always give the same segments.
+This is k-means, started by k-means|| (Bahmani et al., "Scalable K-Means++", 2012) over all films.
+MLlib's start depends on how the input is partitioned; here every draw is a hash of the point, so
+the same films always give the same segments.
 """
 
+from itertools import count
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from filmstar.functions.arithmetic import variance_if_any
@@ -16,8 +19,9 @@ from filmstar.runtime import materialize
 _FEATURES = ("duration", "avg_rating", "ln(total_votes)", "year(date_published)")
 _AXES = [f"x{axis}" for axis in range(len(_FEATURES))]
 
-_SEED_FILMS = 2_000
-_SEED_TRIALS = 5
+_DRAW_ROUNDS = 3
+_DRAWS_PER_SEGMENT = 2
+_SEED_TRIALS = 20
 _SEED_ITERATIONS = 20
 
 # The search ends when at most this share of all films is nearer to another segment's mean.
@@ -30,23 +34,27 @@ _DIGITS = 10
 def movie_segments(movies: DataFrame, ratings: DataFrame, n_segments: int = 8) -> DataFrame:
     """Each rated film's segment by length, rating, audience and age, and its distance to the mean.
 
-    All four are scaled to mean 0 and standard deviation 1.
+    All four are scaled to mean 0 and standard deviation 1. There are fewer than ``n_segments``
+    only if there are fewer distinct points.
     """
     points = _standardised(
         films(movies, "date_published", "duration")
         .where("duration >= 0")
         .join(film_ratings(ratings).where(on_rating_scale()).where("total_votes > 0"), "movie_id")
     )
-    seeds = points.orderBy(F.xxhash64("movie_id"), "movie_id").select(*_AXES).take(_SEED_FILMS)
-    if not seeds:
+    candidates = _candidate_centres(points, n_segments)
+    if not len(candidates):
         return points.selectExpr("movie_id", "0L AS segment", "0D AS distance")
-    centres = _starting_centres(np.array(seeds), n_segments)
-    means, _ = _segment_means(points, centres, centres)
+    seeds, weights, _ = _segment_means(points, candidates)
+    centres = _starting_centres(seeds, weights, n_segments)
+    means, sizes, _ = _segment_means(points, centres)
     while True:
-        next_means, unsettled = _segment_means(points, means, centres)
-        if unsettled <= _SETTLED_SHARE:
+        if not sizes.all() and (farthest := _draw(points, means[sizes > 0], 1)):
+            means[sizes.argmin()] = farthest[0]
+        next_means, next_sizes, unsettled = _segment_means(points, means, centres)
+        if unsettled <= _SETTLED_SHARE and (sizes.all() or not farthest):
             break
-        centres, means = means, next_means
+        centres, means, sizes = means, next_means, next_sizes
     return points.selectExpr("*", f"{_nearest(centres)} AS segment").selectExpr(
         "movie_id", "segment", f"sqrt({_squared_distances(means)}[int(segment)]) AS distance"
     )
@@ -64,12 +72,33 @@ def _standardised(rated: DataFrame) -> DataFrame:
     return raw.selectExpr("movie_id", *scaled).toDF("movie_id", *_AXES)
 
 
+def _candidate_centres(points: DataFrame, n_segments: int) -> np.ndarray:
+    """A few dozen points, drawn in rounds that favour those far from all that were drawn before."""
+    distinct = materialize(points.groupBy(*_AXES).count())
+    drawn = np.empty((0, len(_AXES)))
+    for number in count():
+        # The least keys of an exponential race are a weighted draw without replacement.
+        race = f"-ln((shiftrightunsigned(xxhash64({number}, *), 12) + 1) / {2**52 + 1}) / count"
+        more = _draw(distinct, drawn, _DRAWS_PER_SEGMENT * n_segments, race)
+        drawn = np.vstack([drawn, *more])
+        if not more or number + 1 == _DRAW_ROUNDS:
+            return drawn
+
+
+def _draw(points: DataFrame, centres: np.ndarray, size: int, key: str = "1") -> list[Row]:
+    """The points with the least ``key`` per squared distance from their nearest centre."""
+    gap = f"array_min({_squared_distances(centres)})" if len(centres) else "1"
+    apart = points.selectExpr(*_AXES, f"{key} AS key", f"{gap} AS gap").where("gap > 1e-18")
+    return apart.orderBy(F.expr("key / gap"), *_AXES).select(*_AXES).take(size)
+
+
 def _segment_means(
-    points: DataFrame, centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """One pass: the mean of each centre's films, and the share that had another ``earlier`` one."""
+    points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The mean and number of each centre's films, and the share with another ``earlier`` one."""
+    before = "NULL" if earlier is None else _nearest(earlier)
     segments = (
-        points.selectExpr("*", f"{_nearest(centres)} AS segment", f"{_nearest(earlier)} AS earlier")
+        points.selectExpr("*", f"{_nearest(centres)} AS segment", f"{before} AS earlier")
         .groupBy("segment")
         .agg(
             F.expr("count(*) AS n_films"),
@@ -78,10 +107,11 @@ def _segment_means(
         )
         .collect()
     )
-    means = centres.copy()
+    means, sizes = centres.copy(), np.zeros(len(centres))
     for segment in segments:
         means[segment.segment] = np.round(segment.mean, _DIGITS)
-    return means, sum(s.n_moved for s in segments) / sum(s.n_films for s in segments)
+        sizes[segment.segment] = segment.n_films
+    return means, sizes, sum(segment.n_moved for segment in segments) / sizes.sum()
 
 
 def _squared_distances(centres: np.ndarray) -> str:
@@ -97,22 +127,23 @@ def _nearest(centres: np.ndarray) -> str:
     return f"array_position({distances}, array_min({distances})) - 1"
 
 
-def _starting_centres(seeds: np.ndarray, n_segments: int) -> np.ndarray:
-    """The best of a few k-means++ runs on the seed films."""
+def _starting_centres(seeds: np.ndarray, weights: np.ndarray, n_segments: int) -> np.ndarray:
+    """The best of a few k-means++ runs on the seeds, each weighing as much as its films."""
     random = np.random.default_rng(0)
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return ((seeds[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
     def trial() -> np.ndarray:
-        centres = seeds[[random.integers(len(seeds))]]
-        while len(centres) < n_segments and (gaps := squared_distances(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(seeds, p=gaps / gaps.sum())])
+        centres, odds = seeds[:0], weights
+        while len(centres) < n_segments and odds.any():
+            centres = np.vstack([centres, random.choice(seeds, p=odds / odds.sum())])
+            odds = weights * squared_distances(centres).min(axis=1)
         for _ in range(_SEED_ITERATIONS):
             nearest = squared_distances(centres).argmin(axis=1)
-            for segment in np.unique(nearest):
-                centres[segment] = seeds[nearest == segment].mean(axis=0)
+            for segment in np.unique(nearest[weights > 0]):
+                centres[segment] = np.average(seeds, axis=0, weights=weights * (nearest == segment))
         return centres
 
     trials = [trial() for _ in range(_SEED_TRIALS)]
-    return min(trials, key=lambda centres: squared_distances(centres).min(axis=1).sum())
+    return min(trials, key=lambda centres: squared_distances(centres).min(axis=1) @ weights)

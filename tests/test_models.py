@@ -2,7 +2,6 @@
 
 from collections import Counter, defaultdict
 from datetime import date
-from statistics import multimode
 
 import numpy as np
 import pytest
@@ -13,6 +12,7 @@ from filmstar.models.predictions import GenreModel, IncomeBandModel, RatingModel
 from filmstar.models.regression import income_rating_regression, least_squares
 from filmstar.models.segments import movie_segments
 from filmstar.plans.sql import ONE_ROW_PER_FILM
+from filmstar.schemas import MOVIES
 from filmstar.sources.tables import read_catalogue, read_tables
 from tests.awkward_catalogue import awkward_tables
 from tests.support import assert_same_rows, data_folder, frame, rows_of, run_sql, write_tables
@@ -133,6 +133,43 @@ def test_the_regression_agrees_with_numpy(request, spark, tables, min_films):
     assert_same_rows(rows_of(income_rating_regression(*sources, min_films)), expected)
 
 
+def test_predictions_depend_neither_on_settings_nor_on_repeated_rows(spark, cluster, tmp_path):
+    def predictions(catalogue, name: str) -> list[list[tuple]]:
+        found = []
+        for at, model in enumerate(models_of(catalogue)):
+            model.train(str(tmp_path / f"{name}{at}"))
+            found.append(rows_of(model.predict(str(tmp_path / f"{name}{at}"))))
+        return found
+
+    plain, split = (read_catalogue(session, data_folder("sf0.001")) for session in (spark, cluster))
+    directing = split.director_mapping
+    split = split._replace(director_mapping=directing.union(directing.where("name_id LIKE '%1'")))
+    for expected, found in zip(predictions(plain, "plain"), predictions(split, "split")):
+        assert_same_rows(found, expected)
+
+    learnt = spark.read.parquet(str(tmp_path / "plain0")).where("kind = 'director'").select("value")
+    credited = select(
+        data_folder("sf0.001"),
+        """SELECT DISTINCT name_id FROM films JOIN film_ratings USING (movie_id)
+           JOIN film_directors USING (movie_id)
+           WHERE year(date_published) < 2015 AND avg_rating BETWEEN 0 AND 10""",
+    )
+    assert_same_rows(rows_of(learnt), credited)
+
+
+def test_a_few_outliers_among_many_equal_films_get_segments_of_their_own(spark):
+    def segment_sizes(n_partitions: int) -> list[tuple]:
+        ids = spark.range(200_020, numPartitions=n_partitions)
+        film = "string(id) movie_id", "'t' title", "1L yearr", "DATE '2020-01-01' date_published"
+        movies = ids.selectExpr(*film, "IF(id < 20, 100 + 10 * id, 90) AS duration")
+        ratings = ids.selectExpr(film[0], "7.0 avg_rating", "9L total_votes", "7.0 median_rating")
+        per_segment = movie_segments(movies, ratings).groupBy("segment")
+        return sorted(rows_of(per_segment.agg(F.count("*"), F.sum(F.expr("bigint(movie_id)")))))
+
+    sizes = segment_sizes(2)
+    assert [segment for segment, *_ in sizes] == list(range(8)) and sizes == segment_sizes(7)
+
+
 def test_fits_that_are_not_unique_are_null(spark):
     rows = [("collinear", n, 0.1 * n + 0.7, n * n) for n in range(9)]
     rows += [("constant", 0.1, n, n * n) for n in range(9)]
@@ -185,7 +222,7 @@ def recommendations_by_hand(folder: str) -> list[tuple]:
     films = select(folder, "SELECT movie_id, year(date_published), country FROM films")
     for movie_id, year, countries in films:
         items = [item.strip(" ") for item in (countries or "").split(",")]
-        releases[movie_id] = year // 5, next(filter(None, items), None)
+        releases[movie_id] = year // 5, list(dict.fromkeys(filter(None, items)))
     casts, directed = defaultdict(set), defaultdict(set)
     for movie_id, name_id in select(folder, "SELECT movie_id, name_id FROM role_mapping"):
         casts[movie_id].add(name_id)
@@ -194,37 +231,55 @@ def recommendations_by_hand(folder: str) -> list[tuple]:
 
     def circle(director: str) -> tuple:
         known = [releases[film] for film in directed[director] if film in releases]
-        counts = Counter(country for _, country in known if country)
-        home = max(counts, key=lambda country: (counts[country], country), default=None)
+        counts = Counter(country for _, countries in known for country in countries)
+        firsts = Counter(countries[0] for _, countries in known if countries)
+        home = max(counts, key=lambda name: (counts[name], firsts[name], name), default=None)
         return home, max((period for period, _ in known), default=None)
 
     circles = {director: circle(director) for director in directed}
-    film_homes = defaultdict(list)
+    weights = {film: dict.fromkeys(countries, 0.0625) for film, (_, countries) in releases.items()}
     for director, (home, _) in circles.items():
         for film in directed[director] & releases.keys() if home else ():
-            film_homes[film].append(home)
+            weights[film][home] = 1
     industry, rows = Counter(person for cast in casts.values() for person in cast), []
     for director, (home, period) in circles.items():
-        peers = Counter()
-        for film, homes in film_homes.items():
-            if min(multimode(homes)) == home and period - releases[film][0] in (0, 1):
-                peers.update(dict.fromkeys(casts[film], 1 if releases[film][0] == period else 0.75))
-        taken, picks = {director}.union(*(casts[film] for film in directed[director])), []
-        for basis, scores in (("peers", peers), ("industry", industry)):
-            ranked = sorted(scores.keys() - taken, key=lambda person: (-scores[person], person))
-            picks += [(person, basis, float(scores[person])) for person in ranked]
-            taken |= scores.keys()
+        standing, met = Counter(), defaultdict(set)
+        for film, (released, _) in releases.items():
+            if home in weights[film] and period - released in (0, 1):
+                for person in casts[film]:
+                    standing[person] += weights[film][home] * (1 if released == period else 0.75)
+                    met[person] |= casts[film]
+        castings = [person for film in directed[director] for person in casts[film]]
+        ties = {p: sum(map(met[p].__contains__, castings)) / (len(castings) or 1) for p in standing}
+        ranked = sorted((0, -standing[p] * (1 + ties[p]), p) for p in standing)
+        ranked += sorted((1, -float(n), p) for p, n in industry.items() if p not in standing)
+        picks = [
+            (p, "industry" if fallback else "collaborators" if ties[p] else "peers", -score)
+            for fallback, score, p in ranked
+            if p != director and p not in castings
+        ]
         rows += [(director, position, *pick) for position, pick in enumerate(picks[:10], start=1)]
     return rows
 
 
 def test_recommendations_are_exactly_the_best_of_each_ranking(cluster, awkward_folder, monkeypatch):
     monkeypatch.setattr(casting, "_PAGE", 12)
-    monkeypatch.setattr(casting, "_EPIC_DIRECTORS", 5)
     found = rows_of(queries.casting_recommendations(cluster, awkward_folder))
     assert_same_rows(found, recommendations_by_hand(awkward_folder))
 
 
+def test_films_with_very_many_directors_are_not_paired_with_their_casts(spark):
+    """Pairing the directors of these three films with their casts would take 300 million rows."""
+    credit = "string(id % 3) AS movie_id", "format_string('%s%06d', '{}', id) AS name_id"
+    directing = spark.range(9_000).selectExpr(credit[0], credit[1].format("d"))
+    roles = spark.range(100_000).selectExpr(credit[0], credit[1].format("p"))
+    picks = casting.casting_recommendations(directing, roles, frame(spark, [], MOVIES.schema))
+    film = F.expr("int(substring(director_id, 2)) % 3")
+    assert sorted(rows_of(picks.groupBy(film, "performer_id").count())) == [
+        (film, f"p{n:06}", 3_000) for film in range(3) for n in range(15) if n % 3 != film
+    ]
+
+
 def test_recommendations_foresee_later_castings_better_than_fame(spark, supplied):
     movies, _, _, _, directing, roles = read_catalogue(spark, supplied)
     later = movies.where("year(date_published) >= 2015")
