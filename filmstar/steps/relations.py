@@ -67,7 +67,7 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every person row with each film they directed, or with null if there is none."""
     persons, directing = read_tables(spark, data_dir, "persons", "director_mapping")
-    return with_directed_films(persons.select("name_id", "name").distinct(), directing)
+    return with_directed_films(persons.select("name_id", "name"), directing)
 
 
 def join_date_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

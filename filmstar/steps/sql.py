@@ -111,8 +111,8 @@ SELECT dayname(date_published + 1) AS day_of_week_name, count(*) AS count FROM m
 JOIN_INNER = """
 SELECT name_id, movie_id, category, name FROM role_mapping JOIN persons USING (name_id)"""
 JOIN_LEFT = """
-SELECT DISTINCT name_id, name, movie_id AS starred_movie_id
-FROM persons LEFT JOIN director_mapping USING (name_id)"""
+SELECT name_id, name, movie_id AS starred_movie_id
+FROM persons LEFT JOIN (SELECT DISTINCT * FROM director_mapping) USING (name_id)"""
 JOIN_DATE_LOOKUP = """
 SELECT movie_id, dense_rank() OVER (ORDER BY date_published) AS dim_date_id FROM movies"""
 JOIN_STAR = f"""
