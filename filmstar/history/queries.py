@@ -4,47 +4,59 @@ Each query starts its tables from the catalogue in a new database in shared scra
 then applies a stored feed to them in the order in which it arrived.
 """
 
-from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmstar.history import ratings
+from filmstar.history import past_dashboard, ratings
 from filmstar.history.dimensions import MovieHistory, PersonHistory, extend_date_dimension
 from filmstar.history.merges import CurrentMovies, DeliveredMovies
 from filmstar.plans.star import date_dimension
+from filmstar.runtime import run_concurrently
 from filmstar.schemas import CATALOGUE_DATE
-from filmstar.sources.feeds import arrival_batches
+from filmstar.sources.feeds import replay_feed
 from filmstar.sources.tables import read_catalogue, read_table, read_tables
 from filmstar.sources.warehouse import Warehouse
 
 HISTORY_RUNS = 2
 MERGE_BATCHES = 3
+PAST_DAYS = (date(2025, 2, 14), date(2025, 6, 30), date(2025, 12, 31))
 
 
-def _deliver(feed: DataFrame, count: int, apply: Callable[[int, DataFrame], None]) -> None:
-    """Apply a feed in batches. Delivery is at least once, so the last batch comes a second time."""
-    batches = list(enumerate(arrival_batches(feed, count)))
-    for number, arrived in [*batches, batches[-1]]:
-        apply(number, arrived)
+def _film_history(warehouse: Warehouse, data_dir: str) -> MovieHistory:
+    *catalogue, changes = read_tables(warehouse.spark, data_dir, "movies", "genres", "movie_changes")
+    history = MovieHistory(warehouse, CATALOGUE_DATE)
+    history.create(*catalogue)
+    replay_feed(changes, HISTORY_RUNS, history.extend)
+    return history
+
+
+def _person_history(warehouse: Warehouse, data_dir: str) -> PersonHistory:
+    names = ("persons", "role_mapping", "director_mapping", "credit_changes")
+    *catalogue, changes = read_tables(warehouse.spark, data_dir, *names)
+    history = PersonHistory(warehouse, *catalogue, CATALOGUE_DATE)
+    history.create()
+    replay_feed(changes, HISTORY_RUNS, history.extend)
+    return history
 
 
 def scd2_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily type 2 history of the movie dimension, extending it run by run."""
-    movies, genres, changes = read_tables(spark, data_dir, "movies", "genres", "movie_changes")
-    history = MovieHistory(Warehouse.scratch(spark), CATALOGUE_DATE)
-    history.create(movies, genres)
-    _deliver(changes, HISTORY_RUNS, history.extend)
-    return history.table.read()
+    return _film_history(Warehouse.scratch(spark), data_dir).table.read()
 
 
 def scd2_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily type 2 history of people's role categories and directed films."""
-    names = ("persons", "role_mapping", "director_mapping", "credit_changes")
-    *catalogue, changes = read_tables(spark, data_dir, *names)
-    history = PersonHistory(Warehouse.scratch(spark), *catalogue, CATALOGUE_DATE)
-    history.create()
-    _deliver(changes, HISTORY_RUNS, history.extend)
-    return history.table.read()
+    return _person_history(Warehouse.scratch(spark), data_dir).table.read()
+
+
+def dashboard_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the six charts for three past days from the histories and the rating readings."""
+    warehouse = Warehouse.scratch(spark)
+    builds = [partial(build, warehouse, data_dir) for build in (_film_history, _person_history)]
+    sources = read_catalogue(spark, data_dir), read_table(spark, data_dir, "rating_updates")
+    return past_dashboard.dashboard_as_of(PAST_DAYS, *run_concurrently(spark, builds), *sources)
 
 
 def movie_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +64,7 @@ def movie_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     movies, changes = read_tables(spark, data_dir, "movies", "movie_changes")
     current = CurrentMovies(Warehouse.scratch(spark))
     current.create(movies)
-    _deliver(changes, MERGE_BATCHES, current.merge)
+    replay_feed(changes, MERGE_BATCHES, current.merge)
     return current.read()
 
 
@@ -61,7 +73,7 @@ def delivery_merge_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     movies, lines = read_tables(spark, data_dir, "movies", "stage_lines")
     delivered = DeliveredMovies(Warehouse.scratch(spark))
     delivered.create(movies)
-    _deliver(lines, 1, delivered.merge)
+    replay_feed(lines, 2, delivered.merge, arrival="delivery")
     return delivered.read()
 
 
@@ -80,7 +92,7 @@ def fact_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a weighted fact table and refresh its measures from the latest readings."""
     fact = ratings.WeightedFact(Warehouse.scratch(spark))
     fact.create(read_catalogue(spark, data_dir))
-    _deliver(read_table(spark, data_dir, "rating_updates"), 1, fact.refresh)
+    replay_feed(read_table(spark, data_dir, "rating_updates"), 1, fact.refresh)
     return fact.table.read()
 
 

@@ -4,6 +4,7 @@ The histories are stated by brute force: a whole snapshot for every day on which
 """
 
 from filmstar.plans.sql import (
+    ALL_CHARTS,
     CALENDAR_COLUMNS,
     CATALOGUE_STAR,
     MOVIE_COLUMNS,
@@ -12,6 +13,7 @@ from filmstar.plans.sql import (
     duration_band,
     income_band,
     rating_band,
+    star_over,
 )
 
 FILM_VERSIONS = f"""{ONE_ROW_PER_FILM},
@@ -85,6 +87,33 @@ SELECT name_id AS dim_person_id, category, movie_id AS starred_movie_id, min(day
        last(next_day ORDER BY day) AS valid_to, count(next_day) < count(*) AS is_current
 FROM runs GROUP BY name_id, category, movie_id, run"""
 
+
+def _dashboard_on(day: str) -> str:
+    return f"""(
+WITH {FILM_VERSIONS}, {CREDIT_VERSIONS}, {LAST_READINGS},
+past_movies AS (
+    SELECT * FROM versions WHERE changed_at::DATE <= '{day}'
+    QUALIFY op <> 'delete' AND row_number() OVER (
+        PARTITION BY movie_id ORDER BY changed_at DESC, change_id DESC) = 1),
+past_credits AS (
+    SELECT movie_id, name_id, category FROM credit_versions WHERE changed_at::DATE <= '{day}'
+    QUALIFY op <> 'delete' AND row_number() OVER (
+        PARTITION BY movie_id, name_id, category ORDER BY changed_at DESC, change_id DESC) = 1),
+past_role_mapping AS (SELECT * FROM past_credits WHERE category IS NOT NULL),
+past_director_mapping AS (SELECT movie_id, name_id FROM past_credits WHERE category IS NULL),
+past_readings AS (
+    SELECT movie_id, avg_rating, total_votes, median_rating FROM complete_readings
+    WHERE rated_at::DATE <= '{day}'
+    QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY rated_at DESC, update_id DESC) = 1),
+past_ratings AS (
+    SELECT * FROM past_readings
+    UNION ALL SELECT * FROM ratings ANTI JOIN past_readings USING (movie_id)),
+past_persons AS (FROM persons), past_genres AS (FROM genres), {star_over("past_")}, {ALL_CHARTS}
+SELECT DATE '{day}' AS as_of, * FROM charts)"""
+
+
+DASHBOARD_AS_OF = " UNION ALL ".join(map(_dashboard_on, ["2025-02-14", "2025-06-30", "2025-12-31"]))
+
 MOVIE_CHANGES_MERGE = f"""
 WITH {FILM_VERSIONS}
 SELECT movie_id, {MOVIE_COLUMNS}, change_id AS last_change_id FROM final_films"""

@@ -4,13 +4,17 @@ Queries that store tables do so in a new database in shared scratch space.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstar.plans import dashboard, film_grain, refresh, star
+from filmstar.plans.corrections import CorrectableStaging
+from filmstar.plans.reconciliation import star_differences
+from filmstar.plans.references import ReferenceCheckedStaging
 from filmstar.plans.staging import StrictStaging, TolerantStaging, lines_of
-from filmstar.runtime import scratch_folder
+from filmstar.runtime import run_concurrently, scratch_folder
 from filmstar.schemas import (
     CATALOGUE_DATE,
     DIRECTOR_MAPPING,
@@ -21,7 +25,8 @@ from filmstar.schemas import (
     ROLE_MAPPING,
     SourceTable,
 )
-from filmstar.sources.stage import deliver, read_stage
+from filmstar.sources.feeds import replay_feed
+from filmstar.sources.stage import deliver
 from filmstar.sources.tables import read_catalogue, read_table, read_tables
 from filmstar.sources.warehouse import Warehouse
 
@@ -46,7 +51,7 @@ def catalogue_star(spark: SparkSession, data_dir: str) -> star.DerivedStar:
 def _load(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
     staging = StrictStaging(Warehouse.scratch(spark), [table])
     staging.reset()
-    staging.load(read_stage(spark, delivered_stage(spark, data_dir, table)))
+    staging.copy_from(delivered_stage(spark, data_dir, table))
     return staging.rows(table)
 
 
@@ -88,6 +93,22 @@ def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.quarantined()
 
 
+def quarantine_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage corrected lines in place of quarantined ones, and say what became of each line."""
+    staging = CorrectableStaging(Warehouse.scratch(spark))
+    staging.create(read_table(spark, data_dir, "stage_lines"))
+    replay_feed(read_table(spark, data_dir, "line_corrections"), 3, staging.correct)
+    return staging.outcomes()
+
+
+def load_deferred_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries in turn, and list the lines that had to wait for a film or person."""
+    staging = ReferenceCheckedStaging(Warehouse.scratch(spark))
+    staging.create(*read_tables(spark, data_dir, "movies", "persons"))
+    replay_feed(read_table(spark, data_dir, "stage_lines"), 3, staging.load, arrival="delivery")
+    return staging.held_back()
+
+
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole warehouse on the delivered files and list the tables it wrote and kept."""
     stage_folder, database = delivered_stage(spark, data_dir), Warehouse.scratch(spark).database
@@ -117,6 +138,19 @@ def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.fact_by_year(restarted)
 
 
+def star_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the star of all deliveries with that of the first half of the year."""
+
+    def star_of(lines: DataFrame) -> star.StoredStar:
+        stage, database = scratch_folder(spark), Warehouse.scratch(spark).database
+        deliver(lines, stage)
+        return star.StoredStar(refresh.refresh_warehouse(spark, stage, database, CATALOGUE_DATE))
+
+    lines = read_table(spark, data_dir, "stage_lines")
+    builds = [partial(star_of, lines.where(F.col("delivery") < MID_YEAR)), partial(star_of, lines)]
+    return star_differences(*run_concurrently(spark, builds))
+
+
 def files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the delivered files through the stored star to the rows of all six charts."""
     stage_folder, database = delivered_stage(spark, data_dir), Warehouse.scratch(spark).database

@@ -127,7 +127,7 @@ staged_role_mapping AS (
     FROM loaded WHERE file_name = 'role_mappingg.csv')"""
 
 
-def _star(source: str) -> str:
+def star_over(source: str) -> str:
     """The five star tables and six charts over the tables whose names begin with ``source``."""
     return f"""
 dim_movie AS (
@@ -167,7 +167,8 @@ people_by_age AS (
     FROM dim_person GROUP BY 1),
 movies_per_year AS (
     SELECT *, row_number() OVER (ORDER BY year) AS position
-    FROM (SELECT year(date_published) AS year, count(*) AS movie_count FROM dim_movie GROUP BY 1)),
+    FROM (SELECT year, count(*) AS movie_count
+          FROM dim_movie JOIN dim_date ON date = date_published GROUP BY 1)),
 genre_income_rating AS (
     SELECT *, row_number() OVER (ORDER BY avg_income DESC NULLS FIRST, genre) AS position
     FROM (SELECT genre, {exact_mean("worldwide_gross_income")} AS avg_income,
@@ -185,8 +186,8 @@ duration_vs_rating AS (
     FROM fact_movie JOIN dim_movie USING (dim_movie_id) QUALIFY position <= 10)"""
 
 
-CATALOGUE_STAR = _star("")
-STAGED_STAR = f"{STAGED_TABLES}, {_star('staged_')}"
+CATALOGUE_STAR = star_over("")
+STAGED_STAR = f"{STAGED_TABLES}, {star_over('staged_')}"
 
 
 def _chart(name: str) -> str:
@@ -240,8 +241,7 @@ SELECT year, rating_score, count(*) AS n_rows, count(DISTINCT fact_movie_id) AS
 FROM fact_movie JOIN dim_date ON dim_date_id = dim_dateId
 GROUP BY year, rating_score"""
 
-FILES_TO_DASHBOARD = f"""
-WITH {STAGED_STAR},
+ALL_CHARTS = """
 charts(report, position, label, amount, avg_income, avg_rating) AS (
     SELECT 'genre_income_rating', position, genre, NULL, avg_income, avg_rating
     FROM genre_income_rating
@@ -254,8 +254,98 @@ charts(report, position, label, amount, avg_income, avg_rating) AS (
     UNION ALL SELECT 'top_directors', position, director_name, movie_count, NULL, avg_rating
               FROM top_directors
     UNION ALL SELECT 'duration_vs_rating', position, title, duration, NULL, avg_rating
-              FROM duration_vs_rating)
-SELECT * FROM charts"""
+              FROM duration_vs_rating)"""
+
+FILES_TO_DASHBOARD = f"WITH {STAGED_STAR}, {ALL_CHARTS} SELECT * FROM charts"
+
+# Every row of a star as text, without and with its date and time ids.
+_STAR_ROWS = f"""{STAGED_STAR},
+star_rows(table_name, entity, content, ids) AS (
+    SELECT 'dim_movie', dim_movie_id, to_json(t)::VARCHAR, []::BIGINT[] FROM dim_movie t
+    UNION ALL SELECT 'dim_person', dim_person_id, to_json(t)::VARCHAR, [] FROM dim_person t
+    UNION ALL SELECT 'dim_date', date::VARCHAR, '', [dim_date_id] FROM dim_date
+    UNION ALL SELECT 'dim_time', "timestamp"::VARCHAR, '', [dim_time_id] FROM dim_time
+    UNION ALL SELECT 'fact_movie', fact_movie_id,
+                     concat_ws(' ', avg_rating, total_votes, median_rating, person_id),
+                     [dim_dateId, dim_timeId]
+              FROM fact_movie)
+SELECT *, row_number() OVER (PARTITION BY table_name, entity, content, ids) AS copy,
+       row_number() OVER (PARTITION BY table_name, entity, content) AS like_copy
+FROM star_rows"""
+
+STAR_REFRESH_DIFF = f"""
+WITH early AS (SELECT * FROM stage_lines WHERE delivery < '2025-07-01'),
+earlier AS MATERIALIZED (WITH stage_lines AS (FROM early), {_STAR_ROWS}),
+later AS MATERIALIZED (WITH {_STAR_ROWS}),
+marks(table_name, entity, mark) AS (
+    SELECT table_name, entity, 'old' FROM earlier
+    UNION ALL SELECT table_name, entity, 'new' FROM later
+    UNION ALL SELECT table_name, entity, 'equal'
+              FROM earlier JOIN later USING (table_name, entity, content, ids, copy)
+    UNION ALL SELECT table_name, entity, 'alike'
+              FROM earlier JOIN later USING (table_name, entity, content, like_copy)),
+counted AS (
+    SELECT table_name, entity, count(*) FILTER (mark = 'old') AS old_rows,
+           count(*) FILTER (mark = 'new') AS new_rows,
+           count(*) FILTER (mark = 'equal') AS n_unchanged, count(*) FILTER (mark = 'alike') AS n
+    FROM marks GROUP BY ALL)
+SELECT * EXCLUDE (n), n - n_unchanged AS n_renumbered, old_rows - n AS n_removed,
+       new_rows - n AS n_added
+FROM counted WHERE n_renumbered + n_removed + n_added > 0"""
+
+QUARANTINE_RELOAD = f"""
+WITH {JUDGED_LINES},
+corrections AS (SELECT DISTINCT * FROM line_corrections),
+as_lines AS (
+    SELECT correction_id AS line_id, delivery, file_name, c.line
+    FROM corrections c LEFT JOIN stage_lines USING (line_id)),
+verdicts AS (WITH stage_lines AS (FROM as_lines), {JUDGED_LINES} FROM judged),
+best AS (
+    SELECT c.line_id, correction_id, reason, f
+    FROM corrections c JOIN verdicts v ON v.line_id = correction_id
+    QUALIFY row_number() OVER (
+        PARTITION BY c.line_id
+        ORDER BY reason IS NULL DESC, corrected_at DESC, correction_id DESC) = 1),
+outcomes AS (
+    SELECT line_id, file_name,
+           CASE WHEN file_name IS NULL THEN 'unknown_line'
+                WHEN j.reason IS NULL THEN 'already_staged'
+                WHEN correction_id IS NOT NULL AND b.reason IS NULL THEN 'reloaded'
+                ELSE 'quarantined' END AS status,
+           IF(j.reason IS NULL, NULL, correction_id) AS correction_id,
+           IF(status = 'quarantined', coalesce(b.reason, j.reason), NULL) AS reason,
+           CASE status WHEN 'reloaded' THEN b.f WHEN 'already_staged' THEN j.f END AS texts
+    FROM judged j FULL JOIN best b USING (line_id)
+    WHERE j.reason IS NOT NULL OR b.correction_id IS NOT NULL)
+SELECT line_id, file_name, status, correction_id, reason, (texts IS NOT NULL)::BIGINT AS n_staged,
+       [CASE kinds[i] WHEN 'i' THEN try_cast(t AS BIGINT)::VARCHAR
+                      WHEN 'r' THEN try_cast(t AS DECIMAL(3, 1))::VARCHAR ELSE t END
+        FOR t, i IN texts] AS staged_values
+FROM outcomes LEFT JOIN layouts USING (file_name)"""
+
+LOAD_DEFERRED_REFERENCES = f"""
+WITH {JUDGED_LINES},
+good AS (SELECT * FROM judged WHERE reason IS NULL),
+known(source, id, since) AS (
+    SELECT file_name, id, min(delivery)
+    FROM (SELECT file_name, f[1] AS id, delivery FROM good
+          UNION ALL SELECT 'moviee.csv', movie_id, DATE '0001-01-01' FROM movies
+          UNION ALL SELECT 'namess.csv', name_id, DATE '0001-01-01' FROM persons)
+    GROUP BY ALL),
+needs AS (
+    SELECT line_id, delivery, file_name, f[1] AS movie_id,
+           IF(file_name = 'genree.csv', NULL, f[2]) AS name_id,
+           coalesce(m.since, 'infinity') AS film_from,
+           IF(file_name = 'genree.csv', delivery, coalesce(p.since, 'infinity')) AS person_from
+    FROM good
+    LEFT JOIN known m ON m.source = 'moviee.csv' AND m.id = f[1]
+    LEFT JOIN known p ON p.source = 'namess.csv' AND p.id = f[2]
+    WHERE file_name IN ('genree.csv', 'director_mappingg.csv', 'role_mappingg.csv'))
+SELECT * EXCLUDE (film_from, person_from),
+       CASE WHEN film_from <= delivery THEN 'person' WHEN person_from <= delivery THEN 'movie'
+            ELSE 'both' END AS missing,
+       nullif(greatest(film_from, person_from), DATE 'infinity') AS admitted_on
+FROM needs WHERE greatest(film_from, person_from) > delivery"""
 
 CLOCK_DIMENSION = """
 SELECT row_number() OVER (ORDER BY rated_at) AS dim_time_id, rated_at AS "timestamp",

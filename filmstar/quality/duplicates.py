@@ -12,26 +12,38 @@ from filmstar.runtime import materialize
 
 def duplicate_movie_pairs(movies: DataFrame, max_edits: int = 2) -> DataFrame:
     """All pairs of film ids with the same date and duration and nearly the same title."""
-    entries = movies.select(
-        F.col("movie_id").alias("id"),
-        F.struct("date_published", "duration").alias("block"),
-        normalised("title").alias("text"),
-    )
-    return close_pairs(entries, max_edits).toDF("movie_id_a", "movie_id_b", "distance")
+    return close_pairs(_film_entries(movies), max_edits).toDF("movie_id_a", "movie_id_b", "distance")
 
 
-def duplicate_person_clusters(persons: DataFrame) -> DataFrame:
-    """Every person id with its cluster: the ids that stand for the same person.
+def retired_film_ids(movies: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Each film id that a chain of such pairs joins to a lesser one, with the least of them.
 
-    Ids are linked by an equal birth date and names at most one edit apart, and a cluster is
-    whatever chains of links connect. Namesakes with another or no birth date stay apart.
+    Ids with equal entries are linked to the least of them, so copies are never paired.
     """
+    entries = _film_entries(movies)
+    copies = HotKeys.find(entries, "block", "text")
+    entries = materialize(copies.with_totals(entries, least=F.min("id")))
+    close = close_pairs(entries.where("id = least").drop("least"), max_edits)
+    return connected_components(entries.select("id", "least").union(close.drop("distance")))
+
+
+def retired_person_ids(persons: DataFrame) -> DataFrame:
+    """Each person id that is not the least of its cluster, with the one that is."""
     entries = persons.where("date_of_birth IS NOT NULL").select(
         F.col("name_id").alias("id"),
         F.col("date_of_birth").alias("block"),
         normalised("name").alias("text"),
     )
-    followers = connected_components(one_edit_links(entries)).toDF("name_id", "cluster_id")
+    return connected_components(one_edit_links(entries))
+
+
+def duplicate_person_clusters(persons: DataFrame) -> DataFrame:
+    """Every person id with its cluster: the ids that stand for the same person.
+
+    Ids are linked by an equal birth date and names at most one edit apart, and a cluster is
+    whatever chains of links connect. Namesakes with another or no birth date stay apart.
+    """
+    followers = retired_person_ids(persons).toDF("name_id", "cluster_id")
     members = (
         persons.select("name_id")
         .distinct()
@@ -65,3 +77,11 @@ def label_variants(movies: DataFrame, genres: DataFrame, role_mapping: DataFrame
         .where("variant != usual")
         .drop("label")
     )
+
+
+def _film_entries(movies: DataFrame) -> DataFrame:
+    return movies.select(
+        F.col("movie_id").alias("id"),
+        F.struct("date_published", "duration").alias("block"),
+        normalised("title").alias("text"),
+    )

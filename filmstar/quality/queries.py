@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmstar.quality import duplicates, fanout, keys, profile, rules
+from filmstar.quality import duplicates, fanout, keys, merging, profile, rules
 from filmstar.schemas import CATALOGUE_DATE
 from filmstar.sources.tables import read_catalogue, read_table, read_tables
+from filmstar.sources.warehouse import Warehouse
 
 
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,13 @@ def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_person_clusters(read_table(spark, data_dir, "persons"))
 
 
+def deduplicated_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the double entries of films and people, and list the rows that are left."""
+    warehouse = Warehouse.scratch(spark)
+    merging.merge_double_entries(warehouse, read_catalogue(spark, data_dir))
+    return merging.merged_rows(warehouse)
+
+
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spellings that split one company, genre or role category on the charts."""
     tables = read_tables(spark, data_dir, "movies", "genres", "role_mapping")

@@ -127,6 +127,37 @@ reach(name_id, other) AS (
     UNION SELECT name_id, id_b FROM reach JOIN links ON id_a = other)
 SELECT name_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY name_id"""
 
+DEDUPLICATED_CATALOGUE = f"""
+WITH RECURSIVE film_pairs AS MATERIALIZED ({DUPLICATE_MOVIE_PAIRS}),
+film_links(one, other) AS (
+    SELECT movie_id_a, movie_id_b FROM film_pairs
+    UNION SELECT movie_id_b, movie_id_a FROM film_pairs),
+film_reach(movie_id, reached) AS (
+    SELECT one, one FROM film_links
+    UNION SELECT movie_id, other FROM film_reach JOIN film_links ON one = reached),
+film_ids AS (SELECT movie_id, min(reached) AS film FROM film_reach GROUP BY 1),
+person_ids AS MATERIALIZED ({DUPLICATE_PERSON_CLUSTERS}),
+kept(table_name, movie_id, name_id, label, rating, n_source_rows) AS (
+    SELECT 'ratings', coalesce(film, movie_id), NULL::VARCHAR, NULL::VARCHAR,
+           max(struct_pack(total_votes, avg_rating, median_rating)), count(*)
+    FROM ratings LEFT JOIN film_ids USING (movie_id) GROUP BY 2
+    UNION ALL
+    SELECT 'movies', coalesce(film, movie_id), NULL,
+           max(title) FILTER (coalesce(film, movie_id) = movie_id), NULL, count(*)
+    FROM movies LEFT JOIN film_ids USING (movie_id) GROUP BY 2
+    UNION ALL
+    SELECT 'persons', NULL, cluster_id, max(name) FILTER (cluster_id = name_id), NULL, count(*)
+    FROM persons JOIN person_ids USING (name_id) GROUP BY 3
+    UNION ALL
+    SELECT source, coalesce(film, movie_id), coalesce(cluster_id, name_id), label, NULL, count(*)
+    FROM (SELECT 'role_mapping' AS source, movie_id, name_id, category AS label FROM role_mapping
+          UNION ALL SELECT 'director_mapping', movie_id, name_id, NULL FROM director_mapping
+          UNION ALL SELECT 'genres', movie_id, NULL, genre FROM genres)
+    LEFT JOIN film_ids USING (movie_id) LEFT JOIN person_ids USING (name_id) GROUP BY 1, 2, 3, 4)
+SELECT table_name, movie_id, name_id, label, rating.avg_rating, rating.total_votes,
+       rating.median_rating, n_source_rows
+FROM kept"""
+
 LABEL_VARIANTS = """
 WITH spellings(column_name, variant, n_rows) AS (
     SELECT 'production_company', production_company, count(*) FROM movies GROUP BY 2

@@ -10,7 +10,7 @@ from random import Random
 FILMS = [f"m{number}" for number in range(30)] + ["M1", "", "x1"]
 PEOPLE = [f"p{number}" for number in range(36)] + ["P1", "", "x1"]
 
-TITLES = ["Alpha", " alpha ", "ALPHAS", "Al  pha", "Älpha", "älpha", "Beta; Two", "😀", "😁b", ""]
+TITLES = ["Alpha", " alpha ", "ALPHAS", "Al  pha", "Älpha", "a\u0308lpha", "Beta; Two", "😀", "😁b", ""]
 NAMES = ["Ann Lee", "ann  lee", "Anna Lee", "Anna Leen", "Hanna Leen", "Bo Kim", "Во Kim", "�", "😀"]
 DATES = [date(1, 1, 1), date(1582, 10, 10), date(1999, 12, 31), date(2017, 1, 1), date(2020, 2, 29)]
 BIRTHS = [None, date(1959, 12, 31), date(1960, 1, 1), date(1995, 6, 1), date(2030, 1, 1)]
@@ -59,7 +59,7 @@ SPOILT_LINES = {
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """All ten tables, drawn from few values so that nearly everything collides with something."""
+    """All tables, drawn from few values so that nearly everything collides with something."""
     random = Random(seed)
     pick = random.choice
 
@@ -110,7 +110,13 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "rating_updates": [(n, film(), *with_gaps(measures()), *times()) for n in range(120)],
     }
     tables = {name: rows + random.sample(rows, 8) for name, rows in (catalogue | feeds).items()}
-    return tables | {"stage_lines": _stage_lines(catalogue, random)}
+    lines = _stage_lines(catalogue, random)
+    corrections = []
+    for n in range(60):
+        line_id, _, file_name, _ = pick([*lines[-25:], (-1, None, "moviee.csv", None)])
+        alike = [line for _, _, name, line in lines if name == file_name]
+        corrections.append((n, line_id, pick(pick([alike, alike[-3:]])), *times()))
+    return tables | {"stage_lines": lines, "line_corrections": corrections + corrections[:8]}
 
 
 def _stage_lines(catalogue: dict[str, list[tuple]], random: Random) -> list[tuple]:

@@ -45,6 +45,13 @@ TABLES = {
     "director_mapping": {"movie_id": _TEXT, "name_id": _TEXT},
     "role_mapping": _CREDIT,
     "stage_lines": {"line_id": _INTEGER, "delivery": _DATE, "file_name": _TEXT, "line": _TEXT},
+    "line_corrections": {
+        "correction_id": _INTEGER,
+        "line_id": _INTEGER,
+        "line": _TEXT,
+        "corrected_at": _MOMENT,
+        "received_at": _MOMENT,
+    },
     "movie_changes": {
         "change_id": _INTEGER,
         "movie_id": _TEXT,
@@ -75,7 +82,7 @@ def data_folder(scale: str) -> str:
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
-    """Write all ten tables to ``folder``; those that are not given are empty."""
+    """Write all tables to ``folder``; those that are not given are empty."""
     for name, columns in TABLES.items():
         rows = [dict(zip(columns, row, strict=True)) for row in tables.pop(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet")
