@@ -25,7 +25,8 @@ PAST_DAYS = (date(2025, 2, 14), date(2025, 6, 30), date(2025, 12, 31))
 
 
 def _film_history(warehouse: Warehouse, data_dir: str) -> MovieHistory:
-    *catalogue, changes = read_tables(warehouse.spark, data_dir, "movies", "genres", "movie_changes")
+    names = ("movies", "genres", "movie_changes")
+    *catalogue, changes = read_tables(warehouse.spark, data_dir, *names)
     history = MovieHistory(warehouse, CATALOGUE_DATE)
     history.create(*catalogue)
     replay_feed(changes, HISTORY_RUNS, history.extend)

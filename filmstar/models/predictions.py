@@ -59,7 +59,7 @@ class FilmModel(ABC):
 
     @abstractmethod
     def _report(self, scored: DataFrame) -> DataFrame:
-        """The result, from the held-out examples with a ``prediction``; null if nothing is known."""
+        """The result, from the held-out examples with a ``prediction``, which may be null."""
 
 
 class RatingModel(FilmModel):

@@ -18,7 +18,8 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
     which should be stored, has few enough rows, the hashes of its keys are broadcast to filter the
     table as it is scanned.
     """
-    if has_few_rows(table) or not fits_broadcast(table.sparkSession, _BYTES_PER_KEY * batch.count()):
+    spark = table.sparkSession
+    if has_few_rows(table) or not fits_broadcast(spark, _BYTES_PER_KEY * batch.count()):
         return table
     hashes = batch.select(F.xxhash64(*key).alias("_key_hash")).distinct()
     return table.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_key_hash"), "semi")

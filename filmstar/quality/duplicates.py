@@ -12,7 +12,8 @@ from filmstar.runtime import materialize
 
 def duplicate_movie_pairs(movies: DataFrame, max_edits: int = 2) -> DataFrame:
     """All pairs of film ids with the same date and duration and nearly the same title."""
-    return close_pairs(_film_entries(movies), max_edits).toDF("movie_id_a", "movie_id_b", "distance")
+    pairs = close_pairs(_film_entries(movies), max_edits)
+    return pairs.toDF("movie_id_a", "movie_id_b", "distance")
 
 
 def retired_film_ids(movies: DataFrame, max_edits: int = 2) -> DataFrame:

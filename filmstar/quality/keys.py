@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 from filmstar.schemas import SOURCE_TABLES, SourceTable
 from filmstar.sources.tables import Catalogue
 
+# Rows with more columns than this beside their key are told apart by a 128-bit fingerprint.
+_MOST_SHUFFLED_COLUMNS = 3
+
 
 def primary_key_audit(catalogue: Catalogue) -> DataFrame:
     """Every key value that several rows share; ``n_versions`` is 1 if they are mere repeats."""
 
     def versions(table: SourceTable) -> DataFrame:
         key_1, key_2 = (*table.primary_key, "NULL")[:2]
+        others = table.columns[len(table.primary_key) :]
+        if len(others) > _MOST_SHUFFLED_COLUMNS:
+            # A hash passes over nulls, so it is also told where they are.
+            values = [*others, *map(F.isnull, others)]
+            others = [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
         return (
             catalogue.table(table.name)
-            .groupBy(*table.columns)
+            .groupBy(*table.primary_key, *others)
             .count()
             .selectExpr(
                 f"'{table.name}' AS table_name",

@@ -57,7 +57,8 @@ def merged_rows(warehouse: Warehouse) -> DataFrame:
         rows = warehouse.table(table.name).withColumn("table_name", F.lit(table.name))
         return rows.withColumnsRenamed(dict.fromkeys(_LABELS & {*table.columns}, "label"))
 
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(listed, SOURCE_TABLES))
+    stacked = partial(DataFrame.unionByName, allowMissingColumns=True)
+    rows = reduce(stacked, map(listed, SOURCE_TABLES))
     return rows.select("table_name", *SURVIVORS, "label", *RATING_MEASURES, "n_source_rows")
 
 

@@ -1,7 +1,7 @@
 """The stage: the folder in which delivered text files wait to be loaded.
 
-Files lie directly in the stage or in one folder per delivery. A file that is too large to be written
-in one piece is a folder of parts. All of these may stand side by side::
+Files lie directly in the stage or in one folder per delivery. A file that is too large to be
+written in one piece is a folder of parts. All of these may stand side by side::
 
     moviee.csv
     namess.csv/part-00000.txt
@@ -19,6 +19,8 @@ from filmstar.sources.delimited import ends_inside_quotes
 
 FILE = ["delivery", "file_name"]
 
+_DELIVERY_FOLDER = "delivery=____-__-__/"
+
 # A line feed inside a line would cut it in two, and readers drop a leading byte order mark. So
 # ``deliver`` escapes both, in parts that it puts under a folder of this name.
 _ESCAPED = ("lines", "escaped")
@@ -38,11 +40,13 @@ def read_stage(
     if file_format.header_lines or file_format.multi_line:
         lines = materialize(_records(lines, file_format))
 
-    path = F.expr("path")
-    delivery = F.when(path.like("delivery=____-__-__/%"), F.substring(path, 10, 10).try_cast("date"))
-    name = F.substring_index(F.substr(path, F.when(delivery.isNull(), 1).otherwise(21)), "/", 1)
+    path = F.col("path")
+    day = F.substring(path, len("delivery=") + 1, len("yyyy-MM-dd")).try_cast("date")
+    delivery = F.when(path.like(f"{_DELIVERY_FOLDER}%"), day)
+    skipped = F.when(delivery.isNull(), 0).otherwise(len(_DELIVERY_FOLDER))
+    name = F.substring_index(F.substr(path, skipped + 1), "/", 1)
     # A path is percent-encoded, and a name that Spark wrote as a partition value is so once more.
-    partition_value = F.coalesce(_decoded(_decoded(F.substr(name, F.lit(11)))), name)
+    partition_value = F.coalesce(_decoded(_decoded(F.substring_index(name, "=", -1))), name)
     unescaped = F.col("line")
     for character, code in reversed(_ESCAPES.items()):
         unescaped = F.replace(unescaped, F.lit(code), F.lit(character))

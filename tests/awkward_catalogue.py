@@ -10,7 +10,8 @@ from random import Random
 FILMS = [f"m{number}" for number in range(30)] + ["M1", "", "x1"]
 PEOPLE = [f"p{number}" for number in range(36)] + ["P1", "", "x1"]
 
-TITLES = ["Alpha", " alpha ", "ALPHAS", "Al  pha", "Älpha", "a\u0308lpha", "Beta; Two", "😀", "😁b", ""]
+TITLES = ["Alpha", " alpha ", "ALPHAS", "Al  pha", "Älpha", "a\u0308lpha"]
+TITLES += ["Beta; Two", "😀", "😁b", ""]
 NAMES = ["Ann Lee", "ann  lee", "Anna Lee", "Anna Leen", "Hanna Leen", "Bo Kim", "Во Kim", "�", "😀"]
 DATES = [date(1, 1, 1), date(1582, 10, 10), date(1999, 12, 31), date(2017, 1, 1), date(2020, 2, 29)]
 BIRTHS = [None, date(1959, 12, 31), date(1960, 1, 1), date(1995, 6, 1), date(2030, 1, 1)]

@@ -78,7 +78,7 @@ def test_foreign_key_audit(answer):
 def test_every_person_row_is_listed_with_each_directed_film(answer):
     found = answer(
         "join_left",
-        persons=[person("p1"), person("p1", born=PUBLISHED), person("p2", "Bo"), person("p2", "Bo")],
+        persons=[person("p1"), person("p1", born=PUBLISHED), *2 * [person("p2", "Bo")]],
         director_mapping=[("m1", "p1"), ("m1", "p1"), ("m2", "p1"), ("m3", "p9")],
     )
     assert_same_rows(found, 2 * [("p1", "Ann", "m1"), ("p1", "Ann", "m2"), ("p2", "Bo", None)])
@@ -136,8 +136,8 @@ def test_a_merged_film_is_compared_with_its_starting_row(spark, warehouse):
     first = {"new": "Beta", "restored": "Beta", "changed": "Beta"}
     for batch, titles in enumerate([first, first | {"restored": "Alpha"}]):
         lines = [
-            (10 * batch + n, day(batch + 1), "moviee.csv", f"{film};{title};2020;{PUBLISHED};90;;;;")
-            for n, (film, title) in enumerate(titles.items())
+            (10 * batch + n, day(batch + 1), "moviee.csv", f"{film};{name};2020;{PUBLISHED};90;;;;")
+            for n, (film, name) in enumerate(titles.items())
         ]
         delivered.merge(batch, frame(spark, lines, FEED_SCHEMAS["stage_lines"]))
     assert sorted(rows_of(delivered.read().select("movie_id", "title", "action"))) == [

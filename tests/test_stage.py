@@ -89,7 +89,8 @@ def test_quoted_fields_run_across_lines_and_splits(spark, tmp_path, line_end):
     stage = write_files(tmp_path, {"x.csv": line_end.join(['"open header', *records, ""])})
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    lines = read_stage(session, stage, FileFormat(line_end=line_end, header_lines=1, multi_line=True))
+    file_format = FileFormat(line_end=line_end, header_lines=1, multi_line=True)
+    lines = read_stage(session, stage, file_format)
     assert sorted(line for *_, line in rows_of(lines)) == sorted(records)
 
 
