@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 _CHARACTER_BITS = 21
 _SPACE = ord(" ")
 _SLICE_BYTES = 2**20
+_CHARACTERS_PER_STEP = 2**17
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "margin": pa.float64()})
 
 
@@ -127,12 +128,24 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a text in ascending order, and how often each occurs."""
     points = code_points(f" {unicodedata.normalize('NFC', text).lower()} ")
+    grams, counts = _count_from(points, 0)
+    for start in range(_CHARACTERS_PER_STEP, len(points), _CHARACTERS_PER_STEP):
+        more_grams, more_counts = _count_from(points, start)
+        grams, merged = np.unique(np.append(grams, more_grams), return_inverse=True)
+        counts = np.bincount(merged, np.append(counts, more_counts)).astype(np.int64)
+    return grams, counts
+
+
+def _count_from(points: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that begin in one step, which bounds the memory for a text of any size."""
+    points, step = points[start : start + _CHARACTERS_PER_STEP + 2], slice(_CHARACTERS_PER_STEP)
     is_letter = np.strings.isalpha(points.view("<U1"))
     ones = np.where(is_letter, points, _SPACE).astype(np.int64)
     twos = ones[:-1] << _CHARACTER_BITS | ones[1:]
     threes = twos[:-1] << _CHARACTER_BITS | ones[2:]
-    in_words = ones[is_letter], twos[is_letter[:-1] | is_letter[1:]], threes[is_letter[1:-1]]
-    return np.unique(np.concatenate(in_words), return_counts=True)
+    in_words = is_letter, is_letter[:-1] | is_letter[1:], is_letter[1:-1]
+    grams = [of_size[step][wanted[step]] for of_size, wanted in zip((ones, twos, threes), in_words)]
+    return np.unique(np.concatenate(grams), return_counts=True)
 
 
 def _as_number(gram: str) -> int:
