@@ -57,10 +57,9 @@ def drop_near_duplicates(
     Of several rows with that id the first in JSON order stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(documents, shingle_words, radius)
-    keepers = groups.where("doc_id = component_id").select("doc_id")
-    rows = documents.select("doc_id", carried(documents))
-    kept = _one_row_per_id(rows).join(keepers, "doc_id", "semi")
-    return handed_back(kept.unionByName(rows.where("doc_id IS NULL")))
+    dropped = Lookup.of(groups.where("doc_id != component_id").select("doc_id"))
+    rows = _one_row_per_id(documents.select("doc_id", carried(documents)))
+    return handed_back(dropped.join_to(rows, "doc_id", "anti"))
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
