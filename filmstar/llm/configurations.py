@@ -18,11 +18,11 @@ Configuration = tuple[int, ...]
 
 # How sharply usage falls with a configuration's lack of worth. Raising it by degrees lets the
 # weights travel far at first and settle precisely in the end.
-_FIRST_SCHEDULE = np.geomspace(16, 16_384, 24)
-_REFINING_SCHEDULE = np.geomspace(1_024, 16_384, 5)
+_FIRST_SCHEDULE = np.geomspace(256, 4_096, 30)
+_REFINING_SCHEDULE = np.geomspace(2_048, 4_096, 5)
 _UPDATES_PER_PRICING = 20
 _ROUNDING_PASSES = 10
-_NEGLIGIBLE_SHARE = 1e-3
+_NEGLIGIBLE_SHARE = 1e-6
 
 
 def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
@@ -122,7 +122,7 @@ class _Pool:
 
 
 def best_configurations(prices: np.ndarray, demand: np.ndarray) -> list[Configuration]:
-    """For every length in demand, one piece of it with the dearest filling of the room it leaves."""
+    """For every length in demand, one piece of it and the dearest filling of the rest."""
     _, bundles = _knapsack(prices, demand)
     leaders = np.flatnonzero(demand)
     room = len(demand) - 1 - leaders
