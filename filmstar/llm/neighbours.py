@@ -160,7 +160,7 @@ class _Router:
         return first + draws % (last - first + 1)
 
     def route(self, query: np.ndarray, n_visits: int, k: int) -> pa.ListArray:
-        """The leaves to visit by their blocks: ``n_visits``, or more until they hold over k rows."""
+        """The leaves to visit, by block: ``n_visits``, or more until they hold over k rows."""
         visited, n_rows = defaultdict(list), 0
         for at, leaf in enumerate(self._tree.best_bin_first(query)):
             if at >= n_visits and n_rows > k:
@@ -221,7 +221,9 @@ class _Block:
             products[visitors, start:stop] = points[visitors] @ self._vectors[start:stop].T
         return products
 
-    def _exact_distances(self, points: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+    def _exact_distances(
+        self, points: np.ndarray, query: np.ndarray, row: np.ndarray
+    ) -> np.ndarray:
         squares = np.empty(len(row))
         for start, stop in runs(np.arange(len(row)) * points.shape[1] // _COMPONENTS_PER_STEP):
             gaps = points[query[start:stop]] - self._vectors[row[start:stop]]

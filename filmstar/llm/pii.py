@@ -48,7 +48,8 @@ def pseudonymize(
     """Rewrite ``text``, and list in ``kinds_column`` the kind of each value that was replaced.
 
     The kinds are email, iban, card, phone, ssn, ip and date. Lookalikes that fail their check, such
-    as a wrong check digit or the 30th of February, are left alone. Texts keep their length.
+    as a wrong check digit or the 30th of February, are left alone. Texts keep their length. Dates
+    are recognized in the four numeric layouts above, and names and street addresses not at all.
 
     A null text stays null and has no kinds. Each row is rewritten alone. Other columns are kept,
     unless one has the name of the list. The key derived from ``secret`` is part of the query plan,

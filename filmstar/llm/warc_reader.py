@@ -1,7 +1,8 @@
 """Reading WARC archives into whole records: segments reassembled and transfer framing undone.
 
 Files are parsed as streams. Only segmented records are shuffled, to bring together their parts,
-which may lie in any files and in any order.
+which may lie in any files and in any order. To spare all others that shuffle, the files are read
+twice. A whole record becomes one row and has to fit one.
 """
 
 import io

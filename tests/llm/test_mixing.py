@@ -43,15 +43,15 @@ def test_nested_mixes_take_what_a_sort_by_hash_would(cluster):
 def test_the_excess_of_full_sources_is_shared_out_again(spark):
     sizes = {"a": 10, "b": 100, "c": 290, "unweighted": 0, "empty": None, "negative": -5}
     documents = frame(spark, [(at, *item) for at, item in enumerate(sizes.items())], SIZED)
-    weights = frame(spark, [("a", 2.0), ("b", 0.5), ("b", 0.5), ("c", 1.0), ("empty", 1.0)], WEIGHTS)
-    mix = Mix.plan(documents, weights, budgets=[1.5, 9])
+    weights = [("a", 2.0), ("b", 0.5), ("b", 0.5), ("c", 1.0), ("empty", 1.0)]
+    mix = Mix.plan(documents, frame(spark, weights, WEIGHTS), budgets=[1.5, 9])
     for budget, for_c in ((1.5, 380.0), (9, 580.0)):
         targets = dict(rows_of(mix.count_copies(documents, budget).select("source", "target")))
         assert targets == dict.fromkeys(sizes, 0.0) | {"a": 20.0, "b": 200.0, "c": for_c}
 
 
 def test_weights_cycle_in_code_point_order(spark):
-    names = ["", "B", "a10", "a2", "￿", "😀", None]
+    names = ["", "B", "a10", "a2", "\uffff", "😀", None]
     sources = frame(spark, [(name,) for name in 2 * names], "source string")
     assert dict(rows_of(cycling_weights(sources, (3, 1, 2)))) == dict(zip(names, [3, 1, 2] * 3))
 

@@ -77,7 +77,8 @@ def test_odd_vectors_take_no_part(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf]]
     rows = [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (2, [3.0]), (None, [1.0, 1.0]), *enumerate(odd, 3)]
     vectors = with_clashing_columns(frame(spark, rows, VECTORS))
-    assert_same_rows(rows_of(nearest_neighbours(vectors, vectors)), [(1, 1, 2, 4.0), (2, 1, 1, 4.0)])
+    found = nearest_neighbours(vectors, vectors)
+    assert_same_rows(rows_of(found), [(1, 1, 2, 4.0), (2, 1, 1, 4.0)])
 
 
 def test_empty_tables_give_no_neighbours(spark):

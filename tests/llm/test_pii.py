@@ -59,7 +59,7 @@ def many_values() -> dict[str, list[str]]:
     return {
         "card": list(filter(passes_luhn, numbers)),
         "ip": [str(ipaddress.ip_address(random.randrange(2**32))) for _ in range(300)],
-        "date": [str(date(1900, 1, 1) + timedelta(day)) for day in (*range(0, 73_049, 199), 73_048)],
+        "date": [str(date(1900, 1, 1) + timedelta(n)) for n in (*range(0, 73_049, 199), 73_048)],
         "ssn": [f"{area:03}-99-0001" for area in range(1, 900) if area != 666],
     }
 

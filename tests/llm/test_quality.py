@@ -40,8 +40,9 @@ def test_violators_are_pooled():
 def test_sums_over_partitions_give_the_ridge_solution(cluster):
     points = np.random.default_rng(0).standard_normal((300, len(TextStatistics._fields)))
     marks = (np.abs(points[:, 0]) < 0.7).astype(int)
-    statistics = frame(cluster, [*enumerate(points.tolist())], "doc_id long, statistics array<double>")
-    model = fit_quality_model(statistics, frame(cluster, [*enumerate(marks)], LABELS), 20, ridge=0.5)
+    rows, labels = [*enumerate(points.tolist())], frame(cluster, [*enumerate(marks)], LABELS)
+    statistics = frame(cluster, rows, "doc_id bigint, statistics array<double>")
+    model = fit_quality_model(statistics, labels, n_features=20, ridge=0.5)
     design = model.features.of(pa.array(points.tolist()))
     expected = np.linalg.solve(design.T @ design + np.diag([0.5] * 20 + [0]), design.T @ marks)
     assert model.weights == pytest.approx(expected, abs=1e-5)

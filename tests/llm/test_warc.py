@@ -42,7 +42,10 @@ def segments(name: str, block: bytes, size: int, total: int | None = None) -> li
 @pytest.mark.parametrize(
     "body, payload",
     [
-        (b"3\r\nabc\r\nA;name=value\r\n\r\n0\r\n\r\nxyz\r\n0\r\nTrailer: 1\r\n\r\n", b"abc\r\n0\r\n\r\nxyz"),
+        (
+            b"3\r\nabc\r\nA;name=value\r\n\r\n0\r\n\r\nxyz\r\n0\r\nTrailer: 1\r\n\r\n",
+            b"abc\r\n0\r\n\r\nxyz",
+        ),
         (b"0\r\n\r\n", b""),
         (b"", b""),
         (b"3\r\nabc\r\n", None),
@@ -99,8 +102,8 @@ def test_segments_meet_across_files_and_damage_is_named(spark, tmp_path):
 def test_odd_pages_come_back_whole(cluster, tmp_path, chunk_bytes):
     tricky = "é😀\0\r\n\r\nWARC/1.1\r\n0\r\n"
     pages = [(n, f"http://example.com/{n}", tricky * 30) for n in range(12)]
-    pages += [(20, None, None), (21, "http://example.com/a b\r\nX: é", ""), (22, "u", tricky * 9_000)]
-    pages += [(None, "u", "no id"), (23, "u", "twice"), (23, "u", "twice")]
+    pages += [(20, None, None), (21, "http://example.com/a b\r\nX: é", "")]
+    pages += [(22, "u", tricky * 9_000), (None, "u", "no id"), *2 * [(23, "u", "twice")]]
     folder = str(tmp_path / "archives")
     rows = with_clashing_columns(frame(cluster, pages, PAGES))
     write_archives(rows, folder, least_revisit_bytes=1, segment_bytes=500, chunk_bytes=chunk_bytes)
@@ -115,7 +118,7 @@ def test_odd_pages_come_back_whole(cluster, tmp_path, chunk_bytes):
             for n, _, html in set(pages)
         ],
     )
-    files = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*/[!.]*.warc.gz"))
+    files = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*/*.warc.gz"))
     assert b"WARC-Target-URI: http://example.com/a%20b%0D%0AX:%20%C3%A9\r\n" in files
     assert files.count(b"WARC-Segment-Total-Length") == 2
 
