@@ -9,7 +9,13 @@ written in one piece is a folder of parts. All of these may stand side by side::
     delivery=2025-01-15/file_name=namess.csv/part-00000.txt
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from collections import defaultdict
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmstar.runtime import materialize
@@ -19,11 +25,9 @@ from filmstar.sources.delimited import ends_inside_quotes
 
 FILE = ["delivery", "file_name"]
 
-_DELIVERY_FOLDER = "delivery=____-__-__/"
-
 # A line feed inside a line would cut it in two, and readers drop a leading byte order mark. So
-# ``deliver`` escapes both, in parts that it puts under a folder of this name.
-_ESCAPED = ("lines", "escaped")
+# ``deliver`` escapes both, and says so by naming its folders of parts with this key.
+_ESCAPED_FILE = "escaped_file"
 _ESCAPES = {"\ufdd0": "\ufdd00", "\n": "\ufdd01", "\ufeff": "\ufdd02"}
 
 
@@ -35,30 +39,18 @@ def read_stage(
     The delivery is null for a file outside any delivery folder. Filters on the first two columns
     skip whole files, and large files are read in splits.
     """
-    lines = spark.read.text(folder, lineSep=file_format.line_end, recursiveFileLookup=True)
-    lines = lines.select(F.col("value").alias("line"), "_metadata.file_path")
-    if file_format.header_lines or file_format.multi_line:
-        lines = materialize(_records(lines, file_format))
-
-    path = F.col("path")
-    day = F.substring(path, len("delivery=") + 1, len("yyyy-MM-dd")).try_cast("date")
-    delivery = F.when(path.like(f"{_DELIVERY_FOLDER}%"), day)
-    skipped = F.when(delivery.isNull(), 0).otherwise(len(_DELIVERY_FOLDER))
-    name = F.substring_index(F.substr(path, skipped + 1), "/", 1)
-    # A path is percent-encoded, and a name that Spark wrote as a partition value is so once more.
-    partition_value = F.coalesce(_decoded(_decoded(F.substring_index(name, "=", -1))), name)
-    unescaped = F.col("line")
-    for character, code in reversed(_ESCAPES.items()):
-        unescaped = F.replace(unescaped, F.lit(code), F.lit(character))
-    return lines.withColumn("path", _below(spark, folder)).select(
-        delivery.alias("delivery"),
-        F.when(name.startswith("file_name="), partition_value)
-        .otherwise(_decoded(name))
-        .alias("file_name"),
-        F.when(path.contains(f"/{'='.join(_ESCAPED)}/"), unescaped)
-        .otherwise(F.col("line"))
-        .alias("line"),
+    layouts = _layouts(spark, folder)
+    if not layouts:
+        return spark.sql("SELECT date(NULL) AS delivery, '' AS file_name, '' AS line LIMIT 0")
+    # Spark discovers the folders of only one layout at a time, and lists a whole stage fastest.
+    scans = (
+        layout.read(spark, folder, sorted(paths) if len(layouts) > 1 else None, file_format)
+        for layout, paths in layouts.items()
     )
+    lines = reduce(DataFrame.union, scans)
+    if file_format.header_lines or file_format.multi_line:
+        return materialize(_records(lines, file_format).select(*FILE, "line"))
+    return lines.select(*FILE, "line")
 
 
 def deliver(stage_lines: DataFrame, folder: str) -> None:
@@ -69,41 +61,63 @@ def deliver(stage_lines: DataFrame, folder: str) -> None:
     order, escaped = [*FILE, "line_id"], F.col("line")
     for character, code in _ESCAPES.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(code))
-    # Spark would take a constant out of the sort order, and then sort again without the line ids.
-    marker = F.when(F.col("line").isNotNull(), _ESCAPED[1])
     (
         stage_lines.repartitionByRange(tasks_for(stage_lines), *order)
-        .withColumn(_ESCAPED[0], marker)
-        .sortWithinPartitions(*FILE, _ESCAPED[0], "line_id")
-        .select(*FILE, _ESCAPED[0], escaped)
+        .sortWithinPartitions(*order)
+        .select("delivery", F.col("file_name").alias(_ESCAPED_FILE), escaped)
         .write.mode("append")
-        .partitionBy(*FILE, _ESCAPED[0])
+        .partitionBy("delivery", _ESCAPED_FILE)
         .text(folder, lineSep="\n")
     )
 
 
-def _below(spark: SparkSession, folder: str) -> Column:
-    """The part of ``file_path`` that follows the stage folder."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+class _Layout(NamedTuple):
+    """Files that one scan can read: all of one ``name``, or all whose folders have one ``key``."""
+
+    is_dated: bool
+    key: str | None
+    name: str | None
+
+    def read(
+        self, spark: SparkSession, stage: str, paths: list[str] | None, file_format: FileFormat
+    ) -> DataFrame:
+        """The lines under ``paths``, by default the whole stage, and where each lies."""
+        has_keys = self.is_dated or self.key is not None
+        text = spark.read.option("basePath", stage).text(
+            paths or stage, lineSep=file_format.line_end, recursiveFileLookup=not has_keys
+        )
+        line = F.col("value")
+        if self.key == _ESCAPED_FILE:
+            for character, code in reversed(_ESCAPES.items()):
+                line = F.replace(line, F.lit(code), F.lit(character))
+        return text.select(
+            F.expr("delivery" if self.is_dated else "NULL").cast("date").alias("delivery"),
+            (F.col(self.key) if self.key else F.lit(self.name)).cast("string").alias("file_name"),
+            line.alias("line"),
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("split"),
+        )
+
+
+def _layouts(spark: SparkSession, stage: str) -> dict[_Layout, set[str]]:
+    """The paths of the stage's files and folders of parts, by layout."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(stage)
     files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    start = files.makeQualified(root).toUri().getRawPath().rstrip("/") + "/"
-    # The search begins at the first slash after the scheme and the host.
-    after_host = len(f"{files.getUri().getScheme()}:") + len(files.getUri().getRawAuthority() or "")
-    return F.substr("file_path", F.locate(start, "file_path", after_host + 1) + len(start))
-
-
-def _decoded(text: Column) -> Column:
-    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)
+    depth, layouts = files.makeQualified(root).depth(), defaultdict(set)
+    for uri in spark.read.text(stage, recursiveFileLookup=True).inputFiles():
+        steps = [unquote(step) for step in urlsplit(uri).path.split("/")[depth + 1 :]]
+        is_dated = len(steps) > 1 and bool(re.fullmatch(r"delivery=\d{4}-\d\d-\d\d", steps[0]))
+        *_, name = steps = steps[: 2 if is_dated else 1]
+        keyed = re.match(f"(file_name|{_ESCAPED_FILE})=", name)
+        layout = _Layout(is_dated, keyed[1], None) if keyed else _Layout(is_dated, None, name)
+        without_wildcards = re.sub(r"[][{}*?\\]", r"\\\g<0>", "/".join(steps))
+        layouts[layout].add(f"{stage}/{without_wildcards}")
+    return layouts
 
 
 def _records(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     """Drop the header of each file or part, and join the lines that a quoted field runs across."""
-    placed = lines.select(
-        "*",
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-    )
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
     # Quoting has to be followed from the start of a file, so each file then passes one task.
     scope = ["file_path"] if file_format.multi_line else ["file_path", "split"]
     in_order = Window.partitionBy(*scope).orderBy("split", "place")
@@ -111,7 +125,7 @@ def _records(lines: DataFrame, file_format: FileFormat) -> DataFrame:
         f"split > 0 OR number > {file_format.header_lines}"
     )
     if not file_format.multi_line:
-        return body.select(*lines.columns)
+        return body
 
     # A line either decides whether a quote is open after it, or keeps or flips the state before it.
     opens = ends_inside_quotes(F.col("line"), file_format)
@@ -124,7 +138,6 @@ def _records(lines: DataFrame, file_format: FileFormat) -> DataFrame:
         .withColumn("flipped", F.expr("count_if(opens AND NOT stays_open)").over(so_far) % 2 == 1)
         .withColumn("closed", F.coalesce(decided.over(so_far), F.lit(False)) == F.col("flipped"))
         .withColumn("record", F.count_if("closed").over(so_far) - F.expr("int(closed)"))
-        .groupBy("file_path", "record")
+        .groupBy(*FILE, "file_path", "record")
         .agg(F.array_join(in_record["line"], file_format.line_end).alias("line"))
-        .drop("record")
     )

@@ -32,9 +32,10 @@ def test_flat_files_deliveries_and_folders_of_parts_stand_side_by_side(spark, tm
     files = {
         "genree.csv": "flat\n",
         "namess.csv/part-1": "flat part\n",
-        "100% a+b é.csv": "odd name",
+        "100% a+b [é].csv": "odd name",
         "delivery=2025-01-01/moviee.csv": "dated\n",
         "delivery=2025-01-01/file_name=ratingss.csv/part-1.txt": "dated part\n",
+        "delivery=2025-01-01/genree.csv/part-1.txt": "plain folder\n",
         "delivery=soon/moviee.csv": "undated\n",
     }
     stage = write_files(tmp_path / "my stage", files)
@@ -46,9 +47,10 @@ def test_flat_files_deliveries_and_folders_of_parts_stand_side_by_side(spark, tm
         [
             (None, "genree.csv", "flat"),
             (None, "namess.csv", "flat part"),
-            (None, "100% a+b é.csv", "odd name"),
+            (None, "100% a+b [é].csv", "odd name"),
             (NEW_YEAR, "moviee.csv", "dated"),
             (NEW_YEAR, "ratingss.csv", "dated part"),
+            (NEW_YEAR, "genree.csv", "plain folder"),
             (None, "delivery=soon", "undated"),
             (NEW_YEAR, "a=b/c.csv", escapes),
         ],
