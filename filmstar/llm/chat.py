@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstar.llm.reply_trees import best_paths
+from filmstar.llm.reply_trees import ReplyTrees, best_paths
 
 _ESCAPE = "\\"
 _PATH = ["conv_id", "branch"]
@@ -79,17 +79,17 @@ class ChatTemplate:
 
 
 def format_reply_trees(
-    messages: DataFrame,
+    trees: ReplyTrees,
     template: ChatTemplate = ChatTemplate(),
     branches: int = 1,
     trained_roles: Sequence[str] = ("assistant",),
 ) -> DataFrame:
     """(conv_id, branch, score, text, loss_spans): each tree's best paths as training texts.
 
-    See ``best_paths`` for the columns of ``messages`` and for odd trees. ``loss_spans`` gives the
-    start and stop, in code points from 0, of the text of every turn with a trained role. A null
-    role or text counts as empty. Only the chosen paths are gathered, each into its one result row,
-    so a tree may be of any size as long as a path fits a row.
+    ``loss_spans`` gives the start and stop, in code points from 0, of the text of every turn with a
+    trained role. A null role or text counts as empty; see ``best_paths`` for odd trees. Only the
+    chosen paths are gathered, each into its one result row, so a tree may be of any size as long as
+    a path fits a row.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     lead = F.when(F.col("position") > 0, template.between_turns).otherwise("")
@@ -99,7 +99,7 @@ def format_reply_trees(
     span = F.struct((stop - F.length("body")).alias("start"), stop.alias("stop"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "written")))
     return (
-        best_paths(messages, branches)
+        best_paths(trees, branches)
         .withColumn("body", template.escape(text))
         .withColumn("written", written)
         .withColumn("span", F.when(role.isin(*trained_roles), span))

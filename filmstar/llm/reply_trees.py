@@ -3,13 +3,15 @@
 Going up, every message learns its ancestor 1, 2, 4 and more steps away, and with it the length and
 score of its path from the root. The leaves are ranked by that. Going down through the same jumps
 lists the messages of the chosen paths. Both take a number of joins that grows with the logarithm of
-the depth, and texts take no part in them.
+the depth. Texts take no part in them and are shuffled once, at the end.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstar.operators.ordered import number_within
+from filmstar.operators.ordered import with_preceding
 from filmstar.operators.ranking import top_per_group
 from filmstar.operators.skew import HotKeys
 from filmstar.runtime import materialize, materialize_measured
@@ -18,40 +20,77 @@ from filmstar.sizing import shrunk
 _MESSAGE = ["conv_id", "message_id"]
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of (conv_id, turn, role, text) as messages, each replying to the row before it.
+class ReplyTrees(NamedTuple):
+    """Which message answers which, and apart from that what each says.
 
-    Every row becomes a message, repeated or not. Rows with equal turns are ordered by role and
-    text, and nulls come last. Rows without a conv_id are left out, and other columns are ignored.
+    ``replies`` holds (conv_id, message_id, parent_id, score), and ``contents`` holds (conv_id,
+    message_id, role, text). With ``rows_are_turns``, each content row of a message is a turn.
     """
-    rows = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL")
-    order = [F.asc_nulls_last(column) for column in ("turn", "role", "text")]
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    long_ones = HotKeys.find(rows, "conv_id")
-    numbered = rows.where(~long_ones.is_hot).withColumn("message_id", place.cast("bigint"))
-    if long_ones:
-        sliced = number_within(rows.where(long_ones.is_hot), ["conv_id"], order, "message_id")
-        numbered = numbered.unionByName(sliced)
-    return numbered.selectExpr(
-        *_MESSAGE, "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score"
-    )
 
+    replies: DataFrame
+    contents: DataFrame
+    rows_are_turns: bool
+
+    @classmethod
+    def of_messages(cls, messages: DataFrame) -> "ReplyTrees":
+        """Trees from rows of (conv_id, message_id, parent_id, role, text, score).
+
+        Rows without a conv_id or message_id are left out. Of several rows with one id, the least
+        parent, score and content count. Other columns are ignored.
+        """
+        named = messages.dropna(subset=_MESSAGE)
+        replies = named.select(*_MESSAGE, "parent_id", "score")
+        return cls(replies, named.select(*_MESSAGE, "role", "text"), rows_are_turns=False)
+
+    @classmethod
+    def of_turns(cls, turns: DataFrame) -> "ReplyTrees":
+        """Chains from rows of (conv_id, turn, role, text): each turn answers the one before it.
+
+        Every row counts, repeated or not. Rows with equal turns are ordered by role and text, and
+        nulls come last. Rows without a conv_id are left out, and other columns are ignored.
+        """
+        number = f"nvl(bigint(turn), {2**63 - 1}) AS message_id"
+        contents = turns.where("conv_id IS NOT NULL").selectExpr("conv_id", number, "role", "text")
+        numbers = contents.select(*_MESSAGE).distinct()
+        long_ones = HotKeys.find(contents, "conv_id")
+        chained = with_preceding(numbers, long_ones, ["message_id"], "message_id", "parent_id")
+        return cls(chained.withColumn("score", F.lit(0.0)), contents, rows_are_turns=True)
 
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The turns of each tree's best paths: (conv_id, branch, score, position, role, text).
 
-    ``messages`` has the columns conv_id, message_id, parent_id, role, text and score. A path's
-    score is the mean of its messages' scores, with null and NaN as 0. The best ``branches`` paths
-    are numbered from 1; ties go to the longer path and then to the lesser id of the last message.
+def best_paths(trees: ReplyTrees, branches: int = 1) -> DataFrame:
+    """The turns of each tree's best paths: (conv_id, branch, score, position, role, text).
 
-    A message whose parent is null or unknown is a root. Messages in or below a cycle belong to no
-    path, and those without a conv_id or message_id are left out. Of several rows with one id, the
-    least parent, score and content count. Other columns are ignored.
+    A path's score is the mean of its messages' scores, with null and NaN as 0. The best
+    ``branches`` paths are numbered from 1; ties go to the longer path and then to the lesser id of
+    the last message. A message whose parent is null or unknown is a root. Messages in or below a
+    cycle belong to no path.
     """
-    named = messages.select(*_MESSAGE, "parent_id", "role", "text", "score").dropna(subset=_MESSAGE)
+    steps, contents = _chosen_steps(trees.replies, branches), trees.contents
+    if large := HotKeys.find(contents, "conv_id"):
+        # Of a large tree only the chosen paths may meet in one task.
+        on_a_path = contents.where(large.is_hot).join(steps, _MESSAGE, "semi")
+        contents = contents.where(~large.is_hot).unionByName(on_a_path)
+    content = "struct(role IS NULL, role, text IS NULL, text) AS content"
+    said = "sort_array(collect_list(content))" if trees.rows_are_turns else "array(min(content))"
+    along_path = Window.partitionBy("conv_id", "branch").orderBy("level", "copy")
+    return (
+        contents.selectExpr(*_MESSAGE, content, "NULL AS step")
+        .union(steps.selectExpr(*_MESSAGE, "NULL", "struct(branch, score, level)"))
+        .repartition("conv_id")
+        .groupBy(*_MESSAGE)
+        .agg(F.expr(said).alias("said"), F.collect_list("step").alias("steps"))
+        .selectExpr("conv_id", "said", "inline(steps)")
+        .selectExpr("conv_id", "branch", "score", "level", "posexplode(said) AS (copy, content)")
+        .withColumn("position", F.row_number().over(along_path) - 1)
+        .select("conv_id", "branch", "score", "position", "content.role", "content.text")
+    )
+
+
+def _chosen_steps(replies: DataFrame, branches: int) -> DataFrame:
+    """(conv_id, message_id, branch, score, level) for each message of each chosen path."""
     score = F.expr("nanvl(nvl(double(min(score)), 0D), 0D) AS total")
     nodes, measured = materialize_measured(
-        named.groupBy(*_MESSAGE).agg(F.min("parent_id").alias("above"), score), size=F.count("*")
+        replies.groupBy(*_MESSAGE).agg(F.min("parent_id").alias("above"), score), size=F.count("*")
     )
     nodes = shrunk(nodes, measured["size"])
     rooted, jumps = _climb(nodes)
@@ -60,23 +99,13 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     order = [F.desc("score"), F.desc("depth"), "message_id"]
     chosen = top_per_group(leaves, ["conv_id"], order, branches, "branch")
 
-    steps = chosen.selectExpr(*_MESSAGE, "int(branch) AS branch", "score", "depth - 1 AS position")
+    steps = chosen.selectExpr(*_MESSAGE, "int(branch) AS branch", "score", "depth - 1 AS level")
     steps = shrunk(materialize(steps), measured["size"])
-    for level, jump in reversed(list(enumerate(jumps))):
-        ancestor = f"above, position - {2**level}L"
-        steps = (
-            steps.join(jump, _MESSAGE, "left")
-            .selectExpr(
-                "conv_id",
-                "branch",
-                "score",
-                f"stack(2, message_id, position, {ancestor}) AS (message_id, position)",
-            )
-            .where("position >= 0")
-        )
-    contents = named.groupBy(*_MESSAGE).agg(F.min(F.struct("role", "text")).alias("content"))
-    turns = materialize(steps).join(contents, _MESSAGE)
-    return turns.select("conv_id", "branch", "score", "position", "content.*")
+    for power, jump in reversed(list(enumerate(jumps))):
+        both = f"stack(2, message_id, level, above, level - {2**power}L) AS (message_id, level)"
+        steps = steps.join(jump, _MESSAGE, "left").selectExpr("conv_id", "branch", "score", both)
+        steps = steps.where("level >= 0")
+    return materialize(steps)
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

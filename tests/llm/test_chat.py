@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmstar.llm.chat import ChatTemplate, format_reply_trees
-from filmstar.llm.reply_trees import as_reply_chains, best_paths
+from filmstar.llm.reply_trees import ReplyTrees, best_paths
 from tests.llm.conftest import with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -39,8 +39,8 @@ def test_the_best_paths_of_wide_and_deep_trees(request, session):
             parent = random.choice(ids[max(0, at - reach) : at]) if at else None
             score = float(random.randint(1, 3))
             messages.append((conv_id, message_id, parent, "user", f"text {message_id}", score))
-    found = best_paths(frame(request.getfixturevalue(session), messages, MESSAGES), branches=3)
-    assert_same_rows(rows_of(found), paths_by_hand(messages, 3))
+    trees = ReplyTrees.of_messages(frame(request.getfixturevalue(session), messages, MESSAGES))
+    assert_same_rows(rows_of(best_paths(trees, branches=3)), paths_by_hand(messages, 3))
 
 
 def test_odd_trees(spark):
@@ -57,7 +57,8 @@ def test_odd_trees(spark):
         (3, None, 1, "user", "no id", 1.0),
         (None, 1, None, "user", "no conversation", 1.0),
     ]
-    found = format_reply_trees(with_clashing_columns(frame(spark, messages, MESSAGES)))
+    rows = with_clashing_columns(frame(spark, messages, MESSAGES))
+    found = format_reply_trees(ReplyTrees.of_messages(rows))
     best = "### user: orphan</turn>\n### assistant: good</turn>"
     assert sorted(rows_of(found)) == [
         (1, 1, 2.0, best, [{"start": 39, "stop": 43}]),
@@ -65,16 +66,14 @@ def test_odd_trees(spark):
     ]
 
 
-@pytest.mark.parametrize(
-    "template", [ChatTemplate(), ChatTemplate("<|start|>", "\n", "<|end|>", "")], ids=["own", "tags"]
-)
+@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|by|>", "\n", "<|end|>", "")])
 def test_any_text_and_role_is_read_back(spark, template):
     marks = [template.opening, template.closing, template.separator]
     parts = [*marks, template.opening[:2], template.closing[:-1], "\\", "0", "1", "😀", "\n", ""]
     texts = ["".join(chosen) for chosen in product(parts, repeat=3)] + ["long " * 100_000]
     turns = [(at, 0, text, text) for at, text in enumerate(texts)]
     turns += [(at, 1, "assistant", text) for at, text in enumerate(texts)]
-    formatted = format_reply_trees(as_reply_chains(frame(spark, turns, TURNS)), template)
+    formatted = format_reply_trees(ReplyTrees.of_turns(frame(spark, turns, TURNS)), template)
     text = F.col("text")
     read = template.read_turns(text), template.read_masked(text, F.col("loss_spans"))
     rows = rows_of(formatted.select("conv_id", text, *read))
@@ -91,13 +90,13 @@ def test_every_row_of_a_plain_conversation_is_a_turn(request, session):
     ordered += [(None, "assistant", "z")]
     rows = [(1, *turn) for turn in reversed(ordered)] + [(None, 0, "user", "lost")]
     turns = with_clashing_columns(frame(request.getfixturevalue(session), rows, TURNS))
-    assert sorted(rows_of(as_reply_chains(turns))) == [
-        (1, at + 1, at or None, role, text, 0.0) for at, (_, role, text) in enumerate(ordered)
+    assert sorted(rows_of(best_paths(ReplyTrees.of_turns(turns)))) == [
+        (1, 1, 0.0, at, role, text) for at, (_, role, text) in enumerate(ordered)
     ]
 
 
 def test_no_turns(spark):
-    assert rows_of(format_reply_trees(as_reply_chains(frame(spark, [], TURNS)))) == []
+    assert rows_of(format_reply_trees(ReplyTrees.of_turns(frame(spark, [], TURNS)))) == []
 
 
 def test_marks_that_could_be_misread_are_refused():
