@@ -1,6 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -17,9 +18,16 @@ from filmstar.llm.frames import on_all_cores
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 6 * 2**20
 _REMEMBERED_BYTES = 6 * 2**20
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_STEP = 2_000
+
+# Words that the splitting pattern leaves in one piece, and the characters that stand for the
+# invisible bytes in a byte-level vocabulary.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]*")
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = {byte: byte for byte in range(256)}
+_STAND_INS |= {byte: 256 + at for at, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 def token_pieces(
@@ -79,13 +87,15 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
+        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
         self._splits_words = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and settings["normalizer"] is None
+            and not any(map(_PLAIN_WORD.fullmatch, self._added_tokens))
         )
-        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
+        self._model = self._tokenizer.model
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +121,7 @@ class WordEncoder:
         starts[1:] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
         starts[1:] |= is_visible[:-1] & is_gap[1:]
         starts[2:] |= begins_visible_pair[:-2] & is_gap[2:]
+        starts[2:] |= is_visible[:-2] & (data[1:-1] == ord("\n")) & is_visible[2:]
         # An added token may span several words, so a text that has one stays whole.
         for token in self._added_tokens:
             for at in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
@@ -123,17 +134,18 @@ class WordEncoder:
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = coded.dictionary
-        new_ids = [
-            self._encode_each(self._words[at : at + _WORDS_PER_CALL].to_pylist())
-            for at in range(n_known, len(self._words), _WORDS_PER_CALL)
-        ]
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        lists = [self._ids]
+        for at in range(n_known, len(self._words), _WORDS_PER_STEP):
+            new_words = self._words[at : at + _WORDS_PER_STEP].to_pylist()
+            lists.append(pa.array([*map(self._encode_word, new_words)], self._ids.type))
+        self._ids = pa.concat_arrays(lists)
         return self._ids.take(coded.indices[n_known:])
 
-    def _encode_each(self, words: list[str]) -> pa.ListArray:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(offsets_of(sizes), pa.array(encoded.ids, pa.uint32()))
+    def _encode_word(self, word: str) -> list[int]:
+        if self._splits_words and _PLAIN_WORD.fullmatch(word):
+            spelling = word.encode().decode("latin-1").translate(_STAND_INS)
+            return [token.id for token in self._model.tokenize(spelling)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())

@@ -26,7 +26,7 @@ from filmstar.llm.tokens import WordEncoder, token_pieces
 from tests.llm.conftest import ODD_DOCUMENTS, supplied_rows, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, frame, rows_of
 
-FRAGMENTS = [*"aZ é字😀\n\t\r'.<|1\xa0 \x85\x1c\0́", "'s", "'ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"aZ é字😀\n\t\r'.<|1\xa0\u2003\x85\x1c\0\u0301", "'s", "'ll", "  ", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -79,6 +79,15 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
     check()
 
 
+def test_every_short_string_is_cut_safely():
+    texts = ["".join(parts) for parts in product([*"aéя× \n'.s1"], repeat=4)]
+    texts += [f"a {chr(point)}b" for point in range(0x80, 0x500)]
+    definition = Path(tokenizer_file()).read_text()
+    ids, bounds = WordEncoder(definition).encode(pa.array(texts))
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [one.ids for one in expected]
+
+
 def test_pricing_finds_the_dearest_configuration():
     random = np.random.default_rng(0)
     for _ in range(20):
