@@ -15,40 +15,44 @@ from filmstar.llm.vectors import unit_length
 # Shorter vectors are padded to this length, in which random caps are wide enough to share.
 _LEAST_DIMENSION = 48
 _WORDS_PER_VECTOR = 256
-_MOST_DIRECTIONS = 256
-_MOST_CODES = 96
+_MOST_CODES = 128
 _PASSED_PER_CODE = 1.0
 _TRIAL_PAIRS = 4_000
+_VECTORS_PER_STEP = 256
+
+# Words that share a block are passed together, so few large blocks need the fewest filters.
+_MOST_DIRECTIONS = 2_048
 
 
 class CapFilters:
     """Enough independent codes that two vectors at cosine ``threshold`` share a filter.
 
     They do so with probability ``recall``, and closer vectors more surely. Codes are sized so that
-    a vector rarely shares a filter with any of ``n_vectors`` unrelated ones.
+    a vector rarely shares a filter with any of ``n_vectors`` unrelated ones. They are one code
+    under different random reflections, so that little has to be sent to the tasks.
     """
 
     def __init__(
         self, dimension: int, n_vectors: int, threshold: float, recall: float, seed: int = 0
     ) -> None:
         random = np.random.default_rng(seed)
-        self._dimension = max(dimension, _LEAST_DIMENSION)
+        width = max(dimension, _LEAST_DIMENSION)
         n_words = _WORDS_PER_VECTOR * max(n_vectors, 1)
         while True:
-            trial = ProductCode(self._dimension, n_words, random)
-            chance = np.clip(trial.chance_of_sharing(threshold, random), 1e-3, 0.9)
+            self._code = ProductCode(width, n_words, random)
+            chance = np.clip(self._code.chance_of_sharing(threshold, random), 1e-3, 0.9)
             n_codes = math.ceil(math.log(1 - recall) / math.log(1 - chance))
             # A low threshold is better served by wider caps than by ever more codes.
             if n_codes <= _MOST_CODES or n_words <= _WORDS_PER_VECTOR:
                 break
             n_words = max(n_words // 8, _WORDS_PER_VECTOR)
-        self._codes = [ProductCode(self._dimension, n_words, random) for _ in range(n_codes)]
+        self._rotation = _rotation(width, random)[:dimension]
+        self._signs = random.choice(np.float32([-1, 1]), (n_codes, width))
 
     def passed_by(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a unit vector's row and a filter that it passes, ordered by row."""
-        padded = np.zeros((len(vectors), self._dimension), np.float32)
-        padded[:, : vectors.shape[1]] = vectors
-        lists = [code.decode(padded) for code in self._codes]
+        rotated = (vectors @ self._rotation).astype(np.float32)
+        lists = [self._code.decode(rotated * signs) for signs in self._signs]
         rows = np.concatenate([rows for rows, _ in lists])
         filters = np.concatenate([words * len(lists) + at for at, (_, words) in enumerate(lists)])
         order = np.argsort(rows, kind="stable")
@@ -62,14 +66,19 @@ class ProductCode:
         n_blocks = max(2, math.ceil(math.log(n_words, _MOST_DIRECTIONS)))
         self._n_directions = math.ceil(n_words ** (1 / n_blocks))
         self.height = _cap_height(dimension, _PASSED_PER_CODE / self._n_directions**n_blocks)
-        rotation, _ = np.linalg.qr(random.standard_normal((dimension, dimension)))
         self.blocks = []
-        for axes in np.array_split(rotation, n_blocks):
+        for axes in np.array_split(_rotation(dimension, random), n_blocks):
             directions = unit_length(random.standard_normal((self._n_directions, len(axes)))) @ axes
             self.blocks.append((directions / math.sqrt(n_blocks)).astype(np.float32))
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (row, word) that reach the height, built up block by block.
+        """All (row, word) that reach the height."""
+        starts = range(0, len(vectors), _VECTORS_PER_STEP)
+        rows, words = zip(*(self._decode(vectors[at : at + _VECTORS_PER_STEP]) for at in starts))
+        return np.concatenate([*map(np.add, rows, starts)]), np.concatenate(words)
+
+    def _decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Build the words up block by block.
 
         A beginning is extended only if the best directions of the remaining blocks would carry it
         to the height, so every beginning that is kept leads to a word of the result.
@@ -97,6 +106,10 @@ class ProductCode:
         return (n_sharing - 2 * math.sqrt(n_sharing)) / _TRIAL_PAIRS
 
 
+def _rotation(dimension: int, random: np.random.Generator) -> np.ndarray:
+    return np.linalg.qr(random.standard_normal((dimension, dimension)))[0]
+
+
 def _cap_height(dimension: int, share: float) -> float:
     """The height above which the given share of a sphere's surface lies."""
     heights = np.linspace(1, -1, 20_001)
