@@ -28,11 +28,14 @@ _CHARACTERS_PER_STEP = 2**17
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "margin": pa.float64()})
 
 
-def learn_profiles(documents: DataFrame, profile_size: int = 1_000) -> dict[str, list[str]]:
+def learn_profiles(
+    documents: DataFrame, profile_size: int = 1_000, max_languages: int = 300
+) -> dict[str, list[str]]:
     """The profile of each language, counted over all rows of (text, lang).
 
     Rows with a null text or language teach nothing, and repeated rows count each time. A language
-    whose texts have no letter gets no profile. Only the profiles themselves leave the cluster.
+    whose texts have no letter gets no profile. Only the profiles themselves leave the cluster; if
+    they outgrow ``max_languages`` full ones, ``ValueError`` is raised.
     """
     labelled = on_all_cores(documents.select("lang", "text").dropna())
     counts = (
@@ -41,8 +44,11 @@ def learn_profiles(documents: DataFrame, profile_size: int = 1_000) -> dict[str,
         .agg(F.sum("n").alias("n"))
     )
     ranked = top_per_group(counts, ["lang"], [F.desc("n"), "gram"], profile_size)
+    entries = ranked.select("lang", "position", "gram").take(max_languages * profile_size + 1)
+    if len(entries) > max_languages * profile_size:
+        raise ValueError(f"lang has more than {max_languages} values")
     profiles: dict[str, list[str]] = {}
-    for language, _, gram in sorted(ranked.select("lang", "position", "gram").collect()):
+    for language, _, gram in sorted(entries):
         profiles.setdefault(language, []).append(_as_text(gram))
     return profiles
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from zlib import crc32
 
+import pytest
 import regex
 
 from filmstar.llm import queries
@@ -74,3 +75,8 @@ def test_without_training_rows_every_text_is_undetermined(no_documents, odd_docu
     assert rows_of(identify_language(no_documents, profiles)) == []
     verdicts = identify_language(odd_documents, profiles).select("lang_pred", "score")
     assert set(rows_of(verdicts)) == {("und", 0.0)}
+
+
+def test_too_many_languages_are_refused_rather_than_collected(odd_documents):
+    with pytest.raises(ValueError, match="more than 1 values"):
+        learn_profiles(odd_documents, profile_size=10, max_languages=1)
