@@ -15,19 +15,23 @@ from filmstar.sizing import task_count
 
 _TILE = ("bucket", "low_shard", "high_shard")
 _SMALLEST_SHARD = 128
+_PROBED_PER_SHARD = 16
 
 
 def tile_members(entries: DataFrame, shard_rows: int) -> DataFrame:
     """Deal rows of (bucket, id, ...) to tiles, leaving out those that are alone in theirs.
 
     A shard has about ``shard_rows`` members at most. It has fewer where that is needed to give
-    every task a share of a crowded bucket.
+    every task a share of a crowded bucket. Sizes are estimated from a part of the ids, which
+    decides only how a bucket is cut and never which pairs meet.
     """
     smallest = min(_SMALLEST_SHARD, shard_rows)
     for_all_tasks = F.lit(math.isqrt(2 * task_count(entries.sparkSession)))
-    size = F.col("count")
+    one_in = max(1, smallest // _PROBED_PER_SHARD)
+    size = F.col("count") * one_in
     shards = F.greatest(F.ceil(size / shard_rows), F.least(F.ceil(size / smallest), for_all_tasks))
-    crowded = entries.groupBy("bucket").count().where(size > smallest)
+    probed = entries.where(f"pmod(xxhash64(id), {one_in}) = 0")
+    crowded = probed.groupBy("bucket").count().where(size > smallest)
     return (
         Lookup.of(crowded.select("bucket", shards.cast("int").alias("shards")))
         .join_to(entries, "bucket")
