@@ -14,6 +14,8 @@ ROW = "row"
 # Input below this size per core is cheaper to shuffle than to leave to a few tasks.
 _SMALL_SHARE_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def carried(rows: DataFrame) -> Column:
     """All of the caller's columns as one struct, so that none can clash with a working column."""
@@ -32,6 +34,18 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if input_bytes(rows) < cores * _SMALL_SHARE_BYTES else rows
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """``texts`` on all cores, to reach Python in small batches unless the session sets their size.
+
+    A batch is held several times over, by the JVM and by the worker. At Spark's default size that
+    takes hundreds of megabytes outside the heap for every task.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "3m")
+    return on_all_cores(texts)
+
+
 class Lookup(NamedTuple):
     """A stored table with few rows per key, and its measured size."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.llm.batches import code_points, slices
-from filmstar.llm.frames import ROW, carried, handed_back, on_all_cores
+from filmstar.llm.frames import ROW, carried, for_python, handed_back
 from filmstar.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -37,7 +37,7 @@ def learn_profiles(
     whose texts have no letter gets no profile. Only the profiles themselves leave the cluster; if
     they outgrow ``max_languages`` full ones, ``ValueError`` is raised.
     """
-    labelled = on_all_cores(documents.select("lang", "text").dropna())
+    labelled = for_python(documents.select("lang", "text").dropna())
     counts = (
         labelled.mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
@@ -74,7 +74,7 @@ def identify_language(
 
     # Marked so that a filter on the verdict does not make Spark compute it a second time.
     verdict = judge.asNondeterministic()("text").alias("verdict")
-    judged = on_all_cores(documents).select(carried(documents), verdict)
+    judged = for_python(documents).select(carried(documents), verdict)
     return handed_back(judged.select(ROW, "verdict.*"), *_VERDICT.names)
 
 

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from filmstar.llm.batches import offsets_of, places_within, runs
 from filmstar.llm.bitslice import BITS, BitPlanes
-from filmstar.llm.frames import ROW, Lookup, carried, handed_back, on_all_cores
+from filmstar.llm.frames import ROW, Lookup, carried, for_python, handed_back
 from filmstar.llm.tiles import gather_tiles, least_connected, tile_members
 from filmstar.operators.components import connected_components
 from filmstar.operators.ranking import top_per_group
@@ -71,7 +71,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
             yield pa.record_batch({"doc_id": batch[0], "fingerprint": pa.array(prints, pa.int64())})
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
-    return on_all_cores(texts).mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    return for_python(texts).mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

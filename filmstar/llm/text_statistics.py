@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from filmstar.llm.batches import code_points
-from filmstar.llm.frames import on_all_cores
+from filmstar.llm.frames import for_python
 
 _SENTENCE_ENDS = tuple(".!?。")
 _PROSE_MARKS = ".,;:'\"-。、"
@@ -78,4 +78,4 @@ def text_statistics(documents: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "statistics": statistics})
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    return on_all_cores(texts).mapInArrow(measured, "doc_id bigint, statistics array<double>")
+    return for_python(texts).mapInArrow(measured, "doc_id bigint, statistics array<double>")

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from filmstar.llm.batches import offsets_of, places_within, slices
-from filmstar.llm.frames import on_all_cores
+from filmstar.llm.frames import for_python
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _REMEMBERED_BYTES = 6 * 2**20
 _WORDS_PER_STEP = 2_000
 
@@ -52,10 +52,11 @@ def token_pieces(
             ids, bounds = encoder.encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id).astype(_ID_TYPE, copy=False)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
+            pa.default_memory_pool().release_unused()
 
     text = F.coalesce("text", F.lit("")).alias("text")
     texts = documents.select(F.col("doc_id").cast("bigint"), text)
-    return on_all_cores(texts).mapInArrow(cut, _PIECES)
+    return for_python(texts).mapInArrow(cut, _PIECES)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstar.llm.batches import slices
-from filmstar.llm.frames import Lookup, on_all_cores
+from filmstar.llm.frames import Lookup, for_python
 from filmstar.llm.warc_format import RECORD_END, chunked, record_bytes, sha1_base32
 
 PAGE_ID_FIELD = "page-id"
@@ -64,7 +64,7 @@ def write_archives(
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
     encoder = _Encoder(f"{moment:%Y-%m-%dT%H:%M:%SZ}", segment_bytes, chunk_bytes)
     marked = Lookup.of(shared).join_to(rows, "content")
-    members = on_all_cores(marked).mapInArrow(encoder.members, "member binary")
+    members = for_python(marked).mapInArrow(encoder.members, "member binary")
     _write_members(members, folder)
 
 
