@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by cosine, found through spherical-cap filters.
 
 Equal vectors are merged first. Each distinct vector is decoded to the filters that it passes, and
-only ids are shuffled to find the filters with more than one vector. Those are verified in tiles.
-A pair that shares several filters counts in the first of them, and a tile returns counts and a
+only ids are shuffled to find the filters with more than one vector. Near copies pass much the same
+filters, so these are merged into circles before any vector is moved. Circles are verified in tiles.
+A pair that shares several circles counts in the first of them, and a tile returns counts and a
 spanning forest, so no list of pairs is ever written.
 """
 
@@ -21,6 +22,7 @@ from filmstar.llm.frames import Lookup, on_all_cores
 from filmstar.llm.tiles import gather_tiles, least_connected, tile_members
 from filmstar.llm.vectors import as_matrix, is_usable, unit_length, vector_column
 from filmstar.operators.components import connected_components
+from filmstar.operators.skew import HotKeys
 from filmstar.runtime import materialize
 
 _VECTORS_PER_STEP = 2_048
@@ -50,7 +52,7 @@ def near_duplicate_vectors(
     rows = _keyed(embeddings, within)
     members = materialize(rows.groupBy("id").agg(F.min("key").alias("key")))
     sizes = members.dropna().groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("size"))
-    vectors = rows.where("key IS NOT NULL").drop("id").distinct()
+    vectors = rows.where("key IS NOT NULL").drop("id").dropDuplicates(["key"])
     classes = materialize(sizes.join(vectors, "key"))
 
     found = materialize(_verified(classes, threshold, recall, shard_rows))
@@ -75,9 +77,8 @@ def near_duplicate_vectors(
 def _keyed(embeddings: DataFrame, within: str | None) -> DataFrame:
     """(id, scope, vector, key); the key is a 128-bit hash, and null if the row cannot link."""
     scope = F.lit(0) if within is None else F.col(within)
-    key = F.struct(
-        F.xxhash64("scope", "vector").alias("high"), F.xxhash64("vector", "scope").alias("low")
-    )
+    hashes = F.struct(F.xxhash64("scope", "vector"), F.xxhash64("vector", "scope"))
+    key = hashes.cast("struct<high: bigint, low: bigint>")
     return (
         embeddings.select(
             F.col("vec_id").cast("bigint").alias("id"),
@@ -105,17 +106,36 @@ def _verified(classes: DataFrame, threshold: float, recall: float, shard_rows: i
             lists.append(pa.ListArray.from_arrays(bounds, codes))
         return pa.concat_arrays(lists)
 
-    decoded = materialize(on_all_cores(classes.drop("key")).withColumn("filters", passed("vector")))
-    entries = decoded.selectExpr("id", "scope", "explode(filters) AS filter").selectExpr(
-        "struct(scope, filter) AS bucket", "id"
+    vectors = on_all_cores(classes.select("id", "scope", "vector"))
+    decoded = materialize(vectors.select("id", "scope", passed("vector").alias("caps")))
+    candidates = materialize(classes.drop("key").join(shared_circles(decoded), "id"))
+    member = "id", "size", "vector", "circles"
+    entries = candidates.withColumn("circle", F.explode("circles")).select(
+        F.struct("scope", "circle").alias("bucket"), *member
     )
-    members = tile_members(entries, shard_rows).join(decoded, "id")
-    return gather_tiles(members, "id", "size", "vector", "filters").mapInArrow(
+    return gather_tiles(tile_members(entries, shard_rows), *member).mapInArrow(
         partial(_verify_tiles, dimension=dimension, threshold=threshold),
         "id bigint, n_links bigint, peer bigint",
     )
 
 
+def shared_circles(decoded: DataFrame) -> DataFrame:
+    """(id, circles) for those rows of (id, scope, caps) that share a filter with another.
+
+    A circle unites the filters that have the same least and the same greatest member, so vectors
+    that share a filter share a circle. Both ends have to agree because filters that merely meet in
+    one vector hold strangers, whose union would cost more to verify than its parts.
+    """
+    entries = decoded.selectExpr("id", "scope", "explode(caps) AS cap")
+    return (
+        HotKeys.find_in_exploded(entries, "scope", "cap")
+        .with_totals(entries, low=F.min("id"), high=F.max("id"))
+        .where("low < high")
+        .groupBy("id")
+        .agg(F.collect_set(F.xxhash64("low", "high")).alias("circles"))
+    )
+
+
 def _verify_tiles(
     batches: Iterator[pa.RecordBatch], dimension: int, threshold: float
 ) -> Iterator[pa.RecordBatch]:
@@ -150,17 +170,17 @@ def _similar_pairs(tiles: pa.RecordBatch, dimension: int, threshold: float) -> n
 def _first_met_here(
     tiles: pa.RecordBatch, left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Drop the pairs that share a filter before their tile's own, where they are counted."""
+    """Drop the pairs that share a circle before their tile's own, where they are counted."""
     tile, _ = places_within(tiles["members"].value_lengths().to_numpy())
-    lists = tiles["members"].flatten().field("filters")
+    lists = tiles["members"].flatten().field("circles")
     member, _ = places_within(lists.value_lengths().to_numpy())
-    filters = lists.flatten().to_numpy()
-    earlier = filters < tiles["bucket"].field("filter").to_numpy()[tile[member]]
-    member, filters = member[earlier], np.unique(filters[earlier], return_inverse=True)[1]
+    circles = lists.flatten().to_numpy()
+    earlier = circles < tiles["bucket"].field("circle").to_numpy()[tile[member]]
+    member, circles = member[earlier], np.unique(circles[earlier], return_inverse=True)[1]
 
-    # Within each tile the earlier filters are numbered from 0, to be held as sets of bits.
-    codes, number = np.unique(tile[member] * len(filters) + filters, return_inverse=True)
-    word, bit = np.divmod(number - np.searchsorted(codes, tile[member] * len(filters)), 64)
+    # Within each tile the earlier circles are numbered from 0, to be held as sets of bits.
+    codes, number = np.unique(tile[member] * len(circles) + circles, return_inverse=True)
+    word, bit = np.divmod(number - np.searchsorted(codes, tile[member] * len(circles)), 64)
     order = np.argsort(word, kind="stable")
     for start, stop in runs(word[order]):
         chosen, bits = order[start:stop], np.zeros(len(tile), np.int64)

@@ -1,5 +1,6 @@
 """List decoding against all words of a code, and links against the cosines of all pairs."""
 
+from collections import defaultdict
 from itertools import product
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from filmstar.llm import queries
 from filmstar.llm.cap_filters import CapFilters, ProductCode
-from filmstar.llm.embedding_dedup import near_duplicate_vectors
+from filmstar.llm.embedding_dedup import near_duplicate_vectors, shared_circles
 from filmstar.llm.vectors import unit_length
 from tests.llm.conftest import supplied_rows, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, frame, rows_of
@@ -46,6 +47,20 @@ def test_pairs_at_the_threshold_share_a_filter(dimension, cosine):
     assert len({row for row, _ in first & second}) >= 985
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_filters_with_the_same_ends_are_verified_once(request, session):
+    twins = [(1, 0, [10, 11, 12, 20]), (2, 0, [10, 11, 12, 13])]
+    acquaintance, loners = (3, 0, [20, 21]), [(4, 0, [30]), (5, 1, [10, 11]), (6, 0, [])]
+    crowd = [(n, 0, [40, 41] if n % 2 else [40]) for n in range(11, 22)]
+    rows = [*twins, acquaintance, *loners, *crowd]
+    decoded = frame(request.getfixturevalue(session), rows, "id long, scope int, caps array<long>")
+    members = defaultdict(list)
+    for vec_id, circles in sorted(rows_of(shared_circles(decoded))):
+        for circle in circles:
+            members[circle].append(vec_id)
+    assert sorted(members.values()) == [[1, 2], [1, 3], list(range(11, 22))]
+
+
 def test_crowds_chains_and_copies_are_counted_exactly(spark):
     random = np.random.default_rng(0)
     centres = random.standard_normal((60, 32))
