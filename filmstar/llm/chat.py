@@ -7,10 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstar.llm.reply_trees import ReplyTrees, best_paths
+from filmstar.llm.reply_trees import PART, PART_MESSAGES, ReplyTrees, best_paths
 
 _ESCAPE = "\\"
-_PATH = ["conv_id", "branch"]
 
 
 @dataclass(frozen=True)
@@ -83,27 +82,29 @@ def format_reply_trees(
     template: ChatTemplate = ChatTemplate(),
     branches: int = 1,
     trained_roles: Sequence[str] = ("assistant",),
+    part_messages: int = PART_MESSAGES,
 ) -> DataFrame:
-    """(conv_id, branch, score, text, loss_spans): each tree's best paths as training texts.
+    """The best paths as training texts: (conv_id, branch, part, n_parts, score, text, loss_spans).
 
-    ``loss_spans`` gives the start and stop, in code points from 0, of the text of every turn with a
-    trained role. A null role or text counts as empty; see ``best_paths`` for odd trees. Only the
-    chosen paths are gathered, each into its one result row, so a tree may be of any size as long as
-    a path fits a row.
+    A path is one row, unless it has more than ``part_messages`` messages. Then it comes in parts,
+    which different tasks write and which ``template.between_turns`` joins to the conversation.
+
+    ``loss_spans`` gives the start and stop, in code points of the row's text, of the text of every
+    turn with a trained role. A null role or text counts as empty; see ``best_paths`` for odd trees.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     lead = F.when(F.col("position") > 0, template.between_turns).otherwise("")
     written = F.concat(lead, template.heading(role), "body", F.lit(template.closing))
-    so_far = Window.partitionBy(*_PATH).orderBy("position")
+    so_far = Window.partitionBy(*PART).orderBy("position")
     stop = F.sum(F.length("written")).over(so_far) - len(template.closing)
     span = F.struct((stop - F.length("body")).alias("start"), stop.alias("stop"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "written")))
     return (
-        best_paths(trees, branches)
+        best_paths(trees, branches, part_messages)
         .withColumn("body", template.escape(text))
         .withColumn("written", written)
         .withColumn("span", F.when(role.isin(*trained_roles), span))
-        .groupBy(*_PATH)
+        .groupBy(*PART, "n_parts")
         .agg(
             F.max("score").alias("score"),
             F.array_join(in_order["written"], "").alias("text"),

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstar.operators.skew import skew_join
@@ -35,15 +35,19 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def for_python(texts: DataFrame) -> DataFrame:
-    """``texts`` on all cores, to reach Python in small batches unless the session sets their size.
+    """``texts`` on all cores, to reach Python in small batches."""
+    use_small_batches(texts.sparkSession)
+    return on_all_cores(texts)
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small, unless it already sets their size.
 
     A batch is held several times over, by the JVM and by the worker. At Spark's default size that
     takes hundreds of megabytes outside the heap for every task.
     """
-    settings = texts.sparkSession.conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, "3m")
-    return on_all_cores(texts)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "3m")
 
 
 class Lookup(NamedTuple):

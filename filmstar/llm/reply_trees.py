@@ -3,7 +3,7 @@
 Going up, every message learns its ancestor 1, 2, 4 and more steps away, and with it the length and
 score of its path from the root. The leaves are ranked by that. Going down through the same jumps
 lists the messages of the chosen paths. Both take a number of joins that grows with the logarithm of
-the depth. Texts take no part in them and are shuffled once, at the end.
+the depth. Texts take no part in them and are shuffled at the end: once, or twice in a large tree.
 """
 
 from typing import NamedTuple
@@ -11,12 +11,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmstar.llm.frames import Lookup
 from filmstar.operators.ordered import with_preceding
 from filmstar.operators.ranking import top_per_group
 from filmstar.operators.skew import HotKeys
 from filmstar.runtime import materialize, materialize_measured
 from filmstar.sizing import shrunk
 
+PART = ["conv_id", "branch", "part"]
+PART_MESSAGES = 1_024
+
 _MESSAGE = ["conv_id", "message_id"]
 
 
@@ -57,37 +61,56 @@ class ReplyTrees(NamedTuple):
         return cls(chained.withColumn("score", F.lit(0.0)), contents, rows_are_turns=True)
 
 
-def best_paths(trees: ReplyTrees, branches: int = 1) -> DataFrame:
-    """The turns of each tree's best paths: (conv_id, branch, score, position, role, text).
+def best_paths(
+    trees: ReplyTrees, branches: int = 1, part_messages: int = PART_MESSAGES
+) -> DataFrame:
+    """The turns of the best paths: (conv_id, branch, part, n_parts, score, position, role, text).
 
     A path's score is the mean of its messages' scores, with null and NaN as 0. The best
-    ``branches`` paths are numbered from 1; ties go to the longer path and then to the lesser id of
-    the last message. A message whose parent is null or unknown is a root. Messages in or below a
-    cycle belong to no path.
+    ``branches`` paths of a tree are numbered from 1; ties go to the longer path and then to the
+    lesser id of the last message. A message whose parent is null or unknown is a root. Messages in
+    or below a cycle belong to no path.
+
+    So that no task has to hold a very long path, every ``part_messages`` messages begin a new
+    ``part``. Parts, and the positions of the turns within each, are numbered from 0.
     """
-    steps, contents = _chosen_steps(trees.replies, branches), trees.contents
-    if large := HotKeys.find(contents, "conv_id"):
-        # Of a large tree only the chosen paths may meet in one task.
-        on_a_path = contents.where(large.is_hot).join(steps, _MESSAGE, "semi")
-        contents = contents.where(~large.is_hot).unionByName(on_a_path)
+    if part_messages < 1:
+        raise ValueError("a part must hold at least one message")
+    steps = _chosen_steps(trees.replies, branches).selectExpr(
+        "*",
+        f"int(level div {part_messages}) AS part",
+        f"int((depth - 1) div {part_messages} + 1) AS n_parts",
+    )
     content = "struct(role IS NULL, role, text IS NULL, text) AS content"
     said = "sort_array(collect_list(content))" if trees.rows_are_turns else "array(min(content))"
-    along_path = Window.partitionBy("conv_id", "branch").orderBy("level", "copy")
+    along_part = Window.partitionBy(*PART).orderBy("level", "copy")
     return (
-        contents.selectExpr(*_MESSAGE, content, "NULL AS step")
-        .union(steps.selectExpr(*_MESSAGE, "NULL", "struct(branch, score, level)"))
-        .repartition("conv_id")
-        .groupBy(*_MESSAGE)
+        _with_part(trees.contents, steps, part_messages)
+        .selectExpr(*_MESSAGE, "part", content, "NULL AS step")
+        .union(steps.selectExpr(*_MESSAGE, "part", "NULL", "struct(branch, n_parts, score, level)"))
+        .repartition("conv_id", "part")
+        .groupBy(*_MESSAGE, "part")
         .agg(F.expr(said).alias("said"), F.collect_list("step").alias("steps"))
-        .selectExpr("conv_id", "said", "inline(steps)")
-        .selectExpr("conv_id", "branch", "score", "level", "posexplode(said) AS (copy, content)")
-        .withColumn("position", F.row_number().over(along_path) - 1)
-        .select("conv_id", "branch", "score", "position", "content.role", "content.text")
+        .selectExpr("conv_id", "part", "said", "inline(steps)")
+        .selectExpr(*PART, "n_parts", "score", "level", "posexplode(said) AS (copy, content)")
+        .withColumn("position", F.row_number().over(along_part) - 1)
+        .select(*PART, "n_parts", "score", "position", "content.role", "content.text")
     )
 
 
+def _with_part(contents: DataFrame, steps: DataFrame, part_messages: int) -> DataFrame:
+    """Add ``part``. Only trees too large for one part look it up, and lose their other messages."""
+    sizes = contents.groupBy("conv_id").count()
+    large = Lookup.of(sizes.where(F.col("count") > part_messages).drop("count"))
+    if not large.n_rows:
+        return contents.withColumn("part", F.lit(0))
+    small = large.join_to(contents, "conv_id", "anti").withColumn("part", F.lit(0))
+    parts = large.join_to(steps, "conv_id", "semi").select(*_MESSAGE, "part").distinct()
+    return small.unionByName(large.join_to(contents, "conv_id", "semi").join(parts, _MESSAGE))
+
+
 def _chosen_steps(replies: DataFrame, branches: int) -> DataFrame:
-    """(conv_id, message_id, branch, score, level) for each message of each chosen path."""
+    """(conv_id, message_id, level) for the chosen paths, with their branch, score and depth."""
     score = F.expr("nanvl(nvl(double(min(score)), 0D), 0D) AS total")
     nodes, measured = materialize_measured(
         replies.groupBy(*_MESSAGE).agg(F.min("parent_id").alias("above"), score), size=F.count("*")
@@ -99,11 +122,12 @@ def _chosen_steps(replies: DataFrame, branches: int) -> DataFrame:
     order = [F.desc("score"), F.desc("depth"), "message_id"]
     chosen = top_per_group(leaves, ["conv_id"], order, branches, "branch")
 
-    steps = chosen.selectExpr(*_MESSAGE, "int(branch) AS branch", "score", "depth - 1 AS level")
+    path = "conv_id", "int(branch) AS branch", "score", "depth"
+    steps = chosen.selectExpr(*path, "message_id", "depth - 1 AS level")
     steps = shrunk(materialize(steps), measured["size"])
     for power, jump in reversed(list(enumerate(jumps))):
         both = f"stack(2, message_id, level, above, level - {2**power}L) AS (message_id, level)"
-        steps = steps.join(jump, _MESSAGE, "left").selectExpr("conv_id", "branch", "score", both)
+        steps = steps.join(jump, _MESSAGE, "left").selectExpr(*path, both)
         steps = steps.where("level >= 0")
     return materialize(steps)
 

@@ -1,6 +1,6 @@
 """Paths against a walk of each tree, and exact round trips. All turns are made up for the tests."""
 
-from itertools import product
+from itertools import batched, product
 from random import Random
 
 import pytest
@@ -15,7 +15,7 @@ MESSAGES = "conv_id int, message_id int, parent_id int, role string, text string
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
-def paths_by_hand(messages, branches: int) -> list[tuple]:
+def paths_by_hand(messages, branches: int, size: int) -> list[tuple]:
     rows = []
     for conv_id in {message[0] for message in messages}:
         tree = {message[1]: message for message in messages if message[0] == conv_id}
@@ -26,12 +26,17 @@ def paths_by_hand(messages, branches: int) -> list[tuple]:
                 path.insert(0, tree[path[0][2]])
             ranked.append((-sum(step[5] for step in path) / len(path), -len(path), leaf, path))
         for branch, (score, *_, path) in enumerate(sorted(ranked)[:branches], 1):
-            rows += [(conv_id, branch, -score, at, *step[3:5]) for at, step in enumerate(path)]
+            parts = list(batched(path, size))
+            rows += [
+                (conv_id, branch, part, len(parts), -score, at, *step[3:5])
+                for part, steps in enumerate(parts)
+                for at, step in enumerate(steps)
+            ]
     return rows
 
 
-@pytest.mark.parametrize("session", ["spark", "cluster"])
-def test_the_best_paths_of_wide_and_deep_trees(request, session):
+@pytest.mark.parametrize("session, part_messages", [("spark", 1_024), ("cluster", 16)])
+def test_the_best_paths_of_wide_and_deep_trees(request, session, part_messages):
     random, messages = Random(0), []
     for conv_id, (size, reach) in enumerate([(1, 1), (33, 1), (60, 3), (60, 60), (16, 1)]):
         ids = random.sample(range(1_000), size)
@@ -40,7 +45,21 @@ def test_the_best_paths_of_wide_and_deep_trees(request, session):
             score = float(random.randint(1, 3))
             messages.append((conv_id, message_id, parent, "user", f"text {message_id}", score))
     trees = ReplyTrees.of_messages(frame(request.getfixturevalue(session), messages, MESSAGES))
-    assert_same_rows(rows_of(best_paths(trees, branches=3)), paths_by_hand(messages, 3))
+    found = best_paths(trees, branches=3, part_messages=part_messages)
+    assert_same_rows(rows_of(found), paths_by_hand(messages, 3, part_messages))
+
+
+def test_the_parts_of_a_long_conversation_join_to_the_whole(spark):
+    said = [("assistant" if at % 2 else "user", f"é {at}") for at in range(7)]
+    turns = [(1, at, *turn) for at, turn in enumerate(said)] + [(2, 0, "user", "short")]
+    trees = ReplyTrees.of_turns(frame(spark, turns, TURNS))
+    *parts, short = sorted(rows_of(format_reply_trees(trees, part_messages=3)))
+    assert short == (2, 1, 0, 1, 0.0, "### user: short</turn>", [])
+    assert [part[:4] for part in parts] == [(1, 1, 0, 3), (1, 1, 1, 3), (1, 1, 2, 3)]
+    whole = "\n".join(f"### {role}: {text}</turn>" for role, text in said)
+    assert "\n".join(text for *_, text, _ in parts) == whole
+    masked = [text[span["start"] : span["stop"]] for *_, text, spans in parts for span in spans]
+    assert masked == ["é 1", "é 3", "é 5"]
 
 
 def test_odd_trees(spark):
@@ -61,8 +80,8 @@ def test_odd_trees(spark):
     found = format_reply_trees(ReplyTrees.of_messages(rows))
     best = "### user: orphan</turn>\n### assistant: good</turn>"
     assert sorted(rows_of(found)) == [
-        (1, 1, 2.0, best, [{"start": 39, "stop": 43}]),
-        (3, 1, 0.0, "### : </turn>", []),
+        (1, 1, 0, 1, 2.0, best, [{"start": 39, "stop": 43}]),
+        (3, 1, 0, 1, 0.0, "### : </turn>", []),
     ]
 
 
@@ -91,7 +110,7 @@ def test_every_row_of_a_plain_conversation_is_a_turn(request, session):
     rows = [(1, *turn) for turn in reversed(ordered)] + [(None, 0, "user", "lost")]
     turns = with_clashing_columns(frame(request.getfixturevalue(session), rows, TURNS))
     assert sorted(rows_of(best_paths(ReplyTrees.of_turns(turns)))) == [
-        (1, 1, 0.0, at, role, text) for at, (_, role, text) in enumerate(ordered)
+        (1, 1, 0, 1, 0.0, at, role, text) for at, (_, role, text) in enumerate(ordered)
     ]
 
 
