@@ -9,7 +9,7 @@ brute force, and the visits are widened until those queries reach the wanted rec
 import logging
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.llm.batches import places_within, runs
+from filmstar.llm.frames import Lookup
 from filmstar.llm.kmeans_tree import KMeansTree
 from filmstar.llm.vectors import as_matrix, is_usable, vector_column
 from filmstar.operators.ranking import top_per_group
@@ -68,10 +69,23 @@ class TreeIndex:
             return pa.array(tree.leaves_of(as_matrix(batch, dimension)))
 
         filed = materialize(usable.withColumn("leaf", leaf_of("vector")))
-        leaf_sizes = np.zeros(tree.n_nodes, np.int64)
-        for leaf, size in filed.groupBy("leaf").count().collect():
-            leaf_sizes[leaf] = size
-        return cls(tree, filed, leaf_sizes, dimension)
+        return cls(tree, filed, _leaf_sizes(filed, tree), dimension)
+
+    def without_spare_copies(self, k: int) -> "TreeIndex":
+        """An index with the same ``k`` nearest for every query, but no crowd of equal vectors.
+
+        Ties go to the lesser id and a query passes over one id at most, so only the ``k + 1`` least
+        ids of a vector can be returned. Comparing a crowd's queries with the rest is wasted work,
+        which grows with the square of the crowd.
+        """
+        keyed = self.filed.withColumn("key", F.xxhash64("vector"))
+        crowds = Lookup.of(keyed.groupBy("key").count().where(F.col("count") > k + 1).drop("count"))
+        if not crowds.n_rows:
+            return self
+        first = top_per_group(crowds.join_to(keyed, "key", "semi"), ["vector"], ["id"], k + 1)
+        kept = crowds.join_to(keyed, "key", "anti").unionByName(first.drop("position"))
+        filed = materialize(kept.drop("key"))
+        return replace(self, filed=filed, leaf_sizes=_leaf_sizes(filed, self.tree))
 
     def search(
         self,
@@ -88,6 +102,12 @@ class TreeIndex:
         At most ``calibration_size`` queries are collected to calibrate ``recall``, and a task holds
         about ``block_rows`` vectors at a time, however crowded a leaf is.
         """
+        index = self.without_spare_copies(k)
+        return index._search(queries, k, recall, calibration_size, block_rows)
+
+    def _search(
+        self, queries: DataFrame, k: int, recall: float, calibration_size: int, block_rows: int
+    ) -> DataFrame:
         asked, n_queries, width = _usable(queries)
         width, dimension = max(width, self.dimension), self.dimension
         n_visits = self._calibrate(_sample(asked, n_queries, calibration_size), width, k, recall)
@@ -260,6 +280,13 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, ["query_id"], ["score", "vec_id"], k)
 
 
+def _leaf_sizes(filed: DataFrame, tree: KMeansTree) -> np.ndarray:
+    sizes = np.zeros(tree.n_nodes, np.int64)
+    for leaf, size in filed.groupBy("leaf").count().collect():
+        sizes[leaf] = size
+    return sizes
+
+
 def _usable(rows: DataFrame) -> tuple[DataFrame, int, int]:
     """The distinct usable rows as (id, vector), their number and their greatest length."""
     named = rows.select(F.col("vec_id").cast("bigint").alias("id"), vector_column(rows))

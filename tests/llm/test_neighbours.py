@@ -63,15 +63,24 @@ def test_a_few_leaves_suffice_for_queries_outside_the_calibration(spark, caplog)
     assert caplog.records[-1].args[1] < np.count_nonzero(index.leaf_sizes) / 5
 
 
-def test_a_crowd_of_copies_is_split_and_ties_go_to_the_lesser_id(cluster):
+@pytest.mark.parametrize("block_rows", [4, 16])
+def test_a_crowd_of_copies_is_split_and_ties_go_to_the_lesser_id(cluster, block_rows):
     vectors = {n: [1e6, 1e6 + 1e-3 * (n if n % 3 == 0 else 0)] for n in range(150)}
     rows = frame(cluster, list(vectors.items()), VECTORS)
-    found = TreeIndex.build(rows, leaf_size=8).search(rows, recall=1.0, block_rows=16)
+    found = TreeIndex.build(rows, leaf_size=8).search(rows, recall=1.0, block_rows=block_rows)
     copies = [n for n in vectors if n % 3]
     expected = brute_force(vectors, copies)
     assert_same_rows([row for row in rows_of(found) if row[0] % 3], expected)
 
 
+def test_only_the_copies_that_can_be_returned_are_searched(spark):
+    rows = [(n, [1.0, 0.0]) for n in range(100)] + [(n, [2.0, 0.0]) for n in range(100, 103)]
+    index = TreeIndex.build(frame(spark, rows, VECTORS))
+    searched = index.without_spare_copies(k=2)
+    assert index.leaf_sizes.sum() == 103 and searched.leaf_sizes.sum() == 6
+    assert sorted(n for (n,) in rows_of(searched.filed.select("id"))) == [0, 1, 2, 100, 101, 102]
+
+
 def test_odd_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf]]
