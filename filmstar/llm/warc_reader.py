@@ -89,10 +89,12 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Add ``original``: a struct of ``columns`` of the record that holds each row's payload.
 
     That is the record itself, unless it is a revisit. It is null if the revisited record is not
-    among ``records``. Copies of a record count once. ``records`` is read more than once, so it
-    should be stored.
+    among ``records``. Copies of a record count once, and records without an id all stay.
+    ``records`` is read more than once, so it should be stored.
     """
-    distinct = records.dropDuplicates(["record_id"]).withColumn("original", F.struct(*columns))
+    named = records.where("record_id IS NOT NULL").dropDuplicates(["record_id"])
+    distinct = named.unionByName(records.where("record_id IS NULL"))
+    distinct = distinct.withColumn("original", F.struct(*columns))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     originals = distinct.where(~is_revisit)
     targets = originals.selectExpr("record_id AS refers_to", "original")

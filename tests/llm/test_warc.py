@@ -98,6 +98,16 @@ def test_segments_meet_across_files_and_damage_is_named(spark, tmp_path):
     )
 
 
+def test_records_without_an_id_are_not_taken_for_copies(spark, tmp_path):
+    unnamed = [record(block, "WARC-Type: resource") for block in (b"one", b"two")]
+    (tmp_path / "a.warc").write_bytes(b"".join([*unnamed, record(b"", "WARC-Type: revisit")]))
+    resolved = resolve_revisits(read_archives(spark, str(tmp_path)), "payload")
+    assert_same_rows(
+        rows_of(resolved.select("record_type", "original.payload")),
+        [("resource", b"one"), ("resource", b"two"), ("revisit", None)],
+    )
+
+
 @pytest.mark.parametrize("chunk_bytes", [None, 7])
 def test_odd_pages_come_back_whole(cluster, tmp_path, chunk_bytes):
     tricky = "é😀\0\r\n\r\nWARC/1.1\r\n0\r\n"
