@@ -5,6 +5,7 @@ settle which of them counts, in the same way for every job that wants each film
 """
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from filmstar.operators.ranking import greatest_per_key
 from filmstar.plans.star import date_dimension
 from filmstar.runtime import run_concurrently
 from filmstar.schemas import MOVIE_ATTRIBUTES, RATING_MEASURES
+from filmstar.sources.versioned import VersionedTables
 from filmstar.sources.warehouse import Warehouse
 
 FACT_FILM = "fact_film"
@@ -21,6 +23,7 @@ DIM_FILM = "dim_film"
 DIM_FILM_DATE = "dim_film_date"
 GENRE_BRIDGE = "bridge_film_genre"
 DIRECTOR_BRIDGE = "bridge_film_director"
+FILM_STAR_TABLES = (DIM_FILM, DIM_FILM_DATE, GENRE_BRIDGE, DIRECTOR_BRIDGE, FACT_FILM)
 
 
 def films(movies: DataFrame, *attributes: str) -> DataFrame:
@@ -60,6 +63,11 @@ def with_genres(rows: DataFrame, genres: DataFrame) -> DataFrame:
     return with_list(rows, genres, "genre", "genres")
 
 
+def film_star_tables(warehouse: Warehouse) -> VersionedTables:
+    """The five tables of the film-grain star, which are only ever published together."""
+    return VersionedTables(warehouse, "film_star_version", FILM_STAR_TABLES)
+
+
 def publish_film_star(
     warehouse: Warehouse,
     movies: DataFrame,
@@ -70,30 +78,31 @@ def publish_film_star(
     """Write a star whose fact and film dimension are unique on the film.
 
     Genres and directors lie in bridge tables, so joining a dimension never multiplies a measure
-    and directors need no acting role.
+    and directors need no acting role. Wherever a run stops, readers see one whole star.
     """
+    star, version = film_star_tables(warehouse), uuid4().hex
     tables = {
         DIM_FILM: films(movies).withColumns(movie_bands()),
         DIM_FILM_DATE: date_dimension(movies),
         GENRE_BRIDGE: genres.select("movie_id", "genre").distinct(),
         DIRECTOR_BRIDGE: director_mapping.distinct(),
     }
-    writes = [partial(warehouse.prepare, name, rows) for name, rows in tables.items()]
+    writes = [partial(star.write, name, version, rows) for name, rows in tables.items()]
     run_concurrently(warehouse.spark, writes)
     # One row per calendar day.
-    date_ids = warehouse.prepared(DIM_FILM_DATE).selectExpr("date AS date_published", "dim_date_id")
+    date_ids = star.read(DIM_FILM_DATE, version).selectExpr("date AS date_published", "dim_date_id")
     fact = (
         film_ratings(ratings)
-        .join(warehouse.prepared(DIM_FILM), "movie_id")
+        .join(star.read(DIM_FILM, version), "movie_id")
         .join(F.broadcast(date_ids), "date_published")
         .select("movie_id", "dim_date_id", *RATING_MEASURES, rating_score().alias("rating_score"))
     )
-    warehouse.prepare(FACT_FILM, fact)
-    for name in (*tables, FACT_FILM):
-        warehouse.publish(name)
+    star.write(FACT_FILM, version, fact)
+    star.publish(version)
 
 
 def rated_films(warehouse: Warehouse) -> DataFrame:
     """The published film-grain fact, each row with its film's genres and director ids."""
-    fact = with_genres(warehouse.table(FACT_FILM), warehouse.table(GENRE_BRIDGE))
-    return with_list(fact, warehouse.table(DIRECTOR_BRIDGE), "name_id", "director_ids")
+    star = film_star_tables(warehouse).read_published()
+    fact = with_genres(star[FACT_FILM], star[GENRE_BRIDGE])
+    return with_list(fact, star[DIRECTOR_BRIDGE], "name_id", "director_ids")

@@ -292,10 +292,7 @@ class StoredStar:
     """The star that a warehouse has published at this moment: five tables of one version."""
 
     def __init__(self, warehouse: Warehouse):
-        tables = star_tables(warehouse)
-        if (version := tables.published()) is None:
-            raise ValueError(f"{warehouse.database} has not published a star yet")
-        self.tables = {name: tables.read(name, version) for name in STAR_TABLES}
+        self.tables = star_tables(warehouse).read_published()
         self.dim_movie, self.dim_person, self.dim_date = map(self.tables.get, DIMENSIONS[:3])
 
     @cached_property

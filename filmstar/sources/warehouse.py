@@ -134,10 +134,6 @@ class Warehouse:
         self.create(name + _NEXT, schema_of(rows), n_buckets=n_buckets)
         self._insert(name + _NEXT, rows, overwrite=False)
 
-    def prepared(self, name: str) -> DataFrame:
-        """The next contents of a table."""
-        return self.table(name + _NEXT)
-
     def publish(self, name: str) -> None:
         """Put the prepared contents in the table's place."""
         self.rename_over(name + _NEXT, name)
