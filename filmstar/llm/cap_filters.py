@@ -66,10 +66,18 @@ class ProductCode:
         n_blocks = max(2, math.ceil(math.log(n_words, _MOST_DIRECTIONS)))
         self._n_directions = math.ceil(n_words ** (1 / n_blocks))
         self.height = _cap_height(dimension, _PASSED_PER_CODE / self._n_directions**n_blocks)
-        self.blocks = []
-        for axes in np.array_split(_rotation(dimension, random), n_blocks):
-            directions = unit_length(random.standard_normal((self._n_directions, len(axes)))) @ axes
-            self.blocks.append((directions / math.sqrt(n_blocks)).astype(np.float32))
+        rotation = _rotation(dimension, random).astype(np.float32)
+        self._dimension, self._axes = dimension, np.array_split(rotation, n_blocks)
+        self._directions = [
+            unit_length(random.standard_normal((self._n_directions, len(axes)))).astype(np.float32)
+            / math.sqrt(n_blocks)
+            for axes in self._axes
+        ]
+
+    @property
+    def blocks(self) -> list[np.ndarray]:
+        """The rows of each block, in the coordinates of the whole space."""
+        return [directions @ axes for directions, axes in zip(self._directions, self._axes)]
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (row, word) that reach the height."""
@@ -83,21 +91,22 @@ class ProductCode:
         A beginning is extended only if the best directions of the remaining blocks would carry it
         to the height, so every beginning that is kept leads to a word of the result.
         """
-        products = [vectors @ block.T for block in self.blocks]
+        products = [vectors @ axes.T @ own.T for axes, own in zip(self._axes, self._directions)]
         bests = [block.max(axis=1) for block in products]
         slack = sum(bests) - np.float32(self.height)
         rows = np.flatnonzero(slack >= 0)
         slack, words = slack[rows], np.zeros(len(rows), np.int64)
         for block, best in zip(products, bests):
-            remaining = block[rows] + (slack - best[rows])[:, None]
-            beginning, direction = np.nonzero(remaining >= 0)
-            slack = remaining[beginning, direction]
+            needed = best[rows] - slack
+            enough = np.flatnonzero(block[rows] >= needed[:, None])
+            beginning, direction = np.divmod(enough, self._n_directions)
             rows, words = rows[beginning], words[beginning] * self._n_directions + direction
+            slack = block[rows, direction] - needed[beginning]
         return rows, words
 
     def chance_of_sharing(self, cosine: float, random: np.random.Generator) -> float:
         """A cautious estimate from random pairs; the rotation makes it hold for any pair."""
-        shape = (_TRIAL_PAIRS, self.blocks[0].shape[1])
+        shape = (_TRIAL_PAIRS, self._dimension)
         ones, noise = unit_length(random.standard_normal(shape)), random.standard_normal(shape)
         aside = unit_length(noise - ones * (noise * ones).sum(axis=1, keepdims=True))
         others = cosine * ones + math.sqrt(1 - cosine**2) * aside
