@@ -26,15 +26,25 @@ _SMALL_LETTERS = (
 )
 _ALPHABETS = (string.digits, *_SMALL_LETTERS, *map(str.upper, _SMALL_LETTERS))
 
-# The layouts of dates: the pattern that finds each, and how Spark reads and writes it.
+# The layouts of dates: the pattern that finds each, and how Spark reads and writes it. With
+# slashes the month comes first, unless the first number is too great for a month.
+_MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_DAY_FIRST = r"(?:1[3-9]|[23]\d)/\d\d/\d{4}"
 _DATE_LAYOUTS = {
     r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
     r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
     r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
-    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
+    r"\d\d-\d\d-\d{4}": "dd-MM-yyyy",
+    r"(?:0\d|1[0-2])/\d\d/\d{4}": "MM/dd/yyyy",
+    _DAY_FIRST: "dd/MM/yyyy",
+    rf"\d\d {_MONTH} \d{{4}}": "dd MMM yyyy",
+    rf"{_MONTH} \d\d, \d{{4}}": "MMM dd, yyyy",
 }
 # The years 1900 to 2099 have 17 times 4,297 days.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4_297)
+# Three days in five lie after the 12th, so all but one in 10**25 walks reach one in so many steps.
+_LONGEST_WALK = 64
 
 # A number does not start or end inside a word or a longer dotted number. A time may follow a date.
 _NUMBER_START = r"(?<![A-Za-z\d_])(?<!\d\.)"
@@ -49,7 +59,9 @@ def pseudonymize(
 
     The kinds are email, iban, card, phone, ssn, ip and date. Lookalikes that fail their check, such
     as a wrong check digit or the 30th of February, are left alone. Texts keep their length. Dates
-    are recognized in the four numeric layouts above, and names and street addresses not at all.
+    are recognized in the layouts of fixed length above, and names and street addresses not at all.
+    A date like 25/12/1990 has to stay after the 12th to be read the same way, so its pseudonym is
+    sure to be unique and linked only among the dates of that layout.
 
     A null text stays null and has no kinds. Each row is rewritten alone. Other columns are kept,
     unless one has the name of the list. The key derived from ``secret`` is part of the query plan,
@@ -158,19 +170,30 @@ def _date(value: Column, cipher: Feistel) -> Column:
         return F.coalesce(*(F.when(value.rlike(shape), convert(form)) for shape, form in layouts))
 
     def read(form: str) -> Column:
-        fields = (F.substring(value, form.index(f) + 1, len(f)) for f in ("yyyy", "MM", "dd"))
-        return F.concat_ws("-", *fields).try_cast("date")
+        year, month, day = (F.substring(value, form.index(f) + 1, form.count(f)) for f in "yMd")
+        if "MMM" in form:
+            month = F.array_position(F.lit(_MONTHS), month)
+        return F.concat_ws("-", year, month, day).try_cast("date")
 
-    def written(new: Column) -> Column:
-        day = F.date_add(first_day, new[0] * span + new[1])
+    def written(day: Column) -> Column:
         return in_layout(lambda form: F.date_format(day, form))
 
-    def permuted(number: Column) -> Column:
+    def permuted(day: Column) -> Column:
+        number = F.datediff(day, first_day)
         symbols = F.array(F.floor(number / span), number % span)
-        pseudonym = let(cipher.permute(symbols, F.lit([n_spans, span]), "date"), written)
-        return F.when(number.between(0, n_spans * span - 1), pseudonym)
+        image = cipher.permute(symbols, F.lit([n_spans, span]), "date")
+        return let(image, lambda new: F.date_add(first_day, new[0] * span + new[1]))
+
+    def walked(day: Column, step: Column) -> Column:
+        """Cycle walking: permuting until a day lies after the 12th permutes just those days."""
+        return F.when((step == 1) | (F.dayofmonth(day) <= 12), permuted(day)).otherwise(day)
+
+    def replaced(day: Column) -> Column:
+        steps = F.sequence(F.lit(1), F.when(value.rlike(_DAY_FIRST), _LONGEST_WALK).otherwise(1))
+        in_range = F.datediff(day, first_day).between(0, n_spans * span - 1)
+        return F.when(in_range, let(F.aggregate(steps, day, walked), written))
 
-    return let(F.datediff(in_layout(read), first_day), permuted)
+    return let(in_layout(read), replaced)
 
 
 def _bare(value: Column) -> Column:

@@ -32,7 +32,10 @@ SPELLINGS = [
     ("ip", ["192.0.2.17"]),
 ]
 DATES = {"1984-02-29": "%Y-%m-%d", "29.02.1984": "%d.%m.%Y", "02/29/1984": "%m/%d/%Y"}
+DATES |= {"29-02-1984": "%d-%m-%Y", "29 Feb 1984": "%d %b %Y", "Feb 29, 1984": "%b %d, %Y"}
+DAY_FIRST = [f"{day}/{month:02}/1990" for day in range(13, 29) for month in range(1, 13)]
 LOOKALIKES = [
+    *["31/04/1990", "13/13/1990", "30 Feb 1984", "Feb 30, 1984", "12 Foo 1984", "12-34-5678"],
     *["4111111111111112", "x4111111111111111", "0.4111111111111111", "DE88370400440532013000"],
     *["256.1.1.1", "1.2.3.4.5", "01.2.3.4", "2019-02-30", "1850-01-01", "666-12-3456"],
     *["Version 2.0.", "a@b", "@example.com", "12345", "+1", "9" * 5_000, "a" * 200_000 + "@"],
@@ -68,7 +71,7 @@ def many_values() -> dict[str, list[str]]:
 def rewritten(spark) -> dict[str, tuple[str, list[str], str]]:
     """For each text: what it becomes, the kinds that were found, and what is restored from it."""
     texts = [text for _, texts in [*SPELLINGS, *many_values().items()] for text in texts]
-    texts += [*DATES, *LOOKALIKES, NEIGHBOURS]
+    texts += [*DATES, *DAY_FIRST, *LOOKALIKES, NEIGHBOURS]
     rows = frame(spark, [(text, text) for text in texts], "original string, text string")
     hidden = pseudonymize(rows, SECRET).withColumn("hidden", F.col("text"))
     restored = restore(hidden, SECRET).select("original", "hidden", "pii_kinds", "text")
@@ -103,6 +106,12 @@ def test_a_date_is_the_same_day_in_every_layout(rewritten):
     assert day != datetime(1984, 2, 29)
 
 
+def test_dates_that_can_only_begin_with_the_day_stay_so(rewritten):
+    assert all(rewritten[text][1] == ["date"] and rewritten[text][0] != text for text in DAY_FIRST)
+    days = {datetime.strptime(rewritten[text][0], "%d/%m/%Y") for text in DAY_FIRST}
+    assert len(days) == len(DAY_FIRST) and min(day.day for day in days) == 13
+
+
 def test_pseudonyms_are_valid_values(rewritten):
     is_ssn = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}").fullmatch
     checks = {"card": passes_luhn, "ip": ipaddress.ip_address, "date": date.fromisoformat}
