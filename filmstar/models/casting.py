@@ -6,22 +6,25 @@ director's own castings that went to someone who has appeared with them in one o
 score is the standing times 1 plus the ties, so whom the director's collaborators know rises by up
 to double. If the circle has too few strangers, the best-known of the whole industry follow.
 
-Rankings by standing are read from the top, until nobody further down could catch up even with full
-ties. So directors are never scored against all performers, nor paired with the whole cast of a
-film, and yet each gets exactly the best scores.
+The first strangers in a ranking by standing set a director's *bar*. Only performers with at least
+half that standing can reach it, even with full ties, so ties are counted for these *contenders*
+alone and yet each director gets exactly the best scores. Contenders are taken a page at a time,
+one bit each, so no shuffle holds a row for each pair of a film or director and a contender.
 """
 
+from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstar.functions.text import list_items
+from filmstar.operators.ordered import number_within
 from filmstar.operators.ranking import top_per_group
 from filmstar.operators.skew import HotKeys
 from filmstar.plans.film_grain import films
-from filmstar.runtime import materialize, materialize_measured
-from filmstar.sizing import dealt_out
+from filmstar.runtime import cached, materialize, materialize_measured
+from filmstar.sizing import bounded_partitions, dealt_out
 
 _PERIOD_YEARS = 5
 
@@ -31,10 +34,15 @@ _FADED_WEIGHT = 0.75
 _COPRODUCER_WEIGHT = 0.0625
 
 # Rankings are read in pages: one at first, then many more for the directors who are not settled.
+# A page has a seat for each bit of a bigint.
 _PAGE = 64
 _DEEPENING = 10
 
+# A film with more directors is an omnibus, whose cast is counted once for all of them.
+_FEW_DIRECTORS = 16
+
 _CIRCLE = ["home", "period"]
+_REQUEST = ["director_id", *_CIRCLE]
 
 # The whole industry is the circle with an empty home, which no country can be.
 _INDUSTRY = ("'' AS home", "-1L AS period")
@@ -50,27 +58,32 @@ def casting_recommendations(
     'collaborators' for a performer with ties to the director, 'peers' for another one of the
     circle, and 'industry' for the rest, whose score is the number of all their films.
     """
-    history = _CastingHistory(director_mapping, role_mapping, movies)
-    waiting, served, n_pages = history.directors, [], 1
-    while True:
-        picks, unsettled = history.recommend(waiting, n_pages, count)
-        waiting, measured = materialize_measured(unsettled, n=F.count("*"))
-        if not measured["n"]:
-            return reduce(DataFrame.union, served, picks)
-        served.append(picks.join(waiting, "director_id", "anti"))
-        n_pages *= _DEEPENING
+    with ExitStack() as caches:
+        history = _CastingHistory(director_mapping, role_mapping, movies, caches)
+        strangers = history.first_strangers(count)
+        untied = strangers.selectExpr(*_REQUEST, "performer_id", "standing score", "false is_tied")
+        return materialize(_best(untied.unionByName(history.tied_strangers(strangers)), count))
 
 
 class _CastingHistory:
     """The directors and films with their circles, and the standings in each circle."""
 
-    def __init__(self, director_mapping: DataFrame, role_mapping: DataFrame, movies: DataFrame):
+    def __init__(
+        self,
+        director_mapping: DataFrame,
+        role_mapping: DataFrame,
+        movies: DataFrame,
+        caches: ExitStack,
+    ):
         self._crowded = HotKeys.find(role_mapping, "movie_id")
         self._codirected = HotKeys.find_for_pairs(director_mapping, "movie_id")
         self._prolific = HotKeys.find(director_mapping, "name_id").named("director_id")
-        self._cast = materialize(
-            role_mapping.selectExpr("movie_id", "name_id AS performer_id").distinct()
-        )
+        self._busy = HotKeys.find(role_mapping, "name_id").named("performer_id")
+        cast = role_mapping.selectExpr("movie_id", "name_id AS performer_id")
+        if not self._crowded:
+            # Nearly every step joins the casts by film, and then need not shuffle them.
+            cast = cast.repartition(bounded_partitions(cast.sparkSession, cast.count()), "movie_id")
+        self._cast = caches.enter_context(cached(cast.distinct()))
         releases = films(movies, "date_published", "country").select(
             "movie_id",
             list_items("country").alias("countries"),
@@ -80,43 +93,57 @@ class _CastingHistory:
         directing = director_mapping.selectExpr("movie_id", "name_id AS director_id").distinct()
         self._directed = materialize(self._codirected.join(directing, described, "left"))
         self.directors = materialize(_circles_of_directors(self._directed))
+        self._large = HotKeys.find(self.directors, *_CIRCLE)
         self._film_circles = materialize(self._circles_of_films(releases))
         self._standings = materialize(
             self._crowded.join(self._cast, self._film_circles)
             .unionByName(self._cast.selectExpr("*", *_INDUSTRY, "1D AS weight"))
-            .groupBy(*_CIRCLE, F.col("performer_id").alias("candidate"))
+            .where("performer_id IS NOT NULL")
+            .groupBy(*_CIRCLE, "performer_id")
             .agg(F.sum("weight").alias("standing"))
         )
+        self._populous = HotKeys.find(self._standings, *_CIRCLE)
 
-    def recommend(
-        self, waiting: DataFrame, n_pages: int, count: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """The picks in the first pages of the rankings, and the directors who have to read on."""
-        depth, order = n_pages * _PAGE, [F.desc("standing"), "candidate"]
-        wanted = _requests(waiting.withColumn("floor", F.lit(None)))
-        standings = HotKeys.find(self._standings, *_CIRCLE).join(
-            self._standings, wanted.select(*_CIRCLE).distinct(), "semi"
-        )
-        leaders, measured = materialize_measured(
-            top_per_group(standings, _CIRCLE, order, depth, "place"),
-            industry_has_more=F.expr(f"bool_or({_IS_INDUSTRY} AND place = {depth})"),
-        )
-        floors = leaders.where(f"place = {depth}").selectExpr(*_CIRCLE, "standing AS floor")
-        large = HotKeys.find(wanted, *_CIRCLE)
-        waiting = large.join(waiting, floors, "left")
-        requests = materialize(_requests(waiting))
-        candidates = large.join(
-            requests.withColumn("page", F.expr(f"explode(sequence(0, {n_pages - 1}))")),
-            leaders.withColumn("page", F.expr(f"(place - 1) div {_PAGE}")),
-            also_on=["page"],
+    def first_strangers(self, count: int) -> DataFrame:
+        """Per director and ranking, the first ``count`` performers whom they have not cast."""
+        sizes = self._standings.groupBy(*_CIRCLE).agg(F.count("*").alias("n_ranked"))
+        waiting = materialize(_requests(self._large.join(self.directors, sizes, "left"), count))
+        large, found, depth = HotKeys.find(waiting, *_CIRCLE), [], _PAGE
+        while True:
+            wanted = materialize(waiting.select(*_CIRCLE).distinct())
+            standings = self._populous.join(self._standings, wanted, "semi")
+            leaders = materialize(top_per_group(standings, _CIRCLE, _ranking(), depth, "place"))
+            longer = leaders.where(f"place = {depth}").selectExpr(*_CIRCLE, "true AS has_more")
+            reads_on = F.expr(f"(has_more AND array_max(places) > {depth}) IS TRUE")
+            free = large.join(self._free_places(waiting, leaders, count), longer, "left")
+            free, measured = materialize_measured(
+                free.withColumn("reads_on", reads_on), n=F.count_if("reads_on")
+            )
+            settled = free.where("NOT reads_on").selectExpr(*_REQUEST, "explode(places) AS place")
+            found.append(large.join(settled, leaders, also_on=["place"]))
+            if not measured["n"]:
+                return materialize(reduce(DataFrame.union, found).drop("place"))
+            waiting, depth = free.where("reads_on").select(*_REQUEST), depth * _DEEPENING
+
+    def tied_strangers(self, strangers: DataFrame) -> DataFrame:
+        """The strangers with ties to a director who score no less than one of ``strangers``."""
+        bars = materialize(
+            strangers.where(f"NOT {_IS_INDUSTRY}")
+            .groupBy("director_id")
+            .agg(F.min("standing").alias("bar"))
+            .join(self.directors, "director_id")
         )
-        picks = materialize(_best_strangers(candidates, self._ties(requests, leaders), count))
-        last_picks = picks.where(f"position = {count}").select("director_id", "score")
-        unsettled = waiting.join(last_picks, "director_id", "left").where(
-            F.expr("nvl(score, 0) <= 2 * floor")
-            | (F.col("score").isNull() & bool(measured["industry_has_more"]))
+        pages = materialize(self._contenders(bars))
+        ties = self._ties(bars, pages).join(bars.drop(*_CIRCLE), "director_id")
+        return (
+            self._large.join(ties, pages, also_on=["page"])
+            .selectExpr("*", "posexplode(ties) AS (seat, n_tied)")
+            .where("n_tied > 0 AND getbit(known, seat) = 0")
+            .withColumn("performer_id", F.expr("seats[seat].performer_id"))
+            .withColumn("score", F.expr("seats[seat].standing * (1 + n_tied / n_castings)"))
+            .where("score >= bar AND performer_id != director_id")
+            .selectExpr(*_REQUEST, "performer_id", "score", "true AS is_tied")
         )
-        return picks, unsettled.select(*self.directors.columns)
 
     def _circles_of_films(self, releases: DataFrame) -> DataFrame:
         """(movie_id, home, period, weight) for each circle in which a film counts."""
@@ -134,38 +161,94 @@ class _CastingHistory:
             .selectExpr("movie_id", "home", f"{both_periods} AS (period, weight)")
         )
 
-    def _ties(self, requests: DataFrame, leaders: DataFrame) -> DataFrame:
-        """Per director, circle and leader: castings tied to the leader, and whether one is theirs.
+    def _credits(self, requests: DataFrame) -> DataFrame:
+        """Each of ``requests`` once per film of its director."""
+        return self._prolific.join(self._directed.select("movie_id", "director_id"), requests)
 
-        They are counted per film first, so many directors of one film share that work.
-        """
-        credits = self._prolific.join(self._directed.select("movie_id", "director_id"), requests)
-        asked = credits.select("movie_id", *_CIRCLE).distinct()
-        roles = materialize(self._crowded.join(self._cast, asked))
-        stars = HotKeys.find_for_pairs(roles, *_CIRCLE, "performer_id")
-        per_film = (
-            stars.join(dealt_out(roles, *roles.columns), self._acquaintances(leaders))
-            .groupBy("movie_id", *_CIRCLE, "candidate")
-            .agg(F.expr("count(*) AS n_tied"), F.expr("bool_or(performer_id = candidate) is_known"))
-        )
+    def _appearances(self, ranked: DataFrame, film_circles: DataFrame) -> DataFrame:
+        """Each ranked performer once per film of theirs that is listed for the ranking's circle."""
+        roles = self._busy.join(self._cast, ranked.select("performer_id").distinct(), "semi")
+        return self._busy.join(self._crowded.join(roles, film_circles), ranked, also_on=_CIRCLE)
+
+    def _free_places(self, requests: DataFrame, leaders: DataFrame, count: int) -> DataFrame:
+        """The first ``count`` places held neither by the director nor by a leader they cast."""
+        credits = self._credits(requests)
+        per_film = self._appearances(leaders, credits.select("movie_id", *_CIRCLE).distinct())
+        own_places = leaders.withColumnRenamed("performer_id", "director_id")
+        free = f"array_except(sequence(1L, size(taken) + {count}), taken)"
         return (
             self._codirected.join(credits, per_film, also_on=_CIRCLE)
-            .groupBy("director_id", *_CIRCLE, "candidate")
-            .agg(F.expr("sum(n_tied) AS n_tied"), F.expr("bool_or(is_known) AS is_known"))
+            .select(*_REQUEST, "place")
+            .union(requests.join(own_places, _REQUEST, "left").select(*_REQUEST, "place"))
+            .groupBy(*_REQUEST)
+            .agg(F.collect_set("place").alias("taken"))
+            .selectExpr(*_REQUEST, f"slice({free}, 1, {count}) AS places")
+        )
+
+    def _contenders(self, bars: DataFrame) -> DataFrame:
+        """Per circle and ``page``, the ``seats`` of those who could reach its lowest bar."""
+        lowest = materialize(bars.groupBy(*_CIRCLE).agg(F.min("bar").alias("bar")))
+        contenders = self._populous.join(self._standings, lowest).where("2 * standing >= bar")
+        return (
+            number_within(contenders, _CIRCLE, _ranking(), "place")
+            .groupBy(*_CIRCLE, F.expr(f"(place - 1) div {_PAGE} AS page"))
+            .agg(F.expr("sort_array(collect_list((place, performer_id, standing))) AS seats"))
         )
 
-    def _acquaintances(self, leaders: DataFrame) -> DataFrame:
-        """Each leader with themselves and with everyone whom they met in a film of the circle."""
-        castings = self._crowded.join(self._cast, self._film_circles)
-        appearances = HotKeys.find(self._cast, "performer_id").join(
-            castings, leaders.selectExpr("*", "candidate AS performer_id"), also_on=_CIRCLE
+    def _acquaintances(self, pages: DataFrame) -> DataFrame:
+        """Per performer and page, the seats they ``met`` in the circle's films, and their own."""
+        seated = pages.selectExpr(
+            *_CIRCLE, "page", "seats[0].standing AS best", "posexplode(seats.performer_id)"
+        ).selectExpr(*_CIRCLE, "page", "best", "col AS performer_id", "shiftleft(1L, pos) AS met")
+        seated = materialize(seated)
+        per_film = (
+            self._appearances(seated, self._film_circles)
+            .groupBy("movie_id", *_CIRCLE, "page", "best")
+            .agg(F.bit_or("met").alias("met"))
         )
         return (
-            self._crowded.join(self._cast, appearances.drop("performer_id"))
-            .select(*_CIRCLE, "candidate", "performer_id")
-            .union(leaders.selectExpr(*_CIRCLE, "candidate", "candidate AS performer_id"))
-            .distinct()
+            self._crowded.join(self._cast, per_film)
+            .selectExpr(*seated.columns, "0L AS known")
+            .union(seated.selectExpr("*", "met AS known"))
+            .groupBy(*_CIRCLE, "performer_id", "page", "best")
+            .agg(F.bit_or("met").alias("met"), F.bit_or("known").alias("known"))
+        )
+
+    def _ties(self, bars: DataFrame, pages: DataFrame) -> DataFrame:
+        """Per director and page: the castings tied to each seat, and the seats they have cast."""
+        acquaintances, credits = self._acquaintances(pages), self._credits(bars)
+
+        def tallied(asked: DataFrame, owner: HotKeys) -> DataFrame:
+            roles = self._crowded.join(self._cast, asked).select(
+                *owner.columns, *_CIRCLE, "bar", "performer_id"
+            )
+            met = self._busy.join(roles, acquaintances, also_on=_CIRCLE).where("2 * best >= bar")
+            met = owner.spread(met.drop("performer_id", "best", "bar"))
+            return _summed(dealt_out(met, *owner.sharded_columns), owner, "getbit(met, {})")
+
+        sizes = self._directed.groupBy("movie_id").agg(F.count("*").alias("n_directors"))
+        omnibuses, measured = materialize_measured(
+            sizes.where(f"n_directors > {_FEW_DIRECTORS}"), n=F.count("*")
         )
+        if not measured["n"]:
+            return tallied(credits, self._prolific)
+        own, shared = (self._codirected.join(credits, omnibuses, how) for how in ("anti", "semi"))
+        asked = shared.groupBy("movie_id", *_CIRCLE).agg(F.min("bar").alias("bar"))
+        shares = self._codirected.join(shared, tallied(asked, self._crowded), also_on=_CIRCLE)
+        ties = tallied(own, self._prolific)
+        return _summed(ties.union(shares.select(*ties.columns)), self._prolific, "ties[{}]")
+
+
+def _ranking() -> list[Column]:
+    return [F.desc("standing"), F.asc("performer_id")]
+
+
+def _summed(rows: DataFrame, owner: HotKeys, tie: str) -> DataFrame:
+    """Per owner and page, the sum for each seat of the SQL ``tie``, in which {} is the seat."""
+    sums = ", ".join(f"sum({tie.format(seat)})" for seat in range(_PAGE))
+    return rows.groupBy(*owner.columns, *_CIRCLE, "page").agg(
+        F.expr(f"array({sums}) AS ties"), F.bit_or("known").alias("known")
+    )
 
 
 def _circles_of_directors(directed: DataFrame) -> DataFrame:
@@ -192,32 +275,30 @@ def _circles_of_directors(directed: DataFrame) -> DataFrame:
     )
 
 
-def _requests(directors: DataFrame) -> DataFrame:
-    """The rankings to read for each director: their circle's and, if that ends, the industry's."""
-    fallback = directors.where("floor IS NULL").selectExpr("director_id", "n_castings", *_INDUSTRY)
-    own = directors.where("home IS NOT NULL").select("director_id", "n_castings", *_CIRCLE)
-    return own.union(fallback)
+def _requests(directors: DataFrame, count: int) -> DataFrame:
+    """The rankings to read per director: their circle's and, if that may end, the industry's."""
+    directors = directors.where("director_id IS NOT NULL")
+    may_end = f"nvl(n_ranked, 0) <= nvl(n_castings, 0) + {count}"
+    own = directors.where("n_ranked > 0").select(*_REQUEST)
+    return own.union(directors.where(may_end).selectExpr("director_id", *_INDUSTRY))
 
 
-def _best_strangers(candidates: DataFrame, ties: DataFrame, count: int) -> DataFrame:
-    """Each director's best ``count`` candidates among those whom they have not cast."""
-    score = f"standing * (1 + IF({_IS_INDUSTRY}, 0, nvl(n_tied / n_castings, 0)))"
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    """Each director's best ``count`` performers; a score in the circle goes before any other."""
     strangers = (
-        candidates.where("director_id != candidate")
-        .join(ties, ["director_id", *_CIRCLE, "candidate"], "left")
-        .where("is_known IS NOT TRUE")
-        .groupBy("director_id", "candidate")
+        dealt_out(scored, "director_id")
+        .groupBy("director_id", "performer_id")
         .agg(
             F.expr(f"min({_IS_INDUSTRY}) AS is_fallback"),
-            F.expr("count(n_tied) > 0 AS is_tied"),
-            F.expr(f"min_by({score}, {_IS_INDUSTRY}) AS score"),
+            F.expr("max(is_tied) AS is_tied"),
+            F.expr(f"nvl(max(IF({_IS_INDUSTRY}, NULL, score)), max(score)) AS score"),
         )
     )
-    order = ["is_fallback", F.desc("score"), "candidate"]
+    order = ["is_fallback", F.desc("score"), "performer_id"]
     return top_per_group(strangers, ["director_id"], order, count).selectExpr(
         "director_id",
         "position",
-        "candidate AS performer_id",
+        "performer_id",
         "IF(is_fallback, 'industry', IF(is_tied, 'collaborators', 'peers')) AS basis",
         "score",
     )

@@ -2,8 +2,9 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
@@ -56,6 +57,17 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(observed), observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in their partitions, so that several jobs can use them without a shuffle."""
+    try:
+        # Only a filled cache tells the planner how it is partitioned.
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail leaves no cores idle.
 

@@ -11,6 +11,9 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # Stored size of a wide row, by which a number of rows is turned into a size of files.
 _BYTES_PER_ROW = 100
 
+# A task can group and sort so many rows in a few hundred megabytes.
+_ROWS_PER_PARTITION = 500_000
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a step over a large table should have."""
@@ -77,6 +80,11 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return min(1 + n_rows // hot_key_rows(spark), task_count(spark))
 
 
+def bounded_partitions(spark: SparkSession, n_rows: int) -> int:
+    """As ``partitions_for``, but with as many more as keep the size of each from growing."""
+    return max(partitions_for(spark, n_rows), 1 + n_rows // _ROWS_PER_PARTITION)
+
+
 def shrunk(rows: DataFrame, n_rows: int) -> DataFrame:
     """``rows`` in no more partitions than their measured number is worth.
 
