@@ -1,4 +1,4 @@
-"""Scores and labels that spread from people through their films to other people.
+"""Labels that spread from people through their films to other people.
 
 Values travel along credits, first to the film and then on to its people, so an iteration costs
 two passes over the credits and people are never paired.
@@ -17,27 +17,6 @@ from filmstar.runtime import checkpoint, materialize
 _ITERATIONS_PER_CHECKPOINT = 2
 
 
-def person_influence(credits: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
-    """PageRank of every credited person; the scores add up to 1.
-
-    A person divides their score equally among their films, and a film divides what it gets
-    equally among all its people.
-    """
-    with credit_routes(credits) as (people, routes):
-        even_share = 1 / max(people.count, 1)
-        n_movies = F.count("*").alias("n_movies")
-        score = ((1 - damping) * even_share + damping * F.sum("share")).alias("score")
-
-        def spread(scores: DataFrame) -> DataFrame:
-            given = routes.send(scores.selectExpr("person", "score / n_movies AS share"), "person")
-            passed_on = given.groupBy("film").agg(F.expr("avg(share) AS share"))
-            return routes.send(passed_on, "film").groupBy("person").agg(n_movies, score)
-
-        start = routes.edges_by("person").groupBy("person").agg(n_movies)
-        scores = _iterate(spread, start.withColumn("score", F.lit(even_share)), iterations)
-    return scores.join(people.ids(), "person").select("name_id", "n_movies", "score")
-
-
 def collaboration_communities(credits: DataFrame, iterations: int = 8) -> DataFrame:
     """Circles of people who mostly work with each other, found by label propagation.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmstar.network import costars, partnerships, propagation, reach, similarity
+from filmstar.network import costars, influence, partnerships, propagation, reach, similarity
 from filmstar.plans.film_grain import credits
 from filmstar.sources.tables import read_table, read_tables
 
@@ -25,7 +25,7 @@ def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score everyone's influence by PageRank over films and credits."""
-    return propagation.person_influence(_credits(spark, data_dir))
+    return influence.person_influence(_credits(spark, data_dir))
 
 
 def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
