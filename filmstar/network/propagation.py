@@ -1,20 +1,35 @@
 """Labels that spread from people through their films to other people.
 
-Values travel along credits, first to the film and then on to its people, so an iteration costs
-two passes over the credits and people are never paired.
+Labels travel to the blocks of films and come back as votes that are already counted per person
+and label, so people are never paired and no iteration shuffles the credits.
 """
 
-from collections.abc import Callable
+import sys
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstar.network.graph import People, Routes, credit_routes
+from filmstar.network.blocks import (
+    Block,
+    CreditBlocks,
+    addressed,
+    credit_blocks,
+    joined,
+    run_starts,
+)
 from filmstar.operators.skew import skew_join
-from filmstar.runtime import checkpoint, materialize
+from filmstar.runtime import materialize
 
-# Short, equal plans are quick to optimize and reuse their generated code.
-_ITERATIONS_PER_CHECKPOINT = 2
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LABELS = "block int, other int, sent array<bigint>"
+_VOTES = "block int, people array<bigint>, labels array<bigint>, counts array<bigint>"
+
+# Receivers, labels and numbers of votes.
+_Tally = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def collaboration_communities(credits: DataFrame, iterations: int = 8) -> DataFrame:
@@ -23,42 +38,90 @@ def collaboration_communities(credits: DataFrame, iterations: int = 8) -> DataFr
     Everyone starts with their own id as label. Then every film takes the commonest label of its
     people and every person that of their films, with ties going to the greatest.
     """
-    with credit_routes(credits) as (people, routes):
-
-        def vote(labels: DataFrame) -> DataFrame:
-            film_labels = _commonest(routes.send(labels, "person"), "film", routes, people)
-            return _commonest(routes.send(film_labels, "film"), "person", routes, people)
-
-        labels = _iterate(vote, people.table.selectExpr("person", "person AS label"), iterations)
+    with credit_blocks(credits) as blocks:
+        votes = None
+        for done in range(iterations):
+            votes = _votes(blocks, blocks.settled(blocks.at_people(votes, _tell, _LABELS), done))
+        labels = materialize(blocks.at_people(votes, _labels, "person bigint, label bigint"))
     communities = (
         labels.groupBy("label")
         .agg(F.count("*").alias("community_size"))
-        .join(people.ids("label", "community_id"), "label")
+        .join(blocks.people.selectExpr("person AS label", "name_id AS community_id"), "label")
     )
     return (
         skew_join(labels, communities, "label")
-        .join(people.ids(), "person")
+        .join(blocks.people, "person")
         .select("name_id", "community_id", "community_size")
     )
 
 
-def _commonest(votes: DataFrame, receiver: str, routes: Routes, people: People) -> DataFrame:
-    """The winning label of each film or person.
+def _votes(blocks: CreditBlocks, labels: DataFrame) -> DataFrame:
+    """The labels that the films take, counted per person and addressed to that person's block.
 
-    If a receiver is hot, votes are counted per label before they meet; otherwise they go straight
-    to their receiver, which saves a shuffle.
+    The votes of a busy person are first dealt out by label, and only the winners travel on.
     """
-    votes = votes.select(receiver, "label")
-    return (
-        (votes if routes.has_hot(receiver) else votes.repartition(receiver))
-        .groupBy(receiver, "label")
-        .count()
-        .groupBy(receiver)
-        .agg(F.expr(f"max_by(label, {people.precedence('count', 'label')}) AS label"))
-    )
+    n_blocks, n_crowds, busy = blocks.n_blocks, len(blocks.crowds), blocks.busy
+
+    def of_films(block: Block, told: pa.Table) -> _Tally:
+        return _tally(block.films, block.receive(told).repeat(block.n_films))
+
+    def of_crowds(block: Block, told: pa.Table) -> pa.Table:
+        tally = of_films(block, told)
+        return pa.table(list(tally), ["film", "label", "n"]).filter(tally[0] < n_crowds)
+
+    crowd_labels = np.zeros(n_crowds, np.int64)
+    if n_crowds:
+        parts = blocks.at_films(labels, of_crowds, "film bigint, label bigint, n bigint")
+        totals = parts.groupBy("film", "label").agg(F.sum("n").alias("n"))
+        for film, best in totals.groupBy("film").agg(F.max(F.struct("n", "label"))).collect():
+            crowd_labels[film] = best.label
+
+    def vote(block: Block, told: pa.Table) -> pa.Table:
+        films, winners, _ = _winners(*of_films(block, told))
+        taken = np.zeros(max(films[-1] + 1, n_crowds), np.int64)
+        taken[films] = winners
+        taken[:n_crowds] = crowd_labels
+        people, voted, counts = _tally(block.people.repeat(block.n_films), taken[block.films])
+        counted_at = np.where(np.isin(people, busy), voted, people) % n_blocks
+        return addressed(counted_at, people=people, labels=voted, counts=counts)
+
+    def forward(votes: pa.Table) -> pa.Table:
+        people, voted, counts = _elected(votes)
+        return addressed(people % n_blocks, people=people, labels=voted, counts=counts)
+
+    votes = blocks.at_films(labels, vote, _VOTES)
+    return blocks.delivered(votes).groupBy("block").applyInArrow(forward, _VOTES) if busy else votes
+
+
+def _labels(block: Block, votes: pa.Table | None) -> pa.Table:
+    """The people of a block in ascending order, with their labels."""
+    people, labels, *_ = [np.unique(block.people)] * 2 if votes is None else _elected(votes)
+    return pa.table({"person": people, "label": labels})
+
+
+def _tell(block: Block, votes: pa.Table | None) -> pa.Table:
+    people, labels = (column.to_numpy() for column in _labels(block, votes).columns)
+    return block.send(labels[np.searchsorted(people, block.people)])
+
+
+def _elected(votes: pa.Table) -> _Tally:
+    return _winners(*_tally(*(joined(votes, name) for name in ("people", "labels", "counts"))))
+
+
+def _tally(receivers: np.ndarray, labels: np.ndarray, counts: np.ndarray | None = None) -> _Tally:
+    """The votes per receiver and label, in that order. Without ``counts`` each entry is one."""
+    shape = (receivers.max() + 1, labels.max() + 1)
+    pairs = np.ravel_multi_index((receivers, labels), shape)
+    if counts is None:
+        pairs, counts = np.unique(pairs, return_counts=True)
+    else:
+        pairs, places = np.unique(pairs, return_inverse=True)
+        counts = np.bincount(places, counts).astype(np.int64)
+    return *np.divmod(pairs, shape[1]), counts
 
 
-def _iterate(step: Callable[[DataFrame], DataFrame], values: DataFrame, times: int) -> DataFrame:
-    for done in range(times):
-        values = step(values if done % _ITERATIONS_PER_CHECKPOINT else checkpoint(values))
-    return materialize(values)
+def _winners(receivers: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> _Tally:
+    """Each receiver's entry of a tally with the most votes, and of equals the greatest label."""
+    starts, shape = run_starts(receivers), (counts.max() + 1, labels.max() + 1)
+    best = np.maximum.reduceat(np.ravel_multi_index((counts, labels), shape), starts)
+    return receivers[starts], best % shape[1], best // shape[1]

@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, shuffled_bytes, write_tables
 
 JOBS = [
     pytest.param(queries.person_influence, sql.PERSON_INFLUENCE, id="influence"),
+    pytest.param(queries.collaboration_communities, sql.COLLABORATION_COMMUNITIES, id="labels"),
 ]
 
 
