@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstar.functions.arithmetic import rounded_mean, wide_sum
@@ -10,6 +10,7 @@ from filmstar.functions.bands import age_category
 from filmstar.operators.ordered import number_rows
 from filmstar.operators.skew import HotKeys, skew_join
 from filmstar.plans.film_grain import credits, film_ratings, films, person_names, with_genres
+from filmstar.sizing import bounded_partitions
 
 
 def director_ranking(
@@ -65,17 +66,31 @@ def person_careers(
 ) -> DataFrame:
     """Each person's catalogued films: how many, from when to when, longest pause and main genre."""
     work = credits(role_mapping, director_mapping)
-    per_film = work.groupBy("movie_id", "name_id").agg(
-        F.expr("bool_or(category IS NOT NULL) AS performs"),
-        F.expr("bool_or(category IS NULL) AS directs"),
+    # Tasks are counted from the credits: adaptive execution would go by their compressed size,
+    # which says little about the memory that their tallies take.
+    n_tasks = bounded_partitions(work.sparkSession, work.count())
+    crowded, busy = HotKeys.find(work, "movie_id"), HotKeys.find(work, "name_id")
+    catalogued = crowded.replicate(with_genres(films(movies, "date_published"), genres))
+
+    def careers(whose: Column, *together: str) -> DataFrame:
+        own = work.where(whose).selectExpr("movie_id", "name_id", "category IS NULL AS directs")
+        by_film = crowded.spread(own).repartition(n_tasks, *crowded.sharded_columns)
+        described = by_film.join(catalogued, crowded.sharded_columns)
+        return _careers(described.repartition(n_tasks, *together))
+
+    ordinary = careers(~busy.is_hot, "name_id")
+    return ordinary.union(careers(busy.is_hot, "name_id", "movie_id")) if busy else ordinary
+
+
+def _careers(described: DataFrame) -> DataFrame:
+    """The careers in credits that carry the date and genres of their film."""
+    per_film = described.groupBy("name_id", "movie_id", "date_published", "genres").agg(
+        F.expr("bool_or(NOT directs) AS performs"), F.expr("bool_or(directs) AS directs")
     )
-    catalogued = with_genres(films(movies, "date_published"), genres)
     # A film is tallied under its date and under each of its genres. That leaves even the busiest
     # person one row per calendar day and per genre, few enough to put in order.
     tallies = (
-        HotKeys.find(work, "movie_id")
-        .join(per_film, catalogued)
-        .selectExpr("*", "explode(array_append(genres, NULL)) AS genre")
+        per_film.selectExpr("*", "explode(array_append(genres, NULL)) AS genre")
         .groupBy("name_id", "genre", F.expr("IF(genre IS NULL, date_published, NULL) AS day"))
         .agg(
             F.expr("count(*) AS n_movies"),
